@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.quality.profile import distinct_sketch
+from lakeworks.quality.profile import distinct_estimate, distinct_sketch
 
 
 def visits(events: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def estimated_active_users(events: DataFrame, days: int = 3) -> DataFrame:
         .groupBy(F.date_add("event_date", F.col("age")).alias("event_date"))
         .agg(
             F.max(F.when(is_own_day, F.col("events"))).alias("event_count"),
-            F.max(F.when(is_own_day, F.hll_sketch_estimate("users"))).alias("approx_dau"),
-            F.hll_sketch_estimate(F.hll_union_agg("users")).alias(f"approx_{days}day_users"),
+            F.max(F.when(is_own_day, distinct_estimate("users"))).alias("approx_dau"),
+            distinct_estimate(F.hll_union_agg("users")).alias(f"approx_{days}day_users"),
         )
         .where("event_count IS NOT NULL")
     )

@@ -31,10 +31,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     A usable response has status 200 and a body that is one complete JSON object with a list of claims.
     """
-    parsed = responses.withColumn("body", F.when(F.col("http_status") == 200, object_fields(F.col("body"))))
     body = F.col("body")
-    counted = parsed.withColumns({"declared_count": body["count"].try_cast("long"), "items": array_items(body["claims"])})
-    return counted.drop("body")
+    return (
+        responses.withColumn("body", F.when(F.col("http_status") == 200, object_fields(body)))
+        .withColumns({"declared_count": body["count"].try_cast("long"), "items": array_items(body["claims"])})
+        .drop("body")
+    )
 
 
 def resolve_pages(responses: DataFrame) -> DataFrame:

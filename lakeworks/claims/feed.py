@@ -3,8 +3,7 @@
 Every cell is read as text and parsed afterwards, so a rejected row still shows what the sender wrote.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from typing import Self
 
@@ -124,10 +123,15 @@ class FeedCounts:
     clean_rows: int
     quarantined_rows: int
     output_rows: int
-    quarantine_reasons: Mapping[str, int]
+    quarantine_reasons: dict[str, int]
 
     @classmethod
     def of(cls, validated: DataFrame) -> Self:
         """Count validated rows in one pass."""
         counts = count_outcomes(validated).first().asDict()
         return cls(clean_rows=counts["output_rows"], **counts)
+
+    def as_metrics(self) -> dict[str, int]:
+        """The totals and the count of each reason, by name."""
+        metrics = asdict(self)
+        return metrics.pop("quarantine_reasons") | metrics

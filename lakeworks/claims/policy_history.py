@@ -49,7 +49,7 @@ def claims_with_terms(raw_claims: DataFrame, history: DataFrame) -> DataFrame:
     terms = history.select(
         "policy_id", F.col("status").alias("policy_status"), "premium_amount", "valid_from", "valid_to"
     )
-    return as_of_join(claims, terms, "policy_id", F.col("claim_date"))
+    return as_of_join(claims, terms, "policy_id", "claim_date", key_source=raw_claims)
 
 
 def status_transitions(extracts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Business reports. Each counts a claim, policy or customer once, in its newest state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.claims.feed import HIGH_VALUE_LIMIT
@@ -10,7 +10,6 @@ from lakeworks.functions.dates import month_start
 from lakeworks.functions.money import loss_ratio, money_total, or_zero
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.joins import lookup
-from lakeworks.operators.ranking import with_daily_running_total
 
 # Two amounts that differ by less than this are the same to the cent.
 HALF_A_CENT = 0.005
@@ -57,15 +56,20 @@ def segment_loss_ratios(raw_claims: DataFrame, raw_policies: DataFrame, raw_cust
 
 
 def coverage_usage(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
-    """Each dated claim with what its policy had claimed by that day, and whether that exceeds the coverage."""
+    """Each dated claim with what its policy had claimed by that day, and whether that exceeds the coverage.
+
+    The running total is taken over one row per policy and day, so the calendar bounds it even for a busy policy.
+    """
     claims = current_rows(raw_claims, "claim_id", "policy_id", "claim_date", "claim_amount")
-    dated = claims.dropna(subset=["policy_id", "claim_date"])
-    running = with_daily_running_total(dated, "policy_id", "claim_date", "claim_amount", "claimed_to_date")
-    coverage = current_rows(raw_policies, "policy_id", "coverage_amount")
-    claimed = or_zero(F.col("claimed_to_date"))
-    return lookup(running, coverage, ["policy_id"], "inner", key_source=raw_claims).withColumns(
-        {"claimed_to_date": claimed, "over_coverage": claimed > F.col("coverage_amount")}
+    dated = claims.where("policy_id IS NOT NULL AND claim_date IS NOT NULL")
+    daily = dated.groupBy("policy_id", "claim_date").agg(F.sum("claim_amount").alias("claimed"))
+    running = or_zero(F.sum("claimed").over(Window.partitionBy("policy_id").orderBy("claim_date")))
+    usage = (
+        daily.join(current_rows(raw_policies, "policy_id", "coverage_amount"), "policy_id")
+        .select("policy_id", "claim_date", running.alias("claimed_to_date"), "coverage_amount")
+        .withColumn("over_coverage", F.col("claimed_to_date") > F.col("coverage_amount"))
     )
+    return lookup(dated, usage, ["policy_id", "claim_date"], "inner", key_source=raw_claims)
 
 
 def reconcile_feed(processed_feed: DataFrame, raw_claims: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Models that learn from earlier claims and score the rest: the chance of denial, and the likely amount.
 
-Both are linear models whose solvers need only a few passes over the training rows, each summing a small matrix.
-Everything they learn, down to the lists of categories, comes from the training claims alone.
+Both are linear models on coarse inputs. One pass reduces the training claims to weighted cells of equal inputs,
+so the solver's work does not grow with their number, and the fitted model scores as a plain column expression.
+Everything that is learned, down to the lists of categories, comes from the training claims alone.
 """
 
 import math
@@ -14,17 +15,17 @@ from pyspark.sql import functions as F
 
 from lakeworks.claims.staging import current_rows
 from lakeworks.functions.text import normalize_code
-from lakeworks.operators.batches import cached
 from lakeworks.operators.joins import lookup
 from lakeworks.sources.storage import materialize, scratch_folder
 
 # The commonest categories get a coefficient each; rarer and unseen ones share the model's baseline.
 MAX_CATEGORIES = 40
-MIN_CATEGORY_ROWS = 10
+MIN_CATEGORY_CLAIMS = 10
 # A light ridge penalty keeps the fit defined when features are constant, collinear or separate the classes.
 RIDGE_PENALTY = 1e-3
 LATE_REPORT_DAYS = 30
-# Predictions stay between one cent and the largest amount that a claim can hold.
+USUAL_COVERAGE_FACTOR = 50
+# Estimates stay between one cent and the largest amount that a claim can hold.
 LOG_AMOUNT_RANGE = (math.log(0.01), math.log(1e10))
 
 
@@ -33,90 +34,102 @@ def score_denials(raw_claims: DataFrame, raw_policies: DataFrame, cutoff: date)
 
     It sees the claim's type and amount, how late it was reported, who filed it and whether the policy was in force.
     """
+    claim_values = ("policy_id", "claim_date", "claim_amount", "claim_type", "claim_status", "filed_by", "created_at")
+    claims = current_rows(raw_claims, "claim_id", *claim_values)
+    policies = current_rows(raw_policies, "policy_id", "customer_id", "start_date", "end_date")
     status = normalize_code(F.col("claim_status"))
-    is_denied = F.when(status == "denied", True).when(status.isin("approved", "paid"), False)
-    claims = _claims_with_policy(raw_claims, raw_policies).withColumn("is_denied", is_denied)
-    training, scored = _split(claims.withColumn("label", F.col("is_denied").cast("double")), cutoff)
-
     delay = F.greatest(F.datediff("created_at", "claim_date"), F.lit(0))
+    inputs = {
+        "claim_type": normalize_code(F.col("claim_type")),
+        "log_amount": _in_steps(F.log("claim_amount"), 0.2),
+        "log_delay": _in_steps(F.log1p(delay), 0.5),
+        "is_late": delay > LATE_REPORT_DAYS,
+        "is_third_party": F.col("filed_by") != F.col("customer_id"),
+        "is_outside_term": ~F.col("claim_date").between(F.col("start_date"), F.col("end_date")),
+    }
+    label = F.when(status == "denied", 1.0).when(status.isin("approved", "paid"), 0.0)
+    cells, scored = _split(lookup(claims, policies, ["policy_id"], key_source=raw_claims), inputs, label, cutoff)
+
     features = [
-        *_indicators(training, "claim_type"),
-        F.col("log_amount"),
-        F.col("log_amount").isNull(),
-        F.log1p(delay),
-        delay > LATE_REPORT_DAYS,
-        F.col("filed_by") != F.col("customer_id"),
-        F.col("customer_id").isNull(),
-        F.col("claim_date") < F.col("start_date"),
-        F.col("claim_date") > F.col("end_date"),
+        *_indicators(cells, "claim_type"),
+        *(F.col(name) for name in inputs if name != "claim_type"),
+        *(F.isnull(name) for name in ("log_amount", "is_third_party")),
     ]
-    predicted = _fit_and_predict(training, scored, features, family="binomial", fallback=0.5)
-    return predicted.select("claim_id", "is_denied", F.col("prediction").alias("denial_probability"))
+    log_odds = _fit(cells, features, "binomial")
+    probability = _mean_label(cells, default=0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
+    is_denied = (F.col("label") == 1).alias("is_denied")
+    return scored.select("claim_id", is_denied, probability.alias("denial_probability"))
 
 
 def estimate_amounts(raw_claims: DataFrame, raw_policies: DataFrame, cutoff: date) -> DataFrame:
     """Fit the logarithm of the positive amounts dated before ``cutoff``, and estimate every other claim's amount.
 
     Each claim type and policy type has its own level and its own response to the policy's coverage. The estimate
-    is the typical amount, a median, which the few huge claims do not pull up as they would a mean.
+    is the typical amount, which the few huge claims do not pull up as they would a mean.
     """
-    claims = _claims_with_policy(raw_claims, raw_policies)
-    training, scored = _split(claims.withColumn("label", F.col("log_amount")), cutoff)
-
-    low, middle, high = training.approxQuantile("log_coverage", [0.25, 0.5, 0.75], 0.001) or [0.0, 0.0, 0.0]
-    # A fleet policy covers thousands of vehicles, so coverage far from the usual says nothing about one claim.
-    is_usual = F.abs(F.col("log_coverage") - middle) <= 3 * (high - low)
-    coverage = F.when(is_usual, F.col("log_coverage") - middle)
-    kinds = [F.lit(True), *_indicators(training, "claim_type"), *_indicators(training, "policy_type")]
+    claims = current_rows(raw_claims, "claim_id", "policy_id", "claim_date", "claim_amount", "claim_type")
+    policies = current_rows(raw_policies, "policy_id", "policy_type", "coverage_amount")
+    inputs = {
+        "claim_type": normalize_code(F.col("claim_type")),
+        "policy_type": normalize_code(F.col("policy_type")),
+        "log_coverage": _in_steps(F.log("coverage_amount"), 0.1),
+    }
+    joined = lookup(claims, policies, ["policy_id"], key_source=raw_claims)
+    cells, scored = _split(joined, inputs, F.log("claim_amount"), cutoff)
+
+    # A fleet policy covers thousands of vehicles, so coverage far from the median says nothing about one claim.
+    offset = F.col("log_coverage") - (cells.agg(F.percentile("log_coverage", 0.5, F.col("claims"))).first()[0] or 0)
+    coverage = F.when(F.abs(offset) <= math.log(USUAL_COVERAGE_FACTOR), offset)
+    kinds = [F.lit(True), *_indicators(cells, "claim_type"), *_indicators(cells, "policy_type")]
     features = [F.when(kind, term) for kind in kinds for term in (F.lit(1.0), coverage, coverage.isNull())]
 
-    predicted = _fit_and_predict(training, scored, features, family="gaussian", fallback=0.0)
+    log_amount = _fit(cells, features, "gaussian")
+    if log_amount is None:
+        log_amount = _mean_label(cells, default=0.0)
     smallest, largest = map(F.lit, LOG_AMOUNT_RANGE)
-    amount = F.exp(F.least(F.greatest("prediction", smallest), largest))
-    return predicted.select("claim_id", "claim_amount", amount.alias("predicted_amount"))
-
-
-def _claims_with_policy(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
-    """Current claims beside their current policy, stored so that training and scoring don't repeat the joins."""
-    claim_values = ("policy_id", "claim_date", "claim_amount", "claim_type", "claim_status", "filed_by", "created_at")
-    policy_values = ("customer_id", "policy_type", "coverage_amount", "start_date", "end_date")
-    claims = current_rows(raw_claims, "claim_id", *claim_values)
-    policies = current_rows(raw_policies, "policy_id", *policy_values)
-    joined = lookup(claims, policies, ["policy_id"], key_source=raw_claims).withColumns(
-        {
-            "claim_type": normalize_code(F.col("claim_type")),
-            "policy_type": normalize_code(F.col("policy_type")),
-            "log_amount": F.log("claim_amount"),
-            "log_coverage": F.log("coverage_amount"),
-        }
-    )
-    return materialize(joined, f"{scratch_folder(raw_claims.sparkSession, 'scoring')}/claims")
+    amount = F.exp(F.least(F.greatest(log_amount, smallest), largest))
+    return scored.select("claim_id", "claim_amount", amount.alias("predicted_amount"))
 
 
-def _split(claims: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    """The labelled claims dated before ``cutoff``, and all the others."""
-    is_training = (F.col("label").isNotNull() & (F.col("claim_date") < F.lit(cutoff))).eqNullSafe(True)
-    return claims.where(is_training), claims.where(~is_training)
+def _in_steps(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
 
 
-def _indicators(training: DataFrame, column: str) -> list[Column]:
-    """One yes-or-no feature for each of the column's common values."""
-    counts = training.dropna(subset=[column]).groupBy(column).count().where(F.col("count") >= MIN_CATEGORY_ROWS)
-    return [F.col(column) == value for value, _ in counts.orderBy(F.desc("count"), column).take(MAX_CATEGORIES)]
+def _split(claims: DataFrame, inputs: dict[str, Column], label: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The training cells, from the labelled claims dated before ``cutoff``, and all the other claims.
 
+    A cell has its inputs, its number of ``claims`` and their mean ``label``. Both are stored, to join only once.
+    """
+    folder = scratch_folder(claims.sparkSession, "scoring")
+    is_training = (label.isNotNull() & (F.col("claim_date") < F.lit(cutoff))).eqNullSafe(True)
+    derived = {**inputs, "label": label, "is_training": is_training}
+    stored = materialize(claims.withColumns(derived).select("claim_id", "claim_amount", *derived), f"{folder}/claims")
+    training, others = stored.where("is_training"), stored.where("NOT is_training")
+    cells = training.groupBy(*inputs).agg(F.count("*").alias("claims"), F.avg("label").alias("label"))
+    return materialize(cells, f"{folder}/cells"), others
 
-def _fit_and_predict(
-    training: DataFrame, scored: DataFrame, features: list[Column], family: str, fallback: float
-) -> DataFrame:
-    """Add ``prediction`` to the scored rows. A null feature counts as 0.
 
-    If the training labels do not vary there is nothing to fit, and that label, or else ``fallback``, is predicted.
-    """
-    values = F.array(*(feature.cast("double") for feature in features))
-    vector = array_to_vector(F.transform(values, lambda value: F.coalesce(value, F.lit(0.0))))
-    with cached(training.select("label", vector.alias("features"))) as examples:
-        lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-        if lowest == highest:
-            return scored.withColumn("prediction", F.lit(fallback if lowest is None else lowest))
-        model = GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY, tol=1e-3).fit(examples)
-    return model.transform(scored.withColumn("features", vector))
+def _indicators(cells: DataFrame, column: str) -> list[Column]:
+    """One yes-or-no feature for each of the column's common values."""
+    counts = cells.dropna(subset=[column]).groupBy(column).agg(F.sum("claims").alias("claims"))
+    common = counts.where(F.col("claims") >= MIN_CATEGORY_CLAIMS).orderBy(F.desc("claims"), column)
+    return [F.col(column) == value for value, _ in common.take(MAX_CATEGORIES)]
+
+
+def _fit(cells: DataFrame, features: list[Column], family: str) -> Column | None:
+    """The fitted linear predictor, a null feature counting as 0; None if the cells' labels do not differ."""
+    lowest, highest = cells.agg(F.min("label"), F.max("label")).first()
+    if lowest is None or math.isclose(lowest, highest, abs_tol=1e-6):
+        return None
+    values = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
+    examples = cells.select("label", "claims", array_to_vector(F.array(*values)).alias("features"))
+    solver = GeneralizedLinearRegression(family=family, weightCol="claims", regParam=RIDGE_PENALTY, tol=1e-2)
+    model = solver.fit(examples)
+    terms = (value * weight for value, weight in zip(values, model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))
+
+
+def _mean_label(cells: DataFrame, default: float) -> Column:
+    """What to predict when there is nothing to fit."""
+    mean = cells.agg(F.avg("label")).first()[0]
+    return F.lit(default if mean is None else mean)

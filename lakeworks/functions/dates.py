@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def as_utc(moment: datetime) -> datetime:
+    """``moment`` in UTC, without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone: the default run time of every job."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
 
 
 def run_label(run_time: datetime) -> str:
@@ -18,9 +23,7 @@ def run_label(run_time: datetime) -> str:
 
 def timestamp_literal(moment: datetime) -> Column:
     """``moment`` as a zoneless UTC timestamp. ``F.lit`` would read it in the machine's own zone."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def strict_date(text: Column) -> Column:

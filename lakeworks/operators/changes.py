@@ -58,25 +58,25 @@ def merge(
     update_columns = source.columns if update_columns is None else update_columns
     insert_columns = source.columns if insert_columns is None else insert_columns
 
-    join_keys = [*keys, "_spread"]
-    same_key = [F.col(f"target.{name}") == F.col(f"source.{name}") for name in join_keys]
-    incoming = _refuse_repeated_keys(_spread_null_keys(source, keys), keys)
+    same_key = [F.col(f"target.{name}") == F.col(f"source.{name}") for name in ("_spread", *keys)]
+    keyed = source.withColumns({name: F.col(name).cast(target.schema[name].dataType) for name in keys})
+    incoming = _refuse_repeated_keys(_spread_null_keys(keyed, keys), keys)
     paired = _spread_null_keys(target, keys).alias("target").join(incoming.alias("source"), same_key, "full")
 
     inserts = F.col("target._spread").isNull()
     updates = ~inserts & F.col("source._spread").isNotNull()
     if update_when is not None:
         updates &= update_when.eqNullSafe(True)
+    actions = {"_inserts": insert_columns, "_updates": update_columns}
 
-    def merged(name: str) -> Column:
-        old = F.col(f"target.{name}")
-        if name not in source.columns:
-            return old
-        takes_source = (inserts & F.lit(name in insert_columns)) | (updates & F.lit(name in update_columns))
-        new = F.col(f"source.{name}").cast(target.schema[name].dataType)
-        return F.when(takes_source, new).otherwise(old).alias(name)
+    def merged(name: str, data_type: str) -> str:
+        takes_source = " OR ".join(action for action, columns in actions.items() if name in columns)
+        if not takes_source:
+            return f"target.`{name}`"
+        return f"if({takes_source}, CAST(source.`{name}` AS {data_type}), target.`{name}`) AS `{name}`"
 
-    return paired.select(*map(merged, target.columns), (inserts | updates).alias(CHANGED))
+    decided = paired.withColumns({"_inserts": inserts, "_updates": updates})
+    return decided.selectExpr(*(merged(*column) for column in target.dtypes), f"_inserts OR _updates AS {CHANGED}")
 
 
 def _has_key(keys: Sequence[str]) -> Column:
@@ -84,13 +84,13 @@ def _has_key(keys: Sequence[str]) -> Column:
 
 
 def _spread_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a join key that keeps the rows without a key, which match nothing, from meeting in one task."""
-    return rows.withColumn("_spread", F.when(_has_key(keys), 0).otherwise(F.spark_partition_id()))
+    """Add a leading join key: a hash, which sorts fast, or for rows without a key a value that keeps them apart."""
+    return rows.withColumn("_spread", F.when(_has_key(keys), F.xxhash64(*keys)).otherwise(F.spark_partition_id()))
 
 
 def _refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail on the second row of a key. The window shares the join's shuffle and sort, so it costs no pass."""
-    position = F.row_number().over(Window.partitionBy(*keys, "_spread").orderBy(F.lit(0)))
+    position = F.row_number().over(Window.partitionBy("_spread", *keys).orderBy(F.lit(0)))
     message = F.concat(F.lit("The merge source holds this key more than once: "), F.to_json(F.struct(*keys)))
     is_allowed = (F.col("_position") == 1) | ~_has_key(keys)
     return source.withColumn("_position", position).where(F.assert_true(is_allowed, message).isNull())

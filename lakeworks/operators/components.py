@@ -6,6 +6,8 @@ constant factor, so the number of passes is logarithmic and each is cheaper than
 and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             step = len(moves)
             moves.append(materialize(_choose_groups(edges, seed=step), f"{folder}/moves_{step}"))
             edges = materialize(_contract(edges, moves[-1]), f"{folder}/edges_{step}")
-        groups = moves.pop()
-        while moves:
-            groups = materialize(_follow(moves.pop(), groups), f"{folder}/groups_{len(moves)}")
+        groups = materialize(reduce(_follow, reversed(moves)), f"{folder}/groups")
         summary = groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size"))
         components = lookup(groups, summary, ["group"]).drop("group")
         return materialize(components, f"{scratch_folder(spark, 'components')}/nodes")
@@ -53,7 +53,7 @@ def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return _simple_edges(moved.select("group_a", "group_b").toDF("a", "b"))
 
 
-def _follow(moves: DataFrame, later: DataFrame) -> DataFrame:
+def _follow(later: DataFrame, moves: DataFrame) -> DataFrame:
     """Where each node ends up, given where its group went in the later passes."""
     followed = lookup(moves, later.toDF("group", "final_group"), ["group"])
     return followed.select("node", F.coalesce("final_group", "group").alias("group"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
@@ -28,14 +28,14 @@ def lookup(
     """
     if how not in _LOOKUP_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_TYPES}, not {how!r}")
-    if _within_broadcast_limit(dimension) or _within_broadcast_limit(rows):
+    if within_broadcast_limit(dimension) or within_broadcast_limit(rows):
         joined = rows.join(dimension, list(keys), how)
     else:
         joined = _salted_join(rows, dimension, keys, how, rows if key_source is None else key_source)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
-def _within_broadcast_limit(rows: DataFrame) -> bool:
+def within_broadcast_limit(rows: DataFrame) -> bool:
     """Spark's own test: the optimizer's size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
@@ -54,7 +54,9 @@ def _salted_join(
     # The partition number spreads even identical rows and, unlike rand(), is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    # Leading with the hash lets the join sort by a number, rather than by ids that share a long prefix.
+    left, right = (side.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))) for side in (salted, copied))
+    return left.join(right, [_SALT, *keys], how).drop(_SALT)
 
 
 def distinct_keys(parents: DataFrame, parent_key: str, key: str | None = None) -> DataFrame:
@@ -75,24 +77,25 @@ def orphans(rows: DataFrame, parents: DataFrame, key: str, parent_key: str | Non
     return lookup(rows, distinct_keys(parents, parent_key or key, key), [key], "left_anti")
 
 
-def as_of_join(rows: DataFrame, versions: DataFrame, key: str, moment: Column) -> DataFrame:
-    """Give each row the version of its key that was valid at ``moment``, or nulls if none was.
+def as_of_join(
+    rows: DataFrame, versions: DataFrame, key: str, day: str, *, key_source: DataFrame | None = None
+) -> DataFrame:
+    """Give each row the version of its key that was valid as its ``day`` began, or nulls if none was.
 
     ``versions`` has ``valid_from``, an exclusive or null ``valid_to``, and no overlaps within a key. Rather
-    than pair every row with every version of its key, the distinct moments asked about go on one timeline
-    with the versions, and each takes the last version before it. A key's timeline is as long as its versions
-    and distinct moments, however many rows it has, so ``moment`` should be as coarse as a day.
+    than pair every row with every version of its key, the distinct days asked about go on one timeline with
+    the versions, and each takes the last version before it. A key's timeline is as long as its versions and
+    days, however many rows it has. ``key_source`` is as for ``lookup``.
     """
     values = [name for name in versions.columns if name != key]
-    timed = rows.withColumn("_moment", moment.cast(versions.schema["valid_from"].dataType))
-    questions = timed.select(key, "_moment").dropna().distinct()
     starts = versions.select(key, F.col("valid_from").alias("_moment"), F.struct(*values).alias("_version"))
-    is_question = F.col("_version").isNull()
-    so_far = Window.partitionBy(key).orderBy("_moment", is_question).rowsBetween(Window.unboundedPreceding, 0)
+    days = rows.select(key, day).dropna().distinct().withColumn("_moment", F.col(day).cast("timestamp_ntz"))
+    is_day = F.col("_version").isNull()
+    so_far = Window.partitionBy(key).orderBy("_moment", is_day).rowsBetween(Window.unboundedPreceding, 0)
     answers = (
-        starts.unionByName(questions, allowMissingColumns=True)
+        starts.unionByName(days, allowMissingColumns=True)
         .withColumn("_found", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_question & F.coalesce(F.col("_moment") < F.col("_found.valid_to"), F.lit(True)))
-        .select(key, "_moment", "_found.*")
+        .where(is_day & F.coalesce(F.col("_moment") < F.col("_found.valid_to"), F.lit(True)))
+        .select(key, day, "_found.*")
     )
-    return lookup(timed, answers, [key, "_moment"]).drop("_moment")
+    return lookup(rows, answers, [key, day], key_source=key_source)

@@ -1,12 +1,11 @@
-"""Row numbers and running totals without sending a table, or a hot key's rows, through one task."""
+"""Row numbers over a whole table without sending it through one task, as an unpartitioned window would."""
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import lookup
 from lakeworks.sources.storage import materialize, scratch_folder
 
 # monotonically_increasing_id() holds a row's place within its partition in the lower 33 bits.
@@ -28,13 +27,3 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_number = F.lit(list(first_numbers)).cast("array<bigint>")[F.col("_range")]
     return stored.select((first_number + F.col("_place")).alias(name), *rows.columns)
-
-
-def with_daily_running_total(rows: DataFrame, key: str, day: str, amount: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over the key's rows up to and including this row's day.
-
-    The window runs over one row per key and day, so the calendar bounds it even for a hot key.
-    """
-    daily = rows.groupBy(key, day).agg(F.sum(amount).alias(name))
-    running = daily.withColumn(name, F.sum(name).over(Window.partitionBy(key).orderBy(day)))
-    return lookup(rows, running, [key, day])

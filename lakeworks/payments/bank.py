@@ -1,4 +1,4 @@
-"""The layers of bank payments. Silver judges only the first arrival of an id, so a resend never rescues it."""
+"""The layers of bank payments. Silver checks only the first arrival of an id, so a resend never rescues it."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import lenient_date, timestamp_literal
 from lakeworks.functions.money import USD_RATES, Rate, exact_amount, rounded_mean, rounded_total, to_usd
-from lakeworks.operators.dedup import keep_first, keep_last
+from lakeworks.operators.dedup import keep_last
 from lakeworks.operators.ranking import number_rows
 from lakeworks.operators.schemas import conform
 
@@ -26,7 +26,7 @@ DAILY_KEYS = ("transaction_date", "payment_method")
 
 def to_bronze(raw: DataFrame, run_time: datetime) -> DataFrame:
     """Every payment as it came, with its order of arrival, the time of ingestion and its file."""
-    payments = conform(raw, f"{PAYMENT_SCHEMA}, arrival_no long, source_file string")
+    payments = conform(raw, f"{PAYMENT_SCHEMA}, arrival_no long NOT NULL, source_file string")
     lineage = {"_ingestion_timestamp": timestamp_literal(run_time), "_source_file": F.col("source_file")}
     return payments.withColumns(lineage).drop("source_file")
 
@@ -42,9 +42,14 @@ def drop_reason() -> Column:
     )
 
 
-def first_arrivals(payments: DataFrame, *columns: str) -> DataFrame:
-    """The earliest row of each id, null being one id; only ``columns``, if any are named."""
-    return keep_first(payments, ["transaction_id"], ["arrival_no"], columns)
+def first_arrivals(payments: DataFrame) -> DataFrame:
+    """The earliest row of each id, null being one id.
+
+    Rows with the same arrival number are copies, so each column can be picked on its own. That lets the optimizer
+    leave the columns that a summary doesn't use out of the scan and the shuffle.
+    """
+    values = (F.min_by(name, "arrival_no").alias(name) for name in payments.columns if name != "transaction_id")
+    return payments.groupBy("transaction_id").agg(*values)
 
 
 def standardize(payments: DataFrame, rates: Mapping[str, Rate] = USD_RATES) -> DataFrame:
@@ -55,7 +60,7 @@ def standardize(payments: DataFrame, rates: Mapping[str, Rate] = USD_RATES) -> D
 
 def to_silver(bronze: DataFrame, run_time: datetime, rates: Mapping[str, Rate] = USD_RATES) -> DataFrame:
     """The first arrival of each id, if it has a positive amount and has not failed, in standard form."""
-    valid = first_arrivals(bronze.drop("_ingestion_timestamp")).where(drop_reason().isNull())
+    valid = first_arrivals(bronze).where(drop_reason().isNull())
     silver = conform(standardize(valid, rates), SILVER_SCHEMA)
     return silver.withColumn("_processed_timestamp", timestamp_literal(run_time))
 
@@ -81,8 +86,8 @@ def explain_drops(bronze: DataFrame) -> DataFrame:
 
     A bank's duplicates are its rows less its first arrivals, so no row needs ranking within its id.
     """
-    judged = bronze.withColumn("outcome", F.coalesce(drop_reason(), F.lit("kept")))
-    candidates = first_arrivals(judged, "source_bank", "outcome").selectExpr(
+    labelled = bronze.withColumn("outcome", F.coalesce(drop_reason(), F.lit("kept")))
+    candidates = first_arrivals(labelled).selectExpr(
         "source_bank", "stack(2, outcome, 1, 'duplicate', -1) AS (outcome, change)"
     )
     everything = bronze.selectExpr("source_bank", "'duplicate' AS outcome", "1 AS change")

@@ -2,14 +2,16 @@
 
 Each customer has a profile: a normal distribution of the logarithm of their dollar amounts, and how often they
 use each currency, method and bank. Profiles start from the whole population's and move toward the customer's
-own as their payments accumulate, so two payments are not mistaken for a habit. A payment is judged against the
+own as their payments accumulate, so two payments are not mistaken for a habit. A payment is scored against the
 profile without itself, so that an outlier cannot excuse itself.
 
 The payment's surprise adds up half its squared standard score and the negative log-probability of each habit.
 ``risk_score`` is the share of all payments that are no more surprising: 0.99 means the most unusual hundredth.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import normalize_code
@@ -21,7 +23,8 @@ HABITS = ("currency", "payment_method", "source_bank")
 PRIOR_PAYMENTS = 4.0
 # Amounts within about a tenth of each other count as alike, even for a customer who always pays the same.
 MIN_LOG_VARIANCE = 0.01
-SCORE_STEPS = 1000
+# Surprises are ranked in steps of this size on a log scale, which gives a few thousand steps at most.
+SURPRISE_STEP = 0.005
 
 _CUSTOMER = "_customer"
 _HABIT_KEYS = tuple(f"_{habit}" for habit in HABITS)
@@ -31,11 +34,14 @@ _CELL = (_CUSTOMER, *_HABIT_KEYS)
 def score_risk(silver: DataFrame) -> DataFrame:
     """The silver payments with ``risk_score`` filled in, from 0 to 1 and never null."""
     folder = scratch_folder(silver.sparkSession, "risk")
-    payments = _with_features(silver.drop("risk_score"))
-    profiles = _profiles(materialize(_cells(payments), f"{folder}/cells"))
-    surprises = lookup(payments, profiles, _CELL).withColumn("_surprise", _surprise())
-    stored = materialize(surprises.select(*silver.drop("risk_score").columns, "_surprise"), f"{folder}/surprises")
-    return _with_percentile(stored, "_surprise", "risk_score").drop("_surprise")
+    unscored = silver.drop("risk_score")
+    payments = _with_features(unscored)
+    cells = materialize(_cells(payments), f"{folder}/cells")
+    profiles = _with_habit_surprise(cells, materialize(_habit_uses(cells), f"{folder}/habits"))
+    surprise = _amount_surprise(*_population_amounts(cells)) + F.col("_habit_surprise")
+    stepped = lookup(payments, profiles, _CELL).withColumn("_step", F.floor(F.log1p(surprise) / SURPRISE_STEP))
+    stored = materialize(stepped.select(*unscored.columns, "_step"), f"{folder}/steps")
+    return stored.join(F.broadcast(_cumulative_shares(stored)), "_step").select(*unscored.columns, "risk_score")
 
 
 def _with_features(payments: DataFrame) -> DataFrame:
@@ -43,55 +49,75 @@ def _with_features(payments: DataFrame) -> DataFrame:
     amount = F.col("amount_usd")
     habits = {key: F.coalesce(normalize_code(F.col(habit)), F.lit("")) for key, habit in zip(_HABIT_KEYS, HABITS)}
     customer = F.coalesce("customer_id", F.lit(""))
-    return payments.withColumns({_CUSTOMER: customer, **habits, "_x": F.when(amount < float("inf"), F.log(amount))})
+    return payments.withColumns({_CUSTOMER: customer, **habits, "_log": F.when(amount < math.inf, F.log(amount))})
 
 
 def _cells(payments: DataFrame) -> DataFrame:
-    """All that the model needs, as one row per customer and combination of habits."""
-    x = F.col("_x")
-    cells = payments.groupBy(*_CELL).agg(
-        F.count("*").alias("uses"), F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares")
+    """One row per customer and combination of habits, with its uses and the customer's totals.
+
+    The windows run over these combinations, not over payments, so they are short even for the busiest customer.
+    """
+    log = F.coalesce("_log", F.lit(0.0))
+    totals = {"_amounts": F.count("_log"), "_sum": F.sum(log), "_squares": F.sum(log * log), "_payments": F.count("*")}
+    cells = payments.groupBy(*_CELL).agg(*(total.alias(name) for name, total in totals.items()))
+    customer = Window.partitionBy(_CUSTOMER)
+    return cells.withColumns(
+        {
+            "_cell_uses": F.col("_payments"),
+            **{name: F.sum(name).over(customer) for name in totals},
+            **{f"{key}_uses": F.sum("_payments").over(Window.partitionBy(_CUSTOMER, key)) for key in _HABIT_KEYS},
+        }
     )
-    return cells.fillna(0.0, ["sum", "squares"])
 
 
-def _profiles(cells: DataFrame) -> DataFrame:
-    """For each cell, its customer's amount statistics, the population's, and the surprise of its habits."""
-    customers = cells.groupBy(_CUSTOMER).agg(*(F.sum(name).alias(f"_{name}") for name in ("uses", "n", "sum", "squares")))
-    within_customers = F.sum(F.col("_squares") - F.try_divide(F.col("_sum") ** 2, "_n"))
-    all_uses, mean, variance = customers.agg(
-        F.sum("_uses"),
-        F.try_divide(F.sum("_sum"), F.sum("_n")),
-        F.try_divide(within_customers, F.sum(F.greatest(F.col("_n") - 1, F.lit(0)))),
-    ).first()
+def _habit_uses(cells: DataFrame) -> DataFrame:
+    """How often all customers together use each ``value`` of each ``habit``."""
+    habits = cells.unpivot("_cell_uses", list(_HABIT_KEYS), "habit", "value")
+    return habits.groupBy("habit", "value").agg(F.sum("_cell_uses").alias("uses"))
+
 
-    profiles = lookup(cells.select(*_CELL), customers, [_CUSTOMER]).withColumn("_habit_surprise", F.lit(0.0))
+def _with_habit_surprise(cells: DataFrame, habit_uses: DataFrame) -> DataFrame:
+    """Add the surprise of each cell's habits, given the customer's other payments."""
+    all_payments = (habit_uses.agg(F.sum("uses")).first()[0] or 1) / len(HABITS)
+    profiles, surprise = cells, F.lit(0.0)
     for key in _HABIT_KEYS:
-        own = cells.groupBy(_CUSTOMER, key).agg(F.sum("uses").alias("own_uses"))
-        everyone = cells.groupBy(key).agg((F.sum("uses") / (all_uses or 1)).alias("share"))
-        chance = (F.col("own_uses") - 1 + PRIOR_PAYMENTS * F.col("share")) / (F.col("_uses") - 1 + PRIOR_PAYMENTS)
-        joined = lookup(lookup(profiles, own, [_CUSTOMER, key], key_source=cells), everyone, [key], key_source=cells)
-        profiles = joined.withColumn("_habit_surprise", F.col("_habit_surprise") - F.log(chance))
-        profiles = profiles.drop("own_uses", "share")
-    prior = {"_prior_mean": F.lit(mean or 0.0), "_prior_variance": F.lit(1.0 if variance is None else variance)}
-    return profiles.withColumns(prior)
-
-
-def _surprise() -> Column:
-    """The surprise of a payment joined to its profile. An unusable amount adds nothing."""
-    x = F.col("_x")
-    others, total, squares = F.col("_n") - 1, F.col("_sum") - x, F.col("_squares") - x * x
+        shares = habit_uses.where(F.col("habit") == key).select("value", F.col("uses") / all_payments)
+        profiles = lookup(profiles, shares.toDF(key, f"{key}_share"), [key], key_source=cells)
+        evidence = F.col(f"{key}_uses") - 1 + PRIOR_PAYMENTS * F.col(f"{key}_share")
+        surprise -= F.log(evidence / (F.col("_payments") - 1 + PRIOR_PAYMENTS))
+    return profiles.select(*_CELL, "_amounts", "_sum", "_squares", surprise.alias("_habit_surprise"))
+
+
+def _population_amounts(cells: DataFrame) -> tuple[float, float]:
+    """The mean of all log amounts, and their variance around each customer's own mean."""
+    amounts, total = F.col("_amounts"), F.col("_sum")
+
+    def over_customers(value: Column) -> Column:
+        """Every cell repeats its customer's totals, so each counts by its share of the customer's payments."""
+        return F.sum(value * (F.col("_cell_uses") / F.col("_payments")))
+
+    scatter = F.col("_squares") - F.try_divide(total * total, amounts)
+    mean, variance = cells.agg(
+        F.try_divide(over_customers(total), over_customers(amounts)),
+        F.try_divide(over_customers(scatter), over_customers(F.greatest(amounts - 1, F.lit(0)))),
+    ).first()
+    return mean or 0.0, 1.0 if variance is None else variance
+
+
+def _amount_surprise(prior_mean: float, prior_variance: float) -> Column:
+    """Half the squared standard score of a payment among its customer's others; 0 for an unusable amount."""
+    log = F.col("_log")
+    others, total, squares = F.col("_amounts") - 1, F.col("_sum") - log, F.col("_squares") - log * log
     # One payment already says much about a customer's level, so the prior mean weighs only as much as one.
-    mean = (total + F.col("_prior_mean")) / (others + 1)
+    mean = (total + prior_mean) / (others + 1)
     scatter = F.coalesce(squares - F.try_divide(total * total, others), F.lit(0.0))
-    variance = (scatter + PRIOR_PAYMENTS * F.col("_prior_variance")) / (F.greatest(others - 1, F.lit(0)) + PRIOR_PAYMENTS)
-    uncertain_variance = F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) * (1 + 1 / (others + 1))
-    return F.when(x.isNotNull(), (x - mean) ** 2 / (2 * uncertain_variance)).otherwise(0.0) + F.col("_habit_surprise")
+    variance = (scatter + PRIOR_PAYMENTS * prior_variance) / (F.greatest(others - 1, F.lit(0)) + PRIOR_PAYMENTS)
+    with_uncertain_mean = F.greatest(variance, F.lit(MIN_LOG_VARIANCE)) * (1 + 1 / (others + 1))
+    return F.when(log.isNotNull(), (log - mean) ** 2 / (2 * with_uncertain_mean)).otherwise(0.0)
 
 
-def _with_percentile(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the share of rows at or below each row's value, from a quantile sketch rather than a global sort."""
-    steps = [(step + 0.5) / SCORE_STEPS for step in range(SCORE_STEPS)]
-    bounds = rows.approxQuantile(column, steps, 0.1 / SCORE_STEPS)
-    below = F.filter(F.lit(bounds).cast("array<double>"), lambda bound: bound <= F.col(column))
-    return rows.withColumn(name, F.size(below) / SCORE_STEPS)
+def _cumulative_shares(payments: DataFrame) -> DataFrame:
+    """For each step of surprise, the share of all payments at or below it. This is one row per step."""
+    steps = payments.groupBy("_step").count()
+    share = F.sum("count").over(Window.orderBy("_step")) / F.sum("count").over(Window.partitionBy())
+    return steps.select("_step", share.alias("risk_score"))

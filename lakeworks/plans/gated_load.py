@@ -1,6 +1,6 @@
 """The daily claims load: each delivery is published only if enough of it is clean.
 
-All new deliveries go through Spark together, yet each is judged alone. Every output is partitioned by delivery
+All new deliveries go through Spark together, yet each is gated alone. Every output is partitioned by delivery
 and a run replaces only its own partitions, so repeating a stopped run loads nothing twice. The tracking records
 are written last and mark the deliveries as done.
 """
@@ -8,6 +8,7 @@ are written last and mark the deliveries as done.
 import logging
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,20 +38,21 @@ class GatedLoad:
     """The settings of the load. A delivery is a complete folder ``<landing_path>/delivered_on=<yyyy-MM-dd>``."""
 
     landing_path: str
-    quarantine_path: str
-    staging_path: str
-    target_path: str
-    tracking_path: str
+    output_path: str
     policies_path: str | None = None
     max_quarantine_rate: float = MAX_QUARANTINE_RATE
     run_time: datetime = field(default_factory=utc_now)
 
+    def path(self, table: Literal["quarantine", "staging", "target", "tracking"]) -> str:
+        """Where one of the load's tables lies."""
+        return f"{self.output_path}/{table}"
+
 
 def new_deliveries(spark: SparkSession, job: GatedLoad) -> list[date]:
     """The days that have a delivery but no tracking record."""
     folders = (name.partition("=") for name in list_names(spark, job.landing_path))
     days = {date.fromisoformat(day) for column, _, day in folders if column == _DELIVERY}
-    tracking = VersionedTable(spark, job.tracking_path)
+    tracking = VersionedTable(spark, job.path("tracking"))
     if tracking.latest():
         days -= {record[0] for record in tracking.read().select(_DELIVERY).collect()}
     return sorted(days)
@@ -67,11 +69,11 @@ def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
     policies = read_csv(spark, job.policies_path) if job.policies_path else None
 
     with cached(validate_claims(claims, policies, job.run_time.date())) as validated:
-        verdicts = _judge(validated, days, job)
+        verdicts = _verdicts(validated, days, job)
         run_together(
             spark,
-            lambda: _replace_deliveries(rejected_rows(validated, job.run_time), job.quarantine_path),
-            lambda: _replace_deliveries(processed_claims(validated, job.run_time, _DELIVERY), job.staging_path),
+            lambda: _replace_deliveries(rejected_rows(validated, job.run_time), job.path("quarantine")),
+            lambda: _replace_deliveries(processed_claims(validated, job.run_time, _DELIVERY), job.path("staging")),
         )
     outcomes = {}
     for verdict in verdicts.collect():
@@ -79,12 +81,12 @@ def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
         if not verdict.gate_passed:
             log.warning("%s failed on %s: %s", verdict.delivered_on, verdict.gate_failure, verdict.quarantine_reasons)
     passed = F.col(_DELIVERY).isin([day for day in days if outcomes[day]])
-    _replace_deliveries(read_deliveries(spark, job.staging_path).where(passed), job.target_path)
-    VersionedTable(spark, job.tracking_path).append(verdicts)
+    _replace_deliveries(read_deliveries(spark, job.path("staging")).where(passed), job.path("target"))
+    VersionedTable(spark, job.path("tracking")).append(verdicts)
     return outcomes
 
 
-def _judge(validated: DataFrame, days: list[date], job: GatedLoad) -> DataFrame:
+def _verdicts(validated: DataFrame, days: list[date], job: GatedLoad) -> DataFrame:
     """One tracking record per delivery, computed once. A delivery without rows has no metrics, and fails."""
     spark = validated.sparkSession
     deliveries = spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias(_DELIVERY))
@@ -104,6 +106,6 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 def load_report(spark: SparkSession, job: GatedLoad) -> DataFrame:
     """Each tracking record with ``loaded_rows``, the rows of its delivery that the target holds."""
-    records = VersionedTable(spark, job.tracking_path).read_or_empty(no_rows(spark, TRACKING_SCHEMA))
-    loaded = read_deliveries(spark, job.target_path).groupBy(_DELIVERY).agg(F.count("*").alias("loaded_rows"))
+    records = VersionedTable(spark, job.path("tracking")).read_or_empty(no_rows(spark, TRACKING_SCHEMA))
+    loaded = read_deliveries(spark, job.path("target")).groupBy(_DELIVERY).agg(F.count("*").alias("loaded_rows"))
     return records.join(loaded, _DELIVERY, "left").fillna({"loaded_rows": 0})

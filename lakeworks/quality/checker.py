@@ -21,7 +21,7 @@ class QualityChecker:
 
         QualityChecker(claims).not_null("claim_id").unique("claim_id").in_range("amount", 0).report()
 
-    The checks that judge rows one by one share a single scan and aggregate. ``unique`` and ``known_in`` must
+    The checks that look at rows one by one share a single scan and aggregate. ``unique`` and ``known_in`` must
     compare rows, so each shuffles the distinct values of its one column.
     """
 

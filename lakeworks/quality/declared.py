@@ -28,7 +28,7 @@ class ColumnTest(ABC):
 
     name: ClassVar[str]
     # Whether a violation is a distinct value, listed with its ``n_records``, rather than a row.
-    judges_values: ClassVar[bool] = False
+    lists_values: ClassVar[bool] = False
     # Whether failures are counted on the column's distinct values rather than straight from the scan.
     needs_value_counts: ClassVar[bool] = False
 
@@ -43,7 +43,7 @@ class ColumnTest(ABC):
     def violations(self, relations: Relations) -> DataFrame:
         """The offending rows, or the offending values with their ``n_records``."""
         rows = relations[self.relation]
-        return (_value_counts(rows, self.column) if self.judges_values else rows).where(self.is_violated())
+        return (_value_counts(rows, self.column) if self.lists_values else rows).where(self.is_violated())
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class Unique(ColumnTest):
     """No value occurs twice."""
 
     name = "unique"
-    judges_values = needs_value_counts = True
+    lists_values = needs_value_counts = True
 
     def is_violated(self) -> Column:
         return F.col(self.column).isNotNull() & (F.col("n_records") > 1)
@@ -84,7 +84,7 @@ class AcceptedValues(ColumnTest):
     accepted: tuple[str, ...]
 
     name = "accepted_values"
-    judges_values = needs_value_counts = True
+    lists_values = needs_value_counts = True
 
     def is_violated(self) -> Column:
         return F.col(self.column).isNotNull() & ~F.col(self.column).isin(*self.accepted)
@@ -145,7 +145,7 @@ def _test_column(tests: Sequence[ColumnTest], relations: Relations) -> DataFrame
 
 
 def _result(test: ColumnTest) -> Column:
-    failures = F.sum(F.when(test.is_violated(), 1 if test.judges_values else F.col("n_records")))
+    failures = F.sum(F.when(test.is_violated(), 1 if test.lists_values else F.col("n_records")))
     return F.struct(
         F.lit(test.relation).alias("relation_name"),
         F.lit(test.column).alias("column_name"),

@@ -36,7 +36,7 @@ def _breaks_any(expectations: Sequence[Expectation], action: Action) -> Column:
     return reduce(or_, (each.is_broken() for each in expectations if each.action is action), F.lit(False))
 
 
-def judge_batches(rows: DataFrame, batch: str, expectations: Sequence[Expectation]) -> DataFrame:
+def batch_verdicts(rows: DataFrame, batch: str, expectations: Sequence[Expectation]) -> DataFrame:
     """Per value of ``batch``: ``input_rows``, ``<name>_failures`` for each expectation, and ``batch_failed``."""
     return rows.groupBy(batch).agg(
         F.count("*").alias("input_rows"),
@@ -52,7 +52,7 @@ def publish_expected(
 
     The verdicts are stored first, as ``<table>_verdicts``. ``published_rows`` is counted in the written table.
     """
-    verdicts = database.replace(f"{table}_verdicts", judge_batches(rows, batch, expectations))
+    verdicts = database.replace(f"{table}_verdicts", batch_verdicts(rows, batch, expectations))
     # Wrapped in a struct, a null batch name matches itself like any other.
     batch_key = F.struct(batch).alias("_batch")
     kept = rows.where(~_breaks_any(expectations, Action.DROP_ROW)).select("*", batch_key)

@@ -7,7 +7,7 @@ MAX_QUARANTINE_RATE = 0.5
 
 
 def apply_gate(batches: DataFrame, max_quarantine_rate: float = MAX_QUARANTINE_RATE) -> DataFrame:
-    """Judge each batch by its ``input_rows``, ``quarantined_rows`` and ``output_rows``.
+    """Pass or fail each batch by its ``input_rows``, ``quarantined_rows`` and ``output_rows``.
 
     Adds ``quarantine_rate``, ``gate_passed`` and, for a batch that failed, ``gate_failure``: its counts are
     missing, its rate is above the limit, or it has no output.

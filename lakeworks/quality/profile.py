@@ -17,6 +17,15 @@ def distinct_sketch(value: Column) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_PRECISION)
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch.
+
+    A sketch that was never merged estimates from the order in which it saw the values. Merging it with itself
+    makes the estimate depend on the values alone, and not on repeats, row order or partitioning.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def profile_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its exact rows and nulls and an estimate of its distinct values, all from one scan."""
     profiles = [
@@ -24,7 +33,7 @@ def profile_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
+            distinct_estimate(distinct_sketch(F.col(name))).alias("approx_distinct"),
         )
         for name in columns
     ]

@@ -44,11 +44,11 @@ def enforce_thresholds(report: DataFrame) -> None:
 def sql_check_report(spark: SparkSession, checks: Mapping[str, str], **tables: DataFrame) -> DataFrame:
     """Run named SQL checks. A check fails if the first cell of its result is above 0.
 
-    A check reads catalog tables by name, or the frames in ``tables`` as ``{name}``. ``stops_run`` marks the
-    first check that fails.
+    A check reads catalog tables, temporary views, or the frames in ``tables`` by their names. ``stops_run`` marks
+    the first check that fails.
     """
     report = union_all(
-        _first_cell(spark.sql(query, **tables)).select(
+        _first_cell(_run_sql(spark, query, tables)).select(
             F.lit(check_no).alias("check_no"), F.lit(name).alias("check_name"), "bad_rows"
         )
         for check_no, (name, query) in enumerate(checks.items(), start=1)
@@ -58,6 +58,15 @@ def sql_check_report(spark: SparkSession, checks: Mapping[str, str], **tables: D
     return report.withColumn("stops_run", stops_run).drop("_first_failure").orderBy("check_no")
 
 
+def _run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a query in which the frames are known by name, without leaving views behind in the session."""
+    if not tables:
+        return spark.sql(query)
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    body = query.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} SELECT * FROM ({body}\n)", **tables)
+
+
 def _first_cell(result: DataFrame) -> DataFrame:
     """Exactly one row, even if the check gave none. A fraction rounds up, so that it still fails."""
     cell = result.select(result[0].alias("cell")).limit(1)

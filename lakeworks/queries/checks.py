@@ -35,10 +35,10 @@ REQUIRED_COLUMNS = {
     "raw_claims": ("claim_id", "policy_id"),
 }
 POLICY_CHECKS = {
-    "row_count": "SELECT if(count(*) = 0, 1, 0) FROM {policies}",
-    "negative_coverage": "SELECT count(*) FROM {policies} WHERE coverage_amount < 0",
-    "ends_before_start": "SELECT count(*) FROM {policies} WHERE end_date < start_date",
-    "negative_premium": "SELECT count(*) FROM {policies} WHERE premium_amount < 0",
+    "row_count": "SELECT if(count(*) = 0, 1, 0) FROM policies",
+    "negative_coverage": "SELECT count(*) FROM policies WHERE coverage_amount < 0",
+    "ends_before_start": "SELECT count(*) FROM policies WHERE end_date < start_date",
+    "negative_premium": "SELECT count(*) FROM policies WHERE premium_amount < 0",
 }
 
 

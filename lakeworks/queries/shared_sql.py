@@ -8,7 +8,8 @@ def newest(rows: str, key: str) -> str:
     """A subquery with the newest row of each non-null key."""
     return f"""(
         SELECT * FROM {rows} WHERE {key} IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY loaded_at DESC NULLS LAST, arrival_no DESC NULLS LAST) = 1
+        WINDOW newest_first AS (PARTITION BY {key} ORDER BY loaded_at DESC NULLS LAST, arrival_no DESC NULLS LAST)
+        QUALIFY row_number() OVER newest_first = 1
     )"""
 
 

@@ -83,4 +83,5 @@ def cluster_claims_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable.scratch(spark, "claims")
     table.overwrite(read_table(spark, data_dir, "raw_claims"))
     cluster(table, ["policy_id", "claim_date"])
-    return table.read().select("claim_id", "policy_id", "claim_date", "claim_amount", "arrival_no", "_metadata.file_name")
+    claims = table.read()
+    return claims.select("claim_id", "policy_id", "claim_date", "claim_amount", "arrival_no", "_metadata.file_name")

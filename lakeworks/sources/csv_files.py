@@ -16,8 +16,8 @@ from pyspark.sql.types import (
 
 from lakeworks.sources.storage import list_files, total_bytes
 
-# Quotes are escaped by doubling, as in RFC 4180; Spark's default escape would eat backslashes.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+# Quotes are escaped by doubling, as in RFC 4180; Spark's defaults would eat backslashes and NUL characters.
+READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 # By default Spark's writer trims cells and cuts times to milliseconds.
 WRITE_OPTIONS = {
     "header": True,
@@ -27,8 +27,8 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# A file above this size is worth sharing between tasks.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+# A file up to this size is not worth sharing between tasks.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 # Inferred types are widened so that a table's schema does not depend on one day's values or on a time zone.
 _STABLE_TYPES = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
@@ -43,21 +43,24 @@ def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: StructType | str | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    small_file_bytes: int = SMALL_FILE_BYTES,
     **options,
 ) -> DataFrame:
     """Read CSV files: by position if ``schema`` is given, else as text columns named by the header.
 
     Spark can split a file between tasks only if no cell holds a line break. Files are therefore read whole,
-    unless one is large and a parallel scan shows that splitting is safe.
+    unless one would hold up the job and a parallel scan shows that splitting is safe.
     """
     paths = [paths] if isinstance(paths, str) else paths
-    may_split = _has_large_file(spark, paths, large_file_bytes) and _is_one_record_per_line(spark, paths)
+    may_split = _has_outsized_file(spark, paths, small_file_bytes) and _is_one_record_per_line(spark, paths)
     return spark.read.options(**{**READ_OPTIONS, "multiLine": not may_split, **options}).csv(paths, schema=schema)
 
 
-def _has_large_file(spark: SparkSession, paths: list[str], limit: int) -> bool:
-    return total_bytes(spark, paths) > limit and not list_files(spark, paths).where(F.col("length") > limit).isEmpty()
+def _has_outsized_file(spark: SparkSession, paths: list[str], small_file_bytes: int) -> bool:
+    """Whether some file is more than one core's fair share of the input."""
+    total = total_bytes(spark, paths)
+    limit = max(small_file_bytes, total / spark.sparkContext.defaultParallelism)
+    return total > limit and not list_files(spark, paths).where(F.col("length") > limit).isEmpty()
 
 
 def _is_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:

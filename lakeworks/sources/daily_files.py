@@ -26,7 +26,7 @@ def file_manifest(
     """
     calendar = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
     days = spark.range(1, numPartitions=1).select(F.explode(calendar).alias("batch_date"))
-    files = list_files(spark, folder).select(
+    files = list_files(spark, folder, recursive=False).select(
         strict_date(F.regexp_extract("path", r"/([^/]+)\.csv$", 1)).alias("batch_date"),
         F.col("path").alias("file_path"),
         F.col("length").alias("size_bytes"),

@@ -103,7 +103,7 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def list_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def list_files(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """``path`` and ``length`` of every non-empty file under ``paths``. No file content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(paths)
     return files.select("path", "length")

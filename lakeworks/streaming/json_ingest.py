@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from lakeworks.functions.json_text import object_fields, when_present
 from lakeworks.operators.batches import cached
@@ -25,7 +25,7 @@ def watch_json_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
-    """The fields of each line under a flat DDL ``schema``. A line that is no JSON object is kept in ``corrupt_line``."""
+    """Each line's fields under a flat DDL ``schema``. A line that is no JSON object goes to ``corrupt_line``."""
     fields = F.col("fields")
     return lines.withColumn("fields", object_fields(F.col("line"))).select(
         *(fields[column.name].try_cast(column.dataType).alias(column.name) for column in StructType.fromDDL(schema)),
@@ -57,16 +57,23 @@ def ingest_evolving_json(lines: DataFrame, table: VersionedTable, checkpoint: st
 
 
 def infer_field_types(objects: DataFrame) -> dict[str, DataType]:
-    """The type of each field that has a value in any ``line``, commonest field first. Nested values are text."""
-    # A variant keeps JSON's types, so it tells the number 7 from the text "7".
-    entries = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.try_parse_json(F.col("line").outer())))
-    kinds = entries.select("key", F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0).alias("kind"))
-    found = kinds.where("kind != 'VOID'").groupBy("key").agg(F.collect_set("kind"), F.count("*").alias("uses"))
+    """The type of each field that has a value in any object, commonest field first. Nested values are text."""
+    # A variant keeps JSON's own types, so it tells the number 7 from the text "7".
+    typed = objects.select("fields", F.try_parse_json("line").cast("map<string,variant>").alias("typed"))
+    value = F.col("fields")[F.col("key")]
+    kind = (
+        F.when(F.schema_of_variant(F.col("typed")[F.col("key")]) == "STRING", "string")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike("^-?[0-9]+[.eE]"), "double")
+        .when(value.try_cast("long").isNotNull(), "long")
+        .otherwise("string")
+    )
+    entries = typed.withColumn("key", F.explode(F.array_distinct(F.map_keys("fields")))).where(value.isNotNull())
+    found = entries.groupBy("key").agg(F.collect_set(kind), F.count("*").alias("uses"))
     fields = found.orderBy(F.desc("uses"), "key").take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"The JSON objects have more than {MAX_FIELDS} different fields")
-    types = {"BIGINT": LongType(), "DECIMAL": DoubleType(), "DOUBLE": DoubleType(), "BOOLEAN": BooleanType()}
-    return {name: _common_type(*(types.get(kind, StringType()) for kind in kinds)) for name, kinds, _ in fields}
+    return {name: _common_type(*map(DataType.fromDDL, kinds)) for name, kinds, _ in fields}
 
 
 def _common_type(*types: DataType) -> DataType:
@@ -89,8 +96,7 @@ def _admit_fields(table: VersionedTable, found: Mapping[str, DataType]) -> Struc
     for name in (name for name in found if name not in known):
         added.add(_free_name(name, stored.names + added.names), found[name], metadata={_JSON_FIELD: name})
     if widened != stored:
-        casts = (F.col(column.name).cast(column.dataType).alias(column.name, metadata=column.metadata) for column in widened)
-        table.overwrite(table.read().select(*casts), "WIDEN COLUMNS")
+        table.overwrite(table.read().select(*(_as_column(F.col(new.name), new) for new in widened)), "WIDEN COLUMNS")
     if latest and added.fields:
         table.add_columns(added)
     return StructType(widened.fields + added.fields)
@@ -109,7 +115,9 @@ def _free_name(field: str, taken: list[str]) -> str:
 
 
 def _column_value(column: StructField) -> Column:
-    if _JSON_FIELD not in column.metadata:
-        return F.col(column.name)
-    value = F.col("fields")[column.metadata[_JSON_FIELD]].try_cast(column.dataType)
-    return value.alias(column.name, metadata=column.metadata)
+    field = column.metadata.get(_JSON_FIELD)
+    return _as_column(F.col(column.name) if field is None else F.col("fields")[field], column)
+
+
+def _as_column(value: Column, column: StructField) -> Column:
+    return value.try_cast(column.dataType).alias(column.name, metadata=column.metadata)

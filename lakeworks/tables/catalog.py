@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,7 @@ class Database:
         """The database ``name``, created if absent at ``location`` or else in the session's warehouse."""
         placement = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placement}")
-        details = dict(spark.sql(f"DESCRIBE DATABASE {_quoted(name)}").collect())
-        return cls(spark, name, details["Location"])
+        return cls(spark, name, unquote(spark.catalog.getDatabase(_quoted(name)).locationUri))
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:

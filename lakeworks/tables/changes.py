@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.batches import cached
 from lakeworks.operators.changes import delete_where, merge, update_where
 from lakeworks.operators.history import open_versions, snapshot_changes
-from lakeworks.operators.joins import orphans
+from lakeworks.operators.joins import orphans, within_broadcast_limit
 from lakeworks.tables.versioned import Version, VersionedTable
 
 
@@ -25,13 +25,13 @@ class PatchLimits:
     max_patches: int = 16
     max_patched_share: float = 0.1
 
-    def spare_rows(self, version: Version | None, keys: Sequence[str]) -> float:
-        """How many more rows may go into a patch on ``keys``."""
-        if version is None or version.row_count < self.min_table_rows or len(version.patches) >= self.max_patches:
-            return 0
-        if version.patches and version.patch_keys != list(keys):
-            return 0
-        return version.row_count * self.max_patched_share - version.patch_rows
+    def allow_patch(self, version: Version, keys: Sequence[str], rows: int) -> bool:
+        """Whether ``rows`` more rows may go into a patch on ``keys``."""
+        return (
+            len(version.patches) < self.max_patches
+            and version.patch_rows + rows <= version.row_count * self.max_patched_share
+            and (not version.patches or version.patch_keys == list(keys))
+        )
 
 
 DEFAULT_PATCH_LIMITS = PatchLimits()
@@ -70,18 +70,23 @@ def merge_into(
     if table.has_taken(batch_id):
         return latest
     target = table.read_or_empty(source)
-    spare_rows = limits.spare_rows(latest, keys)
-    if spare_rows <= 0:
+    if latest is None or latest.row_count < limits.min_table_rows:
         return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
     with cached(source):
         source_rows = source.count()
         if source_rows == 0:
             return latest
-        if source_rows > spare_rows:
-            return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
-        # Spark knows the size of the cached batch: if it may be broadcast, the table is scanned but not shuffled.
-        with cached(target.join(source.select(*keys), list(keys), "left_semi").select(*target.columns)) as matched:
-            return table.patch(merge(matched, source, keys, **clauses), keys, matched.count(), batch_id)
+        # Spark now knows the batch's size. If its keys may be broadcast, the table is scanned but never shuffled.
+        batch_keys = source.select(*keys)
+        matched, others = (target.join(batch_keys, list(keys), how).select(*target.columns) for how in ("semi", "anti"))
+        if limits.allow_patch(latest, keys, source_rows):
+            with cached(matched):
+                return table.patch(merge(matched, source, keys, **clauses), keys, matched.count(), batch_id)
+        if within_broadcast_limit(batch_keys):
+            merged = merge(matched, source, keys, **clauses).unionByName(others, allowMissingColumns=True)
+        else:
+            merged = merge(target, source, keys, **clauses)
+        return table.overwrite(merged, "MERGE", batch_id)
 
 
 def past_high_water_mark(table: VersionedTable, rows: DataFrame, column: str) -> DataFrame:

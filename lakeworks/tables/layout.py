@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from lakeworks.sources.storage import list_files
 from lakeworks.tables.versioned import Version, VersionedTable
 
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Even a small table is cut into this many ranges, so that filters have files to skip and the sort is shared.
+MIN_CLUSTER_FILES = 8
 
 
 class Compaction(NamedTuple):
@@ -51,5 +53,6 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_file_bytes: in
     """
     _, size = _files_and_bytes(table)
     rows = table.read().withColumn("_origin", F.spark_partition_id())
-    ranges = rows.repartitionByRange(_files_needed(size, target_file_bytes), *columns, "_origin")
+    files = max(_files_needed(size, target_file_bytes), MIN_CLUSTER_FILES)
+    ranges = rows.repartitionByRange(files, *columns, "_origin")
     return table.overwrite(ranges.drop("_origin").sortWithinPartitions(*columns), "CLUSTER")

@@ -2,11 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Columns whose values SQL cannot state: times of writing, file names and free text.
 FREE_COLUMNS = {"merged_at", "written_at", "file_name", "file_path", "details"}
@@ -57,7 +61,8 @@ def _sort_key(row: tuple) -> tuple:
 
 def _is_same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-12, abs_tol=1e-9) or math.isnan(actual) and math.isnan(expected)
+        are_nan = math.isnan(actual) and math.isnan(expected)
+        return are_nan or math.isclose(actual, expected, rel_tol=1e-12, abs_tol=1e-9)
     return actual == expected
 
 
@@ -83,3 +88,27 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that ends up in the fullest partition."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Expect the block to be stopped by a call of ``owner.name`` whose arguments meet ``when``."""
+    original = getattr(owner, name)
+
+    def stop_or_call(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stopped("stopped by the test")
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped by the test"):
+        yield
