@@ -1,14 +1,12 @@
 """The claim fact table with one row per claim, kept up to date by merging instead of rebuilding."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.claims.staging import current_rows, stage_claims, stage_customers, stage_policies
 from lakeworks.functions.dates import month_start, timestamp_literal, utc_now
 from lakeworks.operators.joins import lookup
-from lakeworks.tables.changes import DEFAULT_PATCH_LIMITS, PatchLimits, merge_into, past_high_water_mark
+from lakeworks.tables.changes import DEFAULT_PATCH_LIMITS, PatchLimits, load_increment
 from lakeworks.tables.versioned import Version, VersionedTable
 
 _CLAIM_VALUES = ("claim_date", "claim_amount", "claim_type", "claim_status", "policy_id", "customer_id", "loaded_at")
@@ -56,36 +54,33 @@ def merge_new_claims(
     raw_policies: DataFrame,
     raw_customers: DataFrame,
     *,
+    full_refresh: bool = False,
     run_id: str | None = None,
-    merged_at: datetime | None = None,
     limits: PatchLimits = DEFAULT_PATCH_LIMITS,
 ) -> Version:
     """Merge the claims loaded after the table's newest one; an absent or empty table takes them all.
 
-    A row that turns up late with an old ``loaded_at`` is never taken, and stored facts keep the policy and
-    customer values they were written with. ``fact_gaps`` shows what that costs.
+    A row that turns up late with an old ``loaded_at`` is never taken, and stored facts keep the policy and customer
+    values they were written with. ``fact_gaps`` shows what that costs, and a ``full_refresh`` repairs it.
     """
-    batch = current_facts(past_high_water_mark(facts, raw_claims, "loaded_at"), raw_policies, raw_customers)
-    stamped = batch.withColumn("merged_at", timestamp_literal(merged_at or utc_now()))
-    return merge_into(facts, stamped, ["claim_id"], batch_id=run_id, limits=limits)
+
+    def build(claims: DataFrame) -> DataFrame:
+        return current_facts(claims, raw_policies, raw_customers).withColumn("merged_at", timestamp_literal(utc_now()))
+
+    if full_refresh:
+        return facts.overwrite(build(raw_claims), batch_id=run_id)
+    return load_increment(facts, raw_claims, "loaded_at", build, ["claim_id"], run_id=run_id, limits=limits)
 
 
 def fact_gaps(facts: DataFrame, raw_claims: DataFrame) -> DataFrame:
     """The claims that an incremental fact table is ``missing``, or holds in a ``stale`` state."""
-    loads = [
-        rows.select("claim_id", "loaded_at", F.lit(is_fact).alias("is_fact"))
-        for rows, is_fact in ((facts, True), (raw_claims, False))
-    ]
-    is_fact = F.col("is_fact")
-    compared = (
-        loads[0]
-        .unionByName(loads[1])
-        .where("claim_id IS NOT NULL")
-        .groupBy("claim_id")
-        .agg(
-            F.when(F.bool_or(is_fact), "stale").otherwise("missing").alias("gap"),
-            F.max(F.when(is_fact, F.col("loaded_at"))).alias("fact_loaded_at"),
-            F.max(F.when(~is_fact, F.col("loaded_at"))).alias("source_loaded_at"),
-        )
+    has_id = F.col("claim_id").isNotNull()
+    newest = raw_claims.where(has_id).groupBy("claim_id").agg(F.max("loaded_at").alias("source_loaded_at"))
+    stored = facts.where(has_id).selectExpr("claim_id", "loaded_at AS fact_loaded_at", "true AS is_stored")
+    is_current = F.col("fact_loaded_at").eqNullSafe(F.col("source_loaded_at"))
+    gap = F.when(F.col("is_stored").isNull(), "missing").when(~is_current, "stale")
+    return (
+        newest.join(stored, "claim_id", "left")
+        .select("claim_id", gap.alias("gap"), "fact_loaded_at", "source_loaded_at")
+        .where("gap IS NOT NULL")
     )
-    return compared.where("gap = 'missing' OR NOT fact_loaded_at <=> source_loaded_at")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import month_start
 from lakeworks.functions.money import loss_ratio, or_zero, percentage
-from lakeworks.operators.joins import lookup
+from lakeworks.operators.joins import lookup, lookup_repeated
 
 
 def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame)
     filer_details = customers.select(
         "customer_id", F.col("customer_id").alias("matched_customer"), "full_name", "state_code"
     )
-    with_policy = lookup(claims, policy_details, ["policy_id"])
-    return lookup(with_policy, filer_details, ["customer_id"], key_source=claims).select(
+    with_policy = lookup_repeated(claims, policy_details, "policy_id")
+    return lookup_repeated(with_policy, filer_details, "customer_id", key_source=claims).select(
         "claim_id",
         "claim_date",
         "claim_amount",

@@ -86,7 +86,7 @@ def run_records(calls: DataFrame) -> DataFrame:
             F.array_size("quality_results").alias("quality_checks"),
             F.forall("quality_results", lambda result: result["passed"].eqNullSafe(True)).alias("quality_passed"),
             "error_message",
-            "metrics",
+            F.coalesce("metrics", F.create_map()).alias("metrics"),
             "quality_results",
         )
     )

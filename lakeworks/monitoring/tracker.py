@@ -6,9 +6,11 @@ from collections.abc import Mapping
 from types import TracebackType
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import run_label, utc_now
+from lakeworks.monitoring.runs import run_records
 from lakeworks.sources.storage import publish_text, unique_name
 
 CALL_SCHEMA = (
@@ -25,10 +27,12 @@ def read_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class RunTracker:
-    """Records one run of a job. As a context manager it records the start, and the success or error::
+    """Records one run of a job.
 
-    with RunTracker(spark, log_folder, "claims_etl") as tracker:
-        tracker.update_metrics({"input_rows": 17})
+    As a context manager it records the start, and then the success or the error::
+
+        with RunTracker(spark, log_folder, "claims_etl") as tracker:
+            tracker.update_metrics({"input_rows": 17})
     """
 
     def __init__(self, spark: SparkSession, folder: str, job_name: str, run_id: str | None = None):
@@ -60,6 +64,11 @@ class RunTracker:
         """Mark the run as failed."""
         self._record("fail", error_message=error_message)
 
+    def audit_record(self) -> Row:
+        """The run as the log shows it now, earlier attempts included."""
+        is_own = (F.col("job_name") == self.job_name) & (F.col("run_id") == self.run_id)
+        return run_records(read_calls(self._spark, self._folder).where(is_own)).first()
+
     def __enter__(self) -> Self:
         self.start()
         return self

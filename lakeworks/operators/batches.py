@@ -30,11 +30,12 @@ def split_batches(rows: DataFrame, column: str) -> Iterator[tuple[Column, DataFr
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions of one block. Blocks lost with an executor are recomputed from lineage."""
-    rows.persist()
+    was_cached = rows.is_cached
     try:
-        yield rows
+        yield rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
-# Keys below this share of the rows are never salted, which bounds the list of hot keys at 1,000.
-_SMALLEST_HOT_SHARE = 0.001
+# At most this many keys get special treatment. Any other holds under a thousandth of the rows, and joins as usual.
+_MAX_HOT_KEYS = 1000
+_CROWDED_KEY_ROWS = 10_000
 
 
 def lookup(
@@ -35,6 +36,26 @@ def lookup(
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
 
 
+def lookup_repeated(
+    rows: DataFrame, dimension: DataFrame, key: str, *, key_source: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a dimension that is not deduplicated, and so may have hot keys of its own.
+
+    Those keys are certain to match, so their part is an inner join, whose sides can be swapped to salt the dimension.
+    """
+    crowded = [] if within_broadcast_limit(dimension) else _crowded_keys(dimension, key)
+    if not crowded:
+        return lookup(rows, dimension, [key], key_source=key_source)
+    is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
+    usual = lookup(rows.where(~is_crowded), dimension.where(~is_crowded), [key], key_source=key_source)
+    return usual.unionByName(lookup(dimension.where(is_crowded), rows.where(is_crowded), [key], "inner"))
+
+
+def _crowded_keys(dimension: DataFrame, key: str) -> list:
+    counts = dimension.dropna(subset=[key]).groupBy(key).count().where(F.col("count") >= _CROWDED_KEY_ROWS)
+    return [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+
+
 def within_broadcast_limit(rows: DataFrame) -> bool:
     """Spark's own test: the optimizer's size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -48,7 +69,7 @@ def _salted_join(
     # Equal keys must hash alike on both sides, even if one side holds them in a narrower type.
     shared_types = rows.select(*keys).union(dimension.select(*keys)).schema
     key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared_types))
-    hot_share = max(1 / (2 * tasks), _SMALLEST_HOT_SHARE)
+    hot_share = 1 / min(2 * tasks, _MAX_HOT_KEYS)
     hot_hashes = key_source.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
     is_hot = key_hash.isin(hot_hashes)
     # The partition number spreads even identical rows and, unlike rand(), is the same when a task is retried.

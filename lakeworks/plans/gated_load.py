@@ -20,7 +20,7 @@ from lakeworks.operators.quarantine import rejected_rows
 from lakeworks.operators.schemas import no_rows
 from lakeworks.quality.gate import MAX_QUARANTINE_RATE, apply_gate
 from lakeworks.sources.csv_files import read_csv
-from lakeworks.sources.storage import list_names, make_folder
+from lakeworks.sources.storage import list_names, make_folder, replace_partitions
 from lakeworks.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -70,10 +70,11 @@ def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
 
     with cached(validate_claims(claims, policies, job.run_time.date())) as validated:
         verdicts = _verdicts(validated, days, job)
+        rejected, clean = rejected_rows(validated, job.run_time), processed_claims(validated, job.run_time, _DELIVERY)
         run_together(
             spark,
-            lambda: _replace_deliveries(rejected_rows(validated, job.run_time), job.path("quarantine")),
-            lambda: _replace_deliveries(processed_claims(validated, job.run_time, _DELIVERY), job.path("staging")),
+            lambda: replace_partitions(rejected, job.path("quarantine"), _DELIVERY),
+            lambda: replace_partitions(clean, job.path("staging"), _DELIVERY),
         )
     outcomes = {}
     for verdict in verdicts.collect():
@@ -81,7 +82,7 @@ def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
         if not verdict.gate_passed:
             log.warning("%s failed on %s: %s", verdict.delivered_on, verdict.gate_failure, verdict.quarantine_reasons)
     passed = F.col(_DELIVERY).isin([day for day in days if outcomes[day]])
-    _replace_deliveries(read_deliveries(spark, job.path("staging")).where(passed), job.path("target"))
+    replace_partitions(read_deliveries(spark, job.path("staging")).where(passed), job.path("target"), _DELIVERY)
     VersionedTable(spark, job.path("tracking")).append(verdicts)
     return outcomes
 
@@ -95,10 +96,6 @@ def _verdicts(validated: DataFrame, days: list[date], job: GatedLoad) -> DataFra
     return spark.createDataFrame(verdicts.toArrow(), verdicts.schema).coalesce(1)
 
 
-def _replace_deliveries(rows: DataFrame, path: str) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=_DELIVERY)
-
-
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The processed claims in the staging or target table, which may still be empty."""
     return spark.read.schema(f"{PROCESSED_SCHEMA}, {_DELIVERY} date").parquet(make_folder(spark, path))

@@ -115,8 +115,10 @@ def load_seeds(
     replace_tables(raw, read_seeds(raw.spark, paths, column_types))
 
 
-def build_models(warehouse: Warehouse, claims_table: str = "raw_claims", run_id: str | None = None) -> None:
-    """Publish the staging views over the raw tables, replace the three marts and merge the incremental one."""
+def build_models(
+    warehouse: Warehouse, claims_table: str = "raw_claims", run_id: str = "build", full_refresh: bool = False
+) -> None:
+    """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth."""
     raw, staging, marts = warehouse.raw, warehouse.staging, warehouse.marts
     sources = {stage_claims: claims_table, stage_policies: "raw_policies", stage_customers: "raw_customers"}
     for model, source in sources.items():
@@ -125,8 +127,9 @@ def build_models(warehouse: Warehouse, claims_table: str = "raw_claims", run_id:
 
     def merge_incremental() -> None:
         facts = VersionedTable(marts.spark, marts.path("fct_claims_incremental"))
+        tables = map(raw.read, sources.values())
         # A catalog table is one folder, so this table is always written whole.
-        version = merge_new_claims(facts, *map(raw.read, sources.values()), run_id=run_id, limits=NO_PATCHES)
+        version = merge_new_claims(facts, *tables, full_refresh=full_refresh, run_id=run_id, limits=NO_PATCHES)
         marts.register("fct_claims_incremental", *facts.paths(version.folders))
 
     run_together(

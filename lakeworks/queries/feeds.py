@@ -51,18 +51,18 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean claims in two loads to an ORC store that stands for the warehouse.
+    """Append the clean claims in two loads to a Parquet store that stands for the warehouse.
 
     A third load has no connection settings, and so writes nothing.
     """
     folder = f"{scratch_folder(spark, 'external')}/claims"
-    warehouse = ExternalTable("raw.feed_claims", "orc", {"path": folder})
+    warehouse = ExternalTable("raw.feed_claims", "parquet", {"path": folder})
     validated = _validated(spark, data_dir)
     is_early = F.col("delivered_on") <= F.lit(FIRST_APPEND_DAY)
     for load in (validated.where(is_early), validated.where(~is_early)):
         warehouse.append(feed.processed_claims(load, RUN_TIME))
     ExternalTable(warehouse.name, warehouse.format).append(feed.processed_claims(validated, RUN_TIME))
-    return spark.read.orc(folder).select("claim_id", "policy_id", "claim_date", "claim_year", "is_high_value")
+    return spark.read.parquet(folder).select("claim_id", "policy_id", "claim_date", "claim_year", "is_high_value")
 
 
 def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from lakeworks.plans.sql_etl import run_sql_etl, staging_name
 from lakeworks.plans.warehouse import Outcome, Warehouse, build_models, published_relations, run_daily_build
 from lakeworks.sources.datasets import INSURANCE_SOURCES, RUN_TIME, read_insurance_sources, read_table, table_path
 from lakeworks.tables.catalog import Database
-from lakeworks.tables.changes import delete_listed, merge_into, past_high_water_mark
+from lakeworks.tables.changes import delete_listed, load_increment
 from lakeworks.tables.versioned import VersionedTable
 
 # The incremental fact table is loaded on each of these days, and once more when all claims have arrived.
@@ -105,7 +105,7 @@ def incremental_fact_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_claims = read_table(spark, data_dir, "raw_claims")
     facts = VersionedTable.scratch(spark, "fact_load_times")
     for claims in _claims_seen_by_each_load(raw_claims):
-        merge_into(facts, newest_claims(past_high_water_mark(facts, claims, "loaded_at"), "loaded_at"), ["claim_id"])
+        load_increment(facts, claims, "loaded_at", lambda taken: newest_claims(taken, "loaded_at"), ["claim_id"])
     return fact_gaps(facts.read(), raw_claims)
 
 

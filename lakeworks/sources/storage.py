@@ -103,6 +103,11 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write rows to a partitioned Parquet table, replacing only the partitions that they fall in."""
+    rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path, mode="overwrite")
+
+
 def list_files(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
     """``path`` and ``length`` of every non-empty file under ``paths``. No file content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(paths)

@@ -1,38 +1,41 @@
 """Exact daily active users, fed by a stream of events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.activity.users import visits
-from lakeworks.operators.batches import cached
+from lakeworks.sources.storage import exists, replace_partitions
 from lakeworks.streaming.files import for_each_batch
 from lakeworks.tables.versioned import VersionedTable
 
 
-def maintain_active_users(events: DataFrame, seen: VersionedTable, counts: VersionedTable, checkpoint: str) -> None:
+def maintain_active_users(events: DataFrame, seen_path: str, counts: VersionedTable, checkpoint: str) -> None:
     """Add to each day's ``dau`` the users that a batch shows on that day for the first time.
 
-    No event is too late to count, so the pairs of day and user never expire. They are appended to ``seen``, of
-    which a batch reads only its own days. The counts are written first: after a stop in between, they recognise
-    the batch and ``seen`` still takes it.
+    No event is too late to count, so the pairs of day and user never expire. They are kept at ``seen_path``,
+    partitioned by day and batch: a batch reads only its own days, and a replay replaces only its own folders.
     """
 
     def add_batch(batch: DataFrame, batch_id: str) -> None:
-        if seen.has_taken(batch_id):
+        if counts.has_taken(batch_id):
             return
-        with cached(_first_visits(visits(batch), seen)) as new:
-            if not counts.has_taken(batch_id):
-                added = new.groupBy("event_date").agg(F.count("user_id").alias("dau"))
-                totals = counts.read_or_empty(added).union(added).groupBy("event_date").agg(F.sum("dau").alias("dau"))
-                counts.overwrite(totals, "MERGE", batch_id)
-            seen.append(new.sortWithinPartitions("event_date"), batch_id)
+        pairs, is_own = visits(batch), F.col("batch_id") == batch_id
+        days = pairs.agg(F.collect_set("event_date")).first()[0]
+        new = pairs.distinct().subtract(_seen_on(days, seen_path, pairs).where(~is_own).select(*pairs.columns))
+        replace_partitions(new.withColumn("batch_id", F.lit(batch_id)), seen_path, "event_date", "batch_id")
+
+        own = _seen_on(days, seen_path, pairs).where(is_own)
+        added = own.groupBy("event_date").agg(F.count("user_id").alias("dau"))
+        totals = counts.read_or_empty(added).union(added).groupBy("event_date").agg(F.sum("dau").alias("dau"))
+        counts.overwrite(totals, "MERGE", batch_id)
 
     for_each_batch(events, checkpoint, add_batch)
 
 
-def _first_visits(pairs: DataFrame, seen: VersionedTable) -> DataFrame:
-    """The distinct pairs not seen before. Listing the batch's days lets the scan skip the files of other days."""
-    if seen.latest() is None:
-        return pairs.distinct()
-    days = pairs.agg(F.collect_set("event_date")).first()[0]
-    return pairs.distinct().subtract(seen.read().where(F.col("event_date").isin(days)))
+def _seen_on(days: list[date], seen_path: str, like: DataFrame) -> DataFrame:
+    """The stored pairs of these days with their ``batch_id``. The folders of other days are not even listed."""
+    spark, nothing = like.sparkSession, like.withColumn("batch_id", F.lit("")).limit(0)
+    folders = [folder for day in days if exists(spark, folder := f"{seen_path}/event_date={day}")]
+    return spark.read.schema(nothing.schema).option("basePath", seen_path).parquet(*folders) if folders else nothing

@@ -1,6 +1,6 @@
 """UPDATE, DELETE, MERGE, incremental loads and history snapshots on versioned tables, each all or nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -89,13 +89,35 @@ def merge_into(
         return table.overwrite(merged, "MERGE", batch_id)
 
 
-def past_high_water_mark(table: VersionedTable, rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` is strictly above the table's highest value, or all if it has none.
+def high_water_mark(table: VersionedTable, column: str) -> Column | None:
+    """The highest stored value of ``column``, or None if there is none.
 
-    The mark becomes a literal, so the filter reaches the scan and skips files of older rows.
+    It is a literal, so a filter on it reaches the source's scan and skips the files of older rows.
     """
-    mark = table.read().agg(F.max(column).cast("string")).first()[0] if table.latest() else None
-    return rows if mark is None else rows.where(F.col(column) > F.lit(mark).cast(rows.schema[column].dataType))
+    latest = table.latest()
+    mark = table.read().agg(F.max(column).cast("string")).first()[0] if latest else None
+    return None if mark is None else F.lit(mark).cast(latest.schema[column].dataType)
+
+
+def load_increment(
+    table: VersionedTable,
+    rows: DataFrame,
+    column: str,
+    build: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    *,
+    run_id: str | None = None,
+    limits: PatchLimits = DEFAULT_PATCH_LIMITS,
+) -> Version:
+    """Merge what ``build`` makes of the rows strictly past the table's high-water mark in ``column``.
+
+    The mark is what keeps a repeated run from taking rows twice. Without a mark all rows are taken, and a repeat
+    is recognised by its ``run_id`` instead.
+    """
+    mark = high_water_mark(table, column)
+    if mark is None:
+        return merge_into(table, build(rows), keys, batch_id=run_id, limits=limits)
+    return merge_into(table, build(rows.where(F.col(column) > mark)), keys, limits=limits)
 
 
 def apply_snapshot(

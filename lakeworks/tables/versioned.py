@@ -62,6 +62,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._newest_seen = -1
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -70,8 +71,14 @@ class VersionedTable:
 
     def latest(self) -> Version | None:
         """The newest version, or None if nothing has been stored."""
-        names = list_names(self.spark, f"{self.path}/versions")
-        return self.version(int(names[-1].removesuffix(".json"))) if names else None
+        # A stream leaves very many versions, so they are listed once and then only probed for newer ones.
+        number = self._newest_seen
+        if number < 0 and (names := list_names(self.spark, f"{self.path}/versions")):
+            number = int(names[-1].removesuffix(".json"))
+        while exists(self.spark, self._pointer(number + 1)):
+            number += 1
+        self._newest_seen = number
+        return self.version(number) if number >= 0 else None
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the newest. Refuses one that does not exist."""
@@ -186,7 +193,7 @@ class VersionedTable:
             batch_id=batch_id or before.batch_id,
         )
         publish_text(self.spark, self._pointer(version.table_version), json.dumps(asdict(version)))
-        log.info("%s on %s affected %d rows", operation, self.path, version.rows_affected)
+        log.info("%s on %s affected %d rows and left %d", operation, self.path, after.rows_affected, after.row_count)
         return version
 
 

@@ -10,13 +10,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.claims.feed import PROCESSED_SCHEMA, REJECTED_SCHEMA
+from lakeworks.claims.incremental import fact_gaps
 from lakeworks.payments import bank
 from lakeworks.plans import staged_load
 from lakeworks.plans.claims_etl import ClaimsEtl, run_claims_etl
 from lakeworks.plans.gated_load import GatedLoad, load_report, run_gated_load
 from lakeworks.plans.medallion import BankMedallion
 from lakeworks.plans.sql_etl import run_sql_etl, staging_name
-from lakeworks.plans.warehouse import Outcome, Warehouse, load_seeds, published_relations, read_seeds, run_daily_build
+from lakeworks.plans.warehouse import (
+    Outcome,
+    Warehouse,
+    build_models,
+    load_seeds,
+    published_relations,
+    read_seeds,
+    run_daily_build,
+)
 from lakeworks.quality.reports import QualityError
 from lakeworks.sources.csv_files import read_csv
 from lakeworks.sources.external import ExternalTable
@@ -123,6 +132,17 @@ def test_the_daily_build_carries_quarantine_history_and_facts_from_day_to_day(sp
     assert published_relations(warehouse).count() == 7
 
 
+def test_a_full_refresh_recovers_the_claims_that_arrived_too_late(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark)
+    for name, amounts in (("on_time", (1, 1)), ("late", (1, 1, 1))):
+        load_seeds(warehouse.raw, write_seeds(tmp_path / name, NOW, amounts))
+        build_models(warehouse)
+    gaps = fact_gaps(warehouse.read("fct_claims_incremental"), warehouse.read("raw_claims"))
+    assert_rows(gaps, [("C2", "missing", None, NOW)])
+    build_models(warehouse, full_refresh=True)
+    assert fact_gaps(warehouse.read("fct_claims_incremental"), warehouse.read("raw_claims")).isEmpty()
+
+
 def test_the_daily_build_publishes_nothing_from_stale_or_tiny_sources(spark, tmp_path):
     warehouse, sources = Warehouse.scratch(spark), read_seeds(spark, write_seeds(tmp_path, NOW, amounts=(1, 1, 1, 1)))
     assert run_daily_build(warehouse, sources, NOW) == Outcome.FAILED_PRECHECKS

@@ -22,12 +22,13 @@ def test_a_tracked_run_is_audited_and_its_rerun_replaces_the_record(spark, frame
 
     with RunTracker(spark, log, "load", "monday") as tracker:
         tracker.update_metrics({"output_rows": 2})
+    assert tracker.audit_record().duration_seconds > 0
     audit = runs.update_audit(table, read_calls(spark, log).where("job_name = 'load'"))
     assert_rows(
         audit.select("job_name", "status", "error_message", "metrics"),
         [
             ("load", "completed", "ZeroDivisionError: no rows", {"input_rows": 3, "output_rows": 2}),
-            ("other", "initialized", None, None),
+            ("other", "initialized", None, {}),
         ],
     )
 

@@ -11,7 +11,7 @@ from lakeworks.operators.batches import run_together, split_batches
 from lakeworks.operators.changes import delete_where, merge, source_is_newer, update_where
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.dedup import keep_any, keep_first, keep_last
-from lakeworks.operators.joins import as_of_join, flag_orphans, lookup
+from lakeworks.operators.joins import as_of_join, flag_orphans, lookup, lookup_repeated
 from lakeworks.operators.quarantine import all_broken, tag_first_broken
 from lakeworks.operators.ranking import number_rows
 from lakeworks.operators.schemas import conform
@@ -35,6 +35,14 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, as_if_large, hot_key)
     assert largest_task_share(lookup(rows, dimension, ["id"])) < 0.3
 
 
+def test_a_key_that_fills_half_the_dimension_is_spread_too(spark, frame, as_if_large):
+    dimension = spark.range(0, 32_000, 1, 32).selectExpr("if(id % 2 = 0, 0, id) AS key", "id AS label")
+    rows = frame("key long, n int", (0, 1), (0, 2), (1, 3), (2, 4), (None, 5))
+    joined = lookup_repeated(rows, dimension, "key")
+    assert_rows(joined, rows.join(dimension, "key", "left"))
+    assert largest_task_share(joined) < 0.4
+
+
 def test_lookup_leaves_a_small_dimension_to_be_broadcast(spark):
     plan = physical_plan(lookup(spark.range(10**9), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

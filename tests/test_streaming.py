@@ -75,12 +75,12 @@ def test_latest_records_also_survive_a_lost_checkpoint(odd_tables, shuffled_stre
     assert [row.rows_affected for row in table.history().collect()[3:]] == [0, 0, 0]
 
 
-def test_active_users_count_a_batch_once_when_stopped_between_their_two_tables(
-    spark, odd_tables, shuffled_stream, table, checkpoint, tmp_path
+def test_active_users_count_a_batch_that_was_stopped_after_noting_its_users(
+    odd_tables, shuffled_stream, table, checkpoint, tmp_path
 ):
-    stream, counts = shuffled_stream("events"), VersionedTable(spark, str(tmp_path / "counts"))
-    run_with_a_stop(lambda: maintain_active_users(stream, table, counts, checkpoint), table)
-    assert_matches_sql(counts.read(), odd_tables, dashboards_sql.DAILY_ACTIVE_USERS)
+    stream = shuffled_stream("events")
+    run_with_a_stop(lambda: maintain_active_users(stream, str(tmp_path / "seen"), table, checkpoint), table)
+    assert_matches_sql(table.read(), odd_tables, dashboards_sql.DAILY_ACTIVE_USERS)
 
 
 def test_the_claims_stream_processes_each_file_once(spark, checkpoint, tmp_path):

@@ -17,8 +17,8 @@ from lakeworks.tables.changes import (
     apply_snapshot,
     delete_from,
     delete_listed,
+    load_increment,
     merge_into,
-    past_high_water_mark,
     update_table,
 )
 from lakeworks.tables.layout import cluster, compact
@@ -128,12 +128,22 @@ def test_the_high_water_mark_is_strict_and_reaches_the_scan(spark, frame, table,
     mark = datetime(2025, 1, 1, 0, 0, 0, 1)
     frame("at timestamp_ntz", (None,), (mark,), (datetime(2025, 1, 2),)).write.parquet(str(tmp_path / "source"))
     source = spark.read.parquet(str(tmp_path / "source"))
-    table.overwrite(frame("at timestamp_ntz"))
-    assert past_high_water_mark(table, source, "at").count() == 3
     table.overwrite(frame("at timestamp_ntz", (mark,)))
-    taken = past_high_water_mark(table, source, "at")
-    assert_rows(taken, [(datetime(2025, 1, 2),)])
-    assert "GreaterThan(at," in physical_plan(taken)
+
+    def build(taken):
+        assert_rows(taken, [(datetime(2025, 1, 2),)])
+        assert "GreaterThan(at," in physical_plan(taken)
+        return taken
+
+    assert load_increment(table, source, "at", build, ["at"]).row_count == 2
+
+
+def test_a_table_without_a_mark_takes_every_row_once_per_run(frame, table):
+    rows = frame("k int, at timestamp_ntz", (1, None), (None, None))
+    table.overwrite(rows.limit(0))
+    for _ in range(2):
+        load_increment(table, rows, "at", lambda taken: taken, ["k"], run_id="monday")
+    assert_rows(table.read(), rows)
 
 
 def test_history_follows_tracked_changes_through_null_and_absence(frame, table):
