@@ -30,6 +30,7 @@ def _foreign_key(relation: str, column: str, parent: str) -> tuple[ColumnTest, .
     return NotNull(relation, column), Relationship(relation, column, parent, column)
 
 
+# The tests on sources, staging models and marts that every build must pass.
 MODEL_TESTS = (
     *_primary_key("raw_customers", "customer_id"),
     *_primary_key("raw_policies", "policy_id"),
@@ -50,6 +51,7 @@ MODEL_TESTS = (
     *_primary_key("fct_claims_incremental", "claim_id"),
 )
 
+# The rows that the built fact table may not have.
 FACT_THRESHOLDS = (Threshold("no_null_ids", "claim_id IS NULL"), Threshold("positive_amounts", "claim_amount <= 0"))
 
 

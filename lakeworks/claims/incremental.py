@@ -84,3 +84,18 @@ def fact_gaps(facts: DataFrame, raw_claims: DataFrame) -> DataFrame:
         .select("claim_id", gap.alias("gap"), "fact_loaded_at", "source_loaded_at")
         .where("gap IS NOT NULL")
     )
+
+
+def arrival_delays(raw_claims: DataFrame) -> DataFrame:
+    """Per month of arrival, the rows that became visible only after their day of loading, and by how many days.
+
+    Such rows are the ones that a high-water mark can lose, so this tells how often a full refresh is due.
+    """
+    days_late = F.datediff("arrived_on", F.col("loaded_at").cast("date"))
+    delay = F.when(days_late > 0, days_late)
+    return raw_claims.groupBy(month_start(F.col("arrived_on")).alias("arrival_month")).agg(
+        F.count("*").alias("arrived_rows"),
+        F.count(delay).alias("late_rows"),
+        F.avg(delay).alias("avg_days_late"),
+        F.max(delay).alias("max_days_late"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import normalize_code
 from lakeworks.operators.joins import lookup
-from lakeworks.sources.storage import materialize, scratch_folder
+from lakeworks.sources.storage import materialize
 
 HABITS = ("currency", "payment_method", "source_bank")
 # The population's profile weighs as much as this many of the customer's own payments.
@@ -31,9 +31,11 @@ _HABIT_KEYS = tuple(f"_{habit}" for habit in HABITS)
 _CELL = (_CUSTOMER, *_HABIT_KEYS)
 
 
-def score_risk(silver: DataFrame) -> DataFrame:
-    """The silver payments with ``risk_score`` filled in, from 0 to 1 and never null."""
-    folder = scratch_folder(silver.sparkSession, "risk")
+def score_risk(silver: DataFrame, folder: str) -> DataFrame:
+    """The silver payments with ``risk_score`` filled in, from 0 to 1 and never null.
+
+    Intermediate tables go to the empty shared ``folder``, which must outlive the result.
+    """
     unscored = silver.drop("risk_score")
     payments = _with_features(unscored)
     cells = materialize(_cells(payments), f"{folder}/cells")

@@ -106,7 +106,8 @@ class BankMedallion:
 
     def fill_risk_scores(self) -> DataFrame:
         """Store a ``risk_score`` for every silver payment, and return silver."""
-        self.silver.overwrite(score_risk(self.silver.read()), "UPDATE")
+        with temporary_folder(self.database.spark, "risk") as folder:
+            self.silver.overwrite(score_risk(self.silver.read(), folder), "UPDATE")
         return self.silver.read()
 
     def _publish_daily_volume(self, rows: DataFrame, summarized: Version) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A batch with a larger share of quarantined rows is not published.
 MAX_QUARANTINE_RATE = 0.5
 
 

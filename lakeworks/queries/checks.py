@@ -23,6 +23,7 @@ from lakeworks.quality.declared import (
 )
 from lakeworks.sources.datasets import RUN_TIME, read_insurance_sources, read_table
 
+# Per source: the key that should be unique, all its keys, and the columns that should never be null.
 PRIMARY_KEYS = {"raw_customers": "customer_id", "raw_policies": "policy_id", "raw_claims": "claim_id"}
 KEY_COLUMNS = {
     "raw_customers": ("customer_id",),
@@ -34,6 +35,7 @@ REQUIRED_COLUMNS = {
     "raw_policies": ("policy_id", "customer_id"),
     "raw_claims": ("claim_id", "policy_id"),
 }
+# Each of these gives its number of bad policies.
 POLICY_CHECKS = {
     "row_count": "SELECT if(count(*) = 0, 1, 0) FROM policies",
     "negative_coverage": "SELECT count(*) FROM policies WHERE coverage_amount < 0",

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.claims import policy_history, reports, scoring
-from lakeworks.sources.datasets import read_insurance_sources, read_table
+from lakeworks.claims import actuarial, policy_history, reports, scoring
+from lakeworks.sources.datasets import RUN_TIME, read_insurance_sources, read_table
 
 # The models learn from the claims dated before this day.
 TRAINING_CUTOFF = date(2025, 1, 1)
@@ -42,6 +42,28 @@ def policy_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_history.status_transitions(read_table(spark, data_dir, "policy_extracts"))
 
 
+def policy_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the policies from one extract to the next, including what their history does not record."""
+    return policy_history.extract_changes(read_table(spark, data_dir, "policy_extracts"))
+
+
+def monthly_earned_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's claims against the premium of the policies that were active in it, per policy type."""
+    extracts = read_table(spark, data_dir, "policy_extracts")
+    history = policy_history.backfill_history(extracts, ("policy_id", "policy_type", *policy_history.TRACKED_COLUMNS))
+    return actuarial.earned_loss_ratios(history, *_claims_and_policies(spark, data_dir), RUN_TIME.date())
+
+
+def claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the amount reported for each month of loss grew in the months after it, per claim type."""
+    return actuarial.development_triangle(read_table(spark, data_dir, "raw_claims"), RUN_TIME.date())
+
+
+def ultimate_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of loss will have cost once its late reports are in, by the chain-ladder method."""
+    return actuarial.chain_ladder(claim_development_triangle(spark, data_dir))
+
+
 def claim_filer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customers who are connected by filing claims on each other's policies."""
     return reports.filer_networks(**read_insurance_sources(spark, data_dir))

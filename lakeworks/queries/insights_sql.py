@@ -1,6 +1,6 @@
 """What the reports on claims and policies return, in DuckDB's SQL. The learned scores have no such statement."""
 
-from lakeworks.queries.shared_sql import CURRENT_CLAIMS, CURRENT_CUSTOMERS, CURRENT_POLICIES, quotient, total
+from lakeworks.queries.shared_sql import CURRENT_CLAIMS, CURRENT_CUSTOMERS, CURRENT_POLICIES, RUN_DATE, quotient, total
 from lakeworks.queries.warehouse_sql import POLICY_HISTORY_SNAPSHOT, POLICY_SNAPSHOTS
 
 MONTHLY_CLAIMS_REPORT = f"""
@@ -51,6 +51,71 @@ FROM (
 GROUP BY ALL
 """
 
+POLICY_EXTRACT_CHANGES = f"""
+WITH times AS (
+    SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS nth FROM policy_extracts GROUP BY extracted_at
+), states AS (
+    SELECT policy_id, nth, min(nth) OVER (PARTITION BY policy_id) AS first_seen, (status, premium_amount) AS tracked,
+           (customer_id, policy_type, coverage_amount, start_date, end_date) AS untracked
+    FROM ({POLICY_SNAPSHOTS}) JOIN times USING (extracted_at)
+)
+SELECT extracted_at, CASE
+    WHEN later.nth IS NULL THEN 'vanished' WHEN later.nth = later.first_seen THEN 'new'
+    WHEN earlier.nth IS NULL THEN 'returned' WHEN later.tracked IS DISTINCT FROM earlier.tracked THEN 'tracked_change'
+    WHEN later.untracked IS DISTINCT FROM earlier.untracked THEN 'untracked_change' ELSE 'unchanged'
+END AS change, count(*) AS policy_count
+FROM states later FULL JOIN states earlier ON earlier.policy_id = later.policy_id AND earlier.nth + 1 = later.nth
+JOIN times ON times.nth = coalesce(later.nth, earlier.nth + 1)
+GROUP BY ALL
+"""
+
+MONTHLY_EARNED_LOSS_RATIO = f"""
+WITH policy_months AS (
+    SELECT *, unnest(range(date_trunc('month', valid_from), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
+    FROM ({POLICY_HISTORY_SNAPSHOT}) WHERE lower(trim(status, ' ')) = 'active'
+), earned AS (
+    SELECT month, lower(policy_type) AS policy_type, count(*) AS active_policies,
+           {total("premium_amount")} AS earned_premium
+    FROM policy_months WHERE valid_from <= month AND month < coalesce(valid_to, 'infinity') GROUP BY ALL
+)
+SELECT *, if(earned_premium > 0, {quotient("total_claimed", "earned_premium")}, 0)::DECIMAL(24,2) AS loss_ratio
+FROM (
+    SELECT earned.*, {total("total_claimed")} AS total_claimed
+    FROM earned LEFT JOIN ({MONTHLY_CLAIMS_REPORT}) claimed
+        ON claim_month = month AND claimed.policy_type IS NOT DISTINCT FROM earned.policy_type
+    GROUP BY ALL
+)
+"""
+
+CLAIM_DEVELOPMENT_TRIANGLE = f"""
+SELECT coalesce(lower(trim(claim_type, ' ')), 'unknown') AS claim_type,
+       date_trunc('month', claim_date)::DATE AS claim_month, date_diff('month', claim_date, month)::INT AS months_after,
+       {total("if(created_at >= month, claim_amount, NULL)")} AS newly_reported,
+       {total("claim_amount")} AS reported_amount
+FROM (
+    SELECT *, unnest(range(date_trunc('month', created_at), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
+    FROM {CURRENT_CLAIMS} WHERE claim_amount > 0 AND claim_date <= created_at
+)
+GROUP BY ALL
+"""
+
+ULTIMATE_CLAIMS_ESTIMATE = f"""
+WITH triangle AS (
+    {CLAIM_DEVELOPMENT_TRIANGLE}
+), growth AS (
+    SELECT claim_type, months_after, sum(reported_amount) / nullif(sum(reported_amount - newly_reported), 0) AS factor
+    FROM triangle GROUP BY ALL
+)
+SELECT *, reported_amount * development_factor AS ultimate_amount
+FROM (
+    SELECT claim_type, claim_month, reported_amount, (
+        SELECT coalesce(product(factor), 1) FROM growth
+        WHERE growth.claim_type = triangle.claim_type AND growth.months_after > triangle.months_after
+    ) AS development_factor
+    FROM triangle WHERE claim_month + to_months(months_after + 1) = {RUN_DATE}
+)
+"""
+
 CLAIM_FILER_NETWORKS = """
 WITH RECURSIVE customers AS (
     SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id IS NOT NULL

@@ -9,6 +9,7 @@ from lakeworks.quality.expectations import Action, Expectation, publish_expected
 from lakeworks.sources.datasets import RUN_TIME, read_table
 from lakeworks.tables.catalog import Database
 
+# A payment needs a positive amount, and a file may hold only the currencies that can be converted.
 PAYMENT_EXPECTATIONS = (
     Expectation("valid_amount", "amount > 0", Action.DROP_ROW),
     Expectation("valid_currency", "currency IN ('BRL', 'USD', 'EUR')", Action.FAIL_BATCH),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.claims import marts
 from lakeworks.claims.feed import FEED_COLUMNS
-from lakeworks.claims.incremental import fact_gaps, merge_new_claims, newest_claims
+from lakeworks.claims.incremental import arrival_delays, fact_gaps, merge_new_claims, newest_claims
 from lakeworks.claims.policy_history import backfill_history, snapshot_policies
 from lakeworks.claims.quarantine import bad_claims, quarantine_claims
 from lakeworks.claims.staging import stage_claims, stage_customers, stage_policies
@@ -109,6 +109,11 @@ def incremental_fact_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_gaps(facts.read(), raw_claims)
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claim rows turn up after their day of loading each month, and how late."""
+    return arrival_delays(read_table(spark, data_dir, "raw_claims"))
+
+
 def policy_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of policies by taking a snapshot of each extract in turn."""
     extracts = read_table(spark, data_dir, "policy_extracts")

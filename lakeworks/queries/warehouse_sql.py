@@ -105,6 +105,13 @@ LEFT JOIN (SELECT claim_id, true AS is_taken, max(loaded_at) AS fact_loaded_at F
 WHERE is_taken IS NULL OR fact_loaded_at IS DISTINCT FROM source_loaded_at
 """
 
+LATE_ARRIVAL_PROFILE = """
+SELECT date_trunc('month', arrived_on)::DATE AS arrival_month, count(*) AS arrived_rows, count(late) AS late_rows,
+       avg(late) AS avg_days_late, max(late)::INT AS max_days_late
+FROM (SELECT arrived_on, nullif(greatest(arrived_on - loaded_at::DATE, 0), 0) AS late FROM raw_claims)
+GROUP BY 1
+"""
+
 POLICY_SNAPSHOTS = """
 SELECT * EXCLUDE (arrival_no) FROM policy_extracts WHERE policy_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY policy_id, extracted_at ORDER BY arrival_no DESC) = 1

@@ -3,10 +3,12 @@
 Failed requests stay in the log, so that a reader can tell an error from an empty page.
 """
 
+import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import date
+from http import HTTPStatus
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -53,6 +55,17 @@ def send_request(request: Request, timeout_seconds: float = 60) -> tuple[int, st
         return NO_ANSWER, None
 
 
+def _is_worth_retrying(status: int, body: str | None) -> bool:
+    """Whether the answer was a timeout, a rate limit, a server error or a body that was cut off."""
+    if status != HTTPStatus.OK:
+        return status in (NO_ANSWER, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS) or status >= 500
+    try:
+        json.loads(body or "")
+    except ValueError:
+        return True
+    return False
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """A URL that takes ``start`` and ``end`` dates and a bearer token, and how patiently to ask it."""
@@ -72,7 +85,7 @@ class Endpoint:
                 time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
             status, body = self.send(request)
             yield start.toordinal() * self.attempts + attempt, f"{start}/{end}", status, body
-            if status not in (NO_ANSWER, 408, 429) and status < 500:
+            if not _is_worth_retrying(status, body):
                 return
 
     def ask_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

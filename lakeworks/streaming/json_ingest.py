@@ -58,8 +58,13 @@ def ingest_evolving_json(lines: DataFrame, table: VersionedTable, checkpoint: st
 
 def infer_field_types(objects: DataFrame) -> dict[str, DataType]:
     """The type of each field that has a value in any object, commonest field first. Nested values are text."""
-    # A variant keeps JSON's own types, so it tells the number 7 from the text "7".
-    typed = objects.select("fields", F.try_parse_json("line").cast("map<string,variant>").alias("typed"))
+    # A variant keeps JSON's own types, so it tells the number 7 from the text "7". Objects of one shape give the
+    # same types, so one of each is looked into; an object that repeats a key makes no variant and stands alone.
+    variant = F.try_parse_json("line")
+    shapes = objects.groupBy(F.coalesce(F.schema_of_variant(variant), "line").alias("shape"))
+    typed = shapes.agg(F.first("line").alias("line"), F.count("*").alias("uses")).withColumns(
+        {"fields": object_fields(F.col("line")), "typed": variant.cast("map<string,variant>")}
+    )
     value = F.col("fields")[F.col("key")]
     kind = (
         F.when(F.schema_of_variant(F.col("typed")[F.col("key")]) == "STRING", "string")
@@ -69,7 +74,7 @@ def infer_field_types(objects: DataFrame) -> dict[str, DataType]:
         .otherwise("string")
     )
     entries = typed.withColumn("key", F.explode(F.array_distinct(F.map_keys("fields")))).where(value.isNotNull())
-    found = entries.groupBy("key").agg(F.collect_set(kind), F.count("*").alias("uses"))
+    found = entries.groupBy("key").agg(F.collect_set(kind), F.sum("uses").alias("uses"))
     fields = found.orderBy(F.desc("uses"), "key").take(MAX_FIELDS + 1)
     if len(fields) > MAX_FIELDS:
         raise ValueError(f"The JSON objects have more than {MAX_FIELDS} different fields")

@@ -76,7 +76,7 @@ def test_models_with_nothing_to_learn_from_still_answer(spark, odd_tables):
     assert all(row.predicted_amount == pytest.approx(50) for row in flat.collect())
 
 
-def test_risk_is_measured_against_each_customers_own_habits(frame):
+def test_risk_is_measured_against_each_customers_own_habits(frame, tmp_path):
     generator, rows = random.Random(11), []
     for number in range(60):
         # Half the customers pay about 10 by card and half about 10,000 by wire, so no payment is odd in itself.
@@ -86,15 +86,16 @@ def test_risk_is_measured_against_each_customers_own_habits(frame):
         rows += [("usual", customer, amount, "USD", method, "north") for amount in amounts]
         rows.append(("odd amount", customer, float(other_level), "USD", method, "north"))
         rows.append(("odd method", customer, float(level), "USD", other_method, "north"))
-    scored = score_risk(frame(RISK_INPUT, *rows)).collect()
+    scored = score_risk(frame(RISK_INPUT, *rows), str(tmp_path)).collect()
     scores = {kind: [row.risk_score for row in scored if row.kind == kind] for kind in {row.kind for row in scored}}
     assert area_under_curve(scores["odd amount"], scores["usual"]) > 0.99
     assert area_under_curve(scores["odd method"], scores["usual"]) > 0.95
 
 
-def test_unusable_amounts_and_lone_payments_get_a_risk_score(frame):
+def test_unusable_amounts_and_lone_payments_get_a_risk_score(frame, tmp_path):
     amounts = (None, math.nan, math.inf, 0.0, -1.0, 1e308)
-    scored = score_risk(frame(RISK_INPUT, *({"amount_usd": amount} for amount in amounts), {"customer_id": "lone"}))
+    odd = frame(RISK_INPUT, *({"amount_usd": amount} for amount in amounts), {"customer_id": "lone"})
+    scored = score_risk(odd, str(tmp_path))
     assert [0 < row.risk_score <= 1 for row in scored.collect()] == [True] * 7
 
 

@@ -5,7 +5,10 @@ import logging
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from io import BytesIO
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 from urllib.request import Request
 
@@ -109,6 +112,18 @@ def test_a_refused_token_is_not_retried():
     assert [status for _, _, status, _ in endpoint.ask(date(2025, 1, 1), date(2025, 1, 7))] == [401]
 
 
+def test_lost_connections_rate_limits_and_cut_off_bodies_are_retried(monkeypatch):
+    def answer(body: bytes) -> BytesIO:
+        response = BytesIO(body)
+        response.status = 200
+        return response
+
+    outcomes = [TimeoutError(), HTTPError(URL, 429, "slow down", {}, None), answer(b'{"claims'), answer(b"{}")]
+    monkeypatch.setattr("lakeworks.sources.service.urlopen", Mock(side_effect=outcomes))
+    log = list(Endpoint(URL, TOKEN, attempts=9, first_wait_seconds=0).ask(date(2025, 1, 1), date(2025, 1, 7)))
+    assert [status for _, _, status, _ in log] == [0, 429, 200, 200] and log == sorted(log)
+
+
 def test_a_recorded_service_answers_only_for_the_range(frame):
     weeks = [{"request_id": n, "start_date": date(2025, 1, n), "end_date": date(2025, 1, n + 6)} for n in (1, 8, 15)]
     ddl = "request_id long, start_date date, end_date date, page_token string, http_status int, body string"
