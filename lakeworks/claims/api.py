@@ -60,7 +60,8 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 
 def _each_claim(lists: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per object in ``items``: ``columns``, its ``item_no`` from 1, and its fields in ``claim``."""
-    items = lists.select(*columns, F.posexplode("items").alias("item_no", "item"))
+    # A plain explode would make the optimizer add a filter that parses every body again.
+    items = lists.select(*columns, F.posexplode_outer("items").alias("item_no", "item"))
     claims = items.select("*", when_present(object_fields(F.col("item"))).alias("claim"))
     return claims.withColumn("item_no", F.col("item_no") + 1).drop("item")
 

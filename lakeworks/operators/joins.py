@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # At most this many keys get special treatment. Any other holds under a thousandth of the rows, and joins as usual.
 _MAX_HOT_KEYS = 1000
+# A dimension key with fewer rows than this is cheap to keep in one task.
 _CROWDED_KEY_ROWS = 10_000
 
 
@@ -72,14 +73,22 @@ def _salted_join(
     hot_share = 1 / min(2 * tasks, _MAX_HOT_KEYS)
     hot_hashes = key_source.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
     is_hot = key_hash.isin(hot_hashes)
-    # The partition number spreads even identical rows and, unlike rand(), is the same when a task is retried.
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_noise(rows, keys), tasks)).otherwise(0))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
     # Leading with the hash lets the join sort by a number, rather than by ids that share a long prefix.
     left, right = (side.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))) for side in (salted, copied))
     return left.join(right, [_SALT, *keys], how).drop(_SALT)
 
 
+def _row_noise(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key and, unlike ``rand()``, is the same when a task is retried.
+
+    The first other text or integer column, usually an id, tells rows apart; the partition splits even exact copies.
+    """
+    others = [name for name, data_type in rows.dtypes if name not in keys and data_type in ("string", "int", "bigint")]
+    return F.xxhash64(F.spark_partition_id(), *others[:1])
+
+
 def distinct_keys(parents: DataFrame, parent_key: str, key: str | None = None) -> DataFrame:
     """The distinct values of ``parent_key``, null being one, in a column named ``key``."""
     return parents.select(F.col(parent_key).alias(key or parent_key)).distinct()

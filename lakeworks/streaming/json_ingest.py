@@ -1,22 +1,14 @@
 """Ingesting files of JSON lines into bronze tables, with a fixed schema or one that grows with the data."""
 
-import re
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from lakeworks.functions.json_text import object_fields, when_present
-from lakeworks.operators.batches import cached
+from lakeworks.functions.json_text import object_fields
 from lakeworks.streaming.files import append_exactly_once, for_each_batch, source_file, watch_folder
+from lakeworks.tables.evolution import append_json
 from lakeworks.tables.versioned import VersionedTable
 
-# More fields than this means that the sender uses values as field names; the job then stops instead of guessing.
-MAX_FIELDS = 2000
-# The key under which a column's metadata holds the exact name of its JSON field.
-_JSON_FIELD = "json_field"
-
 
 def watch_json_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """A stream of ``line`` and ``source_file`` for every line that holds more than white space."""
@@ -42,87 +34,11 @@ def ingest_json(lines: DataFrame, schema: str, table_path: str, checkpoint: str)
 def ingest_evolving_json(lines: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Append each new JSON object exactly once, adding a nullable column for every field not seen before.
 
-    A batch's fields are inferred before it is written, so the first file with a field loses nothing. The table
-    itself keeps the schema between runs. Lines that are no JSON object are left out.
+    The table itself keeps the schema between runs. Lines that are no JSON object are left out.
     """
 
     def append_batch(batch: DataFrame, batch_id: str) -> None:
-        if table.has_taken(batch_id):
-            return
-        with cached(batch.select("*", when_present(object_fields(F.col("line"))).alias("fields"))) as objects:
-            schema = _admit_fields(table, infer_field_types(objects))
-            table.append(objects.select(*map(_column_value, schema)), batch_id)
+        if not table.has_taken(batch_id):
+            append_json(table, batch, batch_id)
 
     for_each_batch(lines, checkpoint, append_batch)
-
-
-def infer_field_types(objects: DataFrame) -> dict[str, DataType]:
-    """The type of each field that has a value in any object, commonest field first. Nested values are text."""
-    # A variant keeps JSON's own types, so it tells the number 7 from the text "7". Objects of one shape give the
-    # same types, so one of each is looked into; an object that repeats a key makes no variant and stands alone.
-    variant = F.try_parse_json("line")
-    shapes = objects.groupBy(F.coalesce(F.schema_of_variant(variant), "line").alias("shape"))
-    typed = shapes.agg(F.first("line").alias("line"), F.count("*").alias("uses")).withColumns(
-        {"fields": object_fields(F.col("line")), "typed": variant.cast("map<string,variant>")}
-    )
-    value = F.col("fields")[F.col("key")]
-    kind = (
-        F.when(F.schema_of_variant(F.col("typed")[F.col("key")]) == "STRING", "string")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike("^-?[0-9]+[.eE]"), "double")
-        .when(value.try_cast("long").isNotNull(), "long")
-        .otherwise("string")
-    )
-    entries = typed.withColumn("key", F.explode(F.array_distinct(F.map_keys("fields")))).where(value.isNotNull())
-    found = entries.groupBy("key").agg(F.collect_set(kind), F.sum("uses").alias("uses"))
-    fields = found.orderBy(F.desc("uses"), "key").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The JSON objects have more than {MAX_FIELDS} different fields")
-    return {name: _common_type(*map(DataType.fromDDL, kinds)) for name, kinds, _ in fields}
-
-
-def _common_type(*types: DataType) -> DataType:
-    if len(set(types)) == 1:
-        return types[0]
-    return DoubleType() if set(types) == {LongType(), DoubleType()} else StringType()
-
-
-def _admit_fields(table: VersionedTable, found: Mapping[str, DataType]) -> StructType:
-    """Make room in the table for the fields found, and return its schema.
-
-    New fields only change the schema. The rows are rewritten only if a column must widen, such as when a field of
-    whole numbers gets its first fraction.
-    """
-    latest = table.latest()
-    stored = latest.schema if latest else StructType([StructField("source_file", StringType())])
-    widened = StructType([_widen(column, found.get(column.metadata.get(_JSON_FIELD))) for column in stored])
-    known = {column.metadata.get(_JSON_FIELD) for column in stored}
-    added = StructType()
-    for name in (name for name in found if name not in known):
-        added.add(_free_name(name, stored.names + added.names), found[name], metadata={_JSON_FIELD: name})
-    if widened != stored:
-        table.overwrite(table.read().select(*(_as_column(F.col(new.name), new) for new in widened)), "WIDEN COLUMNS")
-    if latest and added.fields:
-        table.add_columns(added)
-    return StructType(widened.fields + added.fields)
-
-
-def _widen(column: StructField, found: DataType | None) -> StructField:
-    return StructField(column.name, _common_type(column.dataType, found or column.dataType), metadata=column.metadata)
-
-
-def _free_name(field: str, taken: list[str]) -> str:
-    """A plain column name for a JSON field. Column names, unlike field names, must differ by more than case."""
-    name = re.sub(r"[^0-9A-Za-z_]", "_", field) or "_"
-    while name.lower() in map(str.lower, taken):
-        name += "_"
-    return name
-
-
-def _column_value(column: StructField) -> Column:
-    field = column.metadata.get(_JSON_FIELD)
-    return _as_column(F.col(column.name) if field is None else F.col("fields")[field], column)
-
-
-def _as_column(value: Column, column: StructField) -> Column:
-    return value.try_cast(column.dataType).alias(column.name, metadata=column.metadata)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.batches import cached
 from lakeworks.operators.changes import delete_where, merge, update_where
 from lakeworks.operators.history import open_versions, snapshot_changes
-from lakeworks.operators.joins import orphans, within_broadcast_limit
+from lakeworks.operators.joins import orphans
 from lakeworks.tables.versioned import Version, VersionedTable
 
 
@@ -17,25 +17,27 @@ from lakeworks.tables.versioned import Version, VersionedTable
 class PatchLimits:
     """When a merge writes only the rows of its own keys, as a patch, instead of the whole table.
 
-    Patches keep the cost of writing in proportion to the batch, but readers pay an anti-join for them. So a
-    small table is simply rewritten, and a large one once its patches pass either limit.
+    Patches keep the cost of writing in proportion to the batch. Readers broadcast their keys to pass over the rows
+    they replace, so the table is rewritten before those keys outgrow ``max_key_bytes``. A small table always is.
     """
 
     min_table_rows: int = 10_000_000
-    max_patches: int = 16
-    max_patched_share: float = 0.1
+    max_patches: int = 32
+    max_key_bytes: int = 256 * 1024 * 1024
 
-    def allow_patch(self, version: Version, keys: Sequence[str], rows: int) -> bool:
-        """Whether ``rows`` more rows may go into a patch on ``keys``."""
+    def allow_patch(self, version: Version, keys: Sequence[str], key_bytes: int) -> bool:
+        """Whether the table can take one more patch on ``keys``, with keys of this size."""
         return (
             len(version.patches) < self.max_patches
-            and version.patch_rows + rows <= version.row_count * self.max_patched_share
+            and version.patch_key_bytes + key_bytes <= self.max_key_bytes
             and (not version.patches or version.patch_keys == list(keys))
         )
 
 
 DEFAULT_PATCH_LIMITS = PatchLimits()
 NO_PATCHES = PatchLimits(max_patches=0)
+# What a row takes in a broadcast hash table beyond its key, in bytes.
+_BROADCAST_ROW_OVERHEAD = 64
 
 
 def update_table(table: VersionedTable, condition: Column, assignments: Mapping[str, Column]) -> Version:
@@ -73,20 +75,25 @@ def merge_into(
     if latest is None or latest.row_count < limits.min_table_rows:
         return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
     with cached(source):
-        source_rows = source.count()
-        if source_rows == 0:
+        key_bytes = _key_bytes(source, keys)
+        if key_bytes == 0:
             return latest
-        # Spark now knows the batch's size. If its keys may be broadcast, the table is scanned but never shuffled.
-        batch_keys = source.select(*keys)
+        if key_bytes > limits.max_key_bytes:
+            return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
+        # The batch's keys are small enough to broadcast, so only the rows that they match are shuffled.
+        batch_keys = F.broadcast(source.select(*keys))
         matched, others = (target.join(batch_keys, list(keys), how).select(*target.columns) for how in ("semi", "anti"))
-        if limits.allow_patch(latest, keys, source_rows):
-            with cached(matched):
-                return table.patch(merge(matched, source, keys, **clauses), keys, matched.count(), batch_id)
-        if within_broadcast_limit(batch_keys):
-            merged = merge(matched, source, keys, **clauses).unionByName(others, allowMissingColumns=True)
-        else:
-            merged = merge(target, source, keys, **clauses)
-        return table.overwrite(merged, "MERGE", batch_id)
+        merged = merge(matched, source, keys, **clauses)
+        if not limits.allow_patch(latest, keys, key_bytes):
+            return table.overwrite(merged.unionByName(others, allowMissingColumns=True), "MERGE", batch_id)
+        with cached(matched):
+            return table.patch(merged, keys, key_bytes, matched.count(), batch_id)
+
+
+def _key_bytes(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The measured size of the rows' keys in a broadcast."""
+    text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
+    return rows.agg(F.sum(F.octet_length(text) + _BROADCAST_ROW_OVERHEAD)).first()[0] or 0
 
 
 def high_water_mark(table: VersionedTable, column: str) -> Column | None:

@@ -47,7 +47,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     patch_keys: list[str] = field(default_factory=list)
-    patch_rows: int = 0
+    patch_key_bytes: int = 0
     batch_id: str | None = None
 
     @property
@@ -136,11 +136,16 @@ class VersionedTable:
         after = replace(before, row_count=before.row_count + written.row_count, rows_affected=written.row_count)
         if before.patches:
             # A patch would hide appended rows that share its keys, so patches are folded in first.
-            after = replace(after, folders=self._write(self.read()).folders, patches=[], patch_rows=0)
+            after = replace(after, folders=self._write(self.read()).folders, patches=[], patch_key_bytes=0)
         return self._publish(before, replace(after, folders=after.folders + written.folders), "APPEND", batch_id)
 
-    def patch(self, rows: DataFrame, keys: Sequence[str], replaced_rows: int, batch_id: str | None = None) -> Version:
-        """Store ``rows`` in place of the ``replaced_rows`` stored rows that share their keys."""
+    def patch(
+        self, rows: DataFrame, keys: Sequence[str], key_bytes: int, replaced_rows: int, batch_id: str | None = None
+    ) -> Version:
+        """Store ``rows`` in place of the ``replaced_rows`` stored rows that share their keys.
+
+        Readers broadcast the keys of all patches, so go through ``merge_into``, which bounds their size.
+        """
         before = self.version()
         if before.patches and before.patch_keys != list(keys):
             raise ValueError(f"{self.path} is already patched by {before.patch_keys}")
@@ -151,7 +156,7 @@ class VersionedTable:
             rows_affected=written.rows_affected,
             patches=before.patches + written.folders,
             patch_keys=list(keys),
-            patch_rows=before.patch_rows + written.row_count,
+            patch_key_bytes=before.patch_key_bytes + key_bytes,
         )
         return self._publish(before, after, "MERGE", batch_id)
 
@@ -200,7 +205,7 @@ class VersionedTable:
 def _overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The rows of all layers, except those whose key occurs in a later layer."""
     numbered = [rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(layers)]
-    later = union_all(numbered[1:]).select(*keys, "_layer").alias("later")
+    later = F.broadcast(union_all(numbered[1:]).select(*keys, "_layer")).alias("later")
     is_replaced = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in keys]
     is_replaced.append(F.col("stored._layer") < F.col("later._layer"))
     return union_all(numbered).alias("stored").join(later, is_replaced, "left_anti").select(*layers[0].columns)

@@ -25,7 +25,7 @@ from lakeworks.tables.layout import cluster, compact
 from lakeworks.tables.versioned import VersionNotFoundError
 from tests.support import assert_rows, physical_plan, stopping_at
 
-ALWAYS_PATCH = PatchLimits(min_table_rows=0, max_patches=2, max_patched_share=10)
+ALWAYS_PATCH = PatchLimits(min_table_rows=0, max_patches=2)
 
 
 def test_every_change_is_a_version_even_if_it_is_empty(frame, table):
@@ -83,9 +83,7 @@ def test_new_columns_and_appends_rewrite_no_file(frame, table):
         table.add_columns("B int")
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_patched_merges_equal_a_replay_in_memory(frame, table, configure, broadcast_limit):
-    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+def test_patched_merges_equal_a_replay_in_memory(frame, table, as_if_large):
     generator, keyed, unkeyed, patch_counts = random.Random(5), {}, [], []
     for number in range(5):
         batch = [(generator.randrange(4), key, number) for key in [None, *generator.sample(range(12), 7)]]
@@ -100,11 +98,14 @@ def test_patched_merges_equal_a_replay_in_memory(frame, table, configure, broadc
     assert patch_counts == [0, 1, 2, 0, 1]
 
 
-def test_a_small_merge_into_a_large_table_writes_only_its_own_rows(spark, table):
+def test_a_small_merge_into_a_large_table_writes_only_its_own_rows(spark, table, as_if_large):
     first = table.overwrite(spark.range(1000).withColumn("v", F.lit(0)))
-    limits = PatchLimits(min_table_rows=1000)
+    limits = PatchLimits(min_table_rows=1000, max_key_bytes=10_000)
     small = merge_into(table, spark.range(995, 1005).withColumn("v", F.lit(1)), ["id"], limits=limits)
-    assert (small.folders, small.patch_rows, small.row_count) == (first.folders, 10, 1005)
+    assert (small.folders, small.row_count) == (first.folders, 1005)
+    assert spark.read.parquet(*table.paths(small.patches)).count() == 10
+    assert "Exchange hashpartitioning" not in physical_plan(table.read())
+    assert merge_into(table, table.read().limit(0), ["id"], limits=limits) == small
     large = merge_into(table, spark.range(500).withColumn("v", F.lit(1)), ["id"], limits=limits)
     assert large.patches == [] and table.read().where("v = 1").count() == 510
 
