@@ -10,7 +10,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.functions.dates import as_utc, run_label, utc_now
-from lakeworks.monitoring.tracker import RunTracker
+from lakeworks.monitoring.runs import failed_runs, update_audit
+from lakeworks.monitoring.tracker import RunTracker, read_calls
 from lakeworks.plans.claims_etl import ClaimsEtl, run_claims_etl
 from lakeworks.plans.gated_load import GatedLoad, run_gated_load
 from lakeworks.plans.medallion import BankMedallion, run_gateway_medallion
@@ -19,8 +20,13 @@ from lakeworks.plans.staged_load import StagedLoad
 from lakeworks.plans.warehouse import Outcome, Warehouse, read_seeds, run_daily_build
 from lakeworks.quality.reports import QualityError
 from lakeworks.queries import checks, dashboards, feeds, insights, payments, upkeep, warehouse
+from lakeworks.sources.csv_files import read_csv
 from lakeworks.sources.datasets import INSURANCE_SOURCES
+from lakeworks.streaming.claims import process_new_claims, watch_deliveries
+from lakeworks.streaming.json_ingest import ingest_evolving_json, watch_json_lines
 from lakeworks.tables.catalog import Database
+from lakeworks.tables.layout import compact
+from lakeworks.tables.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -84,6 +90,32 @@ def staged_load(spark: SparkSession, args: Namespace) -> Metrics:
     return {"target_rows": load.load_day(date.fromisoformat(args.day))}
 
 
+def stream_claims(spark: SparkSession, args: Namespace) -> Metrics:
+    """Run the claims job on the CSV files that arrived since its last run."""
+    policies = read_csv(spark, args.policies) if args.policies else None
+    folders = (f"{args.output}/{name}" for name in ("processed", "quarantine", "checkpoint"))
+    process_new_claims(watch_deliveries(spark, args.landing), policies, *folders, args.run_time)
+    return {}
+
+
+def stream_json(spark: SparkSession, args: Namespace) -> Metrics:
+    """Append newly arrived JSON lines to a versioned table, adding columns as fields appear."""
+    table = VersionedTable(spark, args.table)
+    ingest_evolving_json(watch_json_lines(spark, args.landing), table, f"{args.table}/checkpoint")
+    return {"table_rows": (table.latest() or Version()).row_count}
+
+
+def audit_runs(spark: SparkSession, args: Namespace) -> Metrics:
+    """Fold a tracking log into a versioned table with one record per run."""
+    audit = update_audit(VersionedTable(spark, args.table), read_calls(spark, args.log))
+    return {"failed_runs": failed_runs(audit).count()}
+
+
+def compact_table(spark: SparkSession, args: Namespace) -> Metrics:
+    """Rewrite the small files of a versioned table as a few large ones."""
+    return compact(VersionedTable(spark, args.table))._asdict()
+
+
 def query(spark: SparkSession, args: Namespace) -> Metrics:
     """Run a ready-made query on a folder of raw tables, and show or store its result."""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -95,16 +127,22 @@ def query(spark: SparkSession, args: Namespace) -> Metrics:
 
 
 _POLICIES = {"--policies": "CSV files of policies; without them, unknown policies are not rejected"}
+_DELIVERIES = {"landing": "folder of delivered_on=<day> folders", "output": "folder for the tables", **_POLICIES}
+_TABLE = {"table": "folder of the versioned table"}
 _DATABASE = {"database": "catalog database for the tables, created if absent"}
 # Each command with its arguments and their help.
 _COMMANDS = {
     claims_etl: {"input": "CSV files", "output": "folder to replace", "quarantine": "folder to replace", **_POLICIES},
-    gated_load: {"landing": "folder of delivered_on=<day> folders", "output": "folder for the tables", **_POLICIES},
+    gated_load: _DELIVERIES,
     daily_build: {"seeds": "folder with raw_customers.csv, raw_policies.csv and raw_claims.csv"},
     bank_layers: {"input": "Parquet payments", **_DATABASE, "--updates": "Parquet corrections"},
     gateway_layers: {"input": "Parquet payments", **_DATABASE},
     sql_etl: {"source": "catalog table", "target": "catalog table", "sql": "statement that reads <target>_staging"},
     staged_load: {"landing": "folder of <day>.csv files", **_DATABASE, "day": "yyyy-MM-dd"},
+    stream_claims: _DELIVERIES,
+    stream_json: {"landing": "folder of JSON files", **_TABLE},
+    audit_runs: {"log": "the folder given to --track", **_TABLE},
+    compact_table: _TABLE,
     query: {"data": "folder of <table>.parquet", "--output": "new Parquet folder for the whole result"},
 }
 

@@ -46,14 +46,18 @@ def read_csv(
     small_file_bytes: int = SMALL_FILE_BYTES,
     **options,
 ) -> DataFrame:
-    """Read CSV files: by position if ``schema`` is given, else as text columns named by the header.
+    """Read CSV files: by position if ``schema`` is given, else as text columns named by the header they all share.
 
     Spark can split a file between tasks only if no cell holds a line break. Files are therefore read whole,
     unless one would hold up the job and a parallel scan shows that splitting is safe.
     """
-    paths = [paths] if isinstance(paths, str) else paths
+    settings = _read_options(spark, [paths] if isinstance(paths, str) else paths, small_file_bytes)
+    return spark.read.options(**{**settings, "enforceSchema": schema is not None, **options}).csv(paths, schema)
+
+
+def _read_options(spark: SparkSession, paths: list[str], small_file_bytes: int) -> dict:
     may_split = _has_outsized_file(spark, paths, small_file_bytes) and _is_one_record_per_line(spark, paths)
-    return spark.read.options(**{**READ_OPTIONS, "multiLine": not may_split, **options}).csv(paths, schema=schema)
+    return {**READ_OPTIONS, "multiLine": not may_split}
 
 
 def _has_outsized_file(spark: SparkSession, paths: list[str], small_file_bytes: int) -> bool:
@@ -66,7 +70,7 @@ def _has_outsized_file(spark: SparkSession, paths: list[str], small_file_bytes:
 def _is_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
     """A line that ends inside a quoted cell has an odd number of quotes."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths).where(quotes % 2 == 1).isEmpty()
+    return spark.read.text(paths, recursiveFileLookup=True).where(quotes % 2 == 1).isEmpty()
 
 
 def position_in_file() -> Column:
@@ -81,14 +85,15 @@ def read_typed_csv(spark: SparkSession, path: str, column_types: Mapping[str, st
     If it covers every column, the inference pass is skipped. A cell that doesn't fit its type fails the read.
     """
     overrides = {name: DataType.fromDDL(ddl) for name, ddl in (column_types or {}).items()}
-    found = read_csv(spark, path).schema
+    options = {**_read_options(spark, [path], SMALL_FILE_BYTES), "enforceSchema": False}
+    found = spark.read.options(**options).csv(path).schema
     unknown = sorted(set(overrides) - set(found.names))
     if unknown:
         raise ValueError(f"{path} has no columns {unknown}")
     if set(found.names) != set(overrides):
-        found = read_csv(spark, path, inferSchema=True).schema
+        found = spark.read.options(**options).csv(path, inferSchema=True).schema
     fields = [
         StructField(field.name, overrides.get(field.name) or _STABLE_TYPES.get(field.dataType, field.dataType))
         for field in found
     ]
-    return read_csv(spark, path, StructType(fields), mode="FAILFAST")
+    return spark.read.options(**options).csv(path, StructType(fields), mode="FAILFAST")

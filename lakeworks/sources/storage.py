@@ -36,6 +36,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def has_partition_folders(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds folders named ``<column>=<value>``."""
+    file_system, pattern = _locate(spark, f"{path}/*=*")
+    return any(match.isDirectory() for match in file_system.globStatus(pattern) or [])
+
+
 def total_bytes(spark: SparkSession, paths: list[str]) -> int:
     """The size of everything under ``paths``, which may hold wildcards."""
     size = 0

@@ -7,9 +7,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeworks.operators.schemas import no_rows
-from lakeworks.sources.storage import make_folder, scratch_folder, unique_name
+from lakeworks.sources.storage import has_partition_folders, make_folder, scratch_folder, unique_name
 
 
 def _quoted(identifier: str) -> str:
@@ -83,18 +84,27 @@ class Database:
     def register(self, table: str, path: str) -> DataFrame:
         """Make ``table`` the name of the Parquet data at ``path``, without copying it.
 
-        A table that already has the same columns switches over in one catalog call, so readers never miss it.
+        An unpartitioned table with the same columns switches over in one catalog call, so readers never miss it.
         """
-        name = self.qualified(table)
-        schema = self.spark.read.parquet(path).schema
-        if self.has(table) and self.read(table).schema == schema:
+        name, is_partitioned = self.qualified(table), has_partition_folders(self.spark, path)
+        if not is_partitioned and self._can_move(table, path):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path, "parquet", schema)
+            self.spark.catalog.createTable(name, path, "parquet")
+        if is_partitioned:
+            self.spark.catalog.recoverPartitions(name)
         self.spark.catalog.refreshTable(name)
         return self.read(table)
 
+    def _can_move(self, table: str, path: str) -> bool:
+        """Whether the table exists, has no partitions, and has the columns of the data at ``path``."""
+        return (
+            self.has(table)
+            and self.read(table).schema == self.spark.read.parquet(path).schema
+            and not any(column.isPartition for column in self.spark.catalog.listColumns(self.qualified(table)))
+        )
+
     def create_if_absent(self, table: str, columns: str, partition_column: str | None = None) -> None:
         """Declare a table from DDL, optionally with an extra text column to partition by. Stored rows are kept."""
         if self.has(table):

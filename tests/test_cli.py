@@ -5,19 +5,18 @@ from datetime import datetime
 import pytest
 
 from lakeworks.cli import build_parser, main
-from lakeworks.monitoring.runs import run_records
-from lakeworks.monitoring.tracker import read_calls
 from lakeworks.sources.datasets import table_path
 from tests.sample_files import GOOD_CLAIM, write_claims, write_lines, write_seeds
 from tests.support import assert_rows
 
 
-def test_runs_are_tracked_and_a_failed_gate_sets_the_exit_status(spark, tmp_path):
+def test_runs_are_tracked_and_a_failed_gate_sets_the_exit_status(table, tmp_path):
     claims = write_claims(tmp_path / "in" / "delivered_on=2025-01-01" / "a.csv", GOOD_CLAIM, ",,,", ",,,")
     tracked = ["--run-time", "2025-07-01T08:00+02:00", "--track", str(tmp_path / "calls")]
     assert main([*tracked, "claims-etl", claims, str(tmp_path / "out"), str(tmp_path / "bad")]) == 0
     assert main([*tracked, "gated-load", str(tmp_path / "in"), str(tmp_path / "tables")]) == 1
-    records = run_records(read_calls(spark, str(tmp_path / "calls")))
+    assert main(["audit-runs", str(tmp_path / "calls"), table.path]) == 0
+    records = table.read()
     outcomes = records.where("run_id = '20250701T060000000000'").select("job_name", "status", "metrics.null_claim_id")
     assert_rows(outcomes, [("claims_etl", "completed", 2), ("gated_load", "failed", None)])
 
@@ -44,6 +43,17 @@ def test_the_daily_build_publishes_to_the_default_schemas(spark, tmp_path):
     assert spark.table("marts.fct_claims").count() == spark.table("staging.stg_claims").count() == 5
 
 
+def test_streams_resume_and_their_tables_can_be_compacted_in_between(spark, table, tmp_path):
+    for day in (1, 2, 3):
+        write_lines(tmp_path / "json" / f"{day}.json", f'{{"day": {day}}}')
+        write_claims(tmp_path / "csv" / f"delivered_on=2025-01-0{day}" / "a.csv", GOOD_CLAIM)
+        assert main(["stream-json", str(tmp_path / "json"), table.path]) == main(["compact-table", table.path]) == 0
+        assert main(["stream-claims", str(tmp_path / "csv"), str(tmp_path / "claims")]) == 0
+    assert_rows(table.read(), [("1.json", 1), ("2.json", 2), ("3.json", 3)])
+    assert len(table.read().inputFiles()) == 1
+    assert spark.read.parquet(str(tmp_path / "claims" / "processed")).count() == 3
+
+
 def test_a_query_is_stored_by_name(spark, odd_tables, tmp_path):
     assert main(["query", "layer_reconciliation", odd_tables, "--output", str(tmp_path / "result")]) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1

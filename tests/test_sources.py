@@ -21,6 +21,7 @@ from lakeworks.sources.daily_files import file_manifest
 from lakeworks.sources.external import ExternalTable
 from lakeworks.sources.service import Endpoint, HttpService, RecordedService
 from lakeworks.sources.storage import exists, publish_text, read_text, scratch_folder, temporary_folder
+from tests.sample_files import write_lines
 from tests.support import assert_rows
 
 # Made up for the tests; nothing is sent anywhere.
@@ -51,6 +52,19 @@ def test_a_large_file_is_split_only_if_no_cell_holds_a_line_break(spark, configu
     assert broken.count() == 501 and broken.where("n = 500").first().text == "two\nlines"
 
 
+def test_line_breaks_in_a_nested_folder_also_prevent_splitting(spark, tmp_path):
+    write_lines(tmp_path / "2025" / "06" / "a.csv", "text", '"two', 'lines"')
+    rows = read_csv(spark, str(tmp_path), "text string", small_file_bytes=1, recursiveFileLookup=True)
+    assert_rows(rows, [("two\nlines",)])
+
+
+def test_files_read_by_header_must_agree_on_it(spark, tmp_path):
+    write_lines(tmp_path / "a.csv", "policy_id,status", "P1,active")
+    write_lines(tmp_path / "b.csv", "status,policy_id", "active,P2")
+    with pytest.raises(Exception, match="header|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).select("policy_id").collect()
+
+
 def test_types_are_inferred_unless_overridden(spark, tmp_path):
     path = tmp_path / "seed.csv"
     path.write_bytes(b"id,code,price,day,at\r\n1,007,0.10,2025-01-02,2018-11-04 00:30:00.000001\r\n")

@@ -208,6 +208,13 @@ def test_a_registered_name_follows_the_folder_and_leaves_the_data_alone(frame, d
     assert_rows(table.read(0), [(1,)])
 
 
+def test_a_partitioned_folder_is_registered_with_its_partitions(frame, database, tmp_path):
+    for name, partitioning in {"flat": [], "by_day": ["day"], "flat_again": []}.items():
+        rows = frame("folder string, day int", (name, 1), (name, 2))
+        rows.write.partitionBy(*partitioning).parquet(str(tmp_path / name))
+        assert_rows(database.register("t", str(tmp_path / name)), rows)
+
+
 def test_tables_lie_where_the_database_was_told(frame, database, tmp_path):
     database.replace("t", frame("n int", (1,)))
     assert list((tmp_path / "data base" / "t").glob("*.parquet"))
