@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime
@@ -157,12 +157,19 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         if run is query:
-            command.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of: %(choices)s")
+            _add_query_names(command)
         for name, text in arguments.items():
             command.add_argument(name, help=text)
     return parser
 
 
+def _add_query_names(command: ArgumentParser) -> None:
+    queries = ready_made_queries()
+    command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    command.formatter_class = RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+
+
 def _parse_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 

@@ -1,10 +1,8 @@
 """UPDATE, DELETE and MERGE as transformations that return a table's next state."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Marks the rows that a change updated or inserted, so that they can be counted while they are written.
@@ -55,42 +53,42 @@ def merge(
     unknown = sorted(set(source.columns) - set(target.columns))
     if unknown and (update_columns is None or insert_columns is None):
         raise ValueError(f"The target lacks the source columns {unknown}; add them or list the columns to merge")
-    update_columns = source.columns if update_columns is None else update_columns
-    insert_columns = source.columns if insert_columns is None else insert_columns
-
-    same_key = [F.col(f"target.{name}") == F.col(f"source.{name}") for name in ("_spread", *keys)]
-    keyed = source.withColumns({name: F.col(name).cast(target.schema[name].dataType) for name in keys})
-    incoming = _refuse_repeated_keys(_spread_null_keys(keyed, keys), keys)
-    paired = _spread_null_keys(target, keys).alias("target").join(incoming.alias("source"), same_key, "full")
-
-    inserts = F.col("target._spread").isNull()
-    updates = ~inserts & F.col("source._spread").isNotNull()
-    if update_when is not None:
-        updates &= update_when.eqNullSafe(True)
     actions = {"_inserts": insert_columns, "_updates": update_columns}
+    taken = {action: source.columns if columns is None else columns for action, columns in actions.items()}
 
     def merged(name: str, data_type: str) -> str:
-        takes_source = " OR ".join(action for action, columns in actions.items() if name in columns)
+        takes_source = " OR ".join(action for action in actions if name in taken[action])
         if not takes_source:
             return f"target.`{name}`"
         return f"if({takes_source}, CAST(source.`{name}` AS {data_type}), target.`{name}`) AS `{name}`"
 
-    decided = paired.withColumns({"_inserts": inserts, "_updates": updates})
-    return decided.selectExpr(*(merged(*column) for column in target.dtypes), f"_inserts OR _updates AS {CHANGED}")
-
-
-def _has_key(keys: Sequence[str]) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in keys))
-
+    updates = F.expr("target._spread IS NOT NULL AND source._spread IS NOT NULL")
+    if update_when is not None:
+        updates &= update_when.eqNullSafe(True)
+    return (
+        _pair_rows(target, source, keys)
+        .withColumns({"_inserts": F.expr("target._spread IS NULL"), "_updates": updates})
+        .selectExpr(*(merged(*column) for column in target.dtypes), f"_inserts OR _updates AS {CHANGED}")
+    )
 
-def _spread_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a leading join key: a hash, which sorts fast, or for rows without a key a value that keeps them apart."""
-    return rows.withColumn("_spread", F.when(_has_key(keys), F.xxhash64(*keys)).otherwise(F.spark_partition_id()))
 
+def _pair_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of both sides, each with a ``_spread`` that is null only where that side is absent.
 
-def _refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fail on the second row of a key. The window shares the join's shuffle and sort, so it costs no pass."""
-    position = F.row_number().over(Window.partitionBy("_spread", *keys).orderBy(F.lit(0)))
-    message = F.concat(F.lit("The merge source holds this key more than once: "), F.to_json(F.struct(*keys)))
-    is_allowed = (F.col("_position") == 1) | ~_has_key(keys)
-    return source.withColumn("_position", position).where(F.assert_true(is_allowed, message).isNull())
+    ``_spread`` leads the join keys. It is their hash, which sorts fast, or for a row without a key its partition
+    number, which keeps all those rows from meeting in one task.
+    """
+    types = dict(target.dtypes)
+    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+    typed_keys = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys)
+    spread = f"if({has_key}, xxhash64({typed_keys}), spark_partition_id()) AS _spread"
+    stored, incoming = target.selectExpr("*", spread), source.selectExpr("*", spread)
+
+    # This window shares the join's shuffle and sort, so refusing repeated keys costs no pass of its own.
+    listed = ", ".join(f"`{key}`" for key in keys)
+    numbered = incoming.selectExpr("*", f"row_number() OVER (PARTITION BY _spread, {listed} ORDER BY true) AS _nth")
+    problem = f"concat('The merge source holds this key more than once: ', to_json(struct({listed})))"
+    checked = numbered.where(f"assert_true(_nth = 1 OR NOT ({has_key}), {problem}) IS NULL")
+
+    same_key = " AND ".join(f"target.`{key}` = source.`{key}`" for key in ("_spread", *keys))
+    return stored.alias("target").join(checked.alias("source"), F.expr(same_key), "full")

@@ -71,7 +71,7 @@ def merge_into(
     latest = table.latest()
     if table.has_taken(batch_id):
         return latest
-    target = table.read_or_empty(source)
+    target = table.read(latest.table_version) if latest else source.limit(0)
     if latest is None or latest.row_count < limits.min_table_rows:
         return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
     with cached(source):

@@ -4,9 +4,10 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from lakeworks.sources.storage import list_files
+from lakeworks.sources.storage import list_files, total_bytes
 from lakeworks.tables.versioned import Version, VersionedTable
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -21,28 +22,31 @@ class Compaction(NamedTuple):
     files_after: int
 
 
-def _files_and_bytes(table: VersionedTable) -> tuple[int, int]:
-    version = table.version()
-    files = list_files(table.spark, table.paths(version.folders + version.patches))
-    count, size = files.agg(F.count("*"), F.sum("length")).first()
-    return count, size or 0
-
-
 def _files_needed(size: int, target_file_bytes: int) -> int:
     return max(1, math.ceil(size / target_file_bytes))
 
 
+def _folder_sizes(table: VersionedTable, version: Version) -> list[Row]:
+    """The ``name``, number of ``files`` and total ``size`` of each data folder."""
+    files = list_files(table.spark, table.paths(version.folders))
+    folders = files.groupBy(F.split_part("path", F.lit("/"), F.lit(-2)).alias("name"))
+    return folders.agg(F.count("*").alias("files"), F.sum("length").alias("size")).collect()
+
+
 def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite small files as files of about the target size, without a shuffle.
+    """Rewrite files that average under half the target size as files of about that size, without a shuffle.
 
-    A table that would not end up with fewer files is left alone.
+    Folders of large files are left alone where possible, so compacting a growing table costs only what is new.
     """
-    files, size = _files_and_bytes(table)
-    needed = _files_needed(size, target_file_bytes)
-    if needed >= files:
-        return Compaction(files, files)
-    table.overwrite(table.read().coalesce(needed), "COMPACT")
-    return Compaction(files, len(table.read().inputFiles()))
+    folders = _folder_sizes(table, table.version())
+    before = sum(folder.files for folder in folders)
+    small = [folder for folder in folders if folder.size / folder.files < target_file_bytes / 2]
+    for chosen in (small, folders):
+        files, size = sum(folder.files for folder in chosen), sum(folder.size for folder in chosen)
+        if files > 1 and size / files < target_file_bytes / 2:
+            compacted = table.repack([folder.name for folder in chosen], _files_needed(size, target_file_bytes))
+            return Compaction(before, list_files(table.spark, table.paths(compacted.folders)).count())
+    return Compaction(before, before)
 
 
 def cluster(table: VersionedTable, columns: Sequence[str], target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
@@ -51,7 +55,8 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_file_bytes: in
     Two files share at most one value of ``columns``. Ties are split by the partition that a row came from,
     so a value with very many rows spans several files instead of filling one task.
     """
-    _, size = _files_and_bytes(table)
+    version = table.version()
+    size = total_bytes(table.spark, table.paths(version.folders + version.patches))
     rows = table.read().withColumn("_origin", F.spark_partition_id())
     files = max(_files_needed(size, target_file_bytes), MIN_CLUSTER_FILES)
     ranges = rows.repartitionByRange(files, *columns, "_origin")

@@ -160,6 +160,13 @@ class VersionedTable:
         )
         return self._publish(before, after, "MERGE", batch_id)
 
+    def repack(self, folders: Sequence[str], files: int) -> Version:
+        """Replace some of the table's folders with one that holds their rows in at most ``files`` files."""
+        before = self.version()
+        written = self._write(self.spark.read.schema(before.schema).parquet(*self.paths(folders)).coalesce(files))
+        kept = sorted(set(before.folders) - set(folders))
+        return self._publish(before, replace(before, folders=kept + written.folders, rows_affected=0), "COMPACT")
+
     def add_columns(self, columns: StructType | str) -> Version:
         """Add nullable columns. No file is rewritten; stored rows read null there."""
         before = self.version()

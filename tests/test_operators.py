@@ -123,6 +123,11 @@ def test_merge_refuses_a_repeated_source_key_or_an_unknown_column(frame):
         merge(frame("k int"), frame("k int, v int"), ["k"])
 
 
+def test_merge_shuffles_and_sorts_each_side_once(frame):
+    plan = physical_plan(merge(frame("k int, v int", (1, 0)), frame("k int, v int", (1, 1), (2, 2)), ["k"]))
+    assert plan.count("Exchange") == plan.count("Sort [") == 2
+
+
 def test_merge_spreads_rows_without_a_key(spark, as_if_large):
     rows = spark.range(0, 32_000, 1, 32).selectExpr("if(id % 2 = 0, id, NULL) AS k")
     assert largest_task_share(merge(rows, rows, ["k"])) < 0.3

@@ -171,6 +171,17 @@ def test_compaction_aims_at_the_target_and_never_adds_files(spark, table):
     assert_rows(table.read(), table.read(0))
 
 
+def test_compaction_leaves_large_files_alone_unless_nothing_else_helps(spark, table):
+    [large] = table.overwrite(spark.range(0, 20_000, 1, 1)).folders
+    size = sum(path.stat().st_size for path in Path(table.path).rglob("*.parquet"))
+    for _ in range(2):
+        table.append(spark.range(0, 4, 1, 2))
+    assert compact(table, target_file_bytes=size) == (5, 2)
+    assert large in table.version().folders
+    assert compact(table, target_file_bytes=2 * size) == (2, 1)
+    assert table.read().count() == table.version().row_count == 20_008
+
+
 def test_clustering_gives_files_disjoint_ranges_and_splits_a_hot_value(spark, table):
     table.overwrite(spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, 50, nullif(id % 101, 0)) AS k"))
     cluster(table, ["k"])
