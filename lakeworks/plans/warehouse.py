@@ -116,7 +116,7 @@ def load_seeds(
 
 
 def build_models(
-    warehouse: Warehouse, claims_table: str = "raw_claims", run_id: str = "build", full_refresh: bool = False
+    warehouse: Warehouse, claims_table: str = "raw_claims", run_id: str | None = None, full_refresh: bool = False
 ) -> None:
     """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth."""
     raw, staging, marts = warehouse.raw, warehouse.staging, warehouse.marts

@@ -7,7 +7,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeworks.operators.schemas import no_rows
 from lakeworks.sources.storage import has_partition_folders, make_folder, scratch_folder, unique_name

@@ -116,15 +116,18 @@ def load_increment(
     run_id: str | None = None,
     limits: PatchLimits = DEFAULT_PATCH_LIMITS,
 ) -> Version:
-    """Merge what ``build`` makes of the rows strictly past the table's high-water mark in ``column``.
+    """Take the rows strictly past the table's high-water mark in ``column``, ``build`` one per key, and merge those.
 
     The mark is what keeps a repeated run from taking rows twice. Without a mark all rows are taken, and a repeat
     is recognised by its ``run_id`` instead.
     """
     mark = high_water_mark(table, column)
-    if mark is None:
-        return merge_into(table, build(rows), keys, batch_id=run_id, limits=limits)
-    return merge_into(table, build(rows.where(F.col(column) > mark)), keys, limits=limits)
+    if mark is not None:
+        return merge_into(table, build(rows.where(F.col(column) > mark)), keys, limits=limits)
+    everything, latest = build(rows), table.latest()
+    if latest is None or latest.row_count == 0:
+        return table.overwrite(everything, "MERGE", run_id)
+    return merge_into(table, everything, keys, batch_id=run_id, limits=limits)
 
 
 def apply_snapshot(

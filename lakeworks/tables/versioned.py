@@ -13,16 +13,17 @@ from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from lakeworks.functions.dates import utc_now
-from lakeworks.operators.batches import union_all
 from lakeworks.operators.changes import CHANGED
 from lakeworks.sources.storage import exists, list_names, publish_text, read_text, scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
 
 _HISTORY_SCHEMA = "table_version long, operation string, row_count long, rows_affected long, written_at timestamp_ntz"
+# The rows of a patch carry its number, from 1, in this extra column.
+_PATCH_NO = "_patch_no"
 
 
 class VersionNotFoundError(LookupError):
@@ -101,9 +102,14 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later changes never show in the result."""
         version = self.version(number)
-        layers = [version.folders, *([patch] for patch in version.patches)]
-        frames = [self.spark.read.schema(version.schema).parquet(*self.paths(layer)) for layer in layers]
-        return _overlay(frames, version.patch_keys) if version.patches else frames[0]
+        if not version.patches:
+            return self._scan(version.folders, version.schema)
+        schema = version.schema.add(_PATCH_NO, IntegerType())
+        stored = self._scan(version.folders + version.patches, schema).alias("stored")
+        later = self._scan(version.patches, schema).select(*version.patch_keys, _PATCH_NO).alias("later")
+        is_replaced = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in version.patch_keys]
+        is_replaced.append(F.coalesce(f"stored.{_PATCH_NO}", F.lit(0)) < F.col(f"later.{_PATCH_NO}"))
+        return stored.join(F.broadcast(later), is_replaced, "left_anti").drop(_PATCH_NO)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The newest rows or, before the first write, no rows with the columns of ``like``."""
@@ -149,7 +155,7 @@ class VersionedTable:
         before = self.version()
         if before.patches and before.patch_keys != list(keys):
             raise ValueError(f"{self.path} is already patched by {before.patch_keys}")
-        written = self._write(rows)
+        written = self._write(rows.withColumn(_PATCH_NO, F.lit(len(before.patches) + 1)))
         after = replace(
             before,
             row_count=before.row_count - replaced_rows + written.row_count,
@@ -163,7 +169,7 @@ class VersionedTable:
     def repack(self, folders: Sequence[str], files: int) -> Version:
         """Replace some of the table's folders with one that holds their rows in at most ``files`` files."""
         before = self.version()
-        written = self._write(self.spark.read.schema(before.schema).parquet(*self.paths(folders)).coalesce(files))
+        written = self._write(self._scan(folders, before.schema).coalesce(files))
         kept = sorted(set(before.folders) - set(folders))
         return self._publish(before, replace(before, folders=kept + written.folders, rows_affected=0), "COMPACT")
 
@@ -187,6 +193,9 @@ class VersionedTable:
     def _pointer(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*self.paths(folders))
+
     def _write(self, rows: DataFrame) -> Version:
         """Write rows to a new folder, counting them on the way, and describe it as an unpublished version."""
         folder, counts = unique_name("rows"), Observation()
@@ -207,12 +216,3 @@ class VersionedTable:
         publish_text(self.spark, self._pointer(version.table_version), json.dumps(asdict(version)))
         log.info("%s on %s affected %d rows and left %d", operation, self.path, after.rows_affected, after.row_count)
         return version
-
-
-def _overlay(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The rows of all layers, except those whose key occurs in a later layer."""
-    numbered = [rows.withColumn("_layer", F.lit(index)) for index, rows in enumerate(layers)]
-    later = F.broadcast(union_all(numbered[1:]).select(*keys, "_layer")).alias("later")
-    is_replaced = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in keys]
-    is_replaced.append(F.col("stored._layer") < F.col("later._layer"))
-    return union_all(numbered).alias("stored").join(later, is_replaced, "left_anti").select(*layers[0].columns)

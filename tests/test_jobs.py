@@ -134,7 +134,7 @@ def test_the_daily_build_carries_quarantine_history_and_facts_from_day_to_day(sp
 
 def test_a_full_refresh_recovers_the_claims_that_arrived_too_late(spark, tmp_path):
     warehouse = Warehouse.scratch(spark)
-    for name, amounts in (("on_time", (1, 1)), ("late", (1, 1, 1))):
+    for name, amounts in (("nothing_yet", ()), ("on_time", (1, 1)), ("late", (1, 1, 1))):
         load_seeds(warehouse.raw, write_seeds(tmp_path / name, NOW, amounts))
         build_models(warehouse)
     gaps = fact_gaps(warehouse.read("fct_claims_incremental"), warehouse.read("raw_claims"))

@@ -141,9 +141,8 @@ def test_the_high_water_mark_is_strict_and_reaches_the_scan(spark, frame, table,
 
 def test_a_table_without_a_mark_takes_every_row_once_per_run(frame, table):
     rows = frame("k int, at timestamp_ntz", (1, None), (None, None))
-    table.overwrite(rows.limit(0))
-    for _ in range(2):
-        load_increment(table, rows, "at", lambda taken: taken, ["k"], run_id="monday")
+    for seen in (rows.limit(0), rows, rows):
+        load_increment(table, seen, "at", lambda taken: taken, ["k"], run_id="monday")
     assert_rows(table.read(), rows)
 
 
