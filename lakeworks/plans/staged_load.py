@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lakeworks.operators.dedup import keep_last
 from lakeworks.operators.schemas import no_rows
 from lakeworks.quality.reports import QualityError
-from lakeworks.sources.csv_files import position_in_file, read_csv
+from lakeworks.sources.csv_files import read_csv
 from lakeworks.sources.daily_files import MIN_FILE_BYTES, daily_file, file_manifest
 from lakeworks.tables.catalog import Database
 from lakeworks.tables.changes import merge_into
@@ -59,8 +59,8 @@ class StagedLoad:
     def _merge_file(self, day: date) -> int:
         """Stage the last row of each id and merge it. Only the merge touches the target."""
         spark, staging = self.database.spark, f"{self.table}_staging"
-        lines = read_csv(spark, daily_file(self.landing_path, day), FILE_SCHEMA, mode="FAILFAST")
-        keyed = lines.withColumn("position", position_in_file()).where("id IS NOT NULL")
+        lines = read_csv(spark, daily_file(self.landing_path, day), FILE_SCHEMA, "position", mode="FAILFAST")
+        keyed = lines.where("id IS NOT NULL")
         transformed = f"{self.database.path(f'{self.table}_transformed')}/{day}"
         keep_last(keyed, ["id"], ["position"], ["id", "value"]).write.parquet(transformed, mode="overwrite")
         # Replacing rather than appending discards whatever a stopped run left in staging.

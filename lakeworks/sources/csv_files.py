@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from lakeworks.sources import csv_lines
 from lakeworks.sources.storage import list_files, total_bytes
 
 # Quotes are escaped by doubling, as in RFC 4180; Spark's defaults would eat backslashes and NUL characters.
@@ -27,8 +28,11 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# A file up to this size is not worth sharing between tasks.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+# The sizes above which a file is worth sharing between tasks: as it is, and if its lines must be joined first.
+SPLIT_FILE_BYTES = 8 * 1024**2
+JOIN_LINES_BYTES = 1024**3
+# Joining lines takes about this many times the work of a plain read, so it pays only with many idle cores.
+JOIN_LINES_COST = 16
 
 # Inferred types are widened so that a table's schema does not depend on one day's values or on a time zone.
 _STABLE_TYPES = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
@@ -43,39 +47,44 @@ def read_csv(
     spark: SparkSession,
     paths: str | list[str],
     schema: StructType | str | None = None,
-    small_file_bytes: int = SMALL_FILE_BYTES,
+    position: str | None = None,
     **options,
 ) -> DataFrame:
     """Read CSV files: by position if ``schema`` is given, else as text columns named by the header they all share.
 
-    Spark can split a file between tasks only if no cell holds a line break. Files are therefore read whole,
-    unless one would hold up the job and a parallel scan shows that splitting is safe.
+    ``position`` names an extra column that orders the rows of a file. Each file is normally read by one task. One
+    that would hold up the job is split: by Spark if no cell holds a line break, and otherwise by ``csv_lines``.
     """
-    settings = _read_options(spark, [paths] if isinstance(paths, str) else paths, small_file_bytes)
-    return spark.read.options(**{**settings, "enforceSchema": schema is not None, **options}).csv(paths, schema)
-
-
-def _read_options(spark: SparkSession, paths: list[str], small_file_bytes: int) -> dict:
-    may_split = _has_outsized_file(spark, paths, small_file_bytes) and _is_one_record_per_line(spark, paths)
-    return {**READ_OPTIONS, "multiLine": not may_split}
-
-
-def _has_outsized_file(spark: SparkSession, paths: list[str], small_file_bytes: int) -> bool:
-    """Whether some file is more than one core's fair share of the input."""
+    paths = [paths] if isinstance(paths, str) else paths
+    settings = {**READ_OPTIONS, "enforceSchema": schema is not None, **options}
     total = total_bytes(spark, paths)
-    limit = max(small_file_bytes, total / spark.sparkContext.defaultParallelism)
-    return total > limit and not list_files(spark, paths).where(F.col("length") > limit).isEmpty()
-
-
-def _is_one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
-    """A line that ends inside a quoted cell has an odd number of quotes."""
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(paths, recursiveFileLookup=True).where(quotes % 2 == 1).isEmpty()
-
-
-def position_in_file() -> Column:
-    """A value that rises from line to line of one file, even if the file is split. Select it straight from a scan."""
-    return F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    share_per_core = total / spark.sparkContext.defaultParallelism
+    largest = _largest_file_bytes(spark, paths) if total > SPLIT_FILE_BYTES else 0
+    if largest > max(SPLIT_FILE_BYTES, share_per_core):
+        lines = csv_lines.read_lines(spark, paths, **options)
+        is_worth_joining = largest > max(JOIN_LINES_BYTES, JOIN_LINES_COST * share_per_core)
+        if not csv_lines.has_spanning_records(lines):
+            settings["multiLine"] = False
+        elif schema is not None and is_worth_joining and csv_lines.is_well_formed(lines):
+            return _parse_records(csv_lines.join_records(lines), schema, position, settings)
+    rows = spark.read.options(**settings).csv(paths, schema)
+    return rows.withColumn(position, csv_lines.position_in_file()) if position else rows
+
+
+def _largest_file_bytes(spark: SparkSession, paths: list[str]) -> int:
+    return list_files(spark, paths).agg(F.max("length")).first()[0] or 0
+
+
+def _parse_records(records: DataFrame, schema: StructType | str, position: str | None, settings: dict) -> DataFrame:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    from_folders = records.drop("value", "_at", "_is_header").columns
+    cells = StructType([column for column in columns if column.name not in from_folders])
+    if not settings["enforceSchema"]:
+        is_expected = F.replace("value", F.lit('"')) == ",".join(cells.names)
+        records = records.where(F.assert_true(~F.col("_is_header") | is_expected, "A file has another header").isNull())
+    parsed = F.from_csv("value", cells.toDDL(), {name: str(value) for name, value in settings.items()})
+    rows = records.where("NOT _is_header").withColumn("value", parsed).select("value.*", *from_folders, "_at")
+    return rows.withColumnRenamed("_at", position) if position else rows.drop("_at")
 
 
 def read_typed_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
@@ -85,15 +94,14 @@ def read_typed_csv(spark: SparkSession, path: str, column_types: Mapping[str, st
     If it covers every column, the inference pass is skipped. A cell that doesn't fit its type fails the read.
     """
     overrides = {name: DataType.fromDDL(ddl) for name, ddl in (column_types or {}).items()}
-    options = {**_read_options(spark, [path], SMALL_FILE_BYTES), "enforceSchema": False}
-    found = spark.read.options(**options).csv(path).schema
+    found = spark.read.options(**READ_OPTIONS).csv(path).schema
     unknown = sorted(set(overrides) - set(found.names))
     if unknown:
         raise ValueError(f"{path} has no columns {unknown}")
     if set(found.names) != set(overrides):
-        found = spark.read.options(**options).csv(path, inferSchema=True).schema
+        found = read_csv(spark, path, inferSchema=True).schema
     fields = [
         StructField(field.name, overrides.get(field.name) or _STABLE_TYPES.get(field.dataType, field.dataType))
         for field in found
     ]
-    return spark.read.options(**options).csv(path, StructType(fields), mode="FAILFAST")
+    return read_csv(spark, path, StructType(fields), mode="FAILFAST", enforceSchema=False)

@@ -1,0 +1,73 @@
+"""Sharing a CSV file between tasks even though its quoted cells hold line breaks.
+
+Spark reads such a file in one task, because a split could begin inside a cell. But a line begins inside a cell
+exactly if an odd number of quotes comes before it, and that is a running count that tasks can share.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_QUOTED_TEXT = '"(?:[^"]++|"")*+'
+_CELL = f'(?:{_QUOTED_TEXT}"|[^",\\r]*+)'
+# A line of RFC 4180 cells, of which the last may be left open.
+_WELL_FORMED_LINE = rf"\A(?:{_CELL},)*+(?:{_CELL}\r?|{_QUOTED_TEXT})\z"
+
+
+def position_in_file() -> Column:
+    """A value that rises from row to row of one file, even if the file is split. Select it straight from a scan."""
+    return F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+
+
+def read_lines(spark: SparkSession, paths: list[str], **options) -> DataFrame:
+    """Each line's ``value`` and partition columns, its place, and ``_flips``: 1 if it opens or closes a cell."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.options(**options).text(paths, lineSep="\n")
+    return lines.withColumns({"_file": F.col("_metadata.file_path"), "_at": position_in_file(), "_flips": quotes % 2})
+
+
+def has_spanning_records(lines: DataFrame) -> bool:
+    """Whether a cell holds a line break. A carriage return before the end of a line counts as one."""
+    return not lines.where((F.col("_flips") == 1) | F.col("value").rlike(r"\r(?!\z)")).isEmpty()
+
+
+def is_well_formed(lines: DataFrame) -> bool:
+    """Whether quotes occur only where RFC 4180 allows, and all are closed. A stray one would throw the count off."""
+    line = F.col("value")
+    readings = {"_fits_outside": line, "_fits_inside": F.concat(F.lit('"'), line)}
+    fits = {name: text.rlike(_WELL_FORMED_LINE) for name, text in readings.items()}
+    checked = lines.where(line.rlike(r'"|\r(?!\z)')).withColumns(fits)
+    is_sound = F.expr("bool_and(if(_flips_before % 2 = 0, _fits_outside, _fits_inside)) AND sum(_flips) % 2 = 0")
+    return _with_flips_before(checked).groupBy("_file").agg(is_sound.alias("is_sound")).where("NOT is_sound").isEmpty()
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """Each whole record as ``value``, with its place in ``_at``, ``_is_header`` and any partition columns.
+
+    Only the lines of records that span several are grouped, so a group is never larger than one record.
+    """
+    kept = lines.drop("value", "_file", "_at", "_flips").columns
+    in_block = Window.partitionBy("_file", "_block").orderBy("_at.row")
+    is_header = (F.col("_block") == 0) & (F.row_number().over(in_block) == 1)
+    marked = _with_flips_before(lines).withColumn("_is_header", is_header)
+    is_whole = F.expr("_flips = 0 AND _flips_before % 2 = 0")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("_at", "value")))["value"], "\n")
+    joined = (
+        marked.where(~is_whole)
+        .groupBy(*kept, "_file", F.expr("_flips_before div 2"))
+        .agg(text.alias("value"), F.min("_at").alias("_at"), F.max("_is_header").alias("_is_header"))
+    )
+    records = marked.where(is_whole).unionByName(joined, allowMissingColumns=True)
+    without_line_end = records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    return without_line_end.where("value != ''").select("value", "_at", "_is_header", *kept)
+
+
+def _with_flips_before(lines: DataFrame) -> DataFrame:
+    """Add the number of earlier flips in the file: those of its earlier blocks plus those of this block so far."""
+    located = lines.withColumn("_block", F.col("_at.block"))
+    blocks = located.groupBy("_file", "_block").agg(F.sum("_flips").alias("_flips"))
+    in_file = F.sum("_flips").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_flips")
+    in_block = F.sum("_flips").over(Window.partitionBy("_file", "_block").orderBy("_at.row")) - F.col("_flips")
+    offsets = blocks.select("_file", "_block", in_file.alias("_flips_before"))
+    # There is one offset per block of input, as many as the scan has tasks.
+    with_offsets = located.join(F.broadcast(offsets), ["_file", "_block"])
+    return with_offsets.withColumn("_flips_before", F.col("_flips_before") + in_block)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lakeworks.sources.storage import list_files, total_bytes
 from lakeworks.tables.versioned import Version, VersionedTable
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-# Even a small table is cut into this many ranges, so that filters have files to skip and the sort is shared.
-MIN_CLUSTER_FILES = 8
+TARGET_FILE_BYTES = 128 * 1024**2
+MIN_TARGET_FILE_BYTES = 4 * 1024**2
+# Even a modest table is kept in this many files, so that tasks can share it and filters have files to skip.
+MIN_FILES = 8
 
 
 class Compaction(NamedTuple):
@@ -33,13 +34,17 @@ def _folder_sizes(table: VersionedTable, version: Version) -> list[Row]:
     return folders.agg(F.count("*").alias("files"), F.sum("length").alias("size")).collect()
 
 
-def compact(table: VersionedTable, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+def compact(table: VersionedTable, target_file_bytes: int | None = None) -> Compaction:
     """Rewrite files that average under half the target size as files of about that size, without a shuffle.
 
     Folders of large files are left alone where possible, so compacting a growing table costs only what is new.
+    The default target grows with the table, up to ``TARGET_FILE_BYTES``.
     """
     folders = _folder_sizes(table, table.version())
     before = sum(folder.files for folder in folders)
+    if target_file_bytes is None:
+        share = sum(folder.size for folder in folders) // MIN_FILES
+        target_file_bytes = min(max(share, MIN_TARGET_FILE_BYTES), TARGET_FILE_BYTES)
     small = [folder for folder in folders if folder.size / folder.files < target_file_bytes / 2]
     for chosen in (small, folders):
         files, size = sum(folder.files for folder in chosen), sum(folder.size for folder in chosen)
@@ -58,6 +63,6 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_file_bytes: in
     version = table.version()
     size = total_bytes(table.spark, table.paths(version.folders + version.patches))
     rows = table.read().withColumn("_origin", F.spark_partition_id())
-    files = max(_files_needed(size, target_file_bytes), MIN_CLUSTER_FILES)
+    files = max(_files_needed(size, target_file_bytes), MIN_FILES)
     ranges = rows.repartitionByRange(files, *columns, "_origin")
     return table.overwrite(ranges.drop("_origin").sortWithinPartitions(*columns), "CLUSTER")
