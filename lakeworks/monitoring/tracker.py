@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import run_label, utc_now
 from lakeworks.monitoring.runs import run_records
-from lakeworks.sources.storage import publish_text, unique_name
+from lakeworks.sources.storage import publish_file, unique_name
 
 CALL_SCHEMA = (
     "call_id long, job_name string, run_id string, call_type string, called_at timestamp_ntz, "
@@ -85,4 +85,4 @@ class RunTracker:
         now = utc_now()
         call = {"call_id": self._call_id, "job_name": self.job_name, "run_id": self.run_id, "call_type": call_type}
         path = f"{self._folder}/{now.date()}/{unique_name(call_type)}.json"
-        publish_text(self._spark, path, json.dumps({**call, "called_at": now.isoformat(), **content}))
+        publish_file(self._spark, path, json.dumps({**call, "called_at": now.isoformat(), **content}))

@@ -1,18 +1,33 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.operators.schemas import quoted
+
 _SALT = "_salt"
 _LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
-# At most this many keys get special treatment. Any other holds under a thousandth of the rows, and joins as usual.
+# At most this many keys are salted. Any other holds under a thousandth of the rows, and is left to Spark to split.
 _MAX_HOT_KEYS = 1000
 # A dimension key with fewer rows than this is cheap to keep in one task.
 _CROWDED_KEY_ROWS = 10_000
 
 
+def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``rows.join(other, keys, how)`` with the columns of ``rows`` first, in a form whose skew Spark can always split.
+
+    Adaptive execution shares an oversized partition among several tasks only if the join has both shuffles to itself,
+    which a plain join next to a grouping by the same keys has not. Joining on the keys' hash as well gives it those.
+    """
+    key_hash = _key_hash(rows, other, keys)
+    return _join_on_salt(rows.withColumn(_SALT, key_hash), other.withColumn(_SALT, key_hash), keys, how)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -23,18 +38,25 @@ def lookup(
 ) -> DataFrame:
     """``rows.join(dimension, keys, how)`` with the columns of ``rows`` first, safe against hot keys in ``rows``.
 
-    If either side is within Spark's broadcast limit, this is the plain join. Beyond it, one pass over the
-    key columns finds the keys that would outweigh an average task. Their rows are salted across all tasks
-    and their dimension rows are copied to each; other keys shuffle as usual. The result is the same whichever
-    keys are found. ``key_source`` is a frame with the same keys as ``rows`` that is cheaper to scan.
+    If Spark would broadcast a side, this is the plain join. Otherwise one pass over the key columns finds the keys
+    that would outweigh an average task. Their rows are salted across all tasks and their dimension rows are copied
+    to each. The result is the same whichever keys are found. ``key_source`` is a frame with the same keys as
+    ``rows`` that is cheaper to scan.
     """
     if how not in _LOOKUP_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_TYPES}, not {how!r}")
-    if within_broadcast_limit(dimension) or within_broadcast_limit(rows):
-        joined = rows.join(dimension, list(keys), how)
-    else:
-        joined = _salted_join(rows, dimension, keys, how, rows if key_source is None else key_source)
-    return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))
+    plain = rows.join(dimension, list(keys), how)
+    if not _shuffles(plain):
+        return _columns_first(plain, rows.columns)
+    tasks, key_hash = _shuffle_tasks(rows), _key_hash(rows, dimension, keys)
+    hot = _hot_hashes(rows if key_source is None else key_source, key_hash)
+    if not hot:
+        return splittable_join(rows, dimension, keys, how)
+    is_hot = key_hash.isin(list(hot))
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_noise(rows, keys), tasks)).otherwise(0))
+    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    left, right = (side.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))) for side in (salted, copied))
+    return _join_on_salt(left, right, keys, how)
 
 
 def lookup_repeated(
@@ -44,7 +66,7 @@ def lookup_repeated(
 
     Those keys are certain to match, so their part is an inner join, whose sides can be swapped to salt the dimension.
     """
-    crowded = [] if within_broadcast_limit(dimension) else _crowded_keys(dimension, key)
+    crowded = _crowded_keys(dimension, key) if _shuffles(rows.join(dimension, key, "left")) else []
     if not crowded:
         return lookup(rows, dimension, [key], key_source=key_source)
     is_crowded = F.col(key).isin(crowded).eqNullSafe(True)
@@ -52,41 +74,68 @@ def lookup_repeated(
     return usual.unionByName(lookup(dimension.where(is_crowded), rows.where(is_crowded), [key], "inner"))
 
 
-def _crowded_keys(dimension: DataFrame, key: str) -> list:
-    counts = dimension.dropna(subset=[key]).groupBy(key).count().where(F.col("count") >= _CROWDED_KEY_ROWS)
-    return [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+def _shuffles(joined: DataFrame) -> bool:
+    """Whether Spark plans the frame's last join as a shuffle, having found neither side small enough to broadcast."""
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()[0]
+    strategy = re.search(r"BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin", plan)
+    return strategy is not None and strategy[0] != "BroadcastHashJoin"
 
 
-def within_broadcast_limit(rows: DataFrame) -> bool:
-    """Spark's own test: the optimizer's size estimate against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame
-) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal keys must hash alike on both sides, even if one side holds them in a narrower type.
-    shared_types = rows.select(*keys).union(dimension.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in shared_types))
-    hot_share = 1 / min(2 * tasks, _MAX_HOT_KEYS)
-    hot_hashes = key_source.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_noise(rows, keys), tasks)).otherwise(0))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    # Leading with the hash lets the join sort by a number, rather than by ids that share a long prefix.
-    left, right = (side.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))) for side in (salted, copied))
-    return left.join(right, [_SALT, *keys], how).drop(_SALT)
+def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that is equal for equal keys, even if one side holds them in a narrower type."""
+    shared_types = rows.select(*keys).union(other.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared_types))
+
+
+def _join_on_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Leading with the salt lets the join sort by a number, rather than by ids that share a long prefix."""
+    return _columns_first(rows.join(other, [_SALT, *keys], how), rows.columns).drop(_SALT)
+
+
+def _columns_first(joined: DataFrame, first: list[str]) -> DataFrame:
+    return joined.select(*map(quoted, first + [name for name in joined.columns if name not in first]))
+
+
+@dataclass(frozen=True)
+class _KeyScan:
+    """A frame of key hashes, which equals any other that computes the same from the same files."""
+
+    plan: int
+    files: int
+    hashes: DataFrame = field(compare=False)
+
+
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the keys that hold over half an average task's rows, each with its estimated number of rows."""
+    hashes = rows.select(key_hash.alias("key"))
+    total, frequent = _frequent_hashes(_KeyScan(hashes.semanticHash(), hash(frozenset(hashes.inputFiles())), hashes))
+    return {item: count for item, count in frequent if count * min(2 * _shuffle_tasks(rows), _MAX_HOT_KEYS) > total}
+
+
+@lru_cache(maxsize=64)
+def _frequent_hashes(scan: _KeyScan) -> tuple[int, list]:
+    """The number of rows and the most frequent hashes, remembered so that each table and key is scanned once."""
+    return scan.hashes.selectExpr("count(*)", f"approx_top_k(key, {_MAX_HOT_KEYS})").first()
+
+
+def _crowded_keys(dimension: DataFrame, key: str) -> list:
+    key_hash = _key_hash(dimension, dimension, [key])
+    crowded = [item for item, count in _hot_hashes(dimension, key_hash).items() if count >= _CROWDED_KEY_ROWS]
+    return [row[0] for row in dimension.where(key_hash.isin(crowded)).select(key).dropna().distinct().collect()]
 
 
 def _row_noise(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of one key and, unlike ``rand()``, is the same when a task is retried.
 
-    The first other text or integer column, usually an id, tells rows apart; the partition splits even exact copies.
+    It comes from the first other text and integer columns, usually ids, so that later filters can still pass the
+    join and reach the scan. Rows without such columns are told apart by their partition.
     """
     others = [name for name, data_type in rows.dtypes if name not in keys and data_type in ("string", "int", "bigint")]
-    return F.xxhash64(F.spark_partition_id(), *others[:1])
+    return F.xxhash64(*map(quoted, others[:2])) if others else F.xxhash64(F.spark_partition_id())
 
 
 def distinct_keys(parents: DataFrame, parent_key: str, key: str | None = None) -> DataFrame:

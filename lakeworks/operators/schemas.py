@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 
+def quoted(identifier: str) -> str:
+    """A column or table name as Spark must be given it, whatever characters it holds."""
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame with nullable columns, which the optimizer knows to be empty."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema

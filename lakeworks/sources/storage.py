@@ -62,13 +62,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent()}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
@@ -81,14 +81,16 @@ def unique_name(label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    """A new, empty folder under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakeworks-"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="lakeworks-")
     return make_folder(spark, f"{root.rstrip('/')}/{unique_name(label)}")
 
 

@@ -8,14 +8,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators.schemas import no_rows
+from lakeworks.operators.schemas import no_rows, quoted
 from lakeworks.sources.storage import has_partition_folders, make_folder, scratch_folder, unique_name
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -35,8 +31,8 @@ class Database:
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
         """The database ``name``, created if absent at ``location`` or else in the session's warehouse."""
         placement = f" LOCATION {_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)}{placement}")
-        return cls(spark, name, unquote(spark.catalog.getDatabase(_quoted(name)).locationUri))
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{placement}")
+        return cls(spark, name, unquote(spark.catalog.getDatabase(quoted(name)).locationUri))
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -45,7 +41,7 @@ class Database:
 
     def qualified(self, table: str) -> str:
         """The name by which SQL finds ``table``."""
-        return f"{_quoted(self.name)}.{_quoted(table)}"
+        return f"{quoted(self.name)}.{quoted(table)}"
 
     def path(self, table: str) -> str:
         """The folder that belongs to ``table``."""
@@ -62,7 +58,7 @@ class Database:
     def contents(self) -> DataFrame:
         """``relation_name``, ``kind`` (table or view) and ``row_count`` of everything that the catalog lists here."""
         tables, views = (
-            {row[1] for row in self.spark.sql(f"SHOW {kind} IN {_quoted(self.name)}").collect() if not row.isTemporary}
+            {row[1] for row in self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect() if not row.isTemporary}
             for kind in ("TABLES", "VIEWS")
         )
         counts = (
@@ -109,7 +105,7 @@ class Database:
         if self.has(table):
             return
         name, folder = self.qualified(table), make_folder(self.spark, self.path(table))
-        partitioning = f"PARTITIONED BY ({_quoted(partition_column)} STRING)" if partition_column else ""
+        partitioning = f"PARTITIONED BY ({quoted(partition_column)} STRING)" if partition_column else ""
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_literal(folder)}")
         if partition_column:
             self.spark.catalog.recoverPartitions(name)

@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from lakeworks.functions.dates import utc_now
 from lakeworks.operators.changes import CHANGED
-from lakeworks.sources.storage import exists, list_names, publish_text, read_text, scratch_folder, unique_name
+from lakeworks.sources.storage import exists, list_names, publish_file, read_text, scratch_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -213,6 +213,6 @@ class VersionedTable:
             written_at=max(utc_now().isoformat(timespec="microseconds"), before.written_at),
             batch_id=batch_id or before.batch_id,
         )
-        publish_text(self.spark, self._pointer(version.table_version), json.dumps(asdict(version)))
+        publish_file(self.spark, self._pointer(version.table_version), json.dumps(asdict(version)))
         log.info("%s on %s affected %d rows and left %d", operation, self.path, after.rows_affected, after.row_count)
         return version

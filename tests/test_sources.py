@@ -22,7 +22,7 @@ from lakeworks.sources.csv_files import read_csv, read_typed_csv, write_csv
 from lakeworks.sources.daily_files import file_manifest
 from lakeworks.sources.external import ExternalTable
 from lakeworks.sources.service import Endpoint, HttpService, RecordedService
-from lakeworks.sources.storage import exists, publish_text, read_text, scratch_folder, temporary_folder
+from lakeworks.sources.storage import exists, publish_file, read_text, scratch_folder, temporary_folder
 from tests.sample_files import write_lines
 from tests.support import assert_rows, physical_plan
 
@@ -179,9 +179,9 @@ def test_a_recorded_service_answers_only_for_the_range(frame):
 
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "new" / "note.json")
-    publish_text(spark, path, "première")
+    publish_file(spark, path, "première")
     with pytest.raises(FileExistsError):
-        publish_text(spark, path, "second")
+        publish_file(spark, path, "second")
     assert read_text(spark, path) == "première"
 
 

@@ -39,7 +39,7 @@ def shuffled_stream(spark, odd_tables, tmp_path):
 
 def run_with_a_stop(job, table: VersionedTable) -> None:
     """Stop a job just before it publishes its second batch to ``table``, then let it finish."""
-    with stopping_at(versioned, "publish_text", lambda _, path, __: path.startswith(table.path) and table.latest()):
+    with stopping_at(versioned, "publish_file", lambda _, path, __: path.startswith(table.path) and table.latest()):
         job()
     job()
 

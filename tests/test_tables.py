@@ -55,7 +55,7 @@ def test_a_change_that_fails_or_is_stopped_leaves_no_version(frame, table):
     table.overwrite(frame("n int", (1,), (0,)))
     with pytest.raises(PySparkException):
         update_table(table, F.lit(True), {"n": F.raise_error("a task failed")})
-    with stopping_at(versioned, "publish_text"):
+    with stopping_at(versioned, "publish_file"):
         delete_from(table, F.lit(True))
     assert table.history().count() == 1
     assert_rows(table.read(), [(1,), (0,)])
