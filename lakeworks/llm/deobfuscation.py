@@ -72,7 +72,7 @@ def _fold(character: str) -> str:
 
 
 def _spelled_digit(name: str) -> str:
-    return str(_DIGIT_NAMES.index(name.lower()))
+    return str(_DIGIT_NAMES.index(name.rstrip(" -").lower()))
 
 
 def _between_words(pattern: str) -> re.Pattern:
@@ -81,7 +81,7 @@ def _between_words(pattern: str) -> re.Pattern:
 
 TRANSDUCERS = (
     Transducer(re.compile(_UNUSUAL_CHARACTER), _fold),
-    Transducer(re.compile(rf"\b(?ai:{_DIGIT_NAME})\b"), _spelled_digit),
+    Transducer(re.compile(rf"\b(?ai:{_DIGIT_NAME})\b(?ai:[ -](?={_DIGIT_NAME}))?"), _spelled_digit),
     Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda _: "+"),
     Transducer(_between_words(_DISGUISED_AT), lambda _: "@"),
     Transducer(_between_words(_DISGUISED_DOT), lambda _: "."),
