@@ -25,7 +25,8 @@ ENCODINGS = {
     "base64url": _ALPHANUMERIC + "-_",
 }
 _NORMAL = NormalDist()
-# A test rejects randomness this many standard deviations out on either side: too even is as suspect as uneven.
+# A test rejects a token that is this many standard deviations too regular. One that is too restless passes, since
+# that is what keys typed by hand look like.
 _REJECTION = _NORMAL.inv_cdf(1 - 1e-4)
 # Compared with random tokens, ordinary ones repeat symbols this much more often and change class this much less often.
 _ORDINARY_REPEATS, _ORDINARY_CHANGES = 2.5, 0.5
@@ -55,8 +56,7 @@ def examine(token: str) -> Verdict | None:
     if_random = _uniformity(token, alphabet, 1), _runs(token, alphabet, 1), _serial_correlation(token, alphabet)
     # Stouffer's sum. Serial correlation exposes counting sequences but says little about words, so it only rejects.
     if_ordinary = (_uniformity(token, alphabet, _ORDINARY_REPEATS) + _runs(token, alphabet, _ORDINARY_CHANGES)) / 2**0.5
-    is_rejected = max(map(abs, if_random)) > _REJECTION
-    return Verdict(encoding, *if_random, 1.0 if is_rejected else _NORMAL.cdf(if_ordinary))
+    return Verdict(encoding, *if_random, 1.0 if max(if_random) > _REJECTION else _NORMAL.cdf(if_ordinary))
 
 
 def _class_of(symbol: str) -> tuple[bool, bool, bool]:

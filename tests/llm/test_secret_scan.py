@@ -60,7 +60,6 @@ def test_a_key_is_found_inside_a_path(documents):
     [
         ("aZ3aZ3Za3aZ3aZ33aZa3ZaZ3", "uniformity"),
         ("qwhzkxbvmdrtyjplcfngsueaqkxvrtjlfgea0", "runs"),
-        ("A0B1C2D3E4F5G6H7I8J9K0L1M2N3", "runs"),
         ("0123456789abcdeffedcba9876543210", "serial_correlation"),
     ],
 )
