@@ -14,9 +14,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from lakeworks.sources import csv_lines
-from lakeworks.sources.storage import list_files, total_bytes
-
 # Quotes are escaped by doubling, as in RFC 4180; Spark's defaults would eat backslashes and NUL characters.
 READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 # By default Spark's writer trims cells and cuts times to milliseconds.
@@ -28,11 +25,6 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# The sizes above which a file is worth sharing between tasks: as it is, and if its lines must be joined first.
-SPLIT_FILE_BYTES = 8 * 1024**2
-JOIN_LINES_BYTES = 1024**3
-# Joining lines takes about this many times the work of a plain read, so it pays only with many idle cores.
-JOIN_LINES_COST = 16
 
 # Inferred types are widened so that a table's schema does not depend on one day's values or on a time zone.
 _STABLE_TYPES = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
@@ -48,43 +40,19 @@ def read_csv(
     paths: str | list[str],
     schema: StructType | str | None = None,
     position: str | None = None,
+    multi_line: bool = True,
     **options,
 ) -> DataFrame:
     """Read CSV files: by position if ``schema`` is given, else as text columns named by the header they all share.
 
-    ``position`` names an extra column that orders the rows of a file. Each file is normally read by one task. One
-    that would hold up the job is split: by Spark if no cell holds a line break, and otherwise by ``csv_lines``.
+    Since a cell may hold line breaks, each file is read by one task. If the sender promises that none does,
+    ``multi_line=False`` lets Spark split a file among many. ``position`` names an extra column that orders the rows
+    of a file either way.
     """
-    paths = [paths] if isinstance(paths, str) else paths
-    settings = {**READ_OPTIONS, "enforceSchema": schema is not None, **options}
-    total = total_bytes(spark, paths)
-    share_per_core = total / spark.sparkContext.defaultParallelism
-    largest = _largest_file_bytes(spark, paths) if total > SPLIT_FILE_BYTES else 0
-    if largest > max(SPLIT_FILE_BYTES, share_per_core):
-        lines = csv_lines.read_lines(spark, paths, **options)
-        is_worth_joining = largest > max(JOIN_LINES_BYTES, JOIN_LINES_COST * share_per_core)
-        if not csv_lines.has_spanning_records(lines):
-            settings["multiLine"] = False
-        elif schema is not None and is_worth_joining and csv_lines.is_well_formed(lines):
-            return _parse_records(csv_lines.join_records(lines), schema, position, settings)
+    settings = {**READ_OPTIONS, "multiLine": multi_line, "enforceSchema": schema is not None, **options}
     rows = spark.read.options(**settings).csv(paths, schema)
-    return rows.withColumn(position, csv_lines.position_in_file()) if position else rows
-
-
-def _largest_file_bytes(spark: SparkSession, paths: list[str]) -> int:
-    return list_files(spark, paths).agg(F.max("length")).first()[0] or 0
-
-
-def _parse_records(records: DataFrame, schema: StructType | str, position: str | None, settings: dict) -> DataFrame:
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    from_folders = records.drop("value", "_at", "_is_header").columns
-    cells = StructType([column for column in columns if column.name not in from_folders])
-    if not settings["enforceSchema"]:
-        is_expected = F.replace("value", F.lit('"')) == ",".join(cells.names)
-        records = records.where(F.assert_true(~F.col("_is_header") | is_expected, "A file has another header").isNull())
-    parsed = F.from_csv("value", cells.toDDL(), {name: str(value) for name, value in settings.items()})
-    rows = records.where("NOT _is_header").withColumn("value", parsed).select("value.*", *from_folders, "_at")
-    return rows.withColumnRenamed("_at", position) if position else rows.drop("_at")
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return rows.withColumn(position, place) if position else rows
 
 
 def read_typed_csv(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:

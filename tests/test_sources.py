@@ -13,11 +13,9 @@ from urllib.parse import parse_qs, urlparse
 from urllib.request import Request
 
 import pytest
-from pyspark import SparkContext
 
 from lakeworks.claims.api import extract_claims
 from lakeworks.quality.reports import QualityError
-from lakeworks.sources import csv_files, csv_lines
 from lakeworks.sources.csv_files import read_csv, read_typed_csv, write_csv
 from lakeworks.sources.daily_files import file_manifest
 from lakeworks.sources.external import ExternalTable
@@ -31,63 +29,37 @@ TOKEN = "not-a-real-token"
 URL = "https://claims.example/claims"
 
 
-@pytest.fixture
-def as_if_huge_files(monkeypatch, configure):
-    """Treats files of a few kilobytes as too large for one task of a cluster with a hundred cores."""
-    monkeypatch.setattr(csv_files, "SPLIT_FILE_BYTES", 1)
-    monkeypatch.setattr(csv_files, "JOIN_LINES_BYTES", 1)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 100)
-    configure("spark.sql.files.maxPartitionBytes", 2000)
-
-
-@pytest.mark.parametrize("is_split", [False, True])
-def test_any_text_survives_a_csv_round_trip_in_order(spark, frame, tmp_path, request, is_split):
+def test_any_text_survives_a_csv_round_trip_in_order(spark, frame, tmp_path):
     generator = random.Random(7)
     pieces = [*' ,"\\\n\r\t#\0\ufeffa', "\r\n", '""', "é", "🚗", "null"]
     cells = ["".join(generator.choices(pieces, k=generator.randrange(6))) for _ in range(3000)]
     cells += ["x" * 100_000, 'say "hi",' * 2000, "line\n" * 2000]
     rows = list(zip(cells[0::3], cells[1::3], cells[2::3], strict=True))
     write_csv(frame("a string, b string, c string", *rows).coalesce(1), str(tmp_path / "csv"))
-    if is_split:
-        request.getfixturevalue("as_if_huge_files")
     found = read_csv(spark, str(tmp_path / "csv"), "a string, b string, c string", "at")
-    assert ("from_csv" in physical_plan(found)) == is_split
     assert [row[:3] for row in found.orderBy("at").collect()] == [tuple(cell or None for cell in row) for row in rows]
 
 
-def test_a_large_file_without_line_breaks_in_cells_is_split_as_it_is(spark, as_if_huge_files, tmp_path):
+def test_a_file_declared_free_of_line_breaks_in_cells_is_split(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 2000)
     path = write_lines(tmp_path / "a.csv", "n,text\r", *(f'{n},"a ""quoted"", cell"\r' for n in range(500)))
-    rows = read_csv(spark, path, "n int, text string", "at")
+    rows = read_csv(spark, path, "n int, text string", "at", multi_line=False)
     assert rows.rdd.getNumPartitions() > 1 and "Exchange" not in physical_plan(rows)
     assert [row[:2] for row in rows.orderBy("at").collect()] == [(n, 'a "quoted", cell') for n in range(500)]
 
 
-def test_joined_lines_keep_their_folders_apart_and_take_windows_line_ends(spark, as_if_huge_files, tmp_path):
+@pytest.mark.parametrize("filler_lines", [0, 11_000])
+def test_blank_lines_and_stray_quotes_read_the_same_in_a_file_of_any_size(spark, tmp_path, filler_lines):
+    lines = ["   ", '5" hail,"line one\nline two",7"', *[f"filler,{'x' * 1000},"] * filler_lines]
+    rows = read_csv(spark, write_lines(tmp_path / "a.csv", "a,b,c", *lines), "a string, b string, c string")
+    assert_rows(rows.where("a != 'filler'"), [("   ", None, None), ('5" hail', "line one\nline two", '7"')])
+
+
+def test_files_keep_their_folders_apart_and_take_windows_line_ends(spark, tmp_path):
     for day in (1, 2):
         write_lines(tmp_path / f"day={day}" / "a.csv", "n,value\r", f'{day},"two', 'lines"\r', "\r", "3,\r")
     expected = [(1, "two\nlines", 1), (3, None, 1), (2, "two\nlines", 2), (3, None, 2)]
     assert_rows(read_csv(spark, str(tmp_path), "n int, value string, day int"), expected)
-    nested = read_csv(spark, str(tmp_path), "n int, value string", recursiveFileLookup=True)
-    assert_rows(nested, [row[:2] for row in expected])
-
-
-def test_a_file_with_stray_quotes_is_read_whole(spark, as_if_huge_files, tmp_path):
-    path = write_lines(tmp_path / "a.csv", "size,n", '5",1', "plain,2", '6",3')
-    assert_rows(read_csv(spark, path, "size string, n int"), [('5"', 1), ("plain", 2), ('6"', 3)])
-
-
-def test_a_quote_that_is_never_closed_does_not_gather_the_rest_of_the_file(spark, tmp_path):
-    path = write_lines(tmp_path / "a.csv", "text", '"open', "more", "and more")
-    assert not csv_lines.is_well_formed(csv_lines.read_lines(spark, [path]))
-
-
-def test_joined_lines_are_held_to_their_header_and_types_too(spark, as_if_huge_files, tmp_path):
-    path = write_lines(tmp_path / "a.csv", "n,text", '1,"two', 'lines"')
-    assert_rows(read_typed_csv(spark, path), [(1, "two\nlines")])
-    with pytest.raises(Exception, match="another header"):
-        read_csv(spark, path, "text string, n string", enforceSchema=False).collect()
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_typed_csv(spark, path, {"text": "int"}).collect()
 
 
 def test_files_read_by_header_must_agree_on_it(spark, tmp_path):
