@@ -1,5 +1,6 @@
 """Currency conversion, and sums and ratios that do not depend on how rows are partitioned."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -35,8 +36,12 @@ def cents_to_dollars(cents: Column) -> Column:
 
 
 def exact_amount(amount: Column) -> Column:
-    """A double as a decimal, which sums to the same value in any order. Null if it is not finite."""
-    return amount.try_cast("decimal(26,8)")
+    """A double as a decimal, which sums to the same value in any order. Null if it is not finite.
+
+    An amount of a cent or more keeps all its digits. One that is too large to add up exactly fails the job.
+    """
+    problem = F.concat(F.lit("This amount is too large to be summed exactly: "), amount.cast("string"))
+    return F.when(F.abs(amount) < math.inf, F.coalesce(amount.try_cast("decimal(38,18)"), F.raise_error(problem)))
 
 
 def or_zero(amount: Column) -> Column:

@@ -116,7 +116,7 @@ def customer_summary(silver: DataFrame) -> DataFrame:
     return habits.groupBy("customer_id").agg(
         F.sum("payments").alias("total_transactions"),
         rounded_total(F.sum("exact_usd")).alias("total_volume_usd"),
-        rounded_mean(F.sum("exact_usd").cast("decimal(36,8)"), F.sum("amounts")).alias("avg_transaction_usd"),
+        rounded_mean(F.sum("exact_usd"), F.sum("amounts")).alias("avg_transaction_usd"),
         F.min("first_day").alias("first_transaction"),
         F.max("last_day").alias("last_transaction"),
         F.count_distinct("payment_method").alias("payment_methods_used"),

@@ -40,7 +40,7 @@ UNION ALL
 SELECT updates.*, _source_file, NULL FROM updates LEFT JOIN silver USING (transaction_id)
 """
 
-_EXACT_USD = "TRY_CAST(amount_usd::VARCHAR AS DECIMAL(26,8))"
+_EXACT_USD = "TRY_CAST(amount_usd::VARCHAR AS DECIMAL(38,18))"
 _TOTAL_USD = f"round(sum({_EXACT_USD}), 2)::DOUBLE"
 _MEAN_USD = quotient(f"sum({_EXACT_USD})", f"count({_EXACT_USD})") + "::DOUBLE"
 

@@ -80,7 +80,17 @@ def test_ratios_take_halves_away_from_zero(check):
 def test_the_mean_of_a_huge_group_is_rounded_only_once(check):
     just_below_half_a_cent = (Decimal("4999999999.99"), 10**12, 0.0)
     halves = [(Decimal("0.01"), 2, 0.01), (Decimal("-0.01"), 2, -0.01)]
-    check(money.rounded_mean, "total decimal(36,8), n long", just_below_half_a_cent, *halves, (0, 0, None))
+    check(money.rounded_mean, "total decimal(38,18), n long", just_below_half_a_cent, *halves, (0, 0, None))
+
+
+def test_no_finite_amount_leaves_an_exact_total_or_is_rounded_twice(frame):
+    def total(*amounts: float) -> float:
+        rows = frame("v double", *((amount,) for amount in amounts))
+        return rows.agg(money.rounded_total(F.sum(money.exact_amount(F.col("v"))))).first()[0]
+
+    assert [total(2e18, 5.0), total(0.004999999996), total(1.005, math.nan, math.inf, None)] == [2e18, 0.0, 1.01]
+    with pytest.raises(Exception, match="too large"):
+        total(1e300)
 
 
 def test_json_must_be_exactly_one_object(check):
