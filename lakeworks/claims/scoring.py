@@ -1,8 +1,8 @@
 """Models that learn from earlier claims and score the rest: the chance of denial, and the likely amount.
 
 Both are linear models on coarse inputs. One pass reduces the training claims to weighted cells of equal inputs,
-so the solver's work does not grow with their number, and the fitted model scores as a plain column expression.
-Everything that is learned, down to the lists of categories, comes from the training claims alone.
+so the solver's work does not grow with their number. What is learned about each category is a table that is joined,
+so there may be any number of them. Everything that is learned comes from the training claims alone.
 """
 
 import math
@@ -18,9 +18,9 @@ from lakeworks.functions.text import normalize_code
 from lakeworks.operators.joins import lookup
 from lakeworks.sources.storage import materialize, scratch_folder
 
-# The commonest categories get a coefficient each; rarer and unseen ones share the model's baseline.
-MAX_CATEGORIES = 40
-MIN_CATEGORY_CLAIMS = 10
+# Each category is pulled toward the baseline as if it had this many more claims there. An unseen one stays there.
+DENIAL_PRIOR_CLAIMS = 20
+AMOUNT_PRIOR_CLAIMS = 3
 # A light ridge penalty keeps the fit defined when features are constant, collinear or separate the classes.
 RIDGE_PENALTY = 1e-3
 LATE_REPORT_DAYS = 30
@@ -50,13 +50,18 @@ def score_denials(raw_claims: DataFrame, raw_policies: DataFrame, cutoff: date)
     label = F.when(status == "denied", 1.0).when(status.isin("approved", "paid"), 0.0)
     cells, scored = _split(lookup(claims, policies, ["policy_id"], key_source=raw_claims), inputs, label, cutoff)
 
+    overall = _mean_label(cells, default=0.5)
+    claims_seen = F.sum("claims") + DENIAL_PRIOR_CLAIMS
+    rate = (_over_claims(F.col("label")) + overall * DENIAL_PRIOR_CLAIMS) / claims_seen
+    types = cells.groupBy("claim_type").agg((_log_odds(rate) - _log_odds(overall)).alias("type_effect"))
+    cells, scored = (lookup(rows, types, ["claim_type"]) for rows in (cells, scored))
     features = [
-        *_indicators(cells, "claim_type"),
+        F.col("type_effect"),
         *(F.col(name) for name in inputs if name != "claim_type"),
         *(F.isnull(name) for name in ("log_amount", "is_third_party")),
     ]
     log_odds = _fit(cells, features, "binomial")
-    probability = _mean_label(cells, default=0.5) if log_odds is None else 1 / (1 + F.exp(-log_odds))
+    probability = overall if log_odds is None else 1 / (1 + F.exp(-log_odds))
     is_denied = (F.col("label") == 1).alias("is_denied")
     return scored.select("claim_id", is_denied, probability.alias("denial_probability"))
 
@@ -80,14 +85,19 @@ def estimate_amounts(raw_claims: DataFrame, raw_policies: DataFrame, cutoff: dat
     # A fleet policy covers thousands of vehicles, so coverage far from the median says nothing about one claim.
     offset = F.col("log_coverage") - (cells.agg(F.percentile("log_coverage", 0.5, F.col("claims"))).first()[0] or 0)
     coverage = F.when(F.abs(offset) <= math.log(USUAL_COVERAGE_FACTOR), offset)
-    kinds = [F.lit(True), *_indicators(cells, "claim_type"), *_indicators(cells, "policy_type")]
-    features = [F.when(kind, term) for kind in kinds for term in (F.lit(1.0), coverage, coverage.isNull())]
+    baseline = _fit(cells, [coverage, coverage.isNull()], "gaussian")
+    start = {
+        "estimate": _mean_label(cells, default=0.0) if baseline is None else baseline,
+        "coverage": F.coalesce(coverage, F.lit(0.0)),
+        "has_coverage": coverage.isNotNull(),
+    }
+    cells, scored = cells.withColumns(start), scored.withColumns(start)
+    for keys in (["claim_type"], ["policy_type"], ["claim_type", "has_coverage"]):
+        lines = _residual_lines(cells, keys)
+        cells, scored = (_add_lines(rows, lines, keys) for rows in (cells, scored))
 
-    log_amount = _fit(cells, features, "gaussian")
-    if log_amount is None:
-        log_amount = _mean_label(cells, default=0.0)
     smallest, largest = map(F.lit, LOG_AMOUNT_RANGE)
-    amount = F.exp(F.least(F.greatest(log_amount, smallest), largest))
+    amount = F.exp(F.least(F.greatest("estimate", smallest), largest))
     return scored.select("claim_id", "claim_amount", amount.alias("predicted_amount"))
 
 
@@ -109,11 +119,32 @@ def _split(claims: DataFrame, inputs: dict[str, Column], label: Column, cutoff:
     return materialize(cells, f"{folder}/cells"), others
 
 
-def _indicators(cells: DataFrame, column: str) -> list[Column]:
-    """One yes-or-no feature for each of the column's common values."""
-    counts = cells.dropna(subset=[column]).groupBy(column).agg(F.sum("claims").alias("claims"))
-    common = counts.where(F.col("claims") >= MIN_CATEGORY_CLAIMS).orderBy(F.desc("claims"), column)
-    return [F.col(column) == value for value, _ in common.take(MAX_CATEGORIES)]
+def _over_claims(value: Column) -> Column:
+    """Aggregate: the sum of a value of cells over the claims that they stand for."""
+    return F.sum(value * F.col("claims"))
+
+
+def _log_odds(rate: Column) -> Column:
+    return F.log(F.try_divide(rate, 1 - rate))
+
+
+def _residual_lines(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Per category, the ridge regression on coverage of what the ``estimate`` so far leaves unexplained."""
+    coverage, residual = F.col("coverage"), F.col("label") - F.col("estimate")
+    centre = _over_claims(coverage) / F.sum("claims")
+    covariance = _over_claims(coverage * residual) - centre * _over_claims(residual)
+    variance = _over_claims(coverage * coverage) - centre * _over_claims(coverage)
+    lines = cells.groupBy(*keys).agg(
+        centre.alias("centre"),
+        (_over_claims(residual) / (F.sum("claims") + AMOUNT_PRIOR_CLAIMS)).alias("level"),
+        (covariance / (variance + AMOUNT_PRIOR_CLAIMS)).alias("slope"),
+    )
+    return materialize(lines, f"{scratch_folder(cells.sparkSession, 'scoring')}/lines")
+
+
+def _add_lines(rows: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
+    corrected = F.expr("estimate + coalesce(level + slope * (coverage - centre), 0)")
+    return lookup(rows, lines, keys).withColumn("estimate", corrected).select(*rows.columns)
 
 
 def _fit(cells: DataFrame, features: list[Column], family: str) -> Column | None:
@@ -130,6 +161,6 @@ def _fit(cells: DataFrame, features: list[Column], family: str) -> Column | None
 
 
 def _mean_label(cells: DataFrame, default: float) -> Column:
-    """What to predict when there is nothing to fit."""
-    mean = cells.agg(F.avg("label")).first()[0]
+    """The mean over all training claims."""
+    mean = cells.agg(_over_claims(F.col("label")) / F.sum("claims")).first()[0]
     return F.lit(default if mean is None else mean)

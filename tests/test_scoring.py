@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.claims.scoring import MAX_CATEGORIES, estimate_amounts, score_denials
+from lakeworks.claims.scoring import estimate_amounts, score_denials
 from lakeworks.payments.risk import score_risk
 from lakeworks.queries import insights, payments, payments_sql
 from lakeworks.queries.shared_sql import CURRENT_CLAIMS
@@ -68,7 +68,7 @@ def test_every_odd_claim_gets_a_score_that_later_labels_do_not_move(
     assert dict(rescored) == pytest.approx(dict(scores))
 
 
-def test_more_categories_than_the_model_has_room_for_are_all_scored(spark):
+def test_each_of_many_categories_is_estimated_well(spark):
     kind = "CAST(id % 60 AS string)"
     common = (f"{kind} AS policy_id", "id AS arrival_no", "TIMESTAMP_NTZ '2025-01-01' AS loaded_at")
     policies = spark.range(60).selectExpr(*common, f"{kind} AS policy_type", "1000 AS coverage_amount")
@@ -81,7 +81,7 @@ def test_more_categories_than_the_model_has_room_for_are_all_scored(spark):
     )
     scored = estimate_amounts(claims, policies, insights.TRAINING_CUTOFF).collect()
     close = [row for row in scored if row.predicted_amount == pytest.approx(row.claim_amount, rel=0.02)]
-    assert len(scored) == 60 and len(close) >= MAX_CATEGORIES
+    assert len(scored) == len(close) == 60
 
 
 def test_models_with_nothing_to_learn_from_still_answer(spark, odd_tables):
