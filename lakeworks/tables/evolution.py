@@ -1,7 +1,6 @@
 """A table of JSON objects whose columns follow the fields that turn up in the data."""
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from lakeworks.functions.json_text import object_fields, when_present
 from lakeworks.operators.batches import cached
 from lakeworks.tables.versioned import Version, VersionedTable
 
-# More fields than this means that the sender uses values as field names; the job then stops instead of guessing.
-MAX_FIELDS = 2000
+# A double holds every whole number up to this size, but not all beyond it.
+_LARGEST_EXACT_WHOLE = 2**53
 # The key under which a column's metadata holds the exact name of its JSON field.
 _JSON_FIELD = "json_field"
 
@@ -23,7 +22,7 @@ def append_json(table: VersionedTable, lines: DataFrame, batch_id: str | None =
     The fields are inferred before the rows are written, so the first file with a field loses nothing.
     """
     with cached(lines.select("*", when_present(object_fields(F.col("line"))).alias("fields"))) as objects:
-        schema = _admit_fields(table, infer_field_types(objects))
+        schema = _admit_fields(table, objects)
         return table.append(objects.select(*map(_column_value, schema)), batch_id)
 
 
@@ -46,9 +45,7 @@ def infer_field_types(objects: DataFrame) -> dict[str, DataType]:
     )
     entries = typed.withColumn("key", F.explode(F.array_distinct(F.map_keys("fields")))).where(value.isNotNull())
     found = entries.groupBy("key").agg(F.collect_set(kind), F.sum("uses").alias("uses"))
-    fields = found.orderBy(F.desc("uses"), "key").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"The JSON objects have more than {MAX_FIELDS} different fields")
+    fields = found.orderBy(F.desc("uses"), "key").collect()
     return {name: _common_type(*map(DataType.fromDDL, kinds)) for name, kinds, _ in fields}
 
 
@@ -58,19 +55,28 @@ def _common_type(*types: DataType) -> DataType:
     return DoubleType() if set(types) == {LongType(), DoubleType()} else StringType()
 
 
-def _admit_fields(table: VersionedTable, found: Mapping[str, DataType]) -> StructType:
-    """Make room in the table for the fields found, and return its schema.
+def _admit_fields(table: VersionedTable, objects: DataFrame) -> StructType:
+    """Make room in the table for the fields of the objects, and return its schema.
 
     New fields only change the schema. The rows are rewritten only if a column must widen, such as when a field of
     whole numbers gets its first fraction.
     """
-    latest = table.latest()
+    latest, found = table.latest(), infer_field_types(objects)
     stored = latest.schema if latest else StructType([StructField("source_file", StringType())])
-    widened = StructType([_widen(column, found.get(column.metadata.get(_JSON_FIELD))) for column in stored])
-    known = {column.metadata.get(_JSON_FIELD) for column in stored}
-    added = StructType()
-    for name in (name for name in found if name not in known):
-        added.add(_free_name(name, stored.names + added.names), found[name], metadata={_JSON_FIELD: name})
+    known = {column.metadata[_JSON_FIELD]: column for column in stored if _JSON_FIELD in column.metadata}
+    types = {name: _common_type(kind, known[name].dataType if name in known else kind) for name, kind in found.items()}
+
+    # A field whose whole numbers would be rounded in a double is kept as text.
+    doubles = [name for name in types if types[name] == DoubleType()]
+    lossy = _with_huge_numbers(objects, {name: F.col("fields")[name].try_cast("long") for name in doubles})
+    if were_whole := [name for name in doubles if name in known and known[name].dataType == LongType()]:
+        lossy += _with_huge_numbers(table.read(), {name: F.col(known[name].name) for name in were_whole})
+    types |= dict.fromkeys(lossy, StringType())
+
+    widened = StructType([_with_type(column, types.get(column.metadata.get(_JSON_FIELD))) for column in stored])
+    added, taken = StructType(), {name.lower() for name in stored.names}
+    for name in (name for name in types if name not in known):
+        added.add(_claim_name(name, taken), types[name], metadata={_JSON_FIELD: name})
     if widened != stored:
         table.overwrite(table.read().select(*(_as_column(F.col(new.name), new) for new in widened)), "WIDEN COLUMNS")
     if latest and added.fields:
@@ -78,15 +84,22 @@ def _admit_fields(table: VersionedTable, found: Mapping[str, DataType]) -> Struc
     return StructType(widened.fields + added.fields)
 
 
-def _widen(column: StructField, found: DataType | None) -> StructField:
-    return StructField(column.name, _common_type(column.dataType, found or column.dataType), metadata=column.metadata)
+def _with_huge_numbers(rows: DataFrame, numbers: dict[str, Column]) -> list[str]:
+    """The names of the columns of whole numbers that go beyond what a double holds exactly."""
+    are_huge = [F.bool_or(~number.between(-_LARGEST_EXACT_WHOLE, _LARGEST_EXACT_WHOLE)) for number in numbers.values()]
+    return [name for name, is_huge in zip(numbers, rows.agg(*are_huge).first()) if is_huge] if numbers else []
 
 
-def _free_name(field: str, taken: list[str]) -> str:
+def _with_type(column: StructField, data_type: DataType | None) -> StructField:
+    return StructField(column.name, data_type or column.dataType, metadata=column.metadata)
+
+
+def _claim_name(field: str, taken: set[str]) -> str:
     """A plain column name for a JSON field. Column names, unlike field names, must differ by more than case."""
     name = re.sub(r"[^0-9A-Za-z_]", "_", field) or "_"
-    while name.lower() in map(str.lower, taken):
+    while name.lower() in taken:
         name += "_"
+    taken.add(name.lower())
     return name
 
 

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is ordered and split, and wherever they are stopped."""
 
+import json
 import os
 from datetime import datetime
 
@@ -160,3 +161,20 @@ def test_an_evolving_table_gains_and_widens_columns_without_losing_a_value(spark
             ("4.json", None, None, None, None, None, 1),
         ],
     )
+
+
+def test_whole_numbers_too_large_for_a_double_survive_the_first_fraction(spark, table, checkpoint, tmp_path):
+    huge = 2**53 + 1
+    files = [[{"early": huge, "late": 0.5, "both": 0.5}, {"both": huge}], [{"early": 0.5, "late": 1}, {"late": huge}]]
+    for number, objects in enumerate(files):
+        write_lines(tmp_path / "landing" / f"{number}.json", *map(json.dumps, objects))
+        ingest_evolving_json(watch_json_lines(spark, str(tmp_path / "landing")), table, checkpoint)
+    expected = [(str(huge), "0.5", "0.5"), (None, None, str(huge)), ("0.5", "1", None), (None, str(huge), None)]
+    assert_rows(table.read().select("early", "late", "both"), expected)
+
+
+def test_a_line_with_thousands_of_fields_does_not_block_the_stream(spark, table, checkpoint, tmp_path):
+    wide = {f"field{number}": number for number in range(2001)}
+    write_lines(tmp_path / "landing" / "wide.json", json.dumps(wide))
+    ingest_evolving_json(watch_json_lines(spark, str(tmp_path / "landing")), table, checkpoint)
+    assert table.read().first().asDict() == {"source_file": "wide.json", **wide}
