@@ -1,6 +1,6 @@
 """What claims cost against time: premium in force month by month, and claims that are yet to be reported.
 
-Both reduce the large tables to a few rows per month first, so every window here runs over the calendar.
+A claim is a cost if its newest row has a positive amount and is not denied.
 """
 
 from datetime import date
@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.claims.reports import monthly_claims
+from lakeworks.claims.policy_history import extract_rows
 from lakeworks.claims.staging import current_rows
 from lakeworks.functions.dates import month_start
-from lakeworks.functions.money import loss_ratio, money_total, or_zero
+from lakeworks.functions.money import loss_ratio, money_total
 from lakeworks.functions.text import normalize_code
 
 
@@ -24,62 +24,82 @@ def _months_between(earlier: Column, later: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def premium_in_force(history: DataFrame, as_of: date) -> DataFrame:
-    """Per policy type and complete month before ``as_of``, the policies active as it began and their premium.
+def _type_name(column: str) -> Column:
+    return F.coalesce(normalize_code(F.col(column)), F.lit("unknown")).alias(column)
 
-    A version adds its premium in one month and takes it back in another, and running totals fill in the months
-    between, so a long-lived policy costs two rows rather than one per month.
+
+def _term_overlaps(first_day: Column, last_day: Column) -> Column:
+    """Whether a policy's term, which is open where a date is null, includes any of these days."""
+    return F.greatest("start_date", first_day) <= F.least("end_date", last_day)
+
+
+def _costs(raw_claims: DataFrame, *columns: str) -> DataFrame:
+    claims = current_rows(raw_claims, "claim_id", "claim_amount", "claim_status", *columns)
+    return claims.where((F.col("claim_amount") > 0) & ~normalize_code(F.col("claim_status")).eqNullSafe("denied"))
+
+
+def policy_months(extracts: DataFrame, as_of: date) -> DataFrame:
+    """Each policy in each complete ``month`` before ``as_of``, as the last extract before that month shows it.
+
+    It ``earns`` its premium if it is active there and its term reaches into the month.
     """
     this_month = month_start(F.lit(as_of))
-    steps = F.stack(F.lit(2), _next_month_start("valid_from"), F.lit(1), _next_month_start("valid_to"), F.lit(-1))
-    changes = (
-        history.where(normalize_code(F.col("status")) == "active")
-        .select(F.lower("policy_type").alias("policy_type"), "premium_amount", steps.alias("since", "sign"))
-        .where(F.col("since") < this_month)
-        .groupBy("policy_type", "since")
-        .agg(F.sum("sign").alias("policies"), F.sum(F.col("sign") * F.col("premium_amount")).alias("premium"))
-    )
-    timeline = Window.partitionBy("policy_type").orderBy("since")
-    levels = changes.withColumns(
-        {
-            "active_policies": F.sum("policies").over(timeline),
-            "earned_premium": or_zero(F.sum("premium").over(timeline)),
-            "until": F.coalesce(F.lead("since").over(timeline), this_month),
-        }
-    )
-    offsets = F.explode(F.sequence(F.lit(0), _months_between(F.col("since"), F.col("until")) - 1))
+    since = _next_month_start("extracted_at")
+    months = _months_between(since, F.least(_next_month_start("next_extract"), this_month))
+    terms = ("policy_id", "policy_type", "status", "premium_amount", "start_date", "end_date")
+    is_active = normalize_code(F.col("status")).eqNullSafe("active")
     return (
-        levels.where("active_policies > 0")
-        .withColumn("offset", offsets)
-        .select(F.add_months("since", "offset").alias("month"), "policy_type", "active_policies", "earned_premium")
+        extract_rows(extracts, terms)
+        .where(months > 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), months - 1)))
+        .select(*terms, F.add_months(since, "offset").alias("month"))
+        .withColumn("earns", is_active & _term_overlaps(F.col("month"), F.last_day("month")))
     )
 
 
-def earned_loss_ratios(history: DataFrame, raw_claims: DataFrame, raw_policies: DataFrame, as_of: date) -> DataFrame:
-    """Each month's claims against the premium earned in that same month, per policy type.
+def earned_loss_ratios(extracts: DataFrame, raw_claims: DataFrame, as_of: date) -> DataFrame:
+    """Per complete month and policy type, the cost of the policies that earned premium in it against that premium.
 
-    Premiums are monthly, so unlike the lifetime ratio in the policy dimension, above 1 really means a loss.
+    Premiums are monthly, so unlike the lifetime ratio in the policy dimension, above 1 really means a loss. Claims on
+    a policy that earned nothing that month, or dated outside its term, are shown apart as ``uncovered_claims``. Those
+    without a date are under a null month.
     """
-    claimed = monthly_claims(raw_claims, raw_policies).withColumnRenamed("claim_month", "month")
-    # Wrapped in a struct, a null policy type matches itself like any other.
-    segment = F.struct("month", "policy_type").alias("segment")
-    totals = claimed.groupBy(segment).agg(F.sum("total_claimed").alias("total_claimed"))
-    joined = premium_in_force(history, as_of).select("*", segment).join(totals, "segment", "left").drop("segment")
-    total = or_zero(F.col("total_claimed"))
-    return joined.withColumns({"total_claimed": total, "loss_ratio": loss_ratio(total, F.col("earned_premium"))})
+    day = F.col("claim_date")
+    # Summed per day first, so that a policy brings at most 31 rows a month to the join, however many claims it has.
+    daily = (
+        _costs(raw_claims, "policy_id", "claim_date")
+        .where(day.isNull() | (day < month_start(F.lit(as_of))))
+        .groupBy("policy_id", month_start(day).alias("month"), "claim_date")
+        .agg(F.sum("claim_amount").alias("cost"))
+    )
+    months = policy_months(extracts, as_of)
+    is_covered = (F.col("earns") & _term_overlaps(day, day)).eqNullSafe(True).alias("is_covered")
+    costs = daily.join(months, ["policy_id", "month"], "left").select("month", "policy_type", "cost", is_covered)
+    premiums = months.where("earns").select("month", "policy_type", "premium_amount", "earns")
+    return (
+        premiums.unionByName(costs, allowMissingColumns=True)
+        .groupBy("month", _type_name("policy_type"))
+        .agg(
+            F.count("earns").alias("active_policies"),
+            money_total("premium_amount").alias("earned_premium"),
+            money_total(F.when(F.col("is_covered"), F.col("cost"))).alias("covered_claims"),
+            money_total(F.when(~F.col("is_covered"), F.col("cost"))).alias("uncovered_claims"),
+        )
+        .withColumn("loss_ratio", loss_ratio(F.col("covered_claims"), F.col("earned_premium")))
+    )
 
 
 def development_triangle(raw_claims: DataFrame, as_of: date) -> DataFrame:
-    """Per claim type and month of loss, the amount reported in, and up to, each complete month since.
+    """Per claim type and month of loss, the cost reported in, and up to, each complete month since, even if it is 0.
 
-    It covers the current claims with a positive amount that were reported on or after their date.
+    It covers the claims that were reported on or after their date.
     """
-    claims = current_rows(raw_claims, "claim_id", "claim_type", "claim_date", "created_at", "claim_amount")
     loss_day, reported, this_month = F.col("claim_date"), F.col("created_at"), month_start(F.lit(as_of))
     reports = (
-        claims.where((F.col("claim_amount") > 0) & (loss_day <= reported) & (reported < this_month))
+        _costs(raw_claims, "claim_type", "claim_date", "created_at")
+        .where((loss_day <= reported) & (reported < this_month))
         .groupBy(
-            F.coalesce(normalize_code(F.col("claim_type")), F.lit("unknown")).alias("claim_type"),
+            _type_name("claim_type"),
             month_start(loss_day).alias("claim_month"),
             _months_between(loss_day, reported).alias("delay"),
         )
@@ -87,11 +107,11 @@ def development_triangle(raw_claims: DataFrame, as_of: date) -> DataFrame:
     )
     age = _months_between(F.col("claim_month"), this_month) - 1
     return (
-        reports.withColumn("months_after", F.explode(F.sequence("delay", age)))
+        reports.withColumn("months_after", F.explode(F.sequence(F.lit(0), age)))
         .groupBy("claim_type", "claim_month", "months_after")
         .agg(
-            money_total(F.when(F.col("delay") == F.col("months_after"), F.col("amount"))).alias("newly_reported"),
-            money_total("amount").alias("reported_amount"),
+            money_total(F.expr("if(delay = months_after, amount, NULL)")).alias("newly_reported"),
+            money_total(F.expr("if(delay <= months_after, amount, NULL)")).alias("reported_amount"),
         )
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import strict_date
 from lakeworks.functions.json_text import array_items, object_fields, when_present
+from lakeworks.functions.text import empty_as_null
 from lakeworks.quality.reports import QualityError
 from lakeworks.sources.service import Service
 from lakeworks.tables.catalog import Database
@@ -66,30 +67,39 @@ def _each_claim(lists: DataFrame, *columns: Column | str) -> DataFrame:
     return claims.withColumn("item_no", F.col("item_no") + 1).drop("item")
 
 
-def page_claims(pages: DataFrame) -> DataFrame:
-    """The claims on resolved pages, typed but neither validated nor deduplicated."""
+def sent_claims(pages: DataFrame, *columns: str) -> DataFrame:
+    """The claims on resolved pages, with the pages' ``columns``. Date and amount are there both as sent and parsed."""
     claim = F.col("claim")
-    return _each_claim(pages, "page_token").select(
+    return _each_claim(pages, "page_token", *columns).select(
         "page_token",
         "item_no",
+        *columns,
         claim["claim_id"].alias("claim_id"),
         claim["policy_id"].alias("policy_id"),
-        strict_date(claim["claim_date"]).alias("claim_date"),
-        claim["claim_amount"].try_cast("decimal(12,2)").alias("claim_amount"),
+        empty_as_null(claim["claim_date"]).alias("claim_date"),
+        claim["claim_amount"].alias("claim_amount"),
         claim["claim_type"].alias("claim_type"),
         claim["claim_status"].alias("claim_status"),
         claim["description"].alias("description"),
         claim["filed_by"].try_cast("long").alias("filed_by"),
+        strict_date(claim["claim_date"]).alias("claim_date_parsed"),
+        claim["claim_amount"].try_cast("decimal(12,2)").alias("claim_amount_num"),
     )
 
 
+def with_parsed_values(claims: DataFrame) -> DataFrame:
+    """Claims from ``sent_claims`` with only the parsed date and amount."""
+    parsed = {"claim_date": F.col("claim_date_parsed"), "claim_amount": F.col("claim_amount_num")}
+    return claims.withColumns(parsed).drop("claim_date_parsed", "claim_amount_num")
+
+
 def extract_claims(service: Service, start: date, end: date, database: Database, table: str = "api_claims") -> Extract:
-    """Replace ``table`` with the claims of a date range.
+    """Replace ``table`` with the claims of a date range, typed but neither validated nor deduplicated.
 
     The resolved pages are stored first, as ``<table>_pages``, so the service is asked only once.
     """
     pages = database.replace(f"{table}_pages", resolve_pages(service.fetch(start, end)))
-    return Extract(database.replace(table, page_claims(pages)), failed_pages(pages))
+    return Extract(database.replace(table, with_parsed_values(sent_claims(pages))), failed_pages(pages))
 
 
 def payload_messages(responses: DataFrame) -> DataFrame:

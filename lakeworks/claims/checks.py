@@ -69,3 +69,13 @@ def check_raw_claims(raw_claims: DataFrame, raw_policies: DataFrame, run_date: d
         .row_count(min_rows=1)
         .report()
     )
+
+
+def check_deliveries(validated: DataFrame, policies: DataFrame | None) -> DataFrame:
+    """Per delivery, the report on all its rows, clean or not: ids, amounts and, if they are given, known policies."""
+    claims = validated.withColumn("claim_amount", validated["claim_amount_num"])
+    checker = QualityChecker(claims, by=["delivered_on"]).not_null("claim_id").unique("claim_id")
+    checker.in_range("claim_amount", low=0)
+    if policies is not None:
+        checker.known_in("policy_id", policies)
+    return checker.report()

@@ -57,13 +57,15 @@ def feed_rules(run_date: date) -> dict[str, Column]:
 
 
 def validate_claims(claims: DataFrame, policies: DataFrame | None, run_date: date) -> DataFrame:
-    """Add the parsed amount and date, and the reason to quarantine each row, if it has one.
-
-    An unknown policy is the last reason; without ``policies`` it is not checked.
-    """
+    """Add the parsed amount and date, and the reason to quarantine each row, if it has one."""
     parsed = claims.withColumns({name: empty_as_null(F.col(name)) for name in FEED_COLUMNS}).withColumns(
         {"claim_amount_num": parse_number(F.col("claim_amount")), "claim_date_parsed": strict_date(F.col("claim_date"))}
     )
+    return tag_claims(parsed, policies, run_date)
+
+
+def tag_claims(parsed: DataFrame, policies: DataFrame | None, run_date: date) -> DataFrame:
+    """Add the reason to quarantine each parsed row. An unknown policy is the last, and needs ``policies``."""
     if policies is None:
         return tag_first_broken(parsed, feed_rules(run_date))
     rules = {**feed_rules(run_date), "orphan_policy": F.col("is_orphan")}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakeworks.claims.staging import current_rows, stage_claims, stage_customers, stage_policies
 from lakeworks.functions.dates import month_start, timestamp_literal, utc_now
 from lakeworks.operators.joins import lookup
-from lakeworks.tables.changes import DEFAULT_PATCH_LIMITS, PatchLimits, load_increment
+from lakeworks.tables.changes import load_increment
 from lakeworks.tables.versioned import Version, VersionedTable
 
 _CLAIM_VALUES = ("claim_date", "claim_amount", "claim_type", "claim_status", "policy_id", "customer_id", "loaded_at")
@@ -55,10 +55,9 @@ def merge_new_claims(
     raw_customers: DataFrame,
     *,
     full_refresh: bool = False,
-    run_id: str | None = None,
-    limits: PatchLimits = DEFAULT_PATCH_LIMITS,
+    in_one_folder: bool = False,
 ) -> Version:
-    """Merge the claims loaded after the table's newest one; an absent or empty table takes them all.
+    """Merge the claims loaded after the table's newest one; a table without any load time is built anew.
 
     A row that turns up late with an old ``loaded_at`` is never taken, and stored facts keep the policy and customer
     values they were written with. ``fact_gaps`` shows what that costs, and a ``full_refresh`` repairs it.
@@ -68,8 +67,8 @@ def merge_new_claims(
         return current_facts(claims, raw_policies, raw_customers).withColumn("merged_at", timestamp_literal(utc_now()))
 
     if full_refresh:
-        return facts.overwrite(build(raw_claims), batch_id=run_id)
-    return load_increment(facts, raw_claims, "loaded_at", build, ["claim_id"], run_id=run_id, limits=limits)
+        return facts.overwrite(build(raw_claims))
+    return load_increment(facts, raw_claims, "loaded_at", build, ["claim_id"], in_one_folder=in_one_folder)
 
 
 def fact_gaps(facts: DataFrame, raw_claims: DataFrame) -> DataFrame:

@@ -73,17 +73,20 @@ def status_transitions(extracts: DataFrame) -> DataFrame:
     )
 
 
+def extract_rows(extracts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The ``columns`` of each policy in each extract, with ``extracted_at`` and the time of the ``next_extract``."""
+    # One row per extract.
+    times = extracts.select("extracted_at").distinct()
+    schedule = times.withColumn("next_extract", F.lead("extracted_at").over(Window.orderBy("extracted_at")))
+    return _last_arrivals(extracts, columns, "extracted_at").join(F.broadcast(schedule), "extracted_at")
+
+
 def extract_changes(extracts: DataFrame) -> DataFrame:
     """Per extract, how many policies were new, returned, vanished, unchanged, or had a tracked or untracked change.
 
     The history records neither vanished policies nor untracked changes, so this shows how much it leaves out.
     """
-    # One row per extract.
-    times = extracts.select("extracted_at").distinct()
-    schedule = times.withColumn("next_extract", F.lead("extracted_at").over(Window.orderBy("extracted_at")))
     columns = tuple(name for name in POLICY_COLUMNS if name != "loaded_at")
-    snapshots = _last_arrivals(extracts, columns, "extracted_at").join(F.broadcast(schedule), "extracted_at")
-
     timeline = Window.partitionBy("policy_id").orderBy("extracted_at")
     expected_at = F.lag("next_extract").over(timeline)
     tracked, everything = F.struct(*TRACKED_COLUMNS), F.struct(*columns)
@@ -96,7 +99,8 @@ def extract_changes(extracts: DataFrame) -> DataFrame:
     )
     missed_at = F.nullif("next_extract", F.lead("extracted_at").over(timeline))
     return (
-        snapshots.withColumns({"change": change, "missed_at": missed_at})
+        extract_rows(extracts, columns)
+        .withColumns({"change": change, "missed_at": missed_at})
         .selectExpr("stack(2, extracted_at, change, missed_at, 'vanished') AS (extracted_at, change)")
         .where("extracted_at IS NOT NULL")
         .groupBy("extracted_at", "change")

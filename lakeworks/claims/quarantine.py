@@ -1,6 +1,6 @@
 """The warehouse's quarantine of typed claims, which lists a claim once for every rule that it breaks."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 from lakeworks.claims.feed import FEED_COLUMNS
 from lakeworks.functions.dates import run_label
 from lakeworks.operators.joins import flag_orphans
-from lakeworks.operators.quarantine import all_broken
+from lakeworks.operators.quarantine import Rules, all_broken
 from lakeworks.tables.catalog import Database
 
 QUARANTINE_TABLE = "quarantine_claims"
 
 
-def bad_claims(raw_claims: DataFrame, raw_policies: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per claim row and broken rule. A null amount or date breaks none; a null policy is an orphan."""
-    rules = {
+def claim_rules(run_date: date) -> Rules:
+    """The reasons to hold back a claim that has ``is_orphan``. A null amount or date is none; a null policy is one."""
+    return {
         "negative_amount": F.col("claim_amount") < 0,
-        "future_date": F.col("claim_date") > F.lit(run_time.date()),
+        "future_date": F.col("claim_date") > F.lit(run_date),
         "orphan_policy": F.col("is_orphan"),
     }
+
+
+def bad_claims(raw_claims: DataFrame, raw_policies: DataFrame, run_time: datetime) -> DataFrame:
+    """One row per claim row and broken rule."""
     flagged = flag_orphans(raw_claims.select(*FEED_COLUMNS), raw_policies, "policy_id")
-    return all_broken(flagged, rules, run_time).drop("is_orphan")
+    return all_broken(flagged, claim_rules(run_time.date()), run_time).drop("is_orphan")
 
 
 def quarantine_claims(

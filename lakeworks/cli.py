@@ -1,170 +1,104 @@
 """Run a job or a ready-made query. The exit status is 1 if the data failed a check, so a scheduler can alert."""
 
-import inspect
 import logging
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from lakeworks import commands
 from lakeworks.functions.dates import as_utc, run_label, utc_now
-from lakeworks.monitoring.runs import failed_runs, update_audit
-from lakeworks.monitoring.tracker import RunTracker, read_calls
-from lakeworks.plans.claims_etl import ClaimsEtl, run_claims_etl
-from lakeworks.plans.gated_load import GatedLoad, run_gated_load
-from lakeworks.plans.medallion import BankMedallion, run_gateway_medallion
-from lakeworks.plans.sql_etl import run_sql_etl
-from lakeworks.plans.staged_load import StagedLoad
-from lakeworks.plans.warehouse import Outcome, Warehouse, read_seeds, run_daily_build
+from lakeworks.monitoring.tracker import Findings, RunTracker
 from lakeworks.quality.reports import QualityError
-from lakeworks.queries import checks, dashboards, feeds, insights, payments, upkeep, warehouse
-from lakeworks.sources.csv_files import read_csv
-from lakeworks.sources.datasets import INSURANCE_SOURCES
-from lakeworks.streaming.claims import process_new_claims, watch_deliveries
-from lakeworks.streaming.json_ingest import ingest_evolving_json, watch_json_lines
-from lakeworks.tables.catalog import Database
-from lakeworks.tables.layout import compact
-from lakeworks.tables.versioned import Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
-Metrics = dict[str, int]
-
-
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
-    return {
-        name: function
-        for module in (warehouse, feeds, insights, checks, payments, upkeep, dashboards)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def claims_etl(spark: SparkSession, args: Namespace) -> Metrics:
-    """Split claims CSV files into processed and quarantined CSV files."""
-    job = ClaimsEtl(args.input, args.output, args.quarantine, args.policies, run_time=args.run_time)
-    return run_claims_etl(spark, job).counts.as_metrics()
-
-
-def gated_load(spark: SparkSession, args: Namespace) -> Metrics:
-    """Load each new delivery of claims that passes the quality gate."""
-    passed = run_gated_load(spark, GatedLoad(args.landing, args.output, args.policies, run_time=args.run_time))
-    if failed := [day.isoformat() for day in passed if not passed[day]]:
-        raise QualityError(f"These deliveries failed the gate: {', '.join(sorted(failed))}")
-    return {"deliveries": len(passed)}
-
-
-def daily_build(spark: SparkSession, args: Namespace) -> Metrics:
-    """Load the insurance sources from CSV, then build and test the warehouse."""
-    seeds = read_seeds(spark, {name: f"{args.seeds}/{name}.csv" for name in INSURANCE_SOURCES})
-    outcome = run_daily_build(Warehouse.open(spark), seeds, args.run_time)
-    if outcome in (Outcome.FAILED_PRECHECKS, Outcome.FAILED_TESTS):
-        raise QualityError(f"The daily build ended as {outcome}")
-    return {"skipped": int(outcome is Outcome.SKIPPED)}
-
-
-def bank_layers(spark: SparkSession, args: Namespace) -> Metrics:
-    """Rebuild the bronze, silver and gold tables of bank payments, and merge corrections into silver."""
-    updates = spark.read.parquet(args.updates) if args.updates else None
-    layers = BankMedallion(Database.open(spark, args.database))
-    return layers.run(spark.read.parquet(args.input), args.run_time, updates)._asdict()
-
-
-def gateway_layers(spark: SparkSession, args: Namespace) -> Metrics:
-    """Rebuild the bronze, silver and gold tables of gateway payments."""
-    database = Database.open(spark, args.database)
-    return {"customers": run_gateway_medallion(database, spark.read.parquet(args.input), args.run_time.date()).count()}
-
-
-def sql_etl(spark: SparkSession, args: Namespace) -> Metrics:
-    """Copy a table to the target's staging table, run a SQL statement, and require rows in the target."""
-    return {"target_rows": run_sql_etl(spark, args.source, args.target, args.sql).count()}
-
-
-def staged_load(spark: SparkSession, args: Namespace) -> Metrics:
-    """Merge one day's CSV file of records into a table, through staging."""
-    load = StagedLoad(Database.open(spark, args.database), args.landing)
-    return {"target_rows": load.load_day(date.fromisoformat(args.day))}
-
-
-def stream_claims(spark: SparkSession, args: Namespace) -> Metrics:
-    """Run the claims job on the CSV files that arrived since its last run."""
-    policies = read_csv(spark, args.policies) if args.policies else None
-    folders = (f"{args.output}/{name}" for name in ("processed", "quarantine", "checkpoint"))
-    process_new_claims(watch_deliveries(spark, args.landing), policies, *folders, args.run_time)
-    return {}
-
-
-def stream_json(spark: SparkSession, args: Namespace) -> Metrics:
-    """Append newly arrived JSON lines to a versioned table, adding columns as fields appear."""
-    table = VersionedTable(spark, args.table)
-    ingest_evolving_json(watch_json_lines(spark, args.landing), table, f"{args.table}/checkpoint")
-    return {"table_rows": (table.latest() or Version()).row_count}
-
-
-def audit_runs(spark: SparkSession, args: Namespace) -> Metrics:
-    """Fold a tracking log into a versioned table with one record per run."""
-    audit = update_audit(VersionedTable(spark, args.table), read_calls(spark, args.log))
-    return {"failed_runs": failed_runs(audit).count()}
-
-
-def compact_table(spark: SparkSession, args: Namespace) -> Metrics:
-    """Rewrite the small files of a versioned table as a few large ones."""
-    return compact(VersionedTable(spark, args.table))._asdict()
-
-
-def query(spark: SparkSession, args: Namespace) -> Metrics:
-    """Run a ready-made query on a folder of raw tables, and show or store its result."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
-    return {}
-
-
+_DAY = {"type": date.fromisoformat, "help": "yyyy-MM-dd"}
 _POLICIES = {"--policies": "CSV files of policies; without them, unknown policies are not rejected"}
-_DELIVERIES = {"landing": "folder of delivered_on=<day> folders", "output": "folder for the tables", **_POLICIES}
+_CSV = {
+    "--single-line": {
+        "dest": "multi_line",
+        "action": "store_false",
+        "help": "no cell holds a line break, so a large file can be read by many tasks",
+    }
+}
+_OUTPUT = {"output": "folder for the job's tables"}
+_DELIVERIES = {"landing": "folder of delivered_on=<day> folders", **_OUTPUT, **_POLICIES, **_CSV}
 _TABLE = {"table": "folder of the versioned table"}
 _DATABASE = {"database": "catalog database for the tables, created if absent"}
-# Each command with its arguments and their help.
+_CONNECTION = {
+    "--format": {"default": "jdbc", "help": "Spark data source that reaches the destination"},
+    "--option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "an option of that data source"},
+}
+_SCHEMAS = {"--schemas": {"nargs": 3, "default": ["raw", "staging", "marts"], "help": "names of the three layers"}}
+_SEEDS = {"seeds": "folder with raw_customers.csv, raw_policies.csv and raw_claims.csv"}
+_FULL_REFRESH = {"--full-refresh": {"action": "store_true", "help": "rebuild the incremental fact table"}}
+_BATCHES = {"--files-per-batch": {"type": int, "default": 1000, "help": "a backlog is taken in batches of this size"}}
+# Each command with its arguments, and for each of those its help or all its settings.
 _COMMANDS = {
-    claims_etl: {"input": "CSV files", "output": "folder to replace", "quarantine": "folder to replace", **_POLICIES},
-    gated_load: _DELIVERIES,
-    daily_build: {"seeds": "folder with raw_customers.csv, raw_policies.csv and raw_claims.csv"},
-    bank_layers: {"input": "Parquet payments", **_DATABASE, "--updates": "Parquet corrections"},
-    gateway_layers: {"input": "Parquet payments", **_DATABASE},
-    sql_etl: {"source": "catalog table", "target": "catalog table", "sql": "statement that reads <target>_staging"},
-    staged_load: {"landing": "folder of <day>.csv files", **_DATABASE, "day": "yyyy-MM-dd"},
-    stream_claims: _DELIVERIES,
-    stream_json: {"landing": "folder of JSON files", **_TABLE},
-    audit_runs: {"log": "the folder given to --track", **_TABLE},
-    compact_table: _TABLE,
-    query: {"data": "folder of <table>.parquet", "--output": "new Parquet folder for the whole result"},
+    commands.claims_etl: {
+        "input": "CSV files",
+        "output": "folder to replace",
+        "quarantine": "folder to replace",
+        "--destination": "warehouse table to append the clean claims to",
+        **_CONNECTION,
+        **_POLICIES,
+        **_CSV,
+    },
+    commands.gated_load: _DELIVERIES,
+    commands.api_load: {
+        "service": f"URL, with the bearer token in ${commands.TOKEN_VARIABLE}, or Parquet files of recorded responses",
+        "start": _DAY,
+        "end": _DAY,
+        **_OUTPUT,
+        "destination": "warehouse table to append the clean claims to",
+        **_CONNECTION,
+        **_POLICIES,
+    },
+    commands.release_load: {"claims": "Parquet claims", "extracts": "Parquet policies seen so far", **_OUTPUT},
+    commands.daily_build: {**_SEEDS, **_FULL_REFRESH, **_SCHEMAS},
+    commands.seed: {**_SEEDS, **_SCHEMAS},
+    commands.snapshot: _SCHEMAS,
+    commands.build: {**_FULL_REFRESH, **_SCHEMAS},
+    commands.test: _SCHEMAS,
+    commands.bank_layers: {"input": "Parquet payments", **_DATABASE, "--updates": "Parquet corrections"},
+    commands.gateway_layers: {"input": "Parquet payments", **_DATABASE},
+    commands.sql_etl: {"source": "catalog table", "target": "catalog table", "sql": "reads <target>_staging"},
+    commands.staged_load: {"landing": "folder of <day>.csv files", **_DATABASE, "day": _DAY, **_CSV},
+    commands.stream_claims: {**_DELIVERIES, **_BATCHES},
+    commands.stream_json: {"landing": "folder of JSON files", **_TABLE, **_BATCHES},
+    commands.audit_runs: {"log": "the folder given to --track", **_TABLE},
+    commands.compact_table: _TABLE,
+    commands.query: {
+        "data": "folder of <table>.parquet",
+        "--output": "new Parquet folder for the whole result",
+        "--load-days": {**_DAY, "nargs": "*", "help": "for queries that replay several loads: the earlier ones' days"},
+        "--training-cutoff": {**_DAY, "help": "for the claim models: they learn from the claims before this day"},
+    },
 }
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all commands."""
-    parser = ArgumentParser(prog="lakeworks", description=__doc__)
+    """The parser of all commands. An argument ``@file`` stands for that file's lines, which keeps passwords unseen."""
+    parser = ArgumentParser(prog="lakeworks", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--run-time", type=_parse_time, default=utc_now(), help="ISO time, UTC unless it has a zone")
-    parser.add_argument("--track", metavar="FOLDER", help="record the run and its metrics in this tracking log")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser.add_argument("--track", metavar="FOLDER", help="record the run, its metrics and its checks in this log")
+    parser.add_argument("--root", metavar="FOLDER", default="", help="shared folder in which databases are created")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
     for run, arguments in _COMMANDS.items():
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        if run is query:
+        if run is commands.query:
             _add_query_names(command)
-        for name, text in arguments.items():
-            command.add_argument(name, help=text)
+        for name, settings in arguments.items():
+            command.add_argument(name, **({"help": settings} if isinstance(settings, str) else settings))
     return parser
 
 
 def _add_query_names(command: ArgumentParser) -> None:
-    queries = ready_made_queries()
+    queries = commands.ready_made_queries()
     command.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     command.formatter_class = RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in queries.items())
@@ -181,14 +115,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lakeworks").setLevel(logging.INFO)
     job_name = args.run.__name__
     spark = SparkSession.builder.appName(f"lakeworks {job_name}").getOrCreate()
-    tracker = RunTracker(spark, args.track, job_name, run_label(args.run_time)) if args.track else None
+    job = partial(args.run, spark, args)
     try:
-        with tracker or nullcontext():
-            metrics = args.run(spark, args)
-            if tracker:
-                tracker.update_metrics(metrics)
+        findings = RunTracker(spark, args.track, job_name, run_label(args.run_time)).track(job) if args.track else job()
     except QualityError as error:
-        log.error("%s failed: %s", job_name, error)
+        findings = Findings({}, failure=str(error))
+    if findings.failure:
+        log.error("%s failed: %s", job_name, findings.failure)
         return 1
-    log.info("%s finished: %s", job_name, metrics)
+    log.info("%s finished: %s", job_name, findings.metrics)
     return 0

@@ -2,16 +2,16 @@
 
 import json
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from types import TracebackType
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import run_label, utc_now
 from lakeworks.monitoring.runs import run_records
-from lakeworks.sources.storage import publish_file, unique_name
+from lakeworks.sources.storage import make_folder, publish_file, unique_name
 
 CALL_SCHEMA = (
     "call_id long, job_name string, run_id string, call_type string, called_at timestamp_ntz, "
@@ -19,11 +19,20 @@ CALL_SCHEMA = (
     "quality_results array<struct<check_name string, passed boolean, details string, "
     "rows_checked long, rows_failed long>>, error_message string"
 )
+_RESULT_FIELDS = ("check_name", "passed", "details", "rows_checked", "rows_failed")
+
+
+class Findings(NamedTuple):
+    """What a job has to report: its metrics, the results of its checks and, if the data failed it, why."""
+
+    metrics: Mapping[str, int]
+    quality_results: Sequence[Row] = ()
+    failure: str | None = None
 
 
 def read_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Every call in the tracking log at ``folder``."""
-    return spark.read.schema(CALL_SCHEMA).option("recursiveFileLookup", True).json(folder)
+    return spark.read.schema(CALL_SCHEMA).option("recursiveFileLookup", True).json(make_folder(spark, folder))
 
 
 class RunTracker:
@@ -41,6 +50,7 @@ class RunTracker:
         self._spark = spark
         self._folder = folder
         self._call_id = 0
+        self._last_call = ""
         self._record("init")
 
     def start(self) -> None:
@@ -51,10 +61,10 @@ class RunTracker:
         """Set these metrics and leave the others as they are."""
         self._record("metrics", metrics=[{"metric_name": name, "metric_value": n} for name, n in metrics.items()])
 
-    def add_quality_results(self, report: DataFrame) -> None:
-        """Attach a ``QualityChecker`` report, in place of any earlier one."""
-        results = report.select("check_name", "passed", "details", "rows_checked", "rows_failed").collect()
-        self._record("quality", quality_results=[result.asDict() for result in results])
+    def add_quality_results(self, results: Iterable[Row]) -> None:
+        """Attach the rows of a report such as a ``QualityChecker``'s, in place of any earlier ones."""
+        entries = [{name: result[name] for name in _RESULT_FIELDS if name in result} for result in results]
+        self._record("quality", quality_results=entries)
 
     def complete(self) -> None:
         """Mark the run as completed."""
@@ -64,6 +74,17 @@ class RunTracker:
         """Mark the run as failed."""
         self._record("fail", error_message=error_message)
 
+    def track(self, job: Callable[[], Findings]) -> Findings:
+        """Run a job, recording its start, all that it reports, and its success, failure or error."""
+        with self:
+            findings = job()
+            self.update_metrics(findings.metrics)
+            if findings.quality_results:
+                self.add_quality_results(findings.quality_results)
+            if findings.failure:
+                self.fail(findings.failure)
+        return findings
+
     def audit_record(self) -> Row:
         """The run as the log shows it now, earlier attempts included."""
         is_own = (F.col("job_name") == self.job_name) & (F.col("run_id") == self.run_id)
@@ -74,15 +95,15 @@ class RunTracker:
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
-        if error is None:
-            self.complete()
-        else:
+        if error is not None:
             self.fail(f"{type(error).__name__}: {error}")
+        elif self._last_call != "fail":
+            self.complete()
 
     def _record(self, call_type: str, **content) -> None:
         # Ids follow the clock, so the calls of a restarted run come after those of its earlier attempt.
         self._call_id = max(time.time_ns(), self._call_id + 1)
-        now = utc_now()
+        self._last_call, now = call_type, utc_now()
         call = {"call_id": self._call_id, "job_name": self.job_name, "run_id": self.run_id, "call_type": call_type}
         path = f"{self._folder}/{now.date()}/{unique_name(call_type)}.json"
         publish_file(self._spark, path, json.dumps({**call, "called_at": now.isoformat(), **content}))

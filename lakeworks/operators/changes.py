@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.operators.schemas import quoted
+
 # Marks the rows that a change updated or inserted, so that they can be counted while they are written.
 CHANGED = "_changed"
 
@@ -35,7 +37,22 @@ def source_is_newer(*columns: str) -> Column:
     return source > target
 
 
-def merge(
+def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], **clauses) -> DataFrame:
+    """``merge_unique`` for any source: a key that it holds twice fails the job."""
+    return merge_unique(target, refuse_repeated_keys(source, keys), keys, **clauses)
+
+
+def refuse_repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, failing the job on a non-null key that occurs twice. After a grouping, this needs no shuffle."""
+    listed = ", ".join(map(quoted, keys))
+    # Rows without a key are told apart by their partition, so that they do not all meet in one task.
+    spread = source.selectExpr("*", f"if({_has_key(keys)}, 0, spark_partition_id()) AS _spread")
+    numbered = spread.selectExpr("*", f"row_number() OVER (PARTITION BY {listed}, _spread ORDER BY true) AS _nth")
+    problem = f"concat('The merge source holds this key more than once: ', to_json(struct({listed})))"
+    return numbered.where(f"assert_true(_nth = 1 OR NOT ({_has_key(keys)}), {problem}) IS NULL").drop("_spread", "_nth")
+
+
+def merge_unique(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
@@ -48,47 +65,43 @@ def merge(
 
     ``update_when`` narrows the updates; it names columns as ``target.x`` and ``source.x``. The column lists
     default to all source columns. Other target columns survive an update and are null on insert. A null in
-    the source overwrites. Null keys match nothing, and a key that the source holds twice fails the job.
+    the source overwrites. Null keys match nothing, and the source may hold no other key twice.
+
+    Unlike one full outer join, these joins let Spark broadcast a small source and split a hot key of the target.
     """
     unknown = sorted(set(source.columns) - set(target.columns))
     if unknown and (update_columns is None or insert_columns is None):
         raise ValueError(f"The target lacks the source columns {unknown}; add them or list the columns to merge")
-    actions = {"_inserts": insert_columns, "_updates": update_columns}
-    taken = {action: source.columns if columns is None else columns for action, columns in actions.items()}
+    taken = source.columns if update_columns is None else update_columns
 
     def merged(name: str, data_type: str) -> str:
-        takes_source = " OR ".join(action for action in actions if name in taken[action])
-        if not takes_source:
-            return f"target.`{name}`"
-        return f"if({takes_source}, CAST(source.`{name}` AS {data_type}), target.`{name}`) AS `{name}`"
+        old, new = f"target.{quoted(name)}", f"CAST(source.{quoted(name)} AS {data_type})"
+        return f"if({CHANGED}, {new}, {old}) AS {quoted(name)}" if name in taken else old
 
-    updates = F.expr("target._spread IS NOT NULL AND source._spread IS NOT NULL")
+    updates = F.col(f"source.{quoted(keys[0])}").isNotNull()
     if update_when is not None:
         updates &= update_when.eqNullSafe(True)
-    return (
-        _pair_rows(target, source, keys)
-        .withColumns({"_inserts": F.expr("target._spread IS NULL"), "_updates": updates})
-        .selectExpr(*(merged(*column) for column in target.dtypes), f"_inserts OR _updates AS {CHANGED}")
+    same_key = F.expr(" AND ".join(f"target.{key} = source.{key}" for key in map(quoted, keys)))
+    keyed = (
+        target.where(_has_key(keys))
+        .alias("target")
+        .join(source.alias("source"), same_key, "left")
+        .withColumn(CHANGED, updates)
+        .selectExpr(*(merged(*column) for column in target.dtypes), CHANGED)
     )
+    unkeyed = target.where(f"NOT ({_has_key(keys)})").withColumn(CHANGED, F.lit(False))
+    matched_keys = target.select(*keys).join(source, list(keys), "semi").distinct()
+    new = source.where(_has_key(keys)).join(matched_keys, list(keys), "anti")
+    inserts = as_inserts(new.unionByName(source.where(f"NOT ({_has_key(keys)})")), target, insert_columns)
+    return keyed.union(unkeyed).union(inserts)
 
 
-def _pair_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The full outer join of both sides, each with a ``_spread`` that is null only where that side is absent.
+def as_inserts(rows: DataFrame, target: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows in the target's columns and types, marked in ``CHANGED``. ``columns`` limits what is taken."""
+    taken = rows.columns if columns is None else columns
+    values = (f"CAST({quoted(name) if name in taken else 'NULL'} AS {kind})" for name, kind in target.dtypes)
+    return rows.selectExpr(*values, "true").toDF(*target.columns, CHANGED)
 
-    ``_spread`` leads the join keys. It is their hash, which sorts fast, or for a row without a key its partition
-    number, which keeps all those rows from meeting in one task.
-    """
-    types = dict(target.dtypes)
-    has_key = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-    typed_keys = ", ".join(f"CAST(`{key}` AS {types[key]})" for key in keys)
-    spread = f"if({has_key}, xxhash64({typed_keys}), spark_partition_id()) AS _spread"
-    stored, incoming = target.selectExpr("*", spread), source.selectExpr("*", spread)
-
-    # This window shares the join's shuffle and sort, so refusing repeated keys costs no pass of its own.
-    listed = ", ".join(f"`{key}`" for key in keys)
-    numbered = incoming.selectExpr("*", f"row_number() OVER (PARTITION BY _spread, {listed} ORDER BY true) AS _nth")
-    problem = f"concat('The merge source holds this key more than once: ', to_json(struct({listed})))"
-    checked = numbered.where(f"assert_true(_nth = 1 OR NOT ({has_key}), {problem}) IS NULL")
 
-    same_key = " AND ".join(f"target.`{key}` = source.`{key}`" for key in ("_spread", *keys))
-    return stored.alias("target").join(checked.alias("source"), F.expr(same_key), "full")
+def _has_key(keys: Sequence[str]) -> str:
+    return " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeworks.operators.changes import CHANGED
+
 
 def open_versions(rows: DataFrame, key: str, valid_from: Column) -> DataFrame:
     """Each row as an open version. Its ``scd_id`` depends only on the key and ``valid_from``."""
@@ -18,24 +20,23 @@ def open_versions(rows: DataFrame, key: str, valid_from: Column) -> DataFrame:
     )
 
 
-def snapshot_changes(
+def advance_history(
     history: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str], taken_at: Column
 ) -> DataFrame:
-    """The versions that a snapshot closes or opens, ready to be merged into the history by ``scd_id``.
+    """The history after a snapshot, with the versions that it closed or opened marked in ``CHANGED``.
 
-    ``snapshot`` has one row per key. It changes nothing for keys whose open version is not older than it.
+    ``snapshot`` has one row per key. It changes nothing for keys whose open version is not older than it. Only open
+    versions are joined, so ``history`` may leave out any closed ones.
     """
-    columns = history.columns
-    held = history.where(F.col("valid_to").isNull()).select(key, F.struct(*columns).alias("held"))
-    seen = open_versions(snapshot, key, taken_at).select(key, F.struct(*columns).alias("seen"))
+    unchanged, is_open = history.withColumn(CHANGED, F.lit(False)), F.col("valid_to").isNull()
+    opened = open_versions(snapshot, key, taken_at).withColumn(CHANGED, F.lit(True))
+    held = unchanged.where(is_open).select(key, F.struct(*unchanged.columns).alias("held"))
+    seen = opened.select(key, F.struct(*unchanged.columns).alias("seen"))
     before, after = (F.struct(*(f"{side}.{name}" for name in tracked)) for side in ("held", "seen"))
-    is_change = (before != after) & (F.col("held.valid_from") < taken_at)
-    closed = F.col("held").withField("valid_to", taken_at)
-    return (
-        seen.join(held, key, "left")
-        .where(F.col("held").isNull() | is_change)
-        .select(F.inline(F.array_compact(F.array(closed, "seen"))))
-    )
+    is_change = F.isnotnull("seen") & (before != after) & (F.col("held.valid_from") < taken_at)
+    closed = F.col("held").withField("valid_to", taken_at).withField(CHANGED, F.lit(True))
+    versions = F.when(is_change, F.array(closed, "seen")).otherwise(F.array(F.coalesce("held", "seen")))
+    return seen.join(held, key, "full").select(F.inline(versions)).union(unchanged.where(~is_open))
 
 
 def history_from_snapshots(snapshots: DataFrame, key: str, tracked: Sequence[str], taken_at: str) -> DataFrame:

@@ -74,10 +74,14 @@ def lookup_repeated(
     return usual.unionByName(lookup(dimension.where(is_crowded), rows.where(is_crowded), [key], "inner"))
 
 
+def _explain(rows: DataFrame) -> str:
+    """The physical plan, without the numbers that differ from one planning to the next."""
+    return re.sub(r"(#|plan_id=)\d+", "", rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0])
+
+
 def _shuffles(joined: DataFrame) -> bool:
     """Whether Spark plans the frame's last join as a shuffle, having found neither side small enough to broadcast."""
-    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first()[0]
-    strategy = re.search(r"BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin", plan)
+    strategy = re.search(r"BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin", _explain(joined))
     return strategy is not None and strategy[0] != "BroadcastHashJoin"
 
 
@@ -102,17 +106,18 @@ def _columns_first(joined: DataFrame, first: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class _KeyScan:
-    """A frame of key hashes, which equals any other that computes the same from the same files."""
+    """A frame of key hashes, which equals any other that computes the same from the same source."""
 
-    plan: int
-    files: int
+    plan: str
+    source: int
     hashes: DataFrame = field(compare=False)
 
 
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes of the keys that hold over half an average task's rows, each with its estimated number of rows."""
     hashes = rows.select(key_hash.alias("key"))
-    total, frequent = _frequent_hashes(_KeyScan(hashes.semanticHash(), hash(frozenset(hashes.inputFiles())), hashes))
+    source = hash(frozenset(files)) if (files := hashes.inputFiles()) else hashes.semanticHash()
+    total, frequent = _frequent_hashes(_KeyScan(_explain(hashes), source, hashes))
     return {item: count for item, count in frequent if count * min(2 * _shuffle_tasks(rows), _MAX_HOT_KEYS) > total}
 
 

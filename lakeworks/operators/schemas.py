@@ -1,5 +1,7 @@
 """Holding incoming rows to a declared schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,6 +18,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select().to(columns.toNullable()).limit(0)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a frame of one partition that, unlike ``createDataFrame``, needs no Python on the executors."""
+    structs = (F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """The columns of a DDL ``schema``, by name and in its types. A null in a NOT NULL column fails the job."""
     return rows.select(*map(_conformed, StructType.fromDDL(schema)))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.claims.feed import FEED_SCHEMA, FeedCounts, processed_claims, validate_claims
 from lakeworks.functions.dates import utc_now
-from lakeworks.operators.batches import cached, run_together
+from lakeworks.operators.batches import run_together
 from lakeworks.operators.quarantine import rejected_rows
 from lakeworks.sources.csv_files import read_csv, write_csv
 from lakeworks.sources.external import ExternalTable
+from lakeworks.sources.storage import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ class ClaimsEtl:
     """The settings of one run.
 
     Without ``policies_path`` claims are not checked for an unknown policy. With a ``warehouse``, the clean
-    claims are appended there as well.
+    claims are appended there as well. ``multi_line`` is as for ``read_csv``.
     """
 
     input_path: str
@@ -30,6 +31,7 @@ class ClaimsEtl:
     policies_path: str | None = None
     warehouse: ExternalTable | None = None
     run_time: datetime = field(default_factory=utc_now)
+    multi_line: bool = True
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,13 @@ class ClaimsRun:
 def run_claims_etl(spark: SparkSession, job: ClaimsEtl) -> ClaimsRun:
     """Replace the processed and quarantine folders with this run's rows, parsing the input only once."""
     job_start = utc_now()
-    claims = read_csv(spark, job.input_path, FEED_SCHEMA, recursiveFileLookup=True)
+    claims = read_csv(spark, job.input_path, FEED_SCHEMA, multi_line=job.multi_line, recursiveFileLookup=True)
     policies = read_csv(spark, job.policies_path) if job.policies_path else None
-    with cached(validate_claims(claims, policies, job.run_time.date())) as validated:
-        counts = FeedCounts.of(validated)
-        run_together(
+    with temporary_folder(spark, "claims_etl") as folder:
+        validated = materialize(validate_claims(claims, policies, job.run_time.date()), f"{folder}/validated")
+        counts, _, _ = run_together(
             spark,
+            lambda: FeedCounts.of(validated),
             lambda: write_csv(rejected_rows(validated, job.run_time), job.quarantine_path),
             lambda: _load(processed_claims(validated, job.run_time), job),
         )

@@ -1,32 +1,45 @@
 """The daily claims load: each delivery is published only if enough of it is clean.
 
-All new deliveries go through Spark together, yet each is gated alone. Every output is partitioned by delivery
-and a run replaces only its own partitions, so repeating a stopped run loads nothing twice. The tracking records
-are written last and mark the deliveries as done.
+All deliveries that are due go through Spark together, yet each is gated alone. Every output is partitioned by
+delivery and a run replaces only its own partitions, so repeating a stopped run loads nothing twice. The tracking
+records are written last. A delivery that passed is done; one that failed is due again once its files have changed.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.claims.checks import check_deliveries
 from lakeworks.claims.feed import DELIVERY_SCHEMA, PROCESSED_SCHEMA, count_outcomes, processed_claims, validate_claims
 from lakeworks.functions.dates import timestamp_literal, utc_now
-from lakeworks.operators.batches import cached, run_together
+from lakeworks.monitoring.tracker import RunTracker
+from lakeworks.operators.batches import run_together
+from lakeworks.operators.dedup import keep_last
 from lakeworks.operators.quarantine import rejected_rows
-from lakeworks.operators.schemas import no_rows
+from lakeworks.operators.schemas import literal_rows, no_rows
 from lakeworks.quality.gate import MAX_QUARANTINE_RATE, apply_gate
 from lakeworks.sources.csv_files import read_csv
-from lakeworks.sources.storage import list_names, make_folder, replace_partitions
+from lakeworks.sources.storage import (
+    list_files,
+    list_names,
+    make_folder,
+    materialize,
+    replace_partitions,
+    temporary_folder,
+)
 from lakeworks.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+JOB_NAME = "claims_gated_load"
 TRACKING_SCHEMA = (
-    "delivered_on date, input_rows long, quarantined_rows long, output_rows long, "
+    "delivered_on date, attempt int, files_digest long, input_rows long, quarantined_rows long, output_rows long, "
     "quarantine_reasons map<string, long>, quarantine_rate double, gate_passed boolean, gate_failure string, "
     "run_at timestamp_ntz"
 )
@@ -35,74 +48,141 @@ _DELIVERY = "delivered_on"
 
 @dataclass(frozen=True)
 class GatedLoad:
-    """The settings of the load. A delivery is a complete folder ``<landing_path>/delivered_on=<yyyy-MM-dd>``."""
+    """The settings of the load. A delivery is a complete folder ``<landing_path>/delivered_on=<yyyy-MM-dd>``.
+
+    With a ``tracking_log``, each delivery is also checked and recorded there as a run of its own, named by its day.
+    ``multi_line`` is as for ``read_csv``.
+    """
 
     landing_path: str
     output_path: str
     policies_path: str | None = None
     max_quarantine_rate: float = MAX_QUARANTINE_RATE
     run_time: datetime = field(default_factory=utc_now)
+    tracking_log: str | None = None
+    multi_line: bool = True
 
     def path(self, table: Literal["quarantine", "staging", "target", "tracking"]) -> str:
         """Where one of the load's tables lies."""
         return f"{self.output_path}/{table}"
 
+    def folders(self, days: list[date]) -> list[str]:
+        """Where these deliveries lie."""
+        return [f"{self.landing_path}/{_DELIVERY}={day}" for day in days]
 
-def new_deliveries(spark: SparkSession, job: GatedLoad) -> list[date]:
-    """The days that have a delivery but no tracking record."""
+
+def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
+    """For each delivery that was not loaded before, whether it is now.
+
+    A failed delivery is reported as such on every run until it is corrected, but only processed again then.
+    """
+    earlier = {record.delivered_on: record for record in _last_attempts(spark, job).collect()}
     folders = (name.partition("=") for name in list_names(spark, job.landing_path))
-    days = {date.fromisoformat(day) for column, _, day in folders if column == _DELIVERY}
-    tracking = VersionedTable(spark, job.path("tracking"))
-    if tracking.latest():
-        days -= {record[0] for record in tracking.read().select(_DELIVERY).collect()}
-    return sorted(days)
+    delivered = (date.fromisoformat(day) for column, _, day in folders if column == _DELIVERY)
+    unloaded = [day for day in delivered if day not in earlier or not earlier[day].gate_passed]
+    attempts = [
+        (day, earlier[day].attempt + 1 if day in earlier else 1, digest)
+        for day, digest in _files_digests(spark, job, unloaded).items()
+        if day not in earlier or earlier[day].files_digest != digest
+    ]
+    verdicts = earlier | _attempt_deliveries(spark, job, attempts)
+    for failed in (verdicts[day] for day in unloaded if not verdicts[day].gate_passed):
+        log.warning("%s: %s", failed.delivered_on, _describe_failure(failed))
+    return {day: verdicts[day].gate_passed for day in unloaded}
 
 
-def run_gated_load(spark: SparkSession, job: GatedLoad) -> dict[date, bool]:
-    """Process the new deliveries, and tell for each whether it passed the gate. Without any, do nothing."""
-    days = new_deliveries(spark, job)
+def read_deliveries(spark: SparkSession, path: str, schema: str = PROCESSED_SCHEMA) -> DataFrame:
+    """The claims in one of the load's tables, which may still be empty."""
+    return spark.read.schema(f"{schema}, {_DELIVERY} date").parquet(make_folder(spark, path))
+
+
+def load_report(spark: SparkSession, job: GatedLoad) -> DataFrame:
+    """Each delivery's last tracking record with ``loaded_rows``, its rows that the target holds."""
+    loaded = read_deliveries(spark, job.path("target")).groupBy(_DELIVERY).agg(F.count("*").alias("loaded_rows"))
+    return _last_attempts(spark, job).join(loaded, _DELIVERY, "left").fillna({"loaded_rows": 0})
+
+
+def _last_attempts(spark: SparkSession, job: GatedLoad) -> DataFrame:
+    records = VersionedTable(spark, job.path("tracking")).read_or_empty(no_rows(spark, TRACKING_SCHEMA))
+    return keep_last(records, [_DELIVERY], ["attempt"])
+
+
+def _files_digests(spark: SparkSession, job: GatedLoad, days: list[date]) -> dict[date, int]:
+    """For each delivery, a number that changes whenever a file is added, removed or written again."""
     if not days:
-        log.info("No new delivery in %s", job.landing_path)
         return {}
-    folders = [f"{job.landing_path}/{_DELIVERY}={day}" for day in days]
-    claims = read_csv(spark, folders, DELIVERY_SCHEMA, basePath=job.landing_path)
-    policies = read_csv(spark, job.policies_path) if job.policies_path else None
-
-    with cached(validate_claims(claims, policies, job.run_time.date())) as validated:
-        verdicts = _verdicts(validated, days, job)
-        rejected, clean = rejected_rows(validated, job.run_time), processed_claims(validated, job.run_time, _DELIVERY)
-        run_together(
-            spark,
-            lambda: replace_partitions(rejected, job.path("quarantine"), _DELIVERY),
-            lambda: replace_partitions(clean, job.path("staging"), _DELIVERY),
-        )
-    outcomes = {}
-    for verdict in verdicts.collect():
-        outcomes[verdict.delivered_on] = verdict.gate_passed
-        if not verdict.gate_passed:
-            log.warning("%s failed on %s: %s", verdict.delivered_on, verdict.gate_failure, verdict.quarantine_reasons)
-    passed = F.col(_DELIVERY).isin([day for day in days if outcomes[day]])
-    replace_partitions(read_deliveries(spark, job.path("staging")).where(passed), job.path("target"), _DELIVERY)
-    VersionedTable(spark, job.path("tracking")).append(verdicts)
-    return outcomes
+    day = F.regexp_extract("path", f".*/{_DELIVERY}=([^/]+)/", 1).cast("date")
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return dict.fromkeys(days, 0) | dict(list_files(spark, job.folders(days)).groupBy(day).agg(digest).collect())
 
 
-def _verdicts(validated: DataFrame, days: list[date], job: GatedLoad) -> DataFrame:
-    """One tracking record per delivery, computed once. A delivery without rows has no metrics, and fails."""
+def _attempt_deliveries(spark: SparkSession, job: GatedLoad, attempts: list[tuple[date, int, int]]) -> dict[date, Row]:
+    """Validate, gate and load deliveries, given with their attempt number and files digest, and return the verdicts."""
+    days = [day for day, _, _ in attempts]
+    if not days:
+        log.info("No new or corrected delivery in %s", job.landing_path)
+        return {}
+    with _tracked_runs(spark, job, days) as trackers, temporary_folder(spark, "gated_load") as folder:
+        claims = read_csv(spark, job.folders(days), DELIVERY_SCHEMA, None, job.multi_line, basePath=job.landing_path)
+        policies = read_csv(spark, job.policies_path) if job.policies_path else None
+        validated = materialize(validate_claims(claims, policies, job.run_time.date()), f"{folder}/validated")
+        # A delivery without rows has no metrics, and fails.
+        deliveries = literal_rows(spark, attempts, f"{_DELIVERY} date, attempt int, files_digest long")
+        counts = deliveries.join(count_outcomes(validated, _DELIVERY), _DELIVERY, "left")
+        gated = apply_gate(counts, job.max_quarantine_rate).withColumn("run_at", timestamp_literal(job.run_time))
+        records = spark.createDataFrame(gated.toArrow(), gated.schema)
+        verdicts = {verdict.delivered_on: verdict for verdict in records.collect()}
+        if trackers:
+            _record_findings(trackers, verdicts, check_deliveries(validated, policies).collect())
+
+        _publish(validated, verdicts, job)
+        VersionedTable(spark, job.path("tracking")).append(records.coalesce(1))
+    for day, tracker in trackers.items():
+        if verdicts[day].gate_passed:
+            tracker.complete()
+        else:
+            tracker.fail(_describe_failure(verdicts[day]))
+    return verdicts
+
+
+def _publish(validated: DataFrame, verdicts: dict[date, Row], job: GatedLoad) -> None:
     spark = validated.sparkSession
-    deliveries = spark.range(1, numPartitions=1).select(F.explode(F.lit(days)).alias(_DELIVERY))
-    counts = deliveries.join(count_outcomes(validated, _DELIVERY), _DELIVERY, "left")
-    verdicts = apply_gate(counts, job.max_quarantine_rate).withColumn("run_at", timestamp_literal(job.run_time))
-    return spark.createDataFrame(verdicts.toArrow(), verdicts.schema).coalesce(1)
+
+    def store(rows: DataFrame, table: Literal["quarantine", "staging"], count: str) -> None:
+        replace_partitions(rows, job.path(table), _DELIVERY)
+        # A corrected delivery may have no rows here to take the place of its earlier ones.
+        for day in (day for day, verdict in verdicts.items() if not verdict[count]):
+            rows.drop(_DELIVERY).limit(0).write.parquet(f"{job.path(table)}/{_DELIVERY}={day}", mode="overwrite")
+
+    run_together(
+        spark,
+        lambda: store(rejected_rows(validated, job.run_time), "quarantine", "quarantined_rows"),
+        lambda: store(processed_claims(validated, job.run_time, _DELIVERY), "staging", "output_rows"),
+    )
+    passed = F.col(_DELIVERY).isin([day for day, verdict in verdicts.items() if verdict.gate_passed])
+    replace_partitions(read_deliveries(spark, job.path("staging")).where(passed), job.path("target"), _DELIVERY)
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The processed claims in the staging or target table, which may still be empty."""
-    return spark.read.schema(f"{PROCESSED_SCHEMA}, {_DELIVERY} date").parquet(make_folder(spark, path))
+@contextmanager
+def _tracked_runs(spark: SparkSession, job: GatedLoad, days: list[date]) -> Iterator[dict[date, RunTracker]]:
+    """A started run for each delivery, if the job is tracked. An error in the block fails them all."""
+    trackers = {day: RunTracker(spark, job.tracking_log, JOB_NAME, str(day)) for day in days if job.tracking_log}
+    for tracker in trackers.values():
+        tracker.start()
+    try:
+        yield trackers
+    except Exception as error:
+        for tracker in trackers.values():
+            tracker.fail(f"{type(error).__name__}: {error}")
+        raise
 
 
-def load_report(spark: SparkSession, job: GatedLoad) -> DataFrame:
-    """Each tracking record with ``loaded_rows``, the rows of its delivery that the target holds."""
-    records = VersionedTable(spark, job.path("tracking")).read_or_empty(no_rows(spark, TRACKING_SCHEMA))
-    loaded = read_deliveries(spark, job.path("target")).groupBy(_DELIVERY).agg(F.count("*").alias("loaded_rows"))
-    return records.join(loaded, _DELIVERY, "left").fillna({"loaded_rows": 0})
+def _record_findings(trackers: dict[date, RunTracker], verdicts: dict[date, Row], results: list[Row]) -> None:
+    for day, tracker in trackers.items():
+        totals = {name: verdicts[day][name] for name in ("input_rows", "quarantined_rows", "output_rows")}
+        tracker.update_metrics(totals | (verdicts[day].quarantine_reasons or {}))
+        tracker.add_quality_results(result for result in results if result.delivered_on == day)
+
+
+def _describe_failure(verdict: Row) -> str:
+    return f"The gate failed on {verdict.gate_failure}; rejected rows: {verdict.quarantine_reasons}"

@@ -17,7 +17,7 @@ from lakeworks.sources.storage import materialize, temporary_folder
 from lakeworks.tables.catalog import Database
 from lakeworks.tables.changes import merge_into
 from lakeworks.tables.layout import compact
-from lakeworks.tables.versioned import Version, VersionedTable
+from lakeworks.tables.versioned import Version
 
 log = logging.getLogger(__name__)
 
@@ -42,14 +42,14 @@ class LayerCounts(NamedTuple):
 class BankMedallion:
     """The stored layers of bank payments in one database.
 
-    Silver and the daily-volume table change in place, so they are versioned; the others are replaced whole.
+    Silver and the daily-volume table are brought up to date; the others are replaced whole.
     """
 
     def __init__(self, database: Database, rates: Mapping[str, Rate] = USD_RATES):
         self.database = database
         self.rates = rates
-        self.silver = VersionedTable(database.spark, database.path("bank_silver"))
-        self.daily_volume = VersionedTable(database.spark, database.path("gold_daily_volume"))
+        self.silver = database.versions("bank_silver")
+        self.daily_volume = database.versions("gold_daily_volume")
 
     def run(self, raw: DataFrame, run_time: datetime, updates: DataFrame | None = None) -> LayerCounts:
         """Rebuild every layer, then compact silver, give it ``risk_score`` and merge ``updates`` into it.
@@ -113,4 +113,4 @@ class BankMedallion:
     def _publish_daily_volume(self, rows: DataFrame, summarized: Version) -> DataFrame:
         """Store the rows, noting which version of silver they summarize, and point the catalog at them."""
         version = self.daily_volume.overwrite(rows, batch_id=str(summarized.table_version))
-        return self.database.register("gold_daily_volume", *self.daily_volume.paths(version.folders))
+        return self.database.publish("gold_daily_volume", version)

@@ -23,17 +23,21 @@ TARGET_SCHEMA = "id long, value long"
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """Loads the daily files of ``landing_path`` into the versioned table ``table`` of ``database``."""
+    """Loads the daily files of ``landing_path`` into the versioned table ``table`` of ``database``.
+
+    ``multi_line`` is as for ``read_csv``: turn it off to have many tasks read a day's file.
+    """
 
     database: Database
     landing_path: str
     table: str = "records"
     min_file_bytes: int = MIN_FILE_BYTES
+    multi_line: bool = True
 
     @property
     def target(self) -> VersionedTable:
         """The table that the files are merged into."""
-        return VersionedTable(self.database.spark, self.database.path(self.table))
+        return self.database.versions(self.table)
 
     def read(self) -> DataFrame:
         """The rows of the target, which has none before the first load."""
@@ -59,8 +63,8 @@ class StagedLoad:
     def _merge_file(self, day: date) -> int:
         """Stage the last row of each id and merge it. Only the merge touches the target."""
         spark, staging = self.database.spark, f"{self.table}_staging"
-        lines = read_csv(spark, daily_file(self.landing_path, day), FILE_SCHEMA, "position", mode="FAILFAST")
-        keyed = lines.where("id IS NOT NULL")
+        file = daily_file(self.landing_path, day)
+        keyed = read_csv(spark, file, FILE_SCHEMA, "position", self.multi_line, mode="FAILFAST").where("id IS NOT NULL")
         transformed = f"{self.database.path(f'{self.table}_transformed')}/{day}"
         keep_last(keyed, ["id"], ["position"], ["id", "value"]).write.parquet(transformed, mode="overwrite")
         # Replacing rather than appending discards whatever a stopped run left in staging.

@@ -8,7 +8,7 @@ from enum import StrEnum
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.claims.checks import FACT_THRESHOLDS, MODEL_TESTS, SOURCE_BOUNDS
@@ -16,21 +16,20 @@ from lakeworks.claims.incremental import merge_new_claims
 from lakeworks.claims.marts import claim_facts, customer_dimension, policy_dimension
 from lakeworks.claims.policy_history import snapshot_policies
 from lakeworks.claims.quarantine import quarantine_claims
-from lakeworks.claims.staging import stage_claims, stage_customers, stage_policies
+from lakeworks.claims.staging import StagingModel, stage_claims, stage_customers, stage_policies
 from lakeworks.functions.dates import run_label, timestamp_literal
 from lakeworks.operators.batches import run_together
 from lakeworks.operators.joins import orphans
 from lakeworks.quality.declared import run_tests
 from lakeworks.quality.freshness import RowBounds, prechecks
-from lakeworks.quality.reports import all_passed
 from lakeworks.quality.thresholds import threshold_report
 from lakeworks.sources.csv_files import read_typed_csv
 from lakeworks.tables.catalog import Database
-from lakeworks.tables.changes import NO_PATCHES
 from lakeworks.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+MARTS = ("fct_claims", "fct_claims_incremental", "dim_customers", "dim_policies")
 # The seed columns whose types inference would get wrong: money, and ids or codes that may look like numbers.
 SEED_TYPES = {
     "raw_customers": {"customer_id": "bigint", "state_code": "string", "loaded_at": "timestamp_ntz"},
@@ -88,12 +87,15 @@ class Warehouse:
     @property
     def policy_history(self) -> VersionedTable:
         """The type 2 history of policies."""
-        return VersionedTable(self.raw.spark, self.raw.path("snap_policies"))
+        return self.raw.versions("snap_policies")
+
+    def layer(self, relation: str) -> Database:
+        """The database of a source or model, which the prefix of its name tells."""
+        return {"raw": self.raw, "stg": self.staging}.get(relation.partition("_")[0], self.marts)
 
     def read(self, relation: str) -> DataFrame:
-        """A source or model by its bare name, whose prefix tells the layer."""
-        layers = {"raw": self.raw, "stg": self.staging}
-        return layers.get(relation.partition("_")[0], self.marts).read(relation)
+        """A source or model by its bare name."""
+        return self.layer(relation).read(relation)
 
 
 def read_seeds(
@@ -115,22 +117,24 @@ def load_seeds(
     replace_tables(raw, read_seeds(raw.spark, paths, column_types))
 
 
-def build_models(
-    warehouse: Warehouse, claims_table: str = "raw_claims", run_id: str | None = None, full_refresh: bool = False
-) -> None:
-    """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth."""
-    raw, staging, marts = warehouse.raw, warehouse.staging, warehouse.marts
+def _publish_views(warehouse: Warehouse, claims_table: str) -> dict[StagingModel, DataFrame]:
+    """Create or replace the staging views, and return the raw table under each."""
     sources = {stage_claims: claims_table, stage_policies: "raw_policies", stage_customers: "raw_customers"}
+    tables = {model: warehouse.raw.read(source) for model, source in sources.items()}
     for model, source in sources.items():
-        staging.replace_view(model.name, model.sql(raw.qualified(source)))
-    claims, policies, customers = (staging.read(model.name) for model in sources)
+        warehouse.staging.replace_view(model.name, model.sql(warehouse.raw.qualified(source)))
+    return tables
+
+
+def build_models(warehouse: Warehouse, claims_table: str = "raw_claims", full_refresh: bool = False) -> None:
+    """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth."""
+    marts, sources = warehouse.marts, _publish_views(warehouse, claims_table)
+    claims, policies, customers = (warehouse.read(model.name) for model in sources)
 
     def merge_incremental() -> None:
-        facts = VersionedTable(marts.spark, marts.path("fct_claims_incremental"))
-        tables = map(raw.read, sources.values())
-        # A catalog table is one folder, so this table is always written whole.
-        version = merge_new_claims(facts, *tables, full_refresh=full_refresh, run_id=run_id, limits=NO_PATCHES)
-        marts.register("fct_claims_incremental", *facts.paths(version.folders))
+        facts = marts.versions("fct_claims_incremental")
+        version = merge_new_claims(facts, *sources.values(), full_refresh=full_refresh, in_one_folder=True)
+        marts.publish("fct_claims_incremental", version)
 
     run_together(
         marts.spark,
@@ -153,6 +157,7 @@ def run_daily_build(
     sources: Mapping[str, DataFrame],
     run_time: datetime,
     bounds: Mapping[str, RowBounds] = SOURCE_BOUNDS,
+    full_refresh: bool = False,
 ) -> Outcome:
     """Load and check the three sources, quarantine bad claims, snapshot policies, build the marts and test them.
 
@@ -166,7 +171,7 @@ def run_daily_build(
         run_together(
             raw.spark,
             lambda: snapshot_policies(warehouse.policy_history, raw.read("raw_policies"), timestamp_literal(run_time)),
-            lambda: _build_from_accepted_claims(warehouse, run_time),
+            lambda: _build_from_accepted_claims(warehouse, run_time, full_refresh),
         )
         outcome = Outcome.PASSED if _test_models(warehouse, run_id) else Outcome.FAILED_TESTS
     else:
@@ -176,25 +181,38 @@ def run_daily_build(
     return outcome
 
 
-def _build_from_accepted_claims(warehouse: Warehouse, run_time: datetime) -> None:
+def _build_from_accepted_claims(warehouse: Warehouse, run_time: datetime, full_refresh: bool) -> None:
     """Build on the claims whose id has never been quarantined. The loaded table itself stays as it came."""
     raw = warehouse.raw
     quarantined = quarantine_claims(raw, raw.read("raw_claims"), raw.read("raw_policies"), run_time)
     raw.replace("accepted_claims", orphans(raw.read("raw_claims"), quarantined, "claim_id"))
-    build_models(warehouse, "accepted_claims", run_label(run_time))
+    build_models(warehouse, "accepted_claims", full_refresh)
+
+
+def check_models(warehouse: Warehouse, run_id: str) -> list[Row]:
+    """Run the declared tests on the stored relations, add their report to ``test_results``, and return the results."""
+    if not warehouse.staging.has(stage_claims.name):
+        # A catalog without a lasting metastore forgets views when its session ends.
+        _publish_views(warehouse, "raw_claims")
+    relations = {name: warehouse.read(name) for name in {test.relation for test in MODEL_TESTS}}
+    warehouse.raw.append_run("test_results", run_tests(MODEL_TESTS, relations).repartition(1), run_id)
+    return stored_test_results(warehouse, run_id)
+
+
+def stored_test_results(warehouse: Warehouse, run_id: str) -> list[Row]:
+    """The results of one run's declared tests, in the form that a ``RunTracker`` records."""
+    report = warehouse.raw.read("test_results").where(F.col("run_id") == run_id)
+    name = F.concat_ws("_", "test_name", "relation_name", "column_name").alias("check_name")
+    return sorted(report.select(name, "passed", "rows_checked", F.col("failures").alias("rows_failed")).collect())
 
 
 def _test_models(warehouse: Warehouse, run_id: str) -> bool:
     """Store the reports of the declared tests and the fact thresholds, and tell whether everything passed."""
     raw = warehouse.raw
 
-    def declared_tests() -> bool:
-        relations = {name: warehouse.read(name) for name in {test.relation for test in MODEL_TESTS}}
-        reports = raw.append_run("test_results", run_tests(MODEL_TESTS, relations).repartition(1), run_id)
-        return all_passed(reports.where(F.col("run_id") == run_id))
-
     def fact_thresholds() -> bool:
         reports = raw.append_run("fact_checks", threshold_report(warehouse.read("fct_claims"), FACT_THRESHOLDS), run_id)
         return reports.where((F.col("run_id") == run_id) & (F.col("status") == "FAIL")).isEmpty()
 
-    return all(run_together(raw.spark, declared_tests, fact_thresholds))
+    results, is_within_thresholds = run_together(raw.spark, lambda: check_models(warehouse, run_id), fact_thresholds)
+    return is_within_thresholds and all(result.passed for result in results)

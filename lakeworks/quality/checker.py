@@ -1,6 +1,6 @@
 """A chain of reusable checks on one table, evaluated together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Self
 
@@ -22,11 +22,13 @@ class QualityChecker:
         QualityChecker(claims).not_null("claim_id").unique("claim_id").in_range("amount", 0).report()
 
     The checks that look at rows one by one share a single scan and aggregate. ``unique`` and ``known_in`` must
-    compare rows, so each shuffles the distinct values of its one column.
+    compare rows, so each shuffles the distinct values of its one column. With ``by``, each group of rows, such as
+    a delivery, is checked on its own, at no extra cost.
     """
 
-    def __init__(self, rows: DataFrame, run_date: date | None = None):
+    def __init__(self, rows: DataFrame, run_date: date | None = None, by: Sequence[str] = ()):
         self._rows = rows
+        self._by = by
         self._run_date = run_date or utc_now().date()
         self._shared: list[Column] = []
         self._separate: list[DataFrame] = []
@@ -51,19 +53,20 @@ class QualityChecker:
 
     def unique(self, column: str) -> Self:
         """No value repeats, null being a value. Counts the surplus rows."""
-        counts = self._rows.groupBy(F.col(column).alias("value")).count()
+        counts = self._rows.groupBy(*self._by, F.col(column).alias("value")).count()
         total = F.coalesce(F.sum("count"), F.lit(0))
         result = self._tally(f"unique_{column}", total, total - F.count("*"), "rows repeat a value")
-        self._separate.append(counts.agg(F.array(result).alias("results")))
+        self._separate.append(self._evaluate(counts, result))
         return self
 
     def known_in(self, column: str, parents: DataFrame, parent_column: str | None = None) -> Self:
         """Every value has a parent. Counts distinct values, not rows; null is one, and has no parent."""
         known = distinct_keys(parents, parent_column or column, "parent")
-        values = distinct_keys(self._rows, column, "value").join(known, F.col("value") == F.col("parent"), "left")
+        own = self._rows.select(*self._by, F.col(column).alias("value")).distinct()
+        values = own.join(known, F.col("value") == F.col("parent"), "left")
         orphans = F.count_if(F.col("parent").isNull())
         result = self._tally(f"ref_integrity_{column}", F.count("*"), orphans, "distinct values have no parent")
-        self._separate.append(values.agg(F.array(result).alias("results")))
+        self._separate.append(self._evaluate(values, result))
         return self
 
     def fresh(self, column: str, max_age_days: int = 7) -> Self:
@@ -86,9 +89,12 @@ class QualityChecker:
 
     def report(self) -> DataFrame:
         """One row per check, in the order they were added, each with the overall verdict ``all_passed``."""
-        shared = self._rows.agg(F.array(*self._shared).cast(f"array<{_RESULT}>").alias("results"))
-        results = union_all([shared, *self._separate]).select(F.inline("results"))
-        return with_overall(results, all_passed=F.bool_and("passed")).orderBy("check_no")
+        evaluated = union_all([self._evaluate(self._rows, *self._shared), *self._separate])
+        results = evaluated.select(*self._by, F.inline("results"))
+        return with_overall(results, *self._by, all_passed=F.bool_and("passed")).orderBy(*self._by, "check_no")
+
+    def _evaluate(self, rows: DataFrame, *results: Column) -> DataFrame:
+        return rows.groupBy(*self._by).agg(F.array(*results).cast(f"array<{_RESULT}>").alias("results"))
 
     def _count(self, name: str, is_bad: Column, finding: str) -> Self:
         self._shared.append(self._tally(name, F.count("*"), F.count_if(is_bad), finding))

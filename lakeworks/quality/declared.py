@@ -117,7 +117,7 @@ class Relationship(ColumnTest):
 
 
 def run_tests(tests: Sequence[ColumnTest], relations: Relations) -> DataFrame:
-    """One row per test with its number of violations, from a single query.
+    """One row per test with its numbers of rows and of violations, from a single query.
 
     All tests of a column share one scan of that column. Where they compare rows they share its value counts,
     so a hot key reaches the shuffle and the join as one row per task.
@@ -150,5 +150,6 @@ def _result(test: ColumnTest) -> Column:
         F.lit(test.relation).alias("relation_name"),
         F.lit(test.column).alias("column_name"),
         F.lit(test.name).alias("test_name"),
+        F.coalesce(F.sum("n_records"), F.lit(0)).alias("rows_checked"),
         F.coalesce(failures, F.lit(0)).alias("failures"),
     )

@@ -8,10 +8,11 @@ class QualityError(RuntimeError):
     """Data failed a check that the caller asked to enforce."""
 
 
-def with_overall(report: DataFrame, **verdicts: Column) -> DataFrame:
-    """Put aggregates over the whole report on each of its rows, evaluating the checks only once."""
+def with_overall(report: DataFrame, *by: str, **verdicts: Column) -> DataFrame:
+    """Put aggregates over the whole report, or each group, on its rows, evaluating the checks only once."""
     overall = (verdict.alias(name) for name, verdict in verdicts.items())
-    return report.agg(F.collect_list(F.struct("*")).alias("_rows"), *overall).select(F.inline("_rows"), *verdicts)
+    folded = report.groupBy(*by).agg(F.collect_list(F.struct("*")).alias("_rows"), *overall)
+    return folded.select(F.inline("_rows"), *verdicts)
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

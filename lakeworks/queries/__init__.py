@@ -1,5 +1,6 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that run a job or report on a folder of raw tables.
 
+Some take further settings, such as ``run_time``, whose defaults are fixed so that results can be reproduced.
 A query that stores tables does so in a new folder under ``spark.checkpoint.dir`` and returns what it stored.
 Beside each module, a ``*_sql`` module states the same results in DuckDB's SQL, for the tests to compare with.
 """

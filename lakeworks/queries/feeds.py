@@ -1,7 +1,9 @@
 """Claims that come from outside: the cells of delivered CSV files, and the answers of the claims service."""
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.claims import api, feed
 from lakeworks.claims.reports import reconcile_feed
 from lakeworks.operators.quarantine import reason_counts, rejected_rows
+from lakeworks.plans.api_load import ApiLoad
 from lakeworks.quality.gate import apply_gate
 from lakeworks.sources.csv_files import read_csv, write_csv
 from lakeworks.sources.datasets import RUN_TIME, read_table
@@ -19,55 +22,59 @@ from lakeworks.tables.catalog import Database
 
 log = logging.getLogger(__name__)
 
-# The warehouse is loaded once on this day, and again when all deliveries are in.
-FIRST_APPEND_DAY = date(2025, 6, 23)
+# By default, the deliveries and the service's pages are loaded as of these days, and again when all are in.
+EARLIER_APPEND_DAYS = (date(2025, 6, 23),)
+EARLIER_FETCH_DAYS = (date(2024, 12, 31),)
 
 
-def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validated(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     claims, policies = (read_table(spark, data_dir, name) for name in ("claim_feed", "raw_policies"))
-    return feed.validate_claims(claims, policies, RUN_TIME.date())
+    return feed.validate_claims(claims, policies, run_time.date())
 
 
-def claims_etl_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_etl_quarantine(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store each rejected feed row as CSV, with its raw and parsed values and the first rule that it broke."""
     folder = f"{scratch_folder(spark, 'claims_etl')}/quarantine"
-    write_csv(rejected_rows(_validated(spark, data_dir).drop("delivered_on"), RUN_TIME), folder)
+    write_csv(rejected_rows(_validated(spark, data_dir, run_time).drop("delivered_on"), run_time), folder)
     return read_csv(spark, folder, feed.REJECTED_SCHEMA)
 
 
-def claims_etl_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_etl_metrics(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The feed's input, clean, quarantined and output rows, and its rejected rows per reason."""
-    return feed.outcome_metrics(_validated(spark, data_dir))
+    return feed.outcome_metrics(_validated(spark, data_dir, run_time))
 
 
-def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_reason_counts(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Rejected rows per delivery and reason, which shows when a sender's files went wrong and how."""
-    return reason_counts(rejected_rows(_validated(spark, data_dir), RUN_TIME), "delivered_on")
+    return reason_counts(rejected_rows(_validated(spark, data_dir, run_time), run_time), "delivered_on")
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What the gate would say about each delivery, and why, without loading anything."""
-    return apply_gate(feed.count_outcomes(_validated(spark, data_dir), "delivered_on").drop("quarantine_reasons"))
+    counts = feed.count_outcomes(_validated(spark, data_dir, run_time), "delivered_on")
+    return apply_gate(counts.drop("quarantine_reasons"))
 
 
-def claims_warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean claims in two loads to a Parquet store that stands for the warehouse.
+def claims_warehouse_append(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, load_days: Sequence[date] = EARLIER_APPEND_DAYS
+) -> DataFrame:
+    """Append the clean claims, load by load, to a Parquet store that stands for the warehouse.
 
-    A third load has no connection settings, and so writes nothing.
+    One more load has no connection settings, and so writes nothing.
     """
-    folder = f"{scratch_folder(spark, 'external')}/claims"
-    warehouse = ExternalTable("raw.feed_claims", "parquet", {"path": folder})
-    validated = _validated(spark, data_dir)
-    is_early = F.col("delivered_on") <= F.lit(FIRST_APPEND_DAY)
-    for load in (validated.where(is_early), validated.where(~is_early)):
-        warehouse.append(feed.processed_claims(load, RUN_TIME))
-    ExternalTable(warehouse.name, warehouse.format).append(feed.processed_claims(validated, RUN_TIME))
-    return spark.read.parquet(folder).select("claim_id", "policy_id", "claim_date", "claim_year", "is_high_value")
+    warehouse = ExternalTable("raw.feed_claims", "parquet", {"path": f"{scratch_folder(spark, 'external')}/claims"})
+    claims, policies = (read_table(spark, data_dir, name) for name in ("claim_feed", "raw_policies"))
+    for after, until in pairwise([date.min, *load_days, date.max]):
+        load = claims.where((F.col("delivered_on") > after.isoformat()) & (F.col("delivered_on") <= until.isoformat()))
+        processed = feed.processed_claims(feed.validate_claims(load, policies, run_time.date()), run_time)
+        warehouse.append(processed)
+    ExternalTable(warehouse.name, warehouse.format).append(processed)
+    return warehouse.read(spark).select("claim_id", "policy_id", "claim_date", "claim_year", "is_high_value")
 
 
-def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_warehouse_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per claim, whether the clean feed and the warehouse both have it and agree on the amount."""
-    processed = feed.processed_claims(_validated(spark, data_dir), RUN_TIME)
+    processed = feed.processed_claims(_validated(spark, data_dir, run_time), run_time)
     return reconcile_feed(processed, read_table(spark, data_dir, "raw_claims"))
 
 
@@ -80,6 +87,26 @@ def api_claims_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.claims
 
 
+def api_claims_load(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, load_days: Sequence[date] = EARLIER_FETCH_DAYS
+) -> DataFrame:
+    """Load the recorded service's claims run by run, and list the loaded and the quarantined ones together.
+
+    The last run sees nothing new, and so stores nothing.
+    """
+    responses, policies = (read_table(spark, data_dir, name) for name in ("claim_api_responses", "raw_policies"))
+    folder = scratch_folder(spark, "api_load")
+    load = ApiLoad(spark, ExternalTable("raw.api_claims", "parquet", {"path": f"{folder}/warehouse"}), folder)
+    earlier = [responses.where(F.col("fetched_at").cast("date") <= F.lit(day)) for day in load_days]
+    for seen in (*earlier, responses, responses):
+        load.run(RecordedService(seen), date.min, date.max, policies, run_time)
+    rejected = api.with_parsed_values(load.table("quarantine").read())
+    claims = load.destination.read(spark).unionByName(rejected, allowMissingColumns=True)
+    return claims.select(
+        "page_token", "item_no", "run_no", "claim_id", "policy_id", "claim_date", "claim_amount", "quarantine_reason"
+    )
+
+
 def api_failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that must be fetched again, with their number of requests and last status."""
     return api.failed_pages(api.resolve_pages(read_table(spark, data_dir, "claim_api_responses")))

@@ -66,7 +66,7 @@ GROUP BY 1
 """
 
 _USABLE_RESPONSES = """
-SELECT request_id, page_token, payload
+SELECT request_id, page_token, fetched_at, payload
 FROM (SELECT *, CASE WHEN http_status = 200 AND json_valid(body) THEN body END AS payload FROM claim_api_responses)
 WHERE json_type(payload, '$.claims') = 'ARRAY'
 """
@@ -83,14 +83,32 @@ def _claim_objects(responses: str) -> str:
 
 _LAST_RESPONSES = f"{_USABLE_RESPONSES} QUALIFY request_id = max(request_id) OVER (PARTITION BY page_token)"
 
-API_CLAIMS_EXTRACT = rf"""
-SELECT page_token, item_no, claim ->> 'claim_id' AS claim_id, claim ->> 'policy_id' AS policy_id,
+_CLAIM_FIELDS = r"""
+       page_token, item_no, claim ->> 'claim_id' AS claim_id, claim ->> 'policy_id' AS policy_id,
        CASE WHEN (claim ->> 'claim_date') SIMILAR TO '\d\d\d\d-\d\d-\d\d'
             THEN TRY_CAST(claim ->> 'claim_date' AS DATE) END AS claim_date,
        TRY_CAST(claim ->> 'claim_amount' AS DECIMAL(12,2)) AS claim_amount, claim ->> 'claim_type' AS claim_type,
        claim ->> 'claim_status' AS claim_status, claim ->> 'description' AS description,
        TRY_CAST(claim ->> 'filed_by' AS BIGINT) AS filed_by
-FROM {_claim_objects(_LAST_RESPONSES)}
+"""
+
+API_CLAIMS_EXTRACT = f"SELECT {_CLAIM_FIELDS} FROM {_claim_objects(_LAST_RESPONSES)}"
+
+_LOADED_RESPONSES = f"""
+SELECT *, if(fetched_at < DATE '2025-01-01', 1, 2) AS run_no FROM ({_USABLE_RESPONSES})
+QUALIFY row_number() OVER (PARTITION BY page_token ORDER BY run_no, request_id DESC) = 1
+"""
+
+API_CLAIMS_LOAD = f"""
+SELECT page_token, item_no, run_no, claim_id, policy_id, claim_date, claim_amount, CASE
+    WHEN coalesce(trim(claim_id, ' '), '') = '' THEN 'null_claim_id'
+    WHEN coalesce(trim(policy_id, ' '), '') = '' THEN 'null_policy_id'
+    WHEN (claim_amount >= 0) IS NOT TRUE THEN 'invalid_amount'
+    WHEN claim_date > {RUN_DATE} THEN 'future_date'
+    WHEN (claim ->> 'claim_date') != '' AND claim_date IS NULL THEN 'invalid_date'
+    WHEN (policy_id IN (SELECT policy_id FROM raw_policies)) IS NOT TRUE THEN 'orphan_policy'
+END AS quarantine_reason
+FROM (SELECT {_CLAIM_FIELDS}, run_no, claim FROM {_claim_objects(_LOADED_RESPONSES)})
 """
 
 API_FAILED_PAGES = f"""

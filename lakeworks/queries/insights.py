@@ -1,13 +1,13 @@
 """Reports and learned scores on claims and policies."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.claims import actuarial, policy_history, reports, scoring
 from lakeworks.sources.datasets import RUN_TIME, read_insurance_sources, read_table
 
-# The models learn from the claims dated before this day.
+# By default the models learn from the claims dated before this day.
 TRAINING_CUTOFF = date(2025, 1, 1)
 
 
@@ -47,21 +47,20 @@ def policy_extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return policy_history.extract_changes(read_table(spark, data_dir, "policy_extracts"))
 
 
-def monthly_earned_loss_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's claims against the premium of the policies that were active in it, per policy type."""
-    extracts = read_table(spark, data_dir, "policy_extracts")
-    history = policy_history.backfill_history(extracts, ("policy_id", "policy_type", *policy_history.TRACKED_COLUMNS))
-    return actuarial.earned_loss_ratios(history, *_claims_and_policies(spark, data_dir), RUN_TIME.date())
+def monthly_earned_loss_ratio(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Per month and policy type, the claims on the policies in force against the premium that those earned."""
+    extracts, claims = (read_table(spark, data_dir, name) for name in ("policy_extracts", "raw_claims"))
+    return actuarial.earned_loss_ratios(extracts, claims, run_time.date())
 
 
-def claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_development_triangle(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How the amount reported for each month of loss grew in the months after it, per claim type."""
-    return actuarial.development_triangle(read_table(spark, data_dir, "raw_claims"), RUN_TIME.date())
+    return actuarial.development_triangle(read_table(spark, data_dir, "raw_claims"), run_time.date())
 
 
-def ultimate_claims_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ultimate_claims_estimate(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What each month of loss will have cost once its late reports are in, by the chain-ladder method."""
-    return actuarial.chain_ladder(claim_development_triangle(spark, data_dir))
+    return actuarial.chain_ladder(claim_development_triangle(spark, data_dir, run_time))
 
 
 def claim_filer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +68,11 @@ def claim_filer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.filer_networks(**read_insurance_sources(spark, data_dir))
 
 
-def claim_denial_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_denial_model(spark: SparkSession, data_dir: str, training_cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """How likely each later or undecided claim is to be denied, learned from the earlier decided ones."""
-    return scoring.score_denials(*_claims_and_policies(spark, data_dir), TRAINING_CUTOFF)
+    return scoring.score_denials(*_claims_and_policies(spark, data_dir), training_cutoff)
 
 
-def claim_severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_severity_model(spark: SparkSession, data_dir: str, training_cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The typical amount of each later or unpriced claim, learned from the earlier ones."""
-    return scoring.estimate_amounts(*_claims_and_policies(spark, data_dir), TRAINING_CUTOFF)
+    return scoring.estimate_amounts(*_claims_and_policies(spark, data_dir), training_cutoff)

@@ -69,32 +69,47 @@ JOIN times ON times.nth = coalesce(later.nth, earlier.nth + 1)
 GROUP BY ALL
 """
 
+_COSTS = f"""(
+    SELECT * FROM {CURRENT_CLAIMS} WHERE claim_amount > 0 AND lower(trim(claim_status, ' ')) IS DISTINCT FROM 'denied'
+)"""
+
 MONTHLY_EARNED_LOSS_RATIO = f"""
-WITH policy_months AS (
-    SELECT *, unnest(range(date_trunc('month', valid_from), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
-    FROM ({POLICY_HISTORY_SNAPSHOT}) WHERE lower(trim(status, ' ')) = 'active'
-), earned AS (
-    SELECT month, lower(policy_type) AS policy_type, count(*) AS active_policies,
-           {total("premium_amount")} AS earned_premium
-    FROM policy_months WHERE valid_from <= month AND month < coalesce(valid_to, 'infinity') GROUP BY ALL
+WITH calendar AS (
+    SELECT month, (SELECT max(extracted_at) FROM policy_extracts WHERE extracted_at <= month) AS extracted_at
+    FROM (
+        SELECT unnest(range(date_trunc('month', min(extracted_at)), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
+        FROM policy_extracts
+    )
+), policy_months AS (
+    SELECT *, lower(trim(status, ' ')) = 'active' AND greatest(start_date, month) <= least(end_date, last_day(month))
+               AS earns
+    FROM calendar JOIN ({POLICY_SNAPSHOTS}) USING (extracted_at)
+), entries AS (
+    SELECT month, policy_type, premium_amount, earns FROM policy_months WHERE earns
+    UNION ALL BY NAME
+    SELECT date_trunc('month', claim_date)::DATE AS month, policy_type, claim_amount,
+           earns AND claim_date BETWEEN coalesce(start_date, claim_date) AND coalesce(end_date, claim_date) AS covered
+    FROM {_COSTS} claim LEFT JOIN policy_months policy
+        ON policy.policy_id = claim.policy_id AND policy.month = date_trunc('month', claim_date)
+    WHERE claim_date IS NULL OR claim_date < {RUN_DATE}
 )
-SELECT *, if(earned_premium > 0, {quotient("total_claimed", "earned_premium")}, 0)::DECIMAL(24,2) AS loss_ratio
+SELECT *, if(earned_premium > 0, {quotient("covered_claims", "earned_premium")}, 0)::DECIMAL(24,2) AS loss_ratio
 FROM (
-    SELECT earned.*, {total("total_claimed")} AS total_claimed
-    FROM earned LEFT JOIN ({MONTHLY_CLAIMS_REPORT}) claimed
-        ON claim_month = month AND claimed.policy_type IS NOT DISTINCT FROM earned.policy_type
-    GROUP BY ALL
+    SELECT month, coalesce(lower(trim(policy_type, ' ')), 'unknown') AS policy_type, count(earns) AS active_policies,
+           {total("premium_amount")} AS earned_premium, {total("if(covered, claim_amount, NULL)")} AS covered_claims,
+           {total("if(covered, NULL, claim_amount)")} AS uncovered_claims
+    FROM entries GROUP BY ALL
 )
 """
 
 CLAIM_DEVELOPMENT_TRIANGLE = f"""
 SELECT coalesce(lower(trim(claim_type, ' ')), 'unknown') AS claim_type,
        date_trunc('month', claim_date)::DATE AS claim_month, date_diff('month', claim_date, month)::INT AS months_after,
-       {total("if(created_at >= month, claim_amount, NULL)")} AS newly_reported,
-       {total("claim_amount")} AS reported_amount
+       {total("if(date_trunc('month', created_at) = month, claim_amount, NULL)")} AS newly_reported,
+       {total("if(created_at <= last_day(month), claim_amount, NULL)")} AS reported_amount
 FROM (
-    SELECT *, unnest(range(date_trunc('month', created_at), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
-    FROM {CURRENT_CLAIMS} WHERE claim_amount > 0 AND claim_date <= created_at
+    SELECT *, unnest(range(date_trunc('month', claim_date), {RUN_DATE}, INTERVAL 1 MONTH))::DATE AS month
+    FROM {_COSTS} WHERE claim_date <= created_at AND created_at < {RUN_DATE}
 )
 GROUP BY ALL
 """

@@ -1,5 +1,7 @@
 """Bank and gateway payments, layer by layer and end to end."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators.dedup import keep_any
@@ -16,31 +18,26 @@ PAYMENT_EXPECTATIONS = (
 )
 
 
-def _bank_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bank.to_bronze(read_table(spark, data_dir, "bank_transactions"), RUN_TIME)
-
-
-def _bank_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bank.to_silver(_bank_bronze(spark, data_dir), RUN_TIME)
+def _bank_bronze(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    return bank.to_bronze(read_table(spark, data_dir, "bank_transactions"), run_time)
 
 
-def _gateway_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = gateway.to_bronze(read_table(spark, data_dir, "gateway_transactions"), RUN_TIME.date())
-    return gateway.to_silver(bronze).drop("arrival_no")
+def _bank_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    return bank.to_silver(_bank_bronze(spark, data_dir, run_time), run_time)
 
 
 def _store(table: str, rows: DataFrame) -> DataFrame:
     return Database.scratch(rows.sparkSession, "payments").replace(table, rows)
 
 
-def bank_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_bronze(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store every bank payment as it came, with its file and time of ingestion."""
-    return _store("bank_bronze", _bank_bronze(spark, data_dir)).drop("arrival_no")
+    return _store("bank_bronze", _bank_bronze(spark, data_dir, run_time)).drop("arrival_no")
 
 
-def bank_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the first arrival of each bank payment, if it is valid, with a parsed date and a dollar amount."""
-    return _store("bank_silver", _bank_silver(spark, data_dir))
+    return _store("bank_silver", _bank_silver(spark, data_dir, run_time))
 
 
 def gold_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +55,10 @@ def customer_volume_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank.rank_customers(_bank_silver(spark, data_dir))
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """How many bank payments came in, reached silver and were filtered out."""
-    bronze = _bank_bronze(spark, data_dir)
-    return bank.reconcile_layers(bronze, bank.to_silver(bronze, RUN_TIME))
+    bronze = _bank_bronze(spark, data_dir, run_time)
+    return bank.reconcile_layers(bronze, bank.to_silver(bronze, run_time))
 
 
 def silver_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,26 +71,26 @@ def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_any(read_table(spark, data_dir, "bank_transactions").drop("source_file"), ["transaction_id"])
 
 
-def bank_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_medallion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store all layers of bank payments, merge the later corrections into silver, and return silver."""
     layers = BankMedallion(Database.scratch(spark, "payments"))
     raw, updates = (read_table(spark, data_dir, name) for name in ("bank_transactions", "transaction_updates"))
-    layers.run(raw, RUN_TIME, updates)
+    layers.run(raw, run_time, updates)
     return layers.silver.read().drop("_processed_timestamp")
 
 
-def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh_after_merge(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store silver and the daily volume, merge the corrections, and bring the daily volume up to date."""
     layers = BankMedallion(Database.scratch(spark, "payments"))
-    layers.rebuild_silver(_bank_bronze(spark, data_dir), RUN_TIME)
+    layers.rebuild_silver(_bank_bronze(spark, data_dir, run_time), run_time)
     layers.rebuild_daily_volume()
-    return layers.merge_and_refresh(read_table(spark, data_dir, "transaction_updates"), RUN_TIME)
+    return layers.merge_and_refresh(read_table(spark, data_dir, "transaction_updates"), run_time)
 
 
-def transaction_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_risk_score(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store silver, and fill its ``risk_score`` with how unusual each payment is for its customer."""
     layers = BankMedallion(Database.scratch(spark, "payments"))
-    layers.rebuild_silver(_bank_bronze(spark, data_dir), RUN_TIME)
+    layers.rebuild_silver(_bank_bronze(spark, data_dir, run_time), run_time)
     return layers.fill_risk_scores()
 
 
@@ -106,18 +103,19 @@ def transaction_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def gateway_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_silver(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the earliest successful row of each gateway payment, with its dollar amount."""
-    return _store("gateway_silver", _gateway_silver(spark, data_dir))
+    bronze = gateway.to_bronze(read_table(spark, data_dir, "gateway_transactions"), run_time.date())
+    return _store("gateway_silver", gateway.to_silver(bronze).drop("arrival_no"))
 
 
-def gateway_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_medallion(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store all layers of gateway payments, and return the summary per customer."""
     raw = read_table(spark, data_dir, "gateway_transactions")
-    return run_gateway_medallion(Database.scratch(spark, "payments"), raw, RUN_TIME.date())
+    return run_gateway_medallion(Database.scratch(spark, "payments"), raw, run_time.date())
 
 
 def transactions_with_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway payment beside its customer's totals, largest total first."""
-    silver = _gateway_silver(spark, data_dir)
+    silver = gateway_silver(spark, data_dir)
     return gateway.with_customer_totals(silver, gateway.customer_summary(silver))

@@ -1,7 +1,7 @@
 """The insurance warehouse: its models one by one, its quarantine and history, and whole builds."""
 
-from collections.abc import Iterator
-from datetime import date
+from collections.abc import Iterator, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,16 @@ from lakeworks.claims.quarantine import bad_claims, quarantine_claims
 from lakeworks.claims.staging import stage_claims, stage_customers, stage_policies
 from lakeworks.operators.batches import split_batches
 from lakeworks.operators.joins import orphans
+from lakeworks.plans.quarantine_release import ReleasingLoad
 from lakeworks.plans.sql_etl import run_sql_etl, staging_name
 from lakeworks.plans.warehouse import Outcome, Warehouse, build_models, published_relations, run_daily_build
 from lakeworks.sources.datasets import INSURANCE_SOURCES, RUN_TIME, read_insurance_sources, read_table, table_path
+from lakeworks.sources.storage import scratch_folder
 from lakeworks.tables.catalog import Database
 from lakeworks.tables.changes import delete_listed, load_increment
 from lakeworks.tables.versioned import VersionedTable
 
-# The incremental fact table is loaded on each of these days, and once more when all claims have arrived.
+# By default, the queries that replay loads run on each of these days, and once more when all claims have arrived.
 EARLIER_LOAD_DAYS = (date(2024, 12, 31), date(2025, 5, 31))
 
 
@@ -85,26 +87,30 @@ def policy_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.claim_totals_by_policy(stg_claims(spark, data_dir))
 
 
-def _claims_seen_by_each_load(raw_claims: DataFrame) -> Iterator[DataFrame]:
-    for day in EARLIER_LOAD_DAYS:
+def _claims_seen_by_each_load(raw_claims: DataFrame, load_days: Sequence[date]) -> Iterator[DataFrame]:
+    for day in load_days:
         yield raw_claims.where(F.col("arrived_on") <= F.lit(day))
     yield raw_claims
 
 
-def fct_claims_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact table as three incremental loads leave it."""
+def fct_claims_incremental(
+    spark: SparkSession, data_dir: str, load_days: Sequence[date] = EARLIER_LOAD_DAYS
+) -> DataFrame:
+    """Store the fact table as several incremental loads leave it."""
     sources = read_insurance_sources(spark, data_dir)
     facts = VersionedTable.scratch(spark, "fct_claims_incremental")
-    for number, claims in enumerate(_claims_seen_by_each_load(sources["raw_claims"])):
-        merge_new_claims(facts, claims, sources["raw_policies"], sources["raw_customers"], run_id=f"load_{number}")
+    for claims in _claims_seen_by_each_load(sources["raw_claims"], load_days):
+        merge_new_claims(facts, claims, sources["raw_policies"], sources["raw_customers"])
     return facts.read()
 
 
-def incremental_fact_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims that those three loads lose or leave stale. The loads are replayed with only ids and times."""
+def incremental_fact_gaps(
+    spark: SparkSession, data_dir: str, load_days: Sequence[date] = EARLIER_LOAD_DAYS
+) -> DataFrame:
+    """The claims that those loads lose or leave stale. The loads are replayed with only ids and times."""
     raw_claims = read_table(spark, data_dir, "raw_claims")
     facts = VersionedTable.scratch(spark, "fact_load_times")
-    for claims in _claims_seen_by_each_load(raw_claims):
+    for claims in _claims_seen_by_each_load(raw_claims, load_days):
         load_increment(facts, claims, "loaded_at", lambda taken: newest_claims(taken, "loaded_at"), ["claim_id"])
     return fact_gaps(facts.read(), raw_claims)
 
@@ -133,20 +139,33 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(read_table(spark, data_dir, "raw_claims"), read_table(spark, data_dir, "raw_policies"), "policy_id")
 
 
-def quarantine_all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_all_matches(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store each bad claim in a new quarantine table, once per rule that it breaks."""
     claims, policies = (read_table(spark, data_dir, name) for name in ("raw_claims", "raw_policies"))
-    return quarantine_claims(Database.scratch(spark, "raw"), claims, policies, RUN_TIME)
+    return quarantine_claims(Database.scratch(spark, "raw"), claims, policies, run_time)
 
 
-def delete_quarantined_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_quarantined_claims(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the claims, then delete every row whose id is in quarantine."""
     claims = VersionedTable.scratch(spark, "claims")
     claims.overwrite(read_table(spark, data_dir, "raw_claims").select(*FEED_COLUMNS))
-    delete_listed(claims, bad_claims(claims.read(), read_table(spark, data_dir, "raw_policies"), RUN_TIME), "claim_id")
+    delete_listed(claims, bad_claims(claims.read(), read_table(spark, data_dir, "raw_policies"), run_time), "claim_id")
     return claims.read()
 
 
+def quarantine_release(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, load_days: Sequence[date] = EARLIER_LOAD_DAYS
+) -> DataFrame:
+    """Load the claims run by run, judging the quarantine anew each time, and list when each was held and loaded."""
+    claims, extracts = (read_table(spark, data_dir, name) for name in ("raw_claims", "policy_extracts"))
+    load = ReleasingLoad(spark, scratch_folder(spark, "releasing_load"))
+    for day, seen in zip(load_days, _claims_seen_by_each_load(claims, load_days)):
+        load.run(seen, extracts.where(F.col("extracted_at").cast("date") <= F.lit(day)), day)
+    load.run(claims, extracts, run_time.date())
+    columns = ("arrival_no", "claim_id", "policy_id", "claim_date", "claim_amount", "quarantined_on", "loaded_on")
+    return load.target.read().union(load.quarantine.read()).select(*columns, "quarantine_reason")
+
+
 def warehouse_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all models on the registered raw tables, and list what the catalog then holds."""
     warehouse = Warehouse.scratch(spark)
@@ -156,10 +175,10 @@ def warehouse_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_relations(warehouse)
 
 
-def warehouse_daily_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_daily_build(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Do the daily warehouse run and return its fact table; no rows if the sources did not allow a build."""
     warehouse = Warehouse.scratch(spark)
-    outcome = run_daily_build(warehouse, read_insurance_sources(spark, data_dir), RUN_TIME)
+    outcome = run_daily_build(warehouse, read_insurance_sources(spark, data_dir), run_time)
     if outcome in (Outcome.SKIPPED, Outcome.FAILED_PRECHECKS):
         return marts.claim_facts(**_staged(spark, data_dir)).limit(0)
     return warehouse.read("fct_claims")

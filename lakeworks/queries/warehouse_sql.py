@@ -71,11 +71,11 @@ _TAKEN_CLAIMS = """(
     WITH first_load AS (
         SELECT * FROM raw_claims WHERE arrived_on <= DATE '2024-12-31'
     ), two_loads AS (
-        SELECT * FROM first_load UNION ALL
+        SELECT * FROM first_load QUALIFY count(loaded_at) OVER () > 0 UNION ALL
         SELECT claim.* FROM raw_claims claim, (SELECT max(loaded_at) AS mark FROM first_load)
         WHERE arrived_on <= DATE '2025-05-31' AND (mark IS NULL OR loaded_at > mark)
     )
-    SELECT * FROM two_loads UNION ALL
+    SELECT * FROM two_loads QUALIFY count(loaded_at) OVER () > 0 UNION ALL
     SELECT claim.* FROM raw_claims claim, (SELECT max(loaded_at) AS mark FROM two_loads)
     WHERE mark IS NULL OR loaded_at > mark
 )"""
@@ -148,6 +148,25 @@ _ACCEPTED_CLAIMS = f"SELECT * FROM raw_claims ANTI JOIN ({QUARANTINE_ALL_MATCHES
 
 DELETE_QUARANTINED_CLAIMS = f"SELECT * EXCLUDE (arrived_on, arrival_no) FROM ({_ACCEPTED_CLAIMS})"
 
+QUARANTINE_RELEASE = f"""
+WITH runs(day, is_last) AS (
+    VALUES (DATE '2024-12-31', false), (DATE '2025-05-31', false), ({RUN_DATE}, true)
+), verdicts AS (
+    SELECT *, CASE
+        WHEN claim_amount < 0 THEN 'negative_amount' WHEN claim_date > day THEN 'future_date'
+        WHEN NOT EXISTS (
+            FROM policy_extracts policy
+            WHERE policy.policy_id = claim.policy_id AND (is_last OR extracted_at::DATE <= day)
+        ) THEN 'orphan_policy'
+    END AS reason
+    FROM (SELECT *, row_number() OVER () AS row_no FROM raw_claims) claim JOIN runs ON is_last OR arrived_on <= day
+)
+SELECT arrival_no, claim_id, policy_id, claim_date, claim_amount,
+       min(day) FILTER (reason IS NOT NULL) AS quarantined_on, min(day) FILTER (reason IS NULL) AS loaded_on,
+       min(reason) FILTER (is_last) AS quarantine_reason
+FROM verdicts GROUP BY row_no, 1, 2, 3, 4, 5
+"""
+
 MODELS = {
     "stg_customers": STG_CUSTOMERS,
     "stg_policies": STG_POLICIES,

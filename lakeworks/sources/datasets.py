@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The ready-made queries report as of this time, so that their results can be reproduced.
-# The jobs behind them take the run time as a setting.
+# A ready-made query that is given no run time reports as of this one, so that its result can be reproduced.
+# The command line always gives one.
 RUN_TIME = datetime(2025, 7, 1, 6)
 
 INSURANCE_SOURCES = ("raw_customers", "raw_policies", "raw_claims")

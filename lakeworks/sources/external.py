@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -22,5 +22,12 @@ class ExternalTable:
         if not self.options:
             log.warning("No warehouse connection is configured; nothing was written to %s", self.name)
             return False
-        rows.write.format(self.format).options(**{"dbtable": self.name, **self.options}).mode("append").save()
+        rows.write.format(self.format).options(**self._all_options()).mode("append").save()
         return True
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that the table holds."""
+        return spark.read.format(self.format).options(**self._all_options()).load()
+
+    def _all_options(self) -> dict[str, str]:
+        return {"dbtable": self.name, **self.options}

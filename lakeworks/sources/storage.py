@@ -27,6 +27,12 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark hides; empty if the folder is absent."""
     file_system, location = _locate(spark, folder)
@@ -80,15 +86,19 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process's JVM, and so see its local folders."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave that unset; it gets a temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root is None:
-        if context.master.split("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="lakeworks-")
     return make_folder(spark, f"{root.rstrip('/')}/{unique_name(label)}")
@@ -117,6 +127,6 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 def list_files(spark: SparkSession, paths: str | list[str], recursive: bool = True) -> DataFrame:
-    """``path`` and ``length`` of every non-empty file under ``paths``. No file content is read."""
+    """``path``, ``length`` and ``modificationTime`` of every non-empty file under ``paths``. No content is read."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", recursive).load(paths)
-    return files.select("path", "length")
+    return files.select("path", "length", "modificationTime")

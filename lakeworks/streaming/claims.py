@@ -18,7 +18,7 @@ from lakeworks.tables.versioned import VersionedTable
 
 def watch_deliveries(spark: SparkSession, landing_path: str, **options) -> DataFrame:
     """A stream of the claims in the CSV files under ``<landing_path>/delivered_on=<yyyy-MM-dd>``."""
-    return watch_folder(spark, landing_path, "csv", DELIVERY_SCHEMA, **READ_OPTIONS, **options)
+    return watch_folder(spark, landing_path, "csv", DELIVERY_SCHEMA, **(READ_OPTIONS | options))
 
 
 def process_new_claims(

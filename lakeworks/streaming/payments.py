@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.batches import cached
+from lakeworks.operators.dedup import keep_first
 from lakeworks.payments import bank, gateway
 from lakeworks.streaming.files import for_each_batch
 from lakeworks.tables.changes import merge_into
@@ -29,15 +30,16 @@ def maintain_gateway_silver(payments: DataFrame, silver: VersionedTable, checkpo
 def maintain_daily_volume(payments: DataFrame, firsts: VersionedTable, gold: VersionedTable, checkpoint: str) -> None:
     """Keep the daily volume of raw bank payments current by adding each batch's effect to exact totals.
 
-    ``firsts`` remembers what the first arrival of every id contributed, even if that was nothing. Gold is written
-    before it: after a stop in between, gold recognises the batch and ``firsts`` still takes it.
+    ``firsts`` remembers what the first arrival of every id contributed, even if that was nothing. It only grows, and
+    is read once per batch. Gold is written before it: after a stop in between, gold recognises the batch and
+    ``firsts`` still takes it.
     """
 
     def add_batch(batch: DataFrame, batch_id: str) -> None:
         with cached(_new_firsts(batch, firsts)) as changes:
             if not gold.has_taken(batch_id):
                 gold.overwrite(_adjust_totals(gold, changes), "MERGE", batch_id)
-            merge_into(firsts, changes.drop("displaced"), ["payment_key"], batch_id=batch_id)
+            firsts.append(changes.drop("displaced"), batch_id)
 
     for_each_batch(payments, checkpoint, add_batch)
 
@@ -50,7 +52,8 @@ def _new_firsts(batch: DataFrame, firsts: VersionedTable) -> DataFrame:
         "arrival_no",
         F.when(bank.drop_reason().isNull(), F.struct(*bank.DAILY_KEYS, "amount_usd")).alias("counted"),
     )
-    held = firsts.read_or_empty(incoming).join(incoming.select("payment_key"), "payment_key", "left_semi")
+    noted = firsts.read_or_empty(incoming).join(incoming.select("payment_key"), "payment_key", "left_semi")
+    held = keep_first(noted, ["payment_key"], ["arrival_no"])
     paired = incoming.join(held.toDF("payment_key", "held_arrival_no", "displaced"), "payment_key", "left")
     return paired.where("held_arrival_no IS NULL OR arrival_no < held_arrival_no").drop("held_arrival_no")
 

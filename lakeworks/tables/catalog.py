@@ -7,9 +7,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeworks.operators.schemas import no_rows, quoted
-from lakeworks.sources.storage import has_partition_folders, make_folder, scratch_folder, unique_name
+from lakeworks.sources.storage import absolute, exists, has_partition_folders, make_folder, scratch_folder, unique_name
+from lakeworks.tables.versioned import Version, VersionedTable
+
+# A folder of this name marks a versioned table whose newest version belongs in the catalog.
+_PUBLISHED = "_published"
 
 
 def _literal(text: str) -> str:
@@ -30,7 +35,7 @@ class Database:
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Self:
         """The database ``name``, created if absent at ``location`` or else in the session's warehouse."""
-        placement = f" LOCATION {_literal(location)}" if location else ""
+        placement = f" LOCATION {_literal(absolute(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{placement}")
         return cls(spark, name, unquote(spark.catalog.getDatabase(quoted(name)).locationUri))
 
@@ -47,12 +52,22 @@ class Database:
         """The folder that belongs to ``table``."""
         return f"{self.location}/{table}"
 
+    def versions(self, table: str) -> VersionedTable:
+        """The stored states of a table that is replaced or merged into."""
+        return VersionedTable(self.spark, self.path(table))
+
     def has(self, table: str) -> bool:
-        """Whether the catalog knows a table or view of this name."""
-        return self.spark.catalog.tableExists(self.qualified(table))
+        """Whether there is such a table or view. A published table that the catalog has forgotten is entered again."""
+        if self.spark.catalog.tableExists(self.qualified(table)):
+            return True
+        if was_published := exists(self.spark, f"{self.path(table)}/{_PUBLISHED}"):
+            self.publish(table, self.versions(table).version())
+        return was_published
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table or view."""
+        if not self.has(table):
+            raise LookupError(f"{self.name} has no table {table}")
         return self.spark.table(self.qualified(table))
 
     def contents(self) -> DataFrame:
@@ -68,37 +83,39 @@ class Database:
         return reduce(DataFrame.union, counts, no_rows(self.spark, "relation_name string, kind string, row_count long"))
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return its stored rows."""
-        rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
-        return self.read(table)
+        """Create or replace a table, and return its stored rows. Until they are all written, the old ones stay."""
+        return self.publish(table, self.versions(table).overwrite(rows))
+
+    def publish(self, table: str, version: Version) -> DataFrame:
+        """Make ``table`` the name of one of its ``versions``, which must lie in a single folder."""
+        [folder] = self.versions(table).paths(version.folders)
+        make_folder(self.spark, f"{self.path(table)}/{_PUBLISHED}")
+        return self._point_at(table, folder, version.schema)
 
     def replace_view(self, view: str, query: str) -> None:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
     def register(self, table: str, path: str) -> DataFrame:
-        """Make ``table`` the name of the Parquet data at ``path``, without copying it.
-
-        An unpartitioned table with the same columns switches over in one catalog call, so readers never miss it.
-        """
-        name, is_partitioned = self.qualified(table), has_partition_folders(self.spark, path)
-        if not is_partitioned and self._can_move(table, path):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path, "parquet")
-        if is_partitioned:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-        return self.read(table)
-
-    def _can_move(self, table: str, path: str) -> bool:
-        """Whether the table exists, has no partitions, and has the columns of the data at ``path``."""
-        return (
-            self.has(table)
-            and self.read(table).schema == self.spark.read.parquet(path).schema
-            and not any(column.isPartition for column in self.spark.catalog.listColumns(self.qualified(table)))
-        )
+        """Make ``table`` the name of the Parquet data at ``path``, without copying it."""
+        if not has_partition_folders(self.spark, path):
+            return self._point_at(table, absolute(self.spark, path), self.spark.read.parquet(path).schema)
+        name = self.qualified(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.catalog.createTable(name, absolute(self.spark, path), "parquet")
+        self.spark.catalog.recoverPartitions(name)
+        return self.spark.table(name)
+
+    def _point_at(self, table: str, folder: str, schema: StructType) -> DataFrame:
+        """An unpartitioned table with the same columns switches over in one catalog call, so readers never miss it."""
+        name, catalog = self.qualified(table), self.spark.catalog
+        if catalog.tableExists(name):
+            is_partitioned = "PARTITIONED BY" in self.spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+            if self.spark.table(name).schema == schema and not is_partitioned:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+                return self.spark.table(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        return catalog.createTable(name, folder, "parquet", schema)
 
     def create_if_absent(self, table: str, columns: str, partition_column: str | None = None) -> None:
         """Declare a table from DDL, optionally with an extra text column to partition by. Stored rows are kept."""

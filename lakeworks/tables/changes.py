@@ -1,43 +1,15 @@
 """UPDATE, DELETE, MERGE, incremental loads and history snapshots on versioned tables, each all or nothing."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.batches import cached
-from lakeworks.operators.changes import delete_where, merge, update_where
-from lakeworks.operators.history import open_versions, snapshot_changes
+from lakeworks.operators.changes import as_inserts, delete_where, merge_unique, refuse_repeated_keys, update_where
+from lakeworks.operators.history import advance_history, open_versions
 from lakeworks.operators.joins import orphans
-from lakeworks.tables.versioned import Version, VersionedTable
-
-
-@dataclass(frozen=True)
-class PatchLimits:
-    """When a merge writes only the rows of its own keys, as a patch, instead of the whole table.
-
-    Patches keep the cost of writing in proportion to the batch. Readers broadcast their keys to pass over the rows
-    they replace, so the table is rewritten before those keys outgrow ``max_key_bytes``. A small table always is.
-    """
-
-    min_table_rows: int = 10_000_000
-    max_patches: int = 32
-    max_key_bytes: int = 256 * 1024 * 1024
-
-    def allow_patch(self, version: Version, keys: Sequence[str], key_bytes: int) -> bool:
-        """Whether the table can take one more patch on ``keys``, with keys of this size."""
-        return (
-            len(version.patches) < self.max_patches
-            and version.patch_key_bytes + key_bytes <= self.max_key_bytes
-            and (not version.patches or version.patch_keys == list(keys))
-        )
-
-
-DEFAULT_PATCH_LIMITS = PatchLimits()
-NO_PATCHES = PatchLimits(max_patches=0)
-# What a row takes in a broadcast hash table beyond its key, in bytes.
-_BROADCAST_ROW_OVERHEAD = 64
+from lakeworks.sources.storage import materialize, temporary_folder
+from lakeworks.tables.versioned import SETTLED, Version, VersionedTable, folder_of
 
 
 def update_table(table: VersionedTable, condition: Column, assignments: Mapping[str, Column]) -> Version:
@@ -61,39 +33,30 @@ def merge_into(
     keys: Sequence[str],
     *,
     batch_id: str | None = None,
-    limits: PatchLimits = DEFAULT_PATCH_LIMITS,
+    in_one_folder: bool = False,
     **clauses,
 ) -> Version:
     """Merge ``source`` into the table, creating it if absent. ``clauses`` are the options of ``merge``.
 
-    If ``batch_id`` is that of the last stored batch, this is a replay and nothing happens.
+    The batch is stored first, so that Spark knows its size and, if it is small, leaves the table unshuffled. Only the
+    folders that hold one of its keys are rewritten, unless the table has to stay ``in_one_folder``. If ``batch_id`` is
+    that of the last stored batch, this is a replay and nothing happens.
     """
-    latest = table.latest()
+    latest, checked = table.latest(), refuse_repeated_keys(source, keys)
     if table.has_taken(batch_id):
         return latest
-    target = table.read(latest.table_version) if latest else source.limit(0)
-    if latest is None or latest.row_count < limits.min_table_rows:
-        return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
-    with cached(source):
-        key_bytes = _key_bytes(source, keys)
-        if key_bytes == 0:
-            return latest
-        if key_bytes > limits.max_key_bytes:
-            return table.overwrite(merge(target, source, keys, **clauses), "MERGE", batch_id)
-        # The batch's keys are small enough to broadcast, so only the rows that they match are shuffled.
-        batch_keys = F.broadcast(source.select(*keys))
-        matched, others = (target.join(batch_keys, list(keys), how).select(*target.columns) for how in ("semi", "anti"))
-        merged = merge(matched, source, keys, **clauses)
-        if not limits.allow_patch(latest, keys, key_bytes):
-            return table.overwrite(merged.unionByName(others, allowMissingColumns=True), "MERGE", batch_id)
-        with cached(matched):
-            return table.patch(merged, keys, key_bytes, matched.count(), batch_id)
-
-
-def _key_bytes(rows: DataFrame, keys: Sequence[str]) -> int:
-    """The measured size of the rows' keys in a broadcast."""
-    text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
-    return rows.agg(F.sum(F.octet_length(text) + _BROADCAST_ROW_OVERHEAD)).first()[0] or 0
+    if latest is None:
+        return table.overwrite(as_inserts(checked, source, clauses.get("insert_columns")), "MERGE", batch_id)
+    with temporary_folder(table.spark, "merge") as folder:
+        batch = materialize(checked, f"{folder}/batch")
+        touched = latest.folders if in_one_folder else _folders_with_keys(table, batch.select(*keys))
+        merged = merge_unique(table.read_folders(touched), batch, keys, **clauses)
+        return table.rewrite(touched, merged, "MERGE", batch_id)
+
+
+def _folders_with_keys(table: VersionedTable, keys: DataFrame) -> set[str]:
+    stored = table.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
+    return set(stored.join(keys, keys.columns, "semi").agg(F.collect_set(folder_of("_file"))).first()[0])
 
 
 def high_water_mark(table: VersionedTable, column: str) -> Column | None:
@@ -113,27 +76,27 @@ def load_increment(
     build: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     *,
-    run_id: str | None = None,
-    limits: PatchLimits = DEFAULT_PATCH_LIMITS,
+    in_one_folder: bool = False,
 ) -> Version:
     """Take the rows strictly past the table's high-water mark in ``column``, ``build`` one per key, and merge those.
 
-    The mark is what keeps a repeated run from taking rows twice. Without a mark all rows are taken, and a repeat
-    is recognised by its ``run_id`` instead.
+    Without a mark, all rows are taken and replace the table. Either way, a repeated run adds nothing.
     """
     mark = high_water_mark(table, column)
-    if mark is not None:
-        return merge_into(table, build(rows.where(F.col(column) > mark)), keys, limits=limits)
-    everything, latest = build(rows), table.latest()
-    if latest is None or latest.row_count == 0:
-        return table.overwrite(everything, "MERGE", run_id)
-    return merge_into(table, everything, keys, batch_id=run_id, limits=limits)
+    if mark is None:
+        return table.overwrite(build(rows))
+    return merge_into(table, build(rows.where(F.col(column) > mark)), keys, in_one_folder=in_one_folder)
 
 
 def apply_snapshot(
     history: VersionedTable, snapshot: DataFrame, key: str, tracked: Sequence[str], taken_at: Column
 ) -> Version:
-    """Record a snapshot, one row per key, in a type 2 history table, creating the table if absent."""
-    if history.latest() is None:
-        return merge_into(history, open_versions(snapshot, key, taken_at), ["scd_id"])
-    return merge_into(history, snapshot_changes(history.read(), snapshot, key, tracked, taken_at), ["scd_id"])
+    """Record a snapshot, one row per key, in a type 2 history table, creating the table if absent.
+
+    Closed versions are written once, to a folder that later snapshots neither read nor rewrite.
+    """
+    latest = history.latest()
+    if latest is None:
+        return history.overwrite(open_versions(snapshot, key, taken_at), "SNAPSHOT")
+    versions = advance_history(history.read_folders(latest.unsettled_folders), snapshot, key, tracked, taken_at)
+    return history.rewrite(latest.unsettled_folders, versions.withColumn(SETTLED, F.isnotnull("valid_to")), "SNAPSHOT")

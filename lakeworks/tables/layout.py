@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from lakeworks.operators.changes import CHANGED
 from lakeworks.sources.storage import list_files, total_bytes
-from lakeworks.tables.versioned import Version, VersionedTable
+from lakeworks.tables.versioned import Version, VersionedTable, folder_of
 
 TARGET_FILE_BYTES = 128 * 1024**2
 MIN_TARGET_FILE_BYTES = 4 * 1024**2
@@ -30,7 +31,7 @@ def _files_needed(size: int, target_file_bytes: int) -> int:
 def _folder_sizes(table: VersionedTable, version: Version) -> list[Row]:
     """The ``name``, number of ``files`` and total ``size`` of each data folder."""
     files = list_files(table.spark, table.paths(version.folders))
-    folders = files.groupBy(F.split_part("path", F.lit("/"), F.lit(-2)).alias("name"))
+    folders = files.groupBy(folder_of("path").alias("name"))
     return folders.agg(F.count("*").alias("files"), F.sum("length").alias("size")).collect()
 
 
@@ -49,7 +50,9 @@ def compact(table: VersionedTable, target_file_bytes: int | None = None) -> Comp
     for chosen in (small, folders):
         files, size = sum(folder.files for folder in chosen), sum(folder.size for folder in chosen)
         if files > 1 and size / files < target_file_bytes / 2:
-            compacted = table.repack([folder.name for folder in chosen], _files_needed(size, target_file_bytes))
+            names = {folder.name for folder in chosen}
+            rows = table.read_folders(names).coalesce(_files_needed(size, target_file_bytes))
+            compacted = table.rewrite(names, rows.withColumn(CHANGED, F.lit(False)), "COMPACT")
             return Compaction(before, list_files(table.spark, table.paths(compacted.folders)).count())
     return Compaction(before, before)
 
@@ -61,7 +64,7 @@ def cluster(table: VersionedTable, columns: Sequence[str], target_file_bytes: in
     so a value with very many rows spans several files instead of filling one task.
     """
     version = table.version()
-    size = total_bytes(table.spark, table.paths(version.folders + version.patches))
+    size = total_bytes(table.spark, table.paths(version.folders))
     rows = table.read().withColumn("_origin", F.spark_partition_id())
     files = max(_files_needed(size, target_file_bytes), MIN_FILES)
     ranges = rows.repartitionByRange(files, *columns, "_origin")

@@ -1,4 +1,4 @@
-"""All-or-nothing changes to plain Parquet: write a new folder, then publish a small file that points to it.
+"""All-or-nothing changes to plain Parquet: write a new folder, then publish a small file that lists the folders in use.
 
 Readers follow the newest pointer, so a write that stops halfway is never seen, and older pointers give the
 earlier states. A table has one writer at a time. Nothing is ever deleted; ``expired_folders`` tells a
@@ -7,23 +7,31 @@ retention job what it may remove.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from lakeworks.functions.dates import utc_now
 from lakeworks.operators.changes import CHANGED
-from lakeworks.sources.storage import exists, list_names, publish_file, read_text, scratch_folder, unique_name
+from lakeworks.sources.storage import (
+    exists,
+    list_names,
+    make_folder,
+    publish_file,
+    read_text,
+    scratch_folder,
+    unique_name,
+)
 
 log = logging.getLogger(__name__)
 
+# Rows that are marked in this column will never change again, and are stored in a folder of their own.
+SETTLED = "is_settled"
 _HISTORY_SCHEMA = "table_version long, operation string, row_count long, rows_affected long, written_at timestamp_ntz"
-# The rows of a patch carry its number, from 1, in this extra column.
-_PATCH_NO = "_patch_no"
 
 
 class VersionNotFoundError(LookupError):
@@ -32,11 +40,9 @@ class VersionNotFoundError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One stored state of a table.
+    """One stored state of a table: its ``folders``, each with its number of rows.
 
-    Its rows are those of ``folders``, overlaid by ``patches``: folders written by small merges, whose rows
-    take the place of earlier rows with the same ``patch_keys``. ``batch_id`` names the last input batch that
-    the table has taken in, which lets a restarted job recognise a replay.
+    ``batch_id`` names the last input batch that the table has taken in, which lets a restarted job recognise a replay.
     """
 
     table_version: int = -1
@@ -45,10 +51,7 @@ class Version:
     rows_affected: int = 0
     written_at: str = ""
     schema_json: str = ""
-    folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
-    patch_keys: list[str] = field(default_factory=list)
-    patch_key_bytes: int = 0
+    folders: dict[str, int] = field(default_factory=dict)
     batch_id: str | None = None
 
     @property
@@ -56,6 +59,16 @@ class Version:
         """The table's columns in this version."""
         return StructType.fromJson(json.loads(self.schema_json))
 
+    @property
+    def unsettled_folders(self) -> list[str]:
+        """The folders that may hold a row which can still change."""
+        return [folder for folder in self.folders if not folder.endswith(f"/{SETTLED}=true")]
+
+
+def folder_of(file_path: Column | str) -> Column:
+    """The name of the data folder in which one of a table's files lies."""
+    return F.regexp_extract(file_path, ".*/data/(.+)/[^/]+$", 1)
+
 
 class VersionedTable:
     """A Parquet table under ``path`` in which every change makes a new, numbered version."""
@@ -63,7 +76,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._newest_seen = -1
+        self._newest_seen = Version()
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Self:
@@ -73,13 +86,14 @@ class VersionedTable:
     def latest(self) -> Version | None:
         """The newest version, or None if nothing has been stored."""
         # A stream leaves very many versions, so they are listed once and then only probed for newer ones.
-        number = self._newest_seen
+        number = self._newest_seen.table_version
         if number < 0 and (names := list_names(self.spark, f"{self.path}/versions")):
             number = int(names[-1].removesuffix(".json"))
         while exists(self.spark, self._pointer(number + 1)):
             number += 1
-        self._newest_seen = number
-        return self.version(number) if number >= 0 else None
+        if number > self._newest_seen.table_version:
+            self._newest_seen = self.version(number)
+        return self._newest_seen if number >= 0 else None
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the newest. Refuses one that does not exist."""
@@ -102,76 +116,53 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later changes never show in the result."""
         version = self.version(number)
-        if not version.patches:
-            return self._scan(version.folders, version.schema)
-        schema = version.schema.add(_PATCH_NO, IntegerType())
-        stored = self._scan(version.folders + version.patches, schema).alias("stored")
-        later = self._scan(version.patches, schema).select(*version.patch_keys, _PATCH_NO).alias("later")
-        is_replaced = [F.col(f"stored.{key}") == F.col(f"later.{key}") for key in version.patch_keys]
-        is_replaced.append(F.coalesce(f"stored.{_PATCH_NO}", F.lit(0)) < F.col(f"later.{_PATCH_NO}"))
-        return stored.join(F.broadcast(later), is_replaced, "left_anti").drop(_PATCH_NO)
+        return self.spark.read.schema(version.schema).parquet(*self.paths(version.folders))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some, or none, of the newest version's folders."""
+        if not folders:
+            return self.read().limit(0)
+        return self.spark.read.schema(self.version().schema).parquet(*self.paths(folders))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The newest rows or, before the first write, no rows with the columns of ``like``."""
-        latest = self.latest()
-        return self.read(latest.table_version) if latest else like.limit(0)
+        return self.read() if self.latest() else like.limit(0)
 
-    def paths(self, folders: Sequence[str]) -> list[str]:
+    def paths(self, folders: Iterable[str]) -> list[str]:
         """Where the named data folders lie."""
         return [f"{self.path}/data/{folder}" for folder in folders]
 
     def overwrite(self, rows: DataFrame, operation: str = "WRITE", batch_id: str | None = None) -> Version:
-        """Store ``rows`` as the whole next state. They may be computed from this table.
+        """Store ``rows`` as the whole next state. They may be computed from this table."""
+        return self.rewrite((self.latest() or Version()).folders, rows, operation, batch_id)
 
-        The affected rows are those marked in ``CHANGED``, those gone after a DELETE, or else all.
+    def rewrite(
+        self, folders: Collection[str], rows: DataFrame, operation: str, batch_id: str | None = None
+    ) -> Version:
+        """Store ``rows`` in place of those in ``folders``. The other folders stay as they are.
+
+        The affected rows are those marked in ``CHANGED``, those gone after a DELETE, or else all that are written.
         """
-        before = self.latest() or Version()
-        written = self._write(rows)
-        affected = before.row_count - written.row_count if operation == "DELETE" else written.rows_affected
-        return self._publish(before, replace(written, rows_affected=affected), operation, batch_id)
+        before, written = self.latest() or Version(), self._write(rows)
+        kept = {folder: size for folder, size in before.folders.items() if size and folder not in folders}
+        after = replace(written, folders=kept | written.folders, row_count=sum(kept.values()) + written.row_count)
+        if operation == "DELETE":
+            after = replace(after, rows_affected=before.row_count - after.row_count)
+        if kept:
+            after = replace(after, schema_json=before.schema_json)
+        return self._publish(before, after, operation, batch_id)
 
     def append(self, rows: DataFrame, batch_id: str | None = None) -> Version:
-        """Add rows by column name without touching the stored ones. Columns that they lack are null."""
-        before = self.latest()
-        if before is None:
-            return self.overwrite(rows, "APPEND", batch_id)
-        unknown = sorted(set(rows.columns) - set(before.schema.names))
-        if unknown:
-            raise ValueError(f"{self.path} lacks the columns {unknown}; add them first")
-        written = self._write(rows.to(before.schema))
-        after = replace(before, row_count=before.row_count + written.row_count, rows_affected=written.row_count)
-        if before.patches:
-            # A patch would hide appended rows that share its keys, so patches are folded in first.
-            after = replace(after, folders=self._write(self.read()).folders, patches=[], patch_key_bytes=0)
-        return self._publish(before, replace(after, folders=after.folders + written.folders), "APPEND", batch_id)
-
-    def patch(
-        self, rows: DataFrame, keys: Sequence[str], key_bytes: int, replaced_rows: int, batch_id: str | None = None
-    ) -> Version:
-        """Store ``rows`` in place of the ``replaced_rows`` stored rows that share their keys.
+        """Add rows by column name without touching the stored ones, unless ``batch_id`` shows them to be a replay.
 
-        Readers broadcast the keys of all patches, so go through ``merge_into``, which bounds their size.
+        Columns that they lack are null.
         """
-        before = self.version()
-        if before.patches and before.patch_keys != list(keys):
-            raise ValueError(f"{self.path} is already patched by {before.patch_keys}")
-        written = self._write(rows.withColumn(_PATCH_NO, F.lit(len(before.patches) + 1)))
-        after = replace(
-            before,
-            row_count=before.row_count - replaced_rows + written.row_count,
-            rows_affected=written.rows_affected,
-            patches=before.patches + written.folders,
-            patch_keys=list(keys),
-            patch_key_bytes=before.patch_key_bytes + key_bytes,
-        )
-        return self._publish(before, after, "MERGE", batch_id)
-
-    def repack(self, folders: Sequence[str], files: int) -> Version:
-        """Replace some of the table's folders with one that holds their rows in at most ``files`` files."""
-        before = self.version()
-        written = self._write(self._scan(folders, before.schema).coalesce(files))
-        kept = sorted(set(before.folders) - set(folders))
-        return self._publish(before, replace(before, folders=kept + written.folders, rows_affected=0), "COMPACT")
+        before = self.latest()
+        if self.has_taken(batch_id):
+            return before
+        if before and (unknown := sorted(set(rows.columns) - set(before.schema.names))):
+            raise ValueError(f"{self.path} lacks the columns {unknown}; add them first")
+        return self.rewrite([], rows.to(before.schema) if before else rows, "APPEND", batch_id)
 
     def add_columns(self, columns: StructType | str) -> Version:
         """Add nullable columns. No file is rewritten; stored rows read null there."""
@@ -187,23 +178,33 @@ class VersionedTable:
         """The data folders that none of the newest versions uses. Ask only while no write is running."""
         newest = self.version().table_version
         kept = [self.version(number) for number in range(max(newest - max(keep_versions, 1) + 1, 0), newest + 1)]
-        in_use = {folder for version in kept for folder in version.folders + version.patches}
-        return self.paths([name for name in list_names(self.spark, f"{self.path}/data") if name not in in_use])
+        in_use = {folder for version in kept for folder in version.folders}
+        split = {folder.partition("/")[0] for folder in in_use if "/" in folder}
+        halves = {half for name in split for half in _halves(name)}
+        return self.paths(sorted((set(list_names(self.spark, f"{self.path}/data")) - split | halves) - in_use))
 
     def _pointer(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*self.paths(folders))
-
     def _write(self, rows: DataFrame) -> Version:
         """Write rows to a new folder, counting them on the way, and describe it as an unpublished version."""
-        folder, counts = unique_name("rows"), Observation()
-        is_affected = F.col(CHANGED) if CHANGED in rows.columns else F.lit(True)
-        stored = rows.observe(counts, F.count("*").alias("row_count"), F.count_if(is_affected).alias("rows_affected"))
-        stored = stored.drop(CHANGED)
-        stored.write.parquet(*self.paths([folder]))
-        return Version(folders=[folder], schema_json=stored.schema.toNullable().json(), **counts.get)
+        name, observation = unique_name("rows"), Observation()
+        marks = [mark for mark in (CHANGED, SETTLED) if mark in rows.columns]
+        marked = (F.count_if(mark).alias(mark) for mark in marks)
+        counted = rows.observe(observation, F.count("*").alias("all"), *marked)
+        counted.drop(CHANGED).write.parquet(*self.paths([name]), partitionBy=SETTLED if SETTLED in marks else None)
+        counts = observation.get
+        folders = {name: counts["all"]}
+        if SETTLED in marks:
+            folders = dict(zip(_halves(name), (counts[SETTLED], counts["all"] - counts[SETTLED])))
+            for path in self.paths(folders):
+                make_folder(self.spark, path)
+        return Version(
+            row_count=counts["all"],
+            rows_affected=counts.get(CHANGED, counts["all"]),
+            schema_json=rows.drop(CHANGED, SETTLED).schema.toNullable().json(),
+            folders=folders,
+        )
 
     def _publish(self, before: Version, after: Version, operation: str, batch_id: str | None = None) -> Version:
         version = replace(
@@ -214,5 +215,11 @@ class VersionedTable:
             batch_id=batch_id or before.batch_id,
         )
         publish_file(self.spark, self._pointer(version.table_version), json.dumps(asdict(version)))
+        self._newest_seen = version
         log.info("%s on %s affected %d rows and left %d", operation, self.path, after.rows_affected, after.row_count)
         return version
+
+
+def _halves(name: str) -> tuple[str, str]:
+    """The folders of the settled and of the other rows that were written together."""
+    return f"{name}/{SETTLED}=true", f"{name}/{SETTLED}=false"

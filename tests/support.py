@@ -9,7 +9,7 @@ from unittest.mock import patch
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 # Columns whose values SQL cannot state: times of writing, file names and free text.
@@ -41,6 +41,8 @@ def start_spark(folder: Path) -> SparkSession:
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at a scale such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -90,6 +92,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of every frame that the block writes, which is where a storing query does its work."""
+    plans, frame_class = [], type(SparkSession.active().range(0))
+    writer_of = frame_class.write.fget
+
+    def record_and_write(rows: DataFrame) -> DataFrameWriter:
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    with patch.object(frame_class, "write", property(record_and_write)):
+        yield plans
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that ends up in the fullest partition."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]

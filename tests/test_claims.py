@@ -1,6 +1,7 @@
 """The insurance rules on a few rows whose results were worked out by hand. All rows are made up."""
 
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -67,15 +68,61 @@ def test_networks_need_a_known_filer_and_a_known_holder(raw):
     assert_rows(reports.filer_networks(claims, policies, customers), expected)
 
 
-def test_a_policy_earns_premium_in_the_months_that_begin_while_it_is_active(frame):
-    history = frame(
-        "policy_type string, status string, premium_amount int, valid_from timestamp_ntz, valid_to timestamp_ntz",
-        ("auto", "active", 10, datetime(2025, 1, 1), datetime(2025, 3, 1)),
-        ("auto", "cancelled", 10, datetime(2025, 3, 1), None),
-        ("AUTO", "Active", 7, datetime(2025, 3, 1, 0, 0, 1), None),
+def test_a_loss_ratio_sets_only_the_claims_of_policies_in_force_against_their_premium(frame, raw):
+    new_year, later = datetime(2025, 1, 1), datetime(2025, 1, 20)
+    extracts = frame(
+        "policy_id string, policy_type string, status string, end_date date, extracted_at timestamp_ntz",
+        ("retyped", " Home ", "active", None, new_year),
+        ("retyped", "auto", "Active", None, later),
+        ("lapsed", "home", "active", date(2025, 1, 15), new_year),
+        ("lapsed", "home", "active", date(2025, 1, 15), later),
+        ("vanished", "home", "active", None, new_year),
+        ("cancelled", "auto", "cancelled", None, later),
+    ).selectExpr("*", "10 AS premium_amount", "DATE '2024-01-01' AS start_date", "0 AS arrival_no")
+    rows = [
+        ("retyped", date(2025, 1, 9), 12, "paid"),
+        ("retyped", date(2025, 1, 9), 999, " DENIED"),
+        ("retyped", date(2025, 2, 9), 20, None),
+        ("retyped", date(2025, 3, 1), 999, "paid"),
+        ("lapsed", date(2025, 1, 15), 3, "paid"),
+        ("lapsed", date(2025, 1, 16), 100, "paid"),
+        ("cancelled", date(2025, 2, 9), 200, "paid"),
+        ("vanished", date(2025, 2, 9), 300, "paid"),
+        (None, None, 400, "paid"),
+    ]
+    numbered = ((f"C{number}", *row) for number, row in enumerate(rows))
+    claims = raw("claims", "claim_id policy_id claim_date claim_amount claim_status", *numbered)
+    assert_rows(
+        actuarial.earned_loss_ratios(extracts, claims, date(2025, 3, 10)),
+        [
+            (date(2025, 1, 1), "home", 3, 30, 15, 100, Decimal("0.50")),
+            (date(2025, 2, 1), "auto", 1, 10, 20, 200, Decimal("2.00")),
+            (date(2025, 2, 1), "unknown", 0, 0, 0, 300, 0),
+            (None, "unknown", 0, 0, 0, 400, 0),
+        ],
     )
-    earned = actuarial.premium_in_force(history, date(2025, 5, 20)).selectExpr("month(month)", "earned_premium")
-    assert_rows(earned, [(1, 10), (2, 10), (4, 7)])
+
+
+def test_the_triangle_has_its_zero_cells_and_no_denied_claims(raw):
+    rows = [("C1", date(2025, 3, 1), "paid"), ("C2", date(2025, 1, 9), "Denied ")]
+    columns = "claim_id created_at claim_status claim_date claim_amount"
+    claims = raw("claims", columns, *((*row, date(2025, 1, 9), 50) for row in rows))
+    triangle = actuarial.development_triangle(claims, date(2025, 5, 1)).drop("claim_type", "claim_month")
+    assert_rows(triangle, [(0, 0, 0), (1, 0, 0), (2, 50, 50), (3, 0, 50)])
+
+
+def test_an_earlier_estimate_comes_far_closer_to_the_final_cost_than_what_was_reported_then(raw):
+    generator, rows = random.Random(2), []
+    for number in range(20_000):
+        lost = date(2024, 1, 1) + timedelta(days=generator.randrange(366))
+        told = lost + timedelta(days=min(generator.expovariate(1 / 40), 200))
+        status = generator.choice(["paid", "paid", "denied"])
+        rows.append((f"C{number}", lost, told, generator.randint(50, 150), status))
+    claims = raw("claims", "claim_id claim_date created_at claim_amount claim_status", *rows)
+    estimate = actuarial.chain_ladder(actuarial.development_triangle(claims, date(2025, 1, 1)))
+    reported, ultimate = estimate.selectExpr("double(sum(reported_amount))", "sum(ultimate_amount)").first()
+    final = sum(amount for _, _, _, amount, status in rows if status == "paid")
+    assert reported < 0.92 * final and ultimate == pytest.approx(final, rel=0.015)
 
 
 def test_young_months_are_projected_by_the_growth_of_older_ones(raw):

@@ -5,7 +5,11 @@ from datetime import datetime
 import pytest
 
 from lakeworks.cli import build_parser, main
+from lakeworks.monitoring.runs import check_trends, run_records
+from lakeworks.monitoring.tracker import read_calls
 from lakeworks.sources.datasets import table_path
+from lakeworks.sources.storage import unique_name
+from lakeworks.tables.versioned import VersionedTable
 from tests.sample_files import GOOD_CLAIM, write_claims, write_lines, write_seeds
 from tests.support import assert_rows
 
@@ -14,7 +18,8 @@ def test_runs_are_tracked_and_a_failed_gate_sets_the_exit_status(table, tmp_path
     claims = write_claims(tmp_path / "in" / "delivered_on=2025-01-01" / "a.csv", GOOD_CLAIM, ",,,", ",,,")
     tracked = ["--run-time", "2025-07-01T08:00+02:00", "--track", str(tmp_path / "calls")]
     assert main([*tracked, "claims-etl", claims, str(tmp_path / "out"), str(tmp_path / "bad")]) == 0
-    assert main([*tracked, "gated-load", str(tmp_path / "in"), str(tmp_path / "tables")]) == 1
+    for _ in range(2):
+        assert main([*tracked, "gated-load", str(tmp_path / "in"), str(tmp_path / "tables")]) == 1
     assert main(["audit-runs", str(tmp_path / "calls"), table.path]) == 0
     records = table.read()
     outcomes = records.where("run_id = '20250701T060000000000'").select("job_name", "status", "metrics.null_claim_id")
@@ -39,10 +44,64 @@ def test_the_table_jobs_fill_the_named_database(spark, database, odd_tables, tmp
 
 def test_the_daily_build_publishes_to_the_default_schemas(spark, tmp_path):
     write_seeds(tmp_path, datetime(2025, 7, 1))
-    assert main(["--run-time", "2025-07-01T06:00", "daily-build", str(tmp_path)]) == 0
+    assert main(["--run-time", "2025-07-01T06:00", "--track", f"{tmp_path}/calls", "daily-build", str(tmp_path)]) == 0
+    assert check_trends(read_calls(spark, f"{tmp_path}/calls")).count() == 29
     assert spark.table("marts.fct_claims").count() == spark.table("staging.stg_claims").count() == 5
 
 
+def test_warehouse_steps_find_each_others_tables_under_the_root_and_feed_the_audit(spark, tmp_path):
+    schemas, calls = [unique_name(layer) for layer in ("raw", "staging", "marts")], str(tmp_path / "calls")
+
+    def in_a_new_catalog(*command: str) -> int:
+        for schema in filter(spark.catalog.databaseExists, schemas):
+            for relation in spark.catalog.listTables(schema):
+                spark.sql(f"DROP {'VIEW' if relation.tableType == 'VIEW' else 'TABLE'} {schema}.{relation.name}")
+        return main(["--root", str(tmp_path / "root"), "--track", calls, *command, "--schemas", *schemas])
+
+    write_seeds(tmp_path, datetime(2025, 7, 1), amounts=(1, 2, 0))
+    steps = [("seed", str(tmp_path)), ("snapshot",), ("build", "--full-refresh"), ("test",)]
+    assert [in_a_new_catalog(*step) for step in steps] == [0, 0, 0, 1]
+    assert (tmp_path / "root" / schemas[2] / "fct_claims").is_dir()
+    records = run_records(read_calls(spark, calls)).select("job_name", "status", "metrics.fct_claims")
+    completed = [("seed", "completed", None), ("snapshot", "completed", None), ("build", "completed", 3)]
+    assert_rows(records, [*completed, ("test", "failed", None)])
+    failed = check_trends(read_calls(spark, calls)).where("times_failed > 0")
+    assert_rows(failed.select("check_name", "failed_row_rate"), [("positive_stg_claims_claim_amount", 1 / 3)])
+
+
+def test_claims_from_files_and_from_the_service_reach_a_named_destination(spark, odd_tables, tmp_path):
+    files = [write_claims(tmp_path / "a.csv", GOOD_CLAIM), str(tmp_path / "out"), str(tmp_path / "bad")]
+    service = [table_path(odd_tables, "claim_api_responses"), "2000-01-01", "2030-01-01", str(tmp_path / "state")]
+    commands = {"claims-etl": [*files, "--single-line", "--destination"], "api-load": service}
+    for name, arguments in commands.items():
+        connection = write_lines(tmp_path / "connection", "--format=orc", f"--option=path={tmp_path / name}")
+        assert main([name, *arguments, "claims", f"@{connection}"]) == 0
+        assert spark.read.orc(str(tmp_path / name)).where("NOT is_high_value").count() > 0
+
+
+def test_the_releasing_load_keeps_every_claim_in_one_of_its_tables(spark, odd_tables, tmp_path):
+    claims, extracts = (table_path(odd_tables, name) for name in ("raw_claims", "policy_extracts"))
+    assert main(["release-load", claims, extracts, str(tmp_path)]) == 0
+    sizes = [VersionedTable(spark, str(tmp_path / name)).read().count() for name in ("target", "quarantine")]
+    assert min(sizes) > 0 and sum(sizes) == spark.read.parquet(claims).count()
+
+
+def test_a_backlog_of_files_is_streamed_in_batches(table, tmp_path):
+    for number in range(2):
+        write_lines(tmp_path / "json" / f"{number}.json", '{"n": 1}')
+    assert main(["stream-json", str(tmp_path / "json"), table.path, "--files-per-batch", "1"]) == 0
+    assert [row.row_count for row in table.history().collect()] == [1, 2]
+
+
+def test_a_query_is_judged_at_the_given_run_time(spark, odd_tables, tmp_path):
+    def oldest_hours(run_time: str) -> int:
+        output = str(tmp_path / run_time)
+        assert main(["--run-time", run_time, "query", "table_age_hours", odd_tables, "--output", output]) == 0
+        return max(row.age_hours for row in spark.read.parquet(output).collect())
+
+    assert oldest_hours("2030-01-02") - oldest_hours("2030-01-01") == 24
+
+
 def test_streams_resume_and_their_tables_can_be_compacted_in_between(spark, table, tmp_path):
     for day in (1, 2, 3):
         write_lines(tmp_path / "json" / f"{day}.json", f'{{"day": {day}}}')

@@ -1,5 +1,6 @@
 """The batch jobs from files to tables: their outputs, reruns, and restarts after a stop."""
 
+import json
 import logging
 from dataclasses import replace
 from datetime import date, datetime, timedelta
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 
 from lakeworks.claims.feed import PROCESSED_SCHEMA, REJECTED_SCHEMA
 from lakeworks.claims.incremental import fact_gaps
+from lakeworks.monitoring import runs
+from lakeworks.monitoring.tracker import read_calls
 from lakeworks.payments import bank
 from lakeworks.plans import staged_load
+from lakeworks.plans.api_load import ApiLoad
 from lakeworks.plans.claims_etl import ClaimsEtl, run_claims_etl
 from lakeworks.plans.gated_load import GatedLoad, load_report, run_gated_load
 from lakeworks.plans.medallion import BankMedallion
+from lakeworks.plans.quarantine_release import ReleasingLoad
 from lakeworks.plans.sql_etl import run_sql_etl, staging_name
 from lakeworks.plans.warehouse import (
     Outcome,
@@ -29,6 +34,7 @@ from lakeworks.plans.warehouse import (
 from lakeworks.quality.reports import QualityError
 from lakeworks.sources.csv_files import read_csv
 from lakeworks.sources.external import ExternalTable
+from lakeworks.sources.service import RecordedService
 from lakeworks.tables.catalog import Database
 from lakeworks.tables.versioned import VersionedTable
 from tests.sample_files import GOOD_CLAIM, write_claims, write_lines, write_seeds
@@ -90,15 +96,77 @@ def test_the_gated_load_takes_each_passing_delivery_once(spark, tmp_path, caplog
     with caplog.at_level(logging.WARNING):
         assert run_gated_load(spark, job) == {date(2025, 6, 1): True, date(2025, 6, 2): False, date(2025, 6, 3): False}
     assert "{'invalid_amount': 2}" in caplog.text
-    assert run_gated_load(spark, job) == {}
+    still_failed, files = {date(2025, 6, 2): False, date(2025, 6, 3): False}, sorted(tmp_path.rglob("*"))
+    assert run_gated_load(spark, job) == still_failed and sorted(tmp_path.rglob("*")) == files
     write_claims(tmp_path / "landing" / "delivered_on=2025-06-04" / "claims.csv", GOOD_CLAIM, GOOD_CLAIM)
-    assert run_gated_load(spark, job) == {date(2025, 6, 4): True}
+    assert run_gated_load(spark, job) == still_failed | {date(2025, 6, 4): True}
 
     report = load_report(spark, job).select(F.day("delivered_on"), "gate_failure", "loaded_rows")
     assert_rows(report, [(1, None, 1), (2, "quarantine_rate", 0), (3, "missing_metrics", 0), (4, None, 2)])
     assert spark.read.parquet(job.path("quarantine")).count() == 3
 
 
+def test_a_corrected_delivery_loads_once_clears_its_quarantine_and_every_attempt_is_tracked(spark, tmp_path):
+    day, file = date(2025, 6, 1), tmp_path / "landing" / "delivered_on=2025-06-01" / "claims.csv"
+    job = GatedLoad(str(tmp_path / "landing"), str(tmp_path / "tables"), tracking_log=str(tmp_path / "calls"))
+    write_claims(file, "C1,P1,,-1")
+    with stopping_at(VersionedTable, "append"):
+        run_gated_load(spark, job)
+    assert "stopped by the test" in runs.run_records(read_calls(spark, job.tracking_log)).first().error_message
+    assert run_gated_load(spark, job) == {day: False}
+
+    write_claims(file, "C1,P1,,+1")
+    assert [run_gated_load(spark, job) for _ in range(2)] == [{day: True}, {}]
+    assert_rows(load_report(spark, job).select("attempt", "loaded_rows"), [(2, 1)])
+    assert spark.read.parquet(job.path("quarantine")).isEmpty()
+    record = runs.run_records(read_calls(spark, job.tracking_log))
+    outcome = record.select("run_id", "status", "quality_checks", "quality_passed", "metrics.output_rows")
+    assert_rows(outcome, [("2025-06-01", "completed", 3, True, 1)])
+
+
+@pytest.mark.parametrize("stopped_before", ["quarantine", "runs"])
+def test_the_api_load_stores_each_page_once_and_asks_again_for_failed_ones(spark, frame, tmp_path, stopped_before):
+    def service(*answers: tuple) -> RecordedService:
+        claims = [{"claim_id": "C1", "policy_id": "P1", "claim_amount": n, "claim_type": " X"} for n in (5, -5)]
+        rows = ((number, *answer, json.dumps({"claims": claims})) for number, answer in enumerate(answers))
+        responses = frame("request_id long, page_token string, http_status int, body string", *rows)
+        return RecordedService(responses.withColumns(dict.fromkeys(["start_date", "end_date"], F.lit(NOW.date()))))
+
+    load = ApiLoad(spark, ExternalTable("claims", "orc", {"path": str(tmp_path / "warehouse")}), str(tmp_path))
+    first, later = service(("a", 200), ("b", 500)), service(("a", 200), ("b", 200))
+    settings = (NOW.date(), NOW.date(), None, NOW)
+    with stopping_at(VersionedTable, "append", lambda table, *_: table.path.endswith(stopped_before)):
+        load.run(first, *settings)
+    assert [load.run(later, *settings) for _ in range(3)] == [(1, 2, 1, 1, 1), (2, 2, 1, 1, 0), (3, 0, 0, 0, 0)]
+    assert_rows(load.failed_pages(1).select("page_token", "last_status"), [("b", 500)])
+    assert_rows(load.destination.read(spark).select("page_token", "claim_type"), [("a", "x"), ("b", "x")])
+    assert_rows(load.table("quarantine").read().select("page_token", "claim_amount"), [("a", "-5"), ("b", "-5")])
+
+
+def test_quarantined_claims_are_released_once_even_if_a_policy_arrives_during_a_stop(spark, frame, tmp_path):
+    monday, friday = date(2025, 6, 2), date(2025, 6, 6)
+    rows = [(1, "P1", None, 5), *[(2, "late", None, 5)] * 2, (3, "P1", friday, None), (4, "P1", None, -1)]
+    claims = frame("arrival_no long, policy_id string, claim_date date, claim_amount int", *rows)
+    claims, load = claims.withColumn("arrived_on", F.lit(monday)), ReleasingLoad(spark, str(tmp_path))
+    known, all_known = frame("policy_id string", ("P1",)), frame("policy_id string", ("P1",), ("late",))
+    assert load.run(claims.where("arrival_no > 2"), known, monday) == (2, 0, 2)
+    with stopping_at(load.quarantine, "overwrite"):
+        load.run(claims, known, monday)
+    assert [load.run(claims, all_known, friday) for _ in range(2)] == [(0, 3, 1), (0, 0, 1)]
+    loaded = [(1, None, monday), (2, monday, friday), (2, monday, friday), (3, monday, friday)]
+    assert_rows(load.target.read().select("arrival_no", "quarantined_on", "loaded_on"), loaded)
+    assert_rows(load.quarantine.read().select("arrival_no", "quarantine_reason"), [(4, "negative_amount")])
+
+
+def test_a_second_build_from_claims_without_id_or_load_time_adds_no_rows(spark, tmp_path):
+    warehouse = Warehouse.scratch(spark)
+    claims = write_claims(tmp_path / "bare.csv", ",P1", "C1")
+    load_seeds(warehouse.raw, write_seeds(tmp_path, NOW) | {"raw_claims": claims})
+    for _ in range(2):
+        build_models(warehouse)
+        assert_rows(warehouse.read("fct_claims_incremental").select("claim_id"), [(None,), ("C1",)])
+
+
 def test_seeds_replace_their_tables(database, tmp_path):
     paths = write_seeds(tmp_path, NOW)
     for _ in range(2):
@@ -114,7 +182,7 @@ def test_seeds_replace_their_tables(database, tmp_path):
 def test_the_daily_build_carries_quarantine_history_and_facts_from_day_to_day(spark, tmp_path):
     warehouse, tomorrow = Warehouse.scratch(spark), NOW + timedelta(days=1)
     today = read_seeds(spark, write_seeds(tmp_path / "today", NOW, amounts=(-1, 10, 10, 10, 10)))
-    with stopping_at(Database, "register"):
+    with stopping_at(Database, "publish", lambda _, table, __: table == "fct_claims_incremental"):
         run_daily_build(warehouse, today, NOW)
     assert run_daily_build(warehouse, today, NOW) == Outcome.PASSED
 

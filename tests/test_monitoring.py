@@ -15,7 +15,8 @@ def test_a_tracked_run_is_audited_and_its_rerun_replaces_the_record(spark, frame
     RunTracker(spark, log, "other", "monday")
     with pytest.raises(ZeroDivisionError), RunTracker(spark, log, "load", "monday") as tracker:
         tracker.update_metrics({"input_rows": 3, "output_rows": 0})
-        tracker.add_quality_results(QualityChecker(frame("k string", (None,))).not_null("k").row_count().report())
+        report = QualityChecker(frame("k string", (None,))).not_null("k").row_count().report()
+        tracker.add_quality_results(report.collect())
         raise ZeroDivisionError("no rows")
     failed = runs.failed_runs(runs.update_audit(table, read_calls(spark, log)))
     assert_rows(failed.select("job_name", "quality_checks", "quality_passed"), [("load", 2, False)])

@@ -8,7 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeworks.operators.batches import run_together, split_batches
-from lakeworks.operators.changes import delete_where, merge, source_is_newer, update_where
+from lakeworks.operators.changes import (
+    delete_where,
+    merge,
+    merge_unique,
+    refuse_repeated_keys,
+    source_is_newer,
+    update_where,
+)
 from lakeworks.operators.components import connected_components
 from lakeworks.operators.dedup import keep_any, keep_first, keep_last
 from lakeworks.operators.joins import as_of_join, flag_orphans, lookup, lookup_repeated
@@ -123,9 +130,15 @@ def test_merge_refuses_a_repeated_source_key_or_an_unknown_column(frame):
         merge(frame("k int"), frame("k int, v int"), ["k"])
 
 
-def test_merge_shuffles_and_sorts_each_side_once(frame):
-    plan = physical_plan(merge(frame("k int, v int", (1, 0)), frame("k int, v int", (1, 1), (2, 2)), ["k"]))
-    assert plan.count("Exchange") == plan.count("Sort [") == 2
+def test_a_small_source_leaves_the_target_rows_unshuffled(spark):
+    target, source = (spark.range(size).selectExpr("id AS k", "id AS v") for size in (10**9, 10))
+    keyed_and_unkeyed = physical_plan(merge_unique(target, source, ["k"]).where("NOT _changed"))
+    assert "BroadcastHashJoin" in keyed_and_unkeyed and "Exchange hashpartitioning" not in keyed_and_unkeyed
+
+
+def test_checking_the_keys_of_a_deduplicated_source_adds_no_shuffle(frame):
+    source = keep_last(frame("k int, v int", (1, 1), (2, 2)), ["k"], ["v"])
+    assert physical_plan(refuse_repeated_keys(source, ["k"])).count("Exchange") == 1
 
 
 def test_merge_spreads_rows_without_a_key(spark, as_if_large):

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from lakeworks.claims.feed import validate_claims
+from lakeworks.operators import joins
 from lakeworks.queries import checks, feeds, payments, warehouse
-from tests.support import physical_plan
+from lakeworks.sources.datasets import RUN_TIME, read_table
+from tests.support import physical_plan, written_plans
 
 
 @pytest.fixture
@@ -42,3 +45,33 @@ def test_large_dimensions_are_never_forced_into_a_broadcast(plan_of, as_if_large
 
 def test_a_body_its_list_and_each_item_are_parsed_once(plan_of):
     assert plan_of(feeds.api_payload_messages).count("from_json") == 3
+
+
+def test_the_test_suite_on_large_tables_has_no_more_joins_and_scans_each_key_once(plan_of, request):
+    joins_when_small = plan_of(checks.model_test_suite).count("Join ")
+    request.getfixturevalue("as_if_large")
+    joins._frequent_hashes.cache_clear()
+    assert plan_of(checks.model_test_suite).count("Join ") <= joins_when_small
+    # The claims' policy and filer, and the keys of policies and customers.
+    assert joins._frequent_hashes.cache_info().misses == 4
+
+
+def test_a_filter_passes_a_salted_lookup_and_reaches_the_scan(plan_of, as_if_large):
+    def one_delivery(spark, tables):
+        claims, policies = (read_table(spark, tables, name) for name in ("claim_feed", "raw_policies"))
+        return validate_claims(claims, policies, RUN_TIME.date()).where("delivered_on = DATE '2025-06-30'")
+
+    plan = plan_of(one_delivery)
+    assert "explode(sequence" in plan and "EqualTo(delivered_on," in plan
+
+
+def test_each_load_of_the_warehouse_reads_only_its_own_deliveries(plan_of, as_if_large):
+    with written_plans() as plans:
+        plan_of(feeds.claims_warehouse_append)
+    assert ["GreaterThan(delivered_on," in plan for plan in plans] == [True, True]
+
+
+def test_gateway_silver_is_computed_once_for_its_rows_and_their_totals(plan_of, as_if_large):
+    with written_plans() as plans:
+        plans.append(plan_of(payments.transactions_with_summary))
+    assert "".join(plans).count("gateway_transactions.parquet") == 1

@@ -1,10 +1,11 @@
 """Every ready-made query against its SQL: on the sample tables, on awkward ones and on empty ones."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from lakeworks.cli import ready_made_queries
+from lakeworks.commands import ready_made_queries
 from lakeworks.quality.reports import QualityError
 from tests.support import assert_matches_sql, physical_plan
 
@@ -28,15 +29,16 @@ def expected_sql(name: str) -> str:
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_tables(spark, sample_tables, name):
-    result = QUERIES[name](spark, sample_tables)
-    assert_matches_sql(result, sample_tables, expected_sql(name))
-    assert not any(slow in physical_plan(result) for slow in ("Cartesian", "NestedLoop", "EvalPython"))
+    assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, expected_sql(name))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_odd_tables_without_broadcasts(spark, configure, odd_tables, name):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, expected_sql(name))
+    with written_plans() as plans:
+        result = QUERIES[name](spark, odd_tables)
+    assert_matches_sql(result, odd_tables, expected_sql(name))
+    assert not re.search("Cartesian|NestedLoop|EvalPython", "".join([*plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("name", [name for name in WITH_SQL if name != "configured_sql_etl"])

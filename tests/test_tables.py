@@ -13,7 +13,6 @@ from lakeworks.functions.dates import timestamp_literal
 from lakeworks.operators.changes import source_is_newer
 from lakeworks.tables import versioned
 from lakeworks.tables.changes import (
-    PatchLimits,
     apply_snapshot,
     delete_from,
     delete_listed,
@@ -25,8 +24,6 @@ from lakeworks.tables.layout import cluster, compact
 from lakeworks.tables.versioned import VersionNotFoundError
 from tests.support import assert_rows, physical_plan, stopping_at
 
-ALWAYS_PATCH = PatchLimits(min_table_rows=0, max_patches=2)
-
 
 def test_every_change_is_a_version_even_if_it_is_empty(frame, table):
     table.overwrite(frame("n int", (1,), (2,)))
@@ -83,38 +80,45 @@ def test_new_columns_and_appends_rewrite_no_file(frame, table):
         table.add_columns("B int")
 
 
-def test_patched_merges_equal_a_replay_in_memory(frame, table, as_if_large):
-    generator, keyed, unkeyed, patch_counts = random.Random(5), {}, [], []
+def test_merges_equal_a_replay_in_memory(frame, table, as_if_large):
+    generator, keyed, unkeyed = random.Random(5), {}, []
     for number in range(5):
         batch = [(generator.randrange(4), key, number) for key in [None, *generator.sample(range(12), 7)]]
         winners = {row[1]: row for row in batch[1:] if row[1] not in keyed or row[0] > keyed[row[1]][0]}
         keyed.update(winners)
         unkeyed.append(batch[0])
-        source = frame("at int, k int, batch int", *batch)
-        version = merge_into(table, source, ["k"], update_when=source_is_newer("at"), limits=ALWAYS_PATCH)
+        version = merge_into(table, frame("at int, k int, batch int", *batch), ["k"], update_when=source_is_newer("at"))
         assert_rows(table.read(), [*keyed.values(), *unkeyed])
         assert (version.row_count, version.rows_affected) == (len(keyed) + len(unkeyed), len(winners) + 1)
-        patch_counts.append(len(version.patches))
-    assert patch_counts == [0, 1, 2, 0, 1]
 
 
-def test_a_small_merge_into_a_large_table_writes_only_its_own_rows(spark, table, as_if_large):
-    first = table.overwrite(spark.range(1000).withColumn("v", F.lit(0)))
-    limits = PatchLimits(min_table_rows=1000, max_key_bytes=10_000)
-    small = merge_into(table, spark.range(995, 1005).withColumn("v", F.lit(1)), ["id"], limits=limits)
-    assert (small.folders, small.row_count) == (first.folders, 1005)
-    assert spark.read.parquet(*table.paths(small.patches)).count() == 10
-    assert "Exchange hashpartitioning" not in physical_plan(table.read())
-    assert merge_into(table, table.read().limit(0), ["id"], limits=limits) == small
-    large = merge_into(table, spark.range(500).withColumn("v", F.lit(1)), ["id"], limits=limits)
-    assert large.patches == [] and table.read().where("v = 1").count() == 510
+def test_a_merge_rewrites_only_the_folders_that_hold_its_keys_and_compaction_sees_them_all(spark, table):
+    def merge(start: int, end: int, **options):
+        return merge_into(table, spark.range(start, end).withColumn("v", F.lit(start)), ["id"], **options)
+
+    [old] = merge(0, 1000).folders
+    [_, inserted] = merge(1000, 1010).folders
+    updated = merge(1005, 1015)
+    assert inserted not in updated.folders and updated.folders[old] == 1000
+    assert (updated.row_count, updated.rows_affected) == (1015, 10)
+    empty = merge(0, 0, batch_id="nothing new")
+    assert (empty.operation, empty.rows_affected, empty.batch_id) == ("MERGE", 0, "nothing new")
+    assert updated.folders.items() <= empty.folders.items()
+    files = len(table.read().inputFiles())
+    assert compact(table) == (files, 1)
+    assert_rows(table.read().groupBy("v").count(), [(0, 1000), (1000, 5), (1005, 10)])
+
 
+def test_a_merge_updates_every_row_of_a_hot_repeated_key(spark, frame, table):
+    table.overwrite(spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "0 AS v"))
+    version = merge_into(table, frame("k long, v int", (0, 1)), ["k"])
+    assert (version.row_count, version.rows_affected) == (90_000, 30_000)
+    assert_rows(table.read().groupBy("v").count(), [(0, 60_000), (1, 30_000)])
 
-def test_rows_appended_after_a_patch_are_not_hidden_by_it(frame, table):
-    table.overwrite(frame("k int, v int", (1, 0)))
-    merge_into(table, frame("k int, v int", (1, 1)), ["k"], limits=ALWAYS_PATCH)
-    table.append(frame("k int, v int", (1, 2)))
-    assert_rows(table.read(), [(1, 1), (1, 2)])
+
+def test_a_first_load_refuses_a_repeated_key_too(frame, table):
+    with pytest.raises(Exception, match="more than once"):
+        merge_into(table, frame("k int", (1,), (1,)), ["k"])
 
 
 def test_a_replayed_batch_is_skipped_even_after_upkeep(frame, table):
@@ -139,10 +143,10 @@ def test_the_high_water_mark_is_strict_and_reaches_the_scan(spark, frame, table,
     assert load_increment(table, source, "at", build, ["at"]).row_count == 2
 
 
-def test_a_table_without_a_mark_takes_every_row_once_per_run(frame, table):
+def test_a_table_without_a_mark_is_built_anew_and_so_repeats_no_row(frame, table):
     rows = frame("k int, at timestamp_ntz", (1, None), (None, None))
     for seen in (rows.limit(0), rows, rows):
-        load_increment(table, seen, "at", lambda taken: taken, ["k"], run_id="monday")
+        load_increment(table, seen, "at", lambda taken: taken, ["k"])
     assert_rows(table.read(), rows)
 
 
@@ -152,7 +156,7 @@ def test_history_follows_tracked_changes_through_null_and_absence(frame, table):
         return apply_snapshot(table, frame("k string, status string, note string", *rows), "k", ["status"], taken_at)
 
     snapshot(1, ("a", "on", "first"), ("b", "on", "first"))
-    snapshot(2, ("a", None, "second"))
+    [closed, still_open] = snapshot(2, ("a", None, "second")).folders
     snapshot(3, ("a", "ON", "third"), ("b", "on", "untracked"))
     assert snapshot(3, ("a", "ON", "third")).rows_affected == 0
     assert snapshot(2, ("a", "late", "older snapshot")).rows_affected == 0
@@ -161,6 +165,11 @@ def test_history_follows_tracked_changes_through_null_and_absence(frame, table):
     assert_rows(days, [*changed, ("b", "on", "first", 1, None)])
     assert table.read().select("scd_id").distinct().count() == 4
 
+    assert closed in table.version().folders
+    assert [path in table.expired_folders() for path in table.paths([closed, still_open])] == [False, True]
+    compact(table)
+    assert snapshot(4, ("b", "off", "fourth")).row_count == table.read().count() == 5
+
 
 def test_compaction_aims_at_the_target_and_never_adds_files(spark, table):
     table.overwrite(spark.range(0, 1200, 1, 12))
@@ -227,4 +236,15 @@ def test_a_partitioned_folder_is_registered_with_its_partitions(frame, database,
 
 def test_tables_lie_where_the_database_was_told(frame, database, tmp_path):
     database.replace("t", frame("n int", (1,)))
-    assert list((tmp_path / "data base" / "t").glob("*.parquet"))
+    assert list((tmp_path / "data base" / "t").rglob("*.parquet"))
+
+
+def test_a_failed_replacement_leaves_the_old_rows_even_to_a_new_catalog(spark, frame, database):
+    database.replace("t", frame("n int", (1,)))
+    with pytest.raises(PySparkException):
+        database.replace("t", frame("n int", (2,)).select(F.raise_error("a task failed").cast("int").alias("n")))
+    assert_rows(spark.table(database.qualified("t")), [(1,)])
+    spark.sql(f"DROP TABLE {database.qualified('t')}")
+    assert_rows(database.replace("t", database.read("t").selectExpr("n + 2 AS n")), [(3,)])
+    with pytest.raises(LookupError, match="no table"):
+        database.read("never_stored")
