@@ -27,6 +27,7 @@ _DISGUISED_DOT = rf"(?: ?{_BRACKETED_DOT} ?| (?:dot|\.) |_dot_|-dot-)"
 # A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
 _BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}{_DISGUISED_DOT}[a-z])"
 _DISGUISED_AT = rf"(?: ?{_BRACKETED_AT} ?| @ |_at_|-at-|{_BARE_AT})"
+_COMPLETE_NUMBER = r"(?<![0-9.])(?:[0-9]{14,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])"
 # An RE2 pattern that occurs in every text in which the transducers can bring out a digit or an at sign.
 DISGUISE_HINT = rf"(?i:{_DIGIT_NAME}|{_BRACKETED_AT}|_at_|-at-|{_DISGUISED_DOT})|{_UNUSUAL_CHARACTER}"
 
@@ -85,6 +86,8 @@ TRANSDUCERS = (
     Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda _: "+"),
     Transducer(_between_words(_DISGUISED_AT), lambda _: "@"),
     Transducer(_between_words(_DISGUISED_DOT), lambda _: "."),
+    # A complete number is set off from its neighbours, with which it would read as one that is too long.
+    Transducer(re.compile(f" ?{_COMPLETE_NUMBER} ?"), lambda number: number.replace(" ", "\n")),
 )
 
 

@@ -11,7 +11,8 @@ from lakeworks.llm.deobfuscation import PlainText
 from lakeworks.llm.pii import find_pii, pii_spans, redact_pii
 from tests.llm.support import ODD_TEXTS, evaluate
 
-PIECES = [*"@..+ -()_é", "a", "b.c", "25", "256", "007.", "1.", "4111 1111 ", "1111", " at ", " dot ", "[AT]", "one", "４", "​"]
+PIECES = [*"@..+ -()_é", "a", "b.c", "25", "256", "007.", "1.", "4111 1111 ", "1111"]
+PIECES += [" at ", " dot ", "[AT]", "one", "４", "\u200b"]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -50,17 +51,23 @@ def test_plain_spans_equal_those_of_the_plain_patterns_and_no_text_is_wrongly_sk
         ("email", "ada dot lee at mail dot example"),
         ("email", "ada(AT)mail.example"),
         ("email", "аdа＠mаil．exаmple"),
-        ("email", "ada@​mail.­example"),
+        ("email", "ada@\u200bmail.\u00adexample"),
         ("ip", "192[.]0[.]2[.]one"),
         ("ip", "１９２ dot ０ dot ٢ dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
-        ("card", "four one one one 1111‑1111‑111 One"),
+        ("card", "four one one one 1111\u20111111\u2011111 One"),
         ("phone", "plus one five five five zero one zero zero one nine nine"),
     ],
 )
 def test_a_disguised_span_covers_exactly_its_source_characters(kind, disguise):
-    before = "​🚗 ﬁve or two: "
-    assert find_pii(f"{before}{disguise}​, thanks") == [(kind, len(before), len(before) + len(disguise), True)]
+    before = "\u200b🚗 ﬁve or two: "
+    assert find_pii(f"{before}{disguise}\u200b, thanks") == [(kind, len(before), len(before) + len(disguise), True)]
+
+
+def test_numbers_that_run_together_are_told_apart():
+    text = "+1 (555) 010-0199 192.0.2.1 4111111111111111 7"
+    found = [(kind, text[start:end]) for kind, start, end, _ in find_pii(text)]
+    assert found == [("phone", "+1 (555) 010-0199"), ("ip", "192.0.2.1"), ("card", "4111111111111111")]
 
 
 def test_everyday_text_is_left_alone():
