@@ -4,6 +4,8 @@ Each stage takes what the one before kept. All but the last return the columns t
 included, and each gives an empty table for an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir), f"{folder}/{name}")
     return rows
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on the session that ``spark-submit`` configures, and store the packed pieces."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder")
+    args = parser.parse_args(arguments)
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
