@@ -98,7 +98,8 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 def _build_graphs(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
     """Each node with its shard, its ``place`` there and its ``neighbours`` in every layer that it belongs to."""
     spaces = nodes.groupBy(*_SPACE).agg(F.ceil(F.count("*") / settings.shard_size).alias("shards"))
-    dealt = splittable_join(nodes.drop("first_id"), spaces, _SPACE).withColumn("shard", F.pmod(F.xxhash64("digest"), "shards"))
+    counted = splittable_join(nodes.drop("first_id"), spaces, _SPACE)
+    dealt = counted.withColumn("shard", F.pmod(F.xxhash64("digest"), "shards"))
     schema = f"{dealt.schema.toNullable().toDDL()}, place long, neighbours array<array<int>>"
     return dealt.groupBy(*_SPACE, "shard").applyInArrow(lambda shard: _build_graph(shard, settings), schema)
 

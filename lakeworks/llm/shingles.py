@@ -10,7 +10,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lakeworks.llm.arrow import SLICE_SIZE, apply_in_slices, bounds_of, flat, lists, run_starts, ship_package, slices
 from lakeworks.llm.hashing import window_hashes

@@ -6,8 +6,9 @@ from collections.abc import Hashable, Iterable
 from pyspark.sql import Column, DataFrame
 
 DOCUMENTS = "doc_id long, text string"
-# Null, empty, blank, non-ASCII, control characters, and over a megabyte with and without spaces. All made up.
-ODD_TEXTS = [None, "", " \t\r\n", "a", "São João 🚗 漢字 é", "\0\x1c\x85 ", "long text " * 120_000, "x" * 70_000]
+# Null, empty, blank, non-ASCII, control characters, and very long with and without spaces. All made up.
+ODD_TEXTS = [None, "", " \t\r\n", "a", "São João 🚗 漢字 e\u0301", "\0\x1c\x85\u2028"]
+ODD_TEXTS += ["long text " * 120_000, "x" * 70_000]
 
 
 def prose(seed: int, words: int) -> str:

@@ -17,7 +17,7 @@ from lakeworks.sources.datasets import read_table
 from tests.llm.support import ODD_TEXTS, evaluate
 from tests.support import assert_rows
 
-PIECES = [*"   \n\t\r\xa0　\x1c\x85.,é漢🚗٣", "the", "'s", "'LL", "123", "<|endoftext|>", "́"]
+PIECES = [*"   \n\t\r\xa0\u3000\x1c\x85.,é漢🚗٣", "the", "'s", "'LL", "123", "<|endoftext|>", "\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -46,15 +46,15 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(documents, codec, en
 
 
 def test_offsets_equal_those_of_the_library_on_whole_texts(documents, codec, texts):
-    library = Tokenizer.from_str(codec.definition)
-    found = evaluate(documents(*texts[:6], *texts[8:]), codec.offsets(codec.encode("text")))
-    assert [list(map(tuple, spans)) for spans in found] == [library.encode(t or "").offsets for t in texts[:6] + texts[8:]]
+    library, short = Tokenizer.from_str(codec.definition), [text for text in texts if len(text or "") < 1000]
+    found = evaluate(documents(*short), codec.offsets(codec.encode("text")))
+    assert [list(map(tuple, spans)) for spans in found] == [library.encode(text or "").offsets for text in short]
 
 
 def test_split_characters_and_unknown_ids_decode_to_replacements(frame, codec, encode_plainly):
     car = encode_plainly("🚗")
     rows = frame("doc_id long, ids array<int>", *enumerate([car, car[:-1], [None, -1, 10**6, 64], None]))
-    assert len(car) > 1 and evaluate(rows, codec.decode("ids")) == ["🚗", "�", "���a", ""]
+    assert len(car) > 1 and evaluate(rows, codec.decode("ids")) == ["🚗", "\ufffd", "\ufffd\ufffd\ufffda", ""]
     assert "🚗".encode().startswith(evaluate(rows, codec.decode_bytes("ids"))[1])
 
 

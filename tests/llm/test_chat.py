@@ -15,7 +15,7 @@ PIECES = ["<", ">", "\\", "/", "turn", "text", "<turn>", "</turn>\n", "<text>",
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns_as_context(frame):
-    said = [("system", "Be brief."), ("user", "Hi 🚗"), ("assistant", "Hello"), ("assistant", "</turn>"), ("user", "Bye")]
+    said = [("system", "Be kind"), ("user", "Hi 🚗"), ("assistant", "Hello"), ("assistant", "</turn>"), ("user", "Bye")]
     turns = frame(TURNS, *reversed([(1, number, *turn) for number, turn in enumerate(said)]))
     examples = expand_replies(turns).select("n_turns", parse_turns(F.col("text")), trained_text())
     assert_rows(examples, [(3, said[:3], "Hello"), (4, said[:4], "</turn>")])

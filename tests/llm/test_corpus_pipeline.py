@@ -20,14 +20,16 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_tables, tmp_pa
     docs, good, distinct, redacted, packed = results
     assert good.dtypes == distinct.dtypes == redacted.dtypes == docs.dtypes
 
-    labels = read_table(spark, sample_tables, "labels").join(good.select("doc_id", F.lit(1).alias("kept")), "doc_id", "left")
+    labels = read_table(spark, sample_tables, "labels").join(good.selectExpr("doc_id", "1 AS kept"), "doc_id", "left")
     kept_share = dict(labels.groupBy("quality").agg(F.count("kept") / F.count("*")).collect())
     assert kept_share[1] > 0.99 and kept_share[0] < 0.15
     assert distinct.count() == distinct.select("text").distinct().count() < good.select("text").distinct().count()
     with_pii = [rows.where(F.size(pii_spans("text")) > 0).count() for rows in (distinct, redacted)]
     assert with_pii == [redacted.subtract(distinct).count(), 0] and with_pii[0] > 0
     assert_rows(packed.where("piece = 0").select("doc_id"), distinct.select("doc_id"))
-    assert_rows(corpus_pipeline.run(spark, sample_tables).select("doc_id", "ids_crc32"), packed.select("doc_id", "ids_crc32"))
+    corpus_pipeline.main([sample_tables, str(tmp_path / "output")])
+    in_one_run = spark.read.parquet(str(tmp_path / "output"))
+    assert_rows(in_one_run.select("doc_id", "ids_crc32"), packed.select("doc_id", "ids_crc32"))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

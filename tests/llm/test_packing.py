@@ -68,7 +68,7 @@ def test_bins_are_as_full_as_trying_all_pairs_makes_them(lengths):
 
 def test_odd_documents_are_cut_like_the_librarys_ids_and_all_reach_a_sequence(frame):
     generator = random.Random(8)
-    parts = [*"   \n\xa0.Σİ漢́", "The", "'S", "12", "<|endoftext|>"]
+    parts = [*"   \n\xa0.Σİ漢\u0301", "The", "'S", "12", "<|endoftext|>"]
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, *("".join(generator.choices(parts, k=n % 30)) for n in range(1500))]
     rows = [*enumerate(texts), (None, "no id"), (3, "a"), (3, "a")]
     pieces = cut_into_pieces(frame(DOCUMENTS, *rows).coalesce(1), vocabulary_path(PACKING_VOCABULARY), 64, end_id=1)

@@ -60,7 +60,8 @@ def test_a_long_text_is_judged_by_all_of_it(documents, network):
 def test_odd_texts_get_scores_that_do_not_depend_on_their_neighbours(documents, network):
     scores = evaluate(documents(*ODD_TEXTS), quality_score("text", network))
     assert all(0 <= score <= 1 for score in scores) and scores[0] == pytest.approx(scores[1])
-    assert evaluate(documents(*ODD_TEXTS[::-1]), quality_score("text", network)) == pytest.approx(scores[::-1], abs=1e-5)
+    backwards = evaluate(documents(*ODD_TEXTS[::-1]), quality_score("text", network))
+    assert backwards == pytest.approx(scores[::-1], abs=1e-5)
 
 
 def test_the_filter_keeps_whole_rows_and_repeats(frame, network):
@@ -73,7 +74,8 @@ def test_the_filter_keeps_whole_rows_and_repeats(frame, network):
 @pytest.mark.parametrize(("labels", "share"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_smoothed_share(frame, documents, labels, share):
     docs = documents("one text", "another")
-    assert evaluate(docs, quality_score("text", train_classifier(docs, frame(LABELS, *labels)))) == pytest.approx([share] * 2)
+    constant = train_classifier(docs, frame(LABELS, *labels))
+    assert evaluate(docs, quality_score("text", constant)) == pytest.approx([share] * 2)
 
 
 def test_held_out_documents_are_classified_well_and_their_labels_are_never_used(spark, sample_tables, tmp_path):
@@ -84,5 +86,6 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_never_used(
 
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    read_table(spark, sample_tables, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    texts = read_table(spark, sample_tables, "documents").select("doc_id", "text")
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
     assert_rows(quality_scores(spark, str(tmp_path)), scores)

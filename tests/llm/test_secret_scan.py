@@ -40,9 +40,9 @@ def test_pattern_spans_equal_those_of_the_plain_patterns(documents):
 
 def test_random_keys_are_found_among_many_more_identifiers(documents):
     generator = random.Random(2)
-    keys = ["".join(generator.choices(alphabet, k=size)) for alphabet in ENCODINGS.values() for size in [32, 40, 64] * 8]
+    keys = ["".join(generator.choices(alphabet, k=n)) for alphabet in ENCODINGS.values() for n in [32, 40, 64] * 8]
     styles = ("".join, "_".join, "/".join, lambda words: "".join(words) + "2024")
-    names = [style([word.title() for word in generator.sample(WORDS, size)]) for style in styles for size in [5, 8] * 200]
+    names = [style([word.title() for word in generator.sample(WORDS, n)]) for style in styles for n in [5, 8] * 200]
     found = evaluate(scan_secrets(documents(*(f"é {token}." for token in keys + names))), F.col("spans"))
     flagged = [("random", 2, 2 + len(token)) in spans for token, spans in zip(keys + names, found)]
     assert sum(flagged[: len(keys)]) >= 0.93 * len(keys)
@@ -52,7 +52,8 @@ def test_random_keys_are_found_among_many_more_identifiers(documents):
 def test_a_key_is_found_inside_a_path(documents):
     key = "q7Zk2LpX9vB4nT1cW8yHs3Df6Gj0RmEa"
     text = f"https://files.example/shared/shared/documents/settings/settings/{key}/settings"
-    assert evaluate(scan_secrets(documents(text)), F.col("spans")) == [[("random", text.index(key), text.index(key) + 32)]]
+    [[(kind, start, end)]] = evaluate(scan_secrets(documents(text)), F.col("spans"))
+    assert (kind, text[start:end]) == ("random", key)
 
 
 @pytest.mark.parametrize(
@@ -69,7 +70,8 @@ def test_each_test_rejects_its_own_kind_of_order(token, test):
 
 
 def test_the_smallest_alphabet_is_inferred_and_plain_words_have_none():
-    assert [examine(token).encoding for token in ("0af3", "AZ27", "az09", "aZ0+")] == ["hex", "base32", "base36", "base64"]
+    encodings = {"0af3": "hex", "AZ27": "base32", "az09": "base36", "aZ0+": "base64"}
+    assert {token: examine(token).encoding for token in encodings} == encodings
     assert [examine(token) for token in ("onlysmallletters", "1234567890", "a+b_C")] == [None] * 3
 
 
