@@ -60,7 +60,7 @@ class Database:
         """Whether there is such a table or view. A published table that the catalog has forgotten is entered again."""
         if self.spark.catalog.tableExists(self.qualified(table)):
             return True
-        if was_published := exists(self.spark, f"{self.path(table)}/{_PUBLISHED}"):
+        if was_published := self._was_published(table):
             self.publish(table, self.versions(table).version())
         return was_published
 
@@ -106,6 +106,9 @@ class Database:
         self.spark.catalog.recoverPartitions(name)
         return self.spark.table(name)
 
+    def _was_published(self, table: str) -> bool:
+        return exists(self.spark, f"{self.path(table)}/{_PUBLISHED}")
+
     def _point_at(self, table: str, folder: str, schema: StructType) -> DataFrame:
         """An unpartitioned table with the same columns switches over in one catalog call, so readers never miss it."""
         name, catalog = self.qualified(table), self.spark.catalog
@@ -143,6 +146,8 @@ class Database:
     def add_columns(self, table: str, columns: str) -> None:
         """Add nullable columns, given as DDL. No file is rewritten; stored rows read null there."""
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS ({columns})")
+        if self._was_published(table):
+            self.versions(table).add_columns(columns)
 
     def truncate(self, table: str) -> None:
         """Empty a table and keep its schema. Spark refuses TRUNCATE on external tables, hence the overwrite."""
