@@ -19,7 +19,7 @@ FILTER_WIDTH = 8
 CHUNK_STEP = CHUNK_BYTES - FILTER_WIDTH + 1
 # Fills the last chunk of a text. This byte never occurs in UTF-8.
 PADDING = 0xFF
-_EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 8, 32, 16
+_SYMBOLS, _EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 2 * 256, 8, 32, 16
 # So many chunks at a time keep the work arrays within the processor's cache.
 _CHUNKS_PER_BLOCK = 32
 
@@ -41,7 +41,7 @@ def cut_chunks(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> n
 
 @dataclass(frozen=True, eq=False)
 class ByteConvNet:
-    """The network's weights, about 20 KB in all."""
+    """The network's weights, about 30 KB in all."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -59,7 +59,7 @@ class ByteConvNet:
 
         window = FILTER_WIDTH * _EMBEDDING_SIZE
         return cls(
-            embedding=drawn(256, _EMBEDDING_SIZE, 0.1),
+            embedding=drawn(_SYMBOLS, _EMBEDDING_SIZE, 0.1),
             filters=drawn(window, _FILTERS, window**-0.5),
             hidden=drawn(_FILTERS, _HIDDEN_UNITS, _FILTERS**-0.5),
             hidden_bias=np.zeros(_HIDDEN_UNITS, np.float32),
@@ -69,13 +69,14 @@ class ByteConvNet:
 
     def probabilities(self, chunks: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each text, where ``owners`` numbers the text of each chunk."""
-        blocks = np.split(chunks, range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK))
+        blocks = np.split(_symbols(chunks), range(_CHUNKS_PER_BLOCK, len(chunks), _CHUNKS_PER_BLOCK))
         pooled = np.vstack([self._respond(self._windows(block)).max(axis=0) for block in blocks])
         return self._combine(self._activate(pooled), _shares(chunks, owners), owners)
 
     def gradients(self, chunks: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> Self:
         """The gradient of the texts' mean cross-entropy with respect to each weight."""
-        windows, shares = self._windows(chunks), _shares(chunks, owners)
+        symbols, shares = _symbols(chunks), _shares(chunks, owners)
+        windows = self._windows(symbols)
         responses = self._respond(windows)
         pooled, strongest = responses.max(axis=0), responses.argmax(axis=0)
         units = self._activate(pooled)
@@ -86,9 +87,9 @@ class ByteConvNet:
         # Only the window with the strongest response to a filter takes part in its gradient.
         rows = np.arange(len(chunks))[:, None]
         at_windows = (at_pooled[:, :, None] * self.filters.T).reshape(-1, _EMBEDDING_SIZE)
-        window_bytes = sliding_window_view(chunks, FILTER_WIDTH, axis=1)[rows, strongest].ravel()
+        in_windows = sliding_window_view(symbols, FILTER_WIDTH, axis=1)[rows, strongest].ravel()
         return type(self)(
-            embedding=np.stack([np.bincount(window_bytes, column, 256) for column in at_windows.T], axis=1),
+            embedding=np.stack([np.bincount(in_windows, column, _SYMBOLS) for column in at_windows.T], axis=1),
             filters=np.einsum("cfw,cf->wf", windows[strongest, rows], at_pooled),
             hidden=pooled.T @ at_units,
             hidden_bias=at_units.sum(axis=0),
@@ -96,9 +97,9 @@ class ByteConvNet:
             output_bias=at_votes.sum(keepdims=True),
         )
 
-    def _windows(self, chunks: np.ndarray) -> np.ndarray:
+    def _windows(self, symbols: np.ndarray) -> np.ndarray:
         """The embedded bytes under the filter, by position and chunk."""
-        embedded = self.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
+        embedded = self.embedding.take(symbols, axis=0).reshape(len(symbols), -1)
         windows = sliding_window_view(embedded, FILTER_WIDTH * _EMBEDDING_SIZE, axis=1)[:, ::_EMBEDDING_SIZE]
         return np.ascontiguousarray(windows.transpose(1, 0, 2))
 
@@ -113,6 +114,21 @@ class ByteConvNet:
         return (1 + np.tanh(logits / 2)) / 2
 
 
+def _symbols(chunks: np.ndarray) -> np.ndarray:
+    """Each byte, plus 256 if the seven bytes from there on have occurred earlier in the chunk.
+
+    Filters are too narrow to see repetition, so without this mark it takes thousands of labels to learn.
+    """
+    eight_bytes = np.ascontiguousarray(sliding_window_view(chunks, 8, axis=1)).view("<u8")[:, :, 0]
+    # The eighth byte makes room for the place, so that one sort brings repeats together in text order.
+    ordered = np.sort(eight_bytes << 8 | np.arange(eight_bytes.shape[1], dtype=np.uint64), axis=1)
+    rows, ranks = np.nonzero(ordered[:, 1:] >> 8 == ordered[:, :-1] >> 8)
+    places = ordered[rows, ranks + 1].astype(np.uint8)
+    symbols = chunks.astype(np.int16)
+    symbols[rows, places] += 256 * (chunks[rows, places] != PADDING)
+    return symbols
+
+
 def _shares(chunks: np.ndarray, owners: np.ndarray) -> np.ndarray:
     lengths = np.maximum((chunks != PADDING).sum(axis=1), 1)
     return lengths / np.bincount(owners, lengths)[owners]

@@ -82,7 +82,7 @@ def test_held_out_documents_are_classified_well_and_their_labels_are_never_used(
     labels = read_table(spark, sample_tables, "labels")
     scores = quality_scores(spark, sample_tables)
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
-    assert np.mean([row.predicted == row.quality for row in held_out]) >= 0.95
+    assert np.mean([row.predicted == row.quality for row in held_out]) >= 0.98
 
     flipped = F.when(is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
