@@ -4,7 +4,9 @@
 2. A text with too many private shingles to reach the threshold with any other takes no further part.
 3. The others are signed, and each is posted under just enough of its rarest signatures to keep the guarantee. So a line
    or passage that many documents share does not bring them together.
-4. Texts posted under the same signature are compared exactly.
+4. The texts under a signature form a block, named after its hub: the one with the fewest private shingles. Near copies
+   share many signatures but few hubs, so blocks with the same hub are merged.
+5. Texts in a block are compared exactly.
 
 None of these steps can lose a link. In all functions here, ``docs`` has ``doc_id`` and ``text``, is read more than once
 and so must give the same rows each time. A null or blank text has no shingles and links with nothing, not even with its
@@ -20,14 +22,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.llm.linkage import link_groups, with_groups
 from lakeworks.llm.partenum import PARTS_PER_GROUP, PartEnum
+from lakeworks.llm.set_tiles import all_links, reaches, spanning_links
 from lakeworks.llm.shingles import count_private_shingles, has_words, shingle_set
 from lakeworks.operators.joins import splittable_join
 from lakeworks.operators.schemas import quoted
 from lakeworks.sources.storage import materialize, scratch_folder, temporary_folder
 
-# The texts under one signature are split into tiles of about this many, each compared in a task of its own.
-_TILE_SIZE = 256
-
 
 class JaccardLinks(NamedTuple):
     """``members`` gives each ``doc_id`` the ``text_id`` of its text: the smallest id that has this text.
@@ -44,9 +44,8 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Ja
     results = scratch_folder(docs.sparkSession, "jaccard_links")
     with temporary_folder(docs.sparkSession, "signatures") as folder:
         index = _Index.build(docs, threshold, width, folder)
-        sizes = index.postings.groupBy("signature").agg(F.count("*").alias("posted"))
-        posted = splittable_join(index.postings, sizes, ["signature"])
-        pairs = index.verify(index.pair_up(posted, posted, F.expr("x.node < y.node")))
+        hubs = index.blocks.selectExpr("block", "block AS node", "hub_size AS size").distinct()
+        pairs = all_links(index.blocks.select(*hubs.columns).union(hubs), index.linkable, index.threshold).distinct()
         for end in ("a", "b"):
             pairs = splittable_join(pairs, index.sets.selectExpr(f"node AS {end}", f"first_id AS text_{end}"), [end])
         ids = F.sort_array(F.array("text_a", "text_b"))
@@ -94,15 +93,15 @@ class _Index:
     """The tables of one join, stored under ``folder``.
 
     ``members`` has each row's ``doc_id`` and the ``digest`` of its text. ``sets`` has, per digest, its ``node`` number,
-    ``first_id``, ``size``, number of ``private`` shingles and, if it can link at all, its ``shingles``. ``postings``
-    lists nodes, with their size and private count, under signatures.
+    ``first_id``, ``size``, number of ``private`` shingles and, if it can link at all, its ``shingles``. ``blocks``
+    lists the nodes of each ``block`` other than its hub, and whether each ``may_reach_hub``.
     """
 
     threshold: Fraction
     folder: str
     members: DataFrame
     sets: DataFrame
-    postings: DataFrame
+    blocks: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, similarity: float, width: int, folder: str) -> Self:
@@ -119,7 +118,7 @@ class _Index:
         private = count_private_shingles(texts.join(nodes, "digest"), width, nodes.agg(F.sum("bytes")).first()[0] or 0)
         counted = nodes.join(private, "node", "left").fillna({"private": 0})
         # The best partner that a text could have consists of just its other shingles.
-        can_link = _reaches(threshold, F.expr("size - private"), F.expr("size + size - private"))
+        can_link = reaches(threshold, F.expr("size - private"), F.expr("size + size - private"))
         shingled = (
             texts.join(counted, "digest")
             .select("digest", "node", "first_id", "private", shingle_set("text", width).alias("shingles"))
@@ -127,68 +126,60 @@ class _Index:
             .withColumn("shingles", F.when(can_link, F.col("shingles")))
         )
         sets = materialize(shingled, f"{folder}/sets")
-        return cls(threshold, folder, members, sets, materialize(_post(sets, threshold), f"{folder}/postings"))
-
-    def pair_up(self, askers: DataFrame, posted: DataFrame, condition: Column) -> DataFrame:
-        """The nodes ``a`` and ``b`` of postings ``x`` and ``y`` that share a signature and meet ``condition``."""
-        tiles = F.ceil(F.col("posted") / _TILE_SIZE)
-        x = askers.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).alias("x")
-        y = posted.withColumn("tile", F.pmod(F.xxhash64("node"), tiles)).alias("y")
-        return self._candidates(x.join(y, ["signature", "tile"]).where(condition))
-
-    def verify(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that reach the threshold, with their ``jaccard``."""
-        linkable = self.sets.where("shingles IS NOT NULL")
-        for end in ("a", "b"):
-            sets = linkable.selectExpr(f"node AS {end}", f"shingles AS set_{end}")
-            candidates = splittable_join(candidates, sets, [end], "inner")
-        overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-        sizes = F.size("set_a").cast("long") + F.size("set_b")
-        links = candidates.where(_reaches(self.threshold, overlap, sizes))
-        return links.select("a", "b", (overlap / (sizes - overlap)).alias("jaccard"))
+        postings = materialize(_post(sets, threshold), f"{folder}/postings")
+        return cls(threshold, folder, members, sets, materialize(_blocks(postings, threshold), f"{folder}/blocks"))
+
+    @property
+    def linkable(self) -> DataFrame:
+        """The sets that have their shingles."""
+        return self.sets.where("shingles IS NOT NULL")
 
     def grouped_texts(self) -> DataFrame:
         """The ``sets``, without shingles, with the ``group`` that links connect each to.
 
-        Every text is first compared with just one hub per signature, which joins a family of near copies at a cost in
-        proportion to its size. After that, only pairs from different groups can still change the result.
+        Every text is first compared with just its hubs, which joins a family of near copies at a cost in proportion to
+        its size. After that, only texts outside the largest group of a block can still change the result.
         """
-        hubs = self.postings.groupBy("signature").agg(F.min(F.struct("private", "node", "size")).alias("y"))
-        spokes = splittable_join(self.postings, hubs, ["signature"]).selectExpr("struct(private, node, size) AS x", "y")
-        first_links = self.verify(self._candidates(spokes.where("x.node != y.node"))).select("a", "b")
-        first_links = materialize(first_links, f"{self.folder}/first_links")
+        first_links = materialize(self._links_to_hubs(), f"{self.folder}/first_links")
         groups = link_groups(first_links, f"{self.folder}/first_groups")
-
-        later_links = materialize(self.verify(self._across(groups)).select("a", "b"), f"{self.folder}/later_links")
-        if not later_links.isEmpty():
-            groups = link_groups(first_links.union(later_links), f"{self.folder}/groups")
+        unsettled = materialize(self._unsettled_blocks(groups), f"{self.folder}/unsettled")
+        later_links = spanning_links(unsettled, self.linkable, self.threshold)
+        groups = link_groups(first_links.union(later_links), f"{self.folder}/groups")
         return with_groups(self.sets.drop("shingles"), groups)
 
-    def _across(self, groups: DataFrame) -> DataFrame:
-        """The candidates from different groups. The largest group under a signature is only asked, and never asks."""
-        grouped = with_groups(self.postings, groups)
+    def _links_to_hubs(self) -> DataFrame:
+        pairs = self.blocks.where("may_reach_hub").selectExpr("block AS a", "node AS b")
+        for end in ("a", "b"):
+            sets = self.linkable.selectExpr(f"node AS {end}", f"shingles AS set_{end}")
+            pairs = splittable_join(pairs, sets, [end], "inner")
+        overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+        sizes = F.size("set_a").cast("long") + F.size("set_b")
+        return pairs.where(reaches(self.threshold, overlap, sizes)).select("a", "b")
+
+    def _unsettled_blocks(self, groups: DataFrame) -> DataFrame:
+        """The blocks that hold several groups. A member ``asks`` unless it is in the largest."""
+        grouped = with_groups(self.blocks, groups)
         mixed = (
-            grouped.groupBy("signature", "group")
+            grouped.groupBy("block", "group")
             .count()
-            .groupBy("signature")
-            .agg(F.sum("count").alias("posted"), F.max(F.struct("count", "group")).alias("largest"))
-            .where("largest.count < posted")
+            .groupBy("block")
+            .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group"))["group"].alias("largest"))
+            .where("groups > 1")
         )
-        asks = (F.col("group") != F.col("largest.group")).alias("asks")
-        in_mixed = splittable_join(grouped, mixed, ["signature"], "inner").select(*grouped.columns, "posted", asks)
-        posted = materialize(in_mixed, f"{self.folder}/mixed_postings")
-        return self.pair_up(posted.where("asks"), posted, F.expr("NOT y.asks OR x.group < y.group"))
+        members = splittable_join(grouped, mixed, ["block"], "inner")
+        return members.selectExpr("block", "node", "size", "group != largest AS asks")
 
-    def _candidates(self, pairs: DataFrame) -> DataFrame:
-        """The distinct nodes ``a`` < ``b`` of those pairs ``x``, ``y`` that would link if they shared all they can."""
-        overlap = F.expr("least(x.size - x.private, y.size - y.private)")
-        possible = pairs.where(_reaches(self.threshold, overlap, F.expr("x.size + y.size")))
-        return possible.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
 
-
-def _reaches(threshold: Fraction, overlap: Column, sizes: Column) -> Column:
-    """Whether two sets with this overlap, whose sizes add up to ``sizes``, reach the threshold."""
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+def _blocks(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    hubs = postings.groupBy("signature").agg(F.min(F.struct("private", "node", "size")).alias("hub"))
+    most_shared = F.expr("least(size - private, hub.size - hub.private)")
+    return (
+        splittable_join(postings, hubs, ["signature"])
+        .where("node != hub.node")
+        .withColumn("may_reach_hub", reaches(threshold, most_shared, F.expr("size + hub.size")))
+        .selectExpr("hub.node AS block", "hub.size AS hub_size", "node", "size", "may_reach_hub")
+        .distinct()
+    )
 
 
 def _post(sets: DataFrame, threshold: Fraction) -> DataFrame:

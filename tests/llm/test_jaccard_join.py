@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeworks.llm import jaccard_join as join_module
+from lakeworks.llm import set_tiles
 from lakeworks.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
 from lakeworks.llm.partenum import PartEnum
 from lakeworks.llm.shingles import count_private_shingles
@@ -45,7 +45,7 @@ def texts() -> list[str | None]:
 
 @pytest.mark.parametrize(("threshold", "width"), [(Fraction(3, 4), 5), (Fraction(2, 5), 2), (Fraction(1), 5)])
 def test_the_join_finds_exactly_the_pairs_of_brute_force(documents, texts, threshold, width, monkeypatch):
-    monkeypatch.setattr(join_module, "_TILE_SIZE", 8)
+    monkeypatch.setattr(set_tiles, "_SETS_PER_TILE", 8)
     members, pairs = jaccard_join(documents(*texts, texts[-1]), float(threshold), width)
     assert_rows(pairs, all_links(texts, threshold, width))
     assert_rows(members, [*((n, n) for n in range(len(texts))), (len(texts), len(texts) - 1)])
