@@ -13,11 +13,13 @@ and so must give the same rows each time. A null or blank text has no shingles a
 copies. Each row is judged by its own text, even if its id is null or repeated. An empty table gives no rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.llm.linkage import link_groups, with_groups
@@ -28,6 +30,8 @@ from lakeworks.operators.joins import splittable_join
 from lakeworks.operators.schemas import quoted
 from lakeworks.sources.storage import materialize, scratch_folder, temporary_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class JaccardLinks(NamedTuple):
     """``members`` gives each ``doc_id`` the ``text_id`` of its text: the smallest id that has this text.
@@ -42,7 +46,7 @@ class JaccardLinks(NamedTuple):
 def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> JaccardLinks:
     """Every link between different texts. Near copies make many, which ``near_duplicate_groups`` never lists."""
     results = scratch_folder(docs.sparkSession, "jaccard_links")
-    with temporary_folder(docs.sparkSession, "signatures") as folder:
+    with _workspace(docs.sparkSession) as folder:
         index = _Index.build(docs, threshold, width, folder)
         hubs = index.blocks.selectExpr("block", "block AS node", "hub_size AS size").distinct()
         pairs = all_links(index.blocks.select(*hubs.columns).union(hubs), index.linkable, index.threshold).distinct()
@@ -59,7 +63,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> Ja
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a chain of links reaches."""
-    with temporary_folder(docs.sparkSession, "signatures") as folder:
+    with _workspace(docs.sparkSession) as folder:
         index = _Index.build(docs, threshold, width, folder)
         texts = index.grouped_texts()
         names = texts.groupBy("group").agg(F.min("first_id").alias("name"))
@@ -73,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 
     A null id is larger than all others. Rows with equal ids are told apart by their other values.
     """
-    with temporary_folder(docs.sparkSession, "signatures") as folder:
+    with _workspace(docs.sparkSession) as folder:
         first_text = F.min_by("digest", F.struct(F.isnull("first_id"), "first_id", "digest")).alias("digest")
         chosen = _Index.build(docs, threshold, width, folder).grouped_texts().groupBy("group").agg(first_text)
         kept_texts = materialize(chosen, f"{scratch_folder(docs.sparkSession, 'near_duplicates')}/kept")
@@ -84,6 +88,18 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
     return rows.join(kept_texts, "digest", "semi").select("row.*").union(docs.where(~worded))
 
 
+@contextmanager
+def _workspace(spark: SparkSession) -> Iterator[str]:
+    """A temporary folder for the steps' tables, in which each step's shuffle files go as soon as it is stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        with temporary_folder(spark, "signatures") as folder:
+            yield folder
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _digest() -> Column:
     return F.when(has_words(F.col("text")), F.unhex(F.sha2("text", 256)))
 
