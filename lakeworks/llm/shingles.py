@@ -18,6 +18,7 @@ from lakeworks.llm.hashing import window_hashes
 _TEXT_BYTES_PER_BUCKET = 12 << 20
 # Owns a shingle that is already known to be in several texts.
 _SEVERAL = -1
+_COMMON_SLOTS = 1 << 16
 
 
 def has_words(text: Column) -> Column:
@@ -37,8 +38,8 @@ def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> Dat
     """For each ``node`` whose ``text`` has any, the number of ``private`` shingles: those that no other text has.
 
     Shingles meet in buckets of bounded size, chosen by one half of their hash, and are compared by the other half. A
-    chance agreement can only lower a count. They travel as arrays rather than rows, and a common shingle only once
-    per slice of texts. ``text_bytes`` is the size of all texts.
+    chance agreement can only lower a count. They travel as arrays rather than rows, and a task sends a common
+    shingle about once. ``text_bytes`` is the size of all texts.
     """
     ship_package(texts.sparkSession)
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), 1)
@@ -75,13 +76,18 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _deal_shingles(width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Each slot holds the last common shingle sent that falls in it. To begin with, it holds one that does not.
+    sent = np.arange(_COMMON_SLOTS) + 1
     for batch in batches:
         for part in slices(batch["text"], 2 * SLICE_SIZE):
             hashes, bounds = _shingle_hashes(batch["text"][part], width)
-            nodes = np.repeat(batch["node"][part].to_numpy(), np.diff(bounds))
+            is_news = sent[hashes % _COMMON_SLOTS] != hashes
+            nodes, hashes = np.repeat(batch["node"][part].to_numpy(), np.diff(bounds))[is_news], hashes[is_news]
+
             order = np.argsort(hashes)
             repeats = np.flatnonzero(~run_starts(hashes[order]))
-            nodes[order[repeats - 1]] = _SEVERAL
+            nodes[order[repeats - 1]], common = _SEVERAL, hashes[order[repeats]]
+            sent[common % _COMMON_SLOTS] = common
             nodes, hashes = np.delete(nodes, order[repeats]), np.delete(hashes, order[repeats])
             yield from _bundles((hashes >> 32) % buckets, nodes=nodes, marks=hashes.astype(np.int32)).to_batches()
 
