@@ -215,6 +215,6 @@ def _post(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .repartition("node", "band")
         .withColumn("cost", place_in_group.isin(1, PARTS_PER_GROUP).cast("int"))
         .withColumn("cost_before", F.sum("cost").over(so_far) - F.col("cost"))
-        .where("cost_before <= max_distance AND signers IS NOT NULL")
+        .where("cost_before <= tolerance AND signers IS NOT NULL")
         .select("signature", "node", "size", "private")
     )

@@ -20,7 +20,7 @@ from lakeworks.llm.hashing import scramble
 PARTS_PER_GROUP = 3
 # Having more groups than the guarantee needs lets a set do without its commonest signatures.
 _SPARE_GROUPS = 1.5
-_FIELDS = {"signature": np.int64, "band": np.int32, "group": np.int32, "max_distance": np.int32}
+_FIELDS = {"signature": np.int64, "band": np.int32, "group": np.int32, "tolerance": np.int32}
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,9 @@ class PartEnum:
         """For a non-empty set of 64-bit hashes, each ``signature`` with the ``band`` and ``group`` that it comes from.
 
         A pair meets in the band of its larger set, so a set signs in every band that can hold a larger partner.
-        ``max_distance`` is the most features in which it can differ from a partner there.
+        Of its signatures there, any will do that ``tolerance`` differences cannot all spoil.
         """
-        fields = "signature: long, band: int, group: int, max_distance: int"
+        fields = "signature: long, band: int, group: int, tolerance: int"
         return apply_in_slices(self._sign_sets, features, f"array<struct<{fields}>>")
 
     def _sign_sets(self, sets: pa.Array) -> pa.Array:
@@ -61,10 +61,12 @@ class PartEnum:
         subset_names = scramble(np.arange(contents.size) + (band << 40)).reshape(contents.shape)
         signatures = scramble(contents.sum(axis=1, keepdims=True) - contents + subset_names).view(np.int64)
         is_filled = sizes.sum(axis=1, keepdims=True) > sizes
-        # Unrelated sets agree on empty subsets. Those are needed only if a partner could spoil all the filled ones.
-        differences_to_spoil = np.minimum((sizes > 0).sum(axis=1), 2).sum()
-        group, subset = np.nonzero(is_filled | (differences_to_spoil <= max_distance))
-        return np.stack(np.broadcast_arrays(signatures[group, subset], band, group, max_distance))
+        # Unrelated sets agree on empty subsets, so those are signed only if a partner could spoil all the filled ones.
+        # That partner may have signed either kind, so such a set needs every signature that it has.
+        needs_all = np.minimum((sizes > 0).sum(axis=1), 2).sum() <= max_distance
+        group, subset = np.nonzero(is_filled | needs_all)
+        tolerance = 2 * groups if needs_all else max_distance
+        return np.stack(np.broadcast_arrays(signatures[group, subset], band, group, tolerance))
 
     def _max_distance(self, size: int, other_size: int) -> int:
         """The largest symmetric difference at which sets of these sizes still reach the threshold."""

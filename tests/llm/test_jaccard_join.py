@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.llm import set_tiles
-from lakeworks.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicate_groups
+from lakeworks.llm.jaccard_join import _post, drop_near_duplicates, jaccard_join, near_duplicate_groups
 from lakeworks.llm.partenum import PartEnum
 from lakeworks.llm.shingles import count_private_shingles
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, connected_sets, evaluate, prose
@@ -70,6 +70,13 @@ def test_sets_at_the_threshold_share_a_signature_and_unrelated_ones_rarely_do(fr
     assert sum(bool(a & b) for a, b in zip(first, second[1:])) < 5
 
 
+def test_a_set_whose_features_all_fall_in_one_part_still_meets_its_partner(frame):
+    # In this band there are six parts. The empty subsets of the first set are rare, but the second never signs them.
+    sets = frame("node long, size long, private long, shingles array<long>", (1, 3, 0, [6, 12, 18]))
+    postings = _post(sets.union(sets.selectExpr("2", "4", "0", "array_append(shingles, 1L)")), Fraction(3, 4))
+    assert not postings.groupBy("signature").count().where("count = 2").isEmpty()
+
+
 def test_private_shingles_are_counted_across_buckets(documents, texts):
     sets = [shingles(text) for text in texts[:120]]
     counts = [(n, len(own.difference(*sets[:n], *sets[n + 1 :]))) for n, own in enumerate(sets)]
