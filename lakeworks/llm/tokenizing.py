@@ -2,21 +2,25 @@
 
 import os
 from functools import lru_cache
-from itertools import batched
+from itertools import chain, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lakeworks.llm.arrow import byte_strings, utf8_bytes
+from lakeworks.llm.arrow import bounds_of, byte_strings, utf8_bytes
 
 # Token ids as they are stored and hashed.
 TOKEN_ID = np.dtype("<u4")
-# About 100 MB of remembered words per Python worker.
-_MAX_KNOWN_WORDS, _MAX_KNOWN_WORD_LENGTH = 600_000, 32
-_WORDS_PER_CALL = 4096
-_SPACE, _DELETE = 0x20, 0x7F
+# About 80 MB of remembered words per Python worker.
+_MAX_KNOWN_WORDS, _MAX_KNOWN_WORD_BYTES = 600_000, 32
+# The library takes words about twice as fast in strings of this many as one by one.
+_WORDS_PER_STRING = 128
+# The first bytes of UTF-8 characters that may be white space or a control character.
+_BEGINS_BLANK = np.isin(np.arange(256), [*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -27,42 +31,60 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 def encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and the bounds between texts. Null is empty, and no special tokens are added.
 
-    ``definition`` is a tokenizer's JSON. Its pre-tokenizer must end a piece before the space that follows a word,
-    and must treat the start of a text like any other place, as the usual byte-level ones do.
+    ``definition`` is a tokenizer's JSON. Its pre-tokenizer must begin a new piece at the space before a word, and must
+    treat the start of a text like any other place, as the usual byte-level ones do.
     """
     data, bounds = utf8_bytes(texts)
-    is_visible = (data > _SPACE) & (data < _DELETE)
-    beside_a_word = np.flatnonzero((data[1:-1] == _SPACE) & (is_visible[:-2] | is_visible[2:])) + 1
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[beside_a_word] = True
-    # A space that ends a text is not beside the word that begins the next.
-    is_cut[np.maximum(bounds - 1, 0)] = False
+    is_cut = _spaces_before_words(data, bounds)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = byte_strings(data, cuts).cast(pa.string()).dictionary_encode()
-    encoded = pa.array(_word_encoder(definition).encode(words.dictionary.to_pylist()), pa.large_binary())
-    id_bytes, word_bounds = utf8_bytes(encoded.take(words.indices))
+    words = byte_strings(data, cuts).dictionary_encode()
+    id_bytes, word_bounds = utf8_bytes(_word_encoder(definition).encode(words.dictionary).take(words.indices))
     return id_bytes.view(TOKEN_ID), word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
 
 
+def _spaces_before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks, among all places up to the end, each space that a visible character of the same text follows."""
+    marks = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    marks[spaces] = ~_BEGINS_BLANK[data[spaces + 1]]
+    marks[bounds - 1] = False
+    return marks
+
+
 class _WordEncoder:
     def __init__(self, definition: str):
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[str, bytes] = {}
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as bytes. Frequent words come early in any corpus, so the first are remembered."""
-        encoded = list(map(self._known.get, words))
-        for places in batched((place for place, ids in enumerate(encoded) if ids is None), _WORDS_PER_CALL):
-            unknown = [words[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            for place, word, encoding in zip(places, unknown, encodings):
-                encoded[place] = ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(self._known) < _MAX_KNOWN_WORDS and len(word) <= _MAX_KNOWN_WORD_LENGTH:
-                    self._known[word] = ids
-        return encoded
+        spellings = words.to_numpy(zero_copy_only=False)
+        encoded = np.fromiter(map(self._known.get, spellings), object, len(words))
+        unknown = np.flatnonzero(np.equal(encoded, None))
+        if len(unknown):
+            encoded[unknown] = self._ask_library(words.take(unknown)).to_numpy(zero_copy_only=False)
+            short = unknown[pc.binary_length(words).to_numpy()[unknown] <= _MAX_KNOWN_WORD_BYTES]
+            self._known.update(islice(zip(spellings[short], encoded[short]), _MAX_KNOWN_WORDS - len(self._known)))
+        return pa.array(encoded, pa.large_binary())
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        """Encode the words strung together where that is harmless, and tell their tokens apart by the offsets."""
+        data, bounds = utf8_bytes(words)
+        begins_string = ~_spaces_before_words(data, bounds)[bounds]
+        begins_string[::_WORDS_PER_STRING] = True
+        strings = byte_strings(data, bounds[begins_string]).cast(pa.string()).to_pylist()
+        encodings = self._tokenizer.encode_batch(strings, add_special_tokens=False)
+
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+        ends = np.fromiter(map(itemgetter(1), chain.from_iterable(each.offsets for each in encodings)), np.int64)
+        characters_before = bounds_of(pc.utf8_length(words.cast(pa.string())).to_numpy())
+        ends += np.repeat(characters_before[begins_string][:-1], list(map(len, encodings)))
+        return byte_strings(ids.view(np.uint8), np.searchsorted(ends, characters_before, "right") * TOKEN_ID.itemsize)
 
 
 # A Python worker outlives its tasks, and keeps the tokenizer that it used last.
