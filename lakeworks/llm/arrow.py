@@ -39,8 +39,8 @@ def ship_package(spark: SparkSession) -> None:
 def apply_in_slices(compute: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
     """``compute``, which gives one result per value, applied to a column of texts or lists slice by slice.
 
-    Lists can be several times the size of their input, so they go back to Spark as each slice is done. Other results go
-    back per batch, which lets Spark run all such functions of a projection in one Python worker.
+    Nested results can be several times the size of their input, so they go back to Spark as each slice is done. Others
+    go back per batch, which lets Spark run all such functions of a projection in one Python worker.
     """
     ship_package(SparkSession.active())
 
@@ -52,7 +52,7 @@ def apply_in_slices(compute: Callable[[pa.Array], pa.Array], column: Column | st
     def per_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(per_slice([batch])))
 
-    return F.arrow_udf(per_slice if result_type.startswith("array") else per_batch, result_type)(column)
+    return F.arrow_udf(per_slice if result_type.startswith(("array", "struct")) else per_batch, result_type)(column)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:

@@ -5,11 +5,10 @@ that table. A token may hold only part of a character, so tokens are joined as b
 """
 
 import base64
-import hashlib
 import json
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
 from typing import Self
 
@@ -82,6 +81,19 @@ class ByteBpe:
         """The text that the ids stand for, with U+FFFD for a character of which they hold only a part."""
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids``, as little-endian unsigned 32-bit integers, and the bytes that they are ``decoded`` to.
+
+        Taking both steps in one pass checks that a corpus is encoded without loss, in one Python worker per task.
+        """
+        return apply_in_slices(self._round_trip, text, "struct<ids: binary, decoded: binary>")
+
+    def _round_trip(self, texts: pa.Array) -> pa.Array:
+        id_lists = self._encode(texts)
+        ids, bounds = id_lists.values.to_numpy().astype(TOKEN_ID), id_lists.offsets.to_numpy()
+        packed = byte_strings(ids.view(np.uint8), bounds * TOKEN_ID.itemsize)
+        return pa.StructArray.from_arrays([packed, self._decode(id_lists)], ["ids", "decoded"])
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         ids, bounds = encode_texts(self.definition, texts)
         return lists(ids.astype(np.int32), bounds)
@@ -111,18 +123,7 @@ class ByteBpe:
 def _spellings(definition: str) -> pa.Array:
     """The bytes of each id, followed by those that stand for an unknown one."""
     vocabulary = json.loads(definition)["model"]["vocab"]
-    spellings = ["�".encode()] * (max(vocabulary.values()) + 2)
+    spellings = ["\ufffd".encode()] * (max(vocabulary.values()) + 2)
     for token, number in vocabulary.items():
         spellings[number] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
     return pa.array(spellings, pa.large_binary())
-
-
-def ids_sha256(ids: Column | str) -> Column:
-    """The SHA-256, in hexadecimal, of ids written as little-endian unsigned 32-bit integers."""
-
-    def digests(id_lists: pa.Array) -> pa.Array:
-        values = pc.list_flatten(id_lists).to_numpy().astype(TOKEN_ID)
-        bounds = bounds_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds)])
-
-    return apply_in_slices(digests, ids, "string")

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import chat, pii, spans, warc
-from lakeworks.llm.byte_bpe import ByteBpe, ids_sha256
+from lakeworks.llm.byte_bpe import ByteBpe
 from lakeworks.llm.embedding_dedup import embedding_duplicates
 from lakeworks.llm.jaccard_join import near_duplicate_groups
 from lakeworks.llm.packing import cut_into_pieces, pack_pieces
 from lakeworks.llm.quality import is_held_out, quality_score, train_classifier
 from lakeworks.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, scan_secrets
-from lakeworks.llm.tokenizing import vocabulary_path
+from lakeworks.llm.tokenizing import TOKEN_ID, vocabulary_path
 from lakeworks.sources.datasets import read_table
 from lakeworks.sources.storage import scratch_folder
 
@@ -76,12 +76,12 @@ def _span_report(found: DataFrame, base: Column, kinds: tuple[str, ...]) -> Data
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     codec = ByteBpe.from_ranks(vocabulary_path(BYTE_BPE_RANKS))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("trip"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
