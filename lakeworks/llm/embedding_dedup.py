@@ -140,6 +140,8 @@ def _search_graphs(graphs: DataFrame, threshold: float, settings: SearchSettings
 
 
 def _search_graph(shard: pa.Table, asking: pa.Table, threshold: float, settings: SearchSettings) -> pa.Table:
+    if not (len(shard) and len(asking)):
+        return pa.table(dict.fromkeys(["node", "links", "root"], pa.array([], pa.int64())))
     shard, asking = shard.sort_by("place"), asking.sort_by("place")
     vectors, queries = _unit_vectors(shard), _unit_vectors(asking)
     graph = SearchGraph(vectors.astype(np.float32), _stored_layers(shard["neighbours"]))

@@ -50,7 +50,8 @@ def test_the_audit_widens_a_beam_that_is_too_narrow(vectors):
     assert narrow < 0.9 < 0.97 < wide and len(graph.layers) > 2
 
 
-def test_odd_rows_have_defined_results(frame):
+@pytest.mark.parametrize("shard_size", [1, 1000])
+def test_odd_rows_have_defined_results(frame, shard_size):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(100 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     alone += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
@@ -59,7 +60,8 @@ def test_odd_rows_have_defined_results(frame):
     rows = frame(EMBEDDINGS, *alone, *linked, (None, None, None))
     clashing = rows.withColumns(dict.fromkeys(["node", "digest", "vector", "kept", "n_links"], F.lit("x")))
     expected = [(2, 3, 2, True), (2, 3, 2, True), (3, 3, 2, False), (None, 3, 2, False), (None, 0, None, False)]
-    assert_rows(embedding_duplicates(clashing), expected + [(row[0], 0, row[0], True) for row in alone])
+    found = embedding_duplicates(clashing, settings=SearchSettings(shard_size=shard_size))
+    assert_rows(found, expected + [(row[0], 0, row[0], True) for row in alone])
 
 
 def test_an_empty_table_gives_no_rows(frame):
