@@ -7,7 +7,7 @@ import pytest
 
 from lakeworks.commands import ready_made_queries
 from lakeworks.quality.reports import QualityError
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, written_plans
 
 QUERIES = ready_made_queries()
 # These have no single right answer; test_estimates.py and test_scoring.py hold them to their promises.
