@@ -16,11 +16,15 @@ from lakeworks.sources.storage import publish_file, scratch_folder
 
 # Work arrays take tens of bytes per byte of text, so a batch is worked through in slices of about this size.
 SLICE_SIZE = 1 << 20
+# A batch exists in several copies outside the executor's heap, so Spark's default of 64 MB adds up.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE_NAME = "lakeworks-shipped.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep Arrow batches small unless their size has been set."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
     context = spark.sparkContext
     if any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
         return
@@ -42,7 +46,7 @@ def apply_in_slices(compute: Callable[[pa.Array], pa.Array], column: Column | st
     Nested results can be several times the size of their input, so they go back to Spark as each slice is done. Others
     go back per batch, which lets Spark run all such functions of a projection in one Python worker.
     """
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrow import bounds_of, flat, lists, ship_package
+from lakeworks.llm.arrow import bounds_of, flat, lists, prepare_session
 from lakeworks.llm.hnsw import BATCH, SearchGraph
 from lakeworks.llm.linkage import link_groups, unite, with_groups
 from lakeworks.operators.joins import splittable_join
@@ -54,7 +54,7 @@ def embedding_duplicates(
     gives no component its id. Other columns are ignored, and an empty table gives no rows.
     """
     spark = embeddings.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     vector = F.col("embedding").cast("array<double>")
     digest = F.when(F.col("label").isNotNull() & _has_direction(vector), _digest("label", vector))
     rows = embeddings.select("vec_id", "label", vector.alias("vector"), digest.alias("digest"))

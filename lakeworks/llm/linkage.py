@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrow import ship_package
+from lakeworks.llm.arrow import prepare_session
 from lakeworks.llm.hashing import scramble
 from lakeworks.operators.joins import splittable_join
 from lakeworks.sources.storage import materialize
@@ -41,7 +41,7 @@ def link_groups(links: DataFrame, folder: str, links_per_block: int = LINKS_PER_
 
     The passes, and so the result, are stored under ``folder``.
     """
-    ship_package(links.sparkSession)
+    prepare_session(links.sparkSession)
     edges = materialize(links.select("a", "b"), f"{folder}/links_{seed}")
     blocks = max(math.ceil(edges.count() / links_per_block), 1)
     offers = (

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrow import apply_in_slices, bounds_of, byte_strings, lists, ranges, ship_package
+from lakeworks.llm.arrow import apply_in_slices, bounds_of, byte_strings, lists, prepare_session, ranges
 from lakeworks.llm.tokenizing import TOKEN_ID, encode_texts
 from lakeworks.sources.storage import materialize, scratch_folder
 
@@ -49,7 +49,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> Da
     Every row is placed once, repeats and ties included, and keeps its other columns; columns with the two new names
     are replaced. A length that is null or not from 1 to ``capacity`` fails the job. An empty table gives no rows.
     """
-    ship_package(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     problem = F.raise_error(f"A piece must have a length from 1 to {capacity}")
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(problem)
     numbered = pieces.select(

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from lakeworks.llm.arrow import SLICE_SIZE, apply_in_slices, bounds_of, flat, lists, run_starts, ship_package, slices
+from lakeworks.llm.arrow import SLICE_SIZE, apply_in_slices, bounds_of, flat, lists, prepare_session, run_starts, slices
 from lakeworks.llm.hashing import window_hashes
 
 # The shingles of about this much text meet in one group of a task.
@@ -41,7 +41,7 @@ def count_private_shingles(texts: DataFrame, width: int, text_bytes: int) -> Dat
     chance agreement can only lower a count. They travel as arrays rather than rows, and a task sends a common
     shingle about once. ``text_bytes`` is the size of all texts.
     """
-    ship_package(texts.sparkSession)
+    prepare_session(texts.sparkSession)
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), 1)
     return (
         texts.select("node", "text")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import utc_now
-from lakeworks.llm.arrow import ship_package
+from lakeworks.llm.arrow import prepare_session
 from lakeworks.operators.joins import splittable_join
 from lakeworks.sources.storage import materialize, temporary_folder
 
@@ -68,7 +68,7 @@ def archive_pages(pages: DataFrame, path: str, captured_at: datetime | None = No
 
 def archive_files(spark: SparkSession, files: str | list[str], path: str) -> None:
     """Store the records of WARC files, plain or gzipped, in a new archive at ``path``. A file must fit in a task."""
-    ship_package(spark)
+    prepare_session(spark)
     contents = spark.read.format("binaryFile").load(files).select("content")
     with temporary_folder(spark, "records") as folder:
         records = materialize(contents.mapInArrow(_split_files, "header binary, payload binary"), f"{folder}/records")
