@@ -60,6 +60,7 @@ def merge_unique(
     update_when: Column | None = None,
     update_columns: Sequence[str] | None = None,
     insert_columns: Sequence[str] | None = None,
+    matched_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Update the target rows that match a source row, insert the other source rows, and mark both in ``CHANGED``.
 
@@ -68,6 +69,7 @@ def merge_unique(
     the source overwrites. Null keys match nothing, and the source may hold no other key twice.
 
     Unlike one full outer join, these joins let Spark broadcast a small source and split a hot key of the target.
+    ``matched_keys``, the keys that are on both sides, saves a scan if the caller has them.
     """
     unknown = sorted(set(source.columns) - set(target.columns))
     if unknown and (update_columns is None or insert_columns is None):
@@ -90,7 +92,8 @@ def merge_unique(
         .selectExpr(*(merged(*column) for column in target.dtypes), CHANGED)
     )
     unkeyed = target.where(f"NOT ({_has_key(keys)})").withColumn(CHANGED, F.lit(False))
-    matched_keys = target.select(*keys).join(source, list(keys), "semi").distinct()
+    if matched_keys is None:
+        matched_keys = target.select(*keys).join(source, list(keys), "semi").distinct()
     new = source.where(_has_key(keys)).join(matched_keys, list(keys), "anti")
     inserts = as_inserts(new.unionByName(source.where(f"NOT ({_has_key(keys)})")), target, insert_columns)
     return keyed.union(unkeyed).union(inserts)

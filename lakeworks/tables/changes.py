@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lakeworks.operators.changes import as_inserts, delete_where, merge_unique, refuse_repeated_keys, update_where
@@ -49,14 +49,17 @@ def merge_into(
         return table.overwrite(as_inserts(checked, source, clauses.get("insert_columns")), "MERGE", batch_id)
     with temporary_folder(table.spark, "merge") as folder:
         batch = materialize(checked, f"{folder}/batch")
-        touched = latest.folders if in_one_folder else _folders_with_keys(table, batch.select(*keys))
-        merged = merge_unique(table.read_folders(touched), batch, keys, **clauses)
+        matched, touched = (None, latest.folders) if in_one_folder else _find_keys(table, batch.select(*keys), folder)
+        merged = merge_unique(table.read_folders(touched), batch, keys, matched_keys=matched, **clauses)
         return table.rewrite(touched, merged, "MERGE", batch_id)
 
 
-def _folders_with_keys(table: VersionedTable, keys: DataFrame) -> set[str]:
-    stored = table.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-    return set(stored.join(keys, keys.columns, "semi").agg(F.collect_set(folder_of("_file"))).first()[0])
+def _find_keys(table: VersionedTable, keys: DataFrame, scratch: str) -> tuple[DataFrame, set[str]]:
+    """Those of the keys that the table holds, and the folders that they are in, from one scan of its key columns."""
+    stored, seen = table.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file")), Observation()
+    found = stored.join(keys, keys.columns, "semi").select(*keys.columns, folder_of("_file").alias("_folder"))
+    matched = found.distinct().observe(seen, F.collect_set("_folder").alias("folders")).drop("_folder")
+    return materialize(matched, f"{scratch}/matched"), set(seen.get["folders"])
 
 
 def high_water_mark(table: VersionedTable, column: str) -> Column | None:
