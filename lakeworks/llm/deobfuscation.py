@@ -1,5 +1,6 @@
 """Transducers that undo the disguises of personal data, and remember where each output character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -16,20 +17,32 @@ _LOOKALIKES = {
     **dict(zip("ΑΒΕΗΙΚΜΝΟΡΤΧΥΖ", "ABEHIKMNOPTXYZ", strict=True)),
     **dict.fromkeys("。｡", "."),
 }
-# The names of the digits, in order.
+# The names of the digits in order, and the words that repeat one, as in "double seven".
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_DIGIT_NAME = rf"\b(?:{'|'.join(_DIGIT_NAMES)})\b"
+_DIGITS = {**{name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)}, "oh": "0"}
+_REPEATS = {"double": 2, "triple": 3}
+# Common generic and reserved top-level domains, then common country codes that are not English words.
+_GENERIC_ENDINGS = "com|org|net|edu|gov|mil|int|info|biz|dev|xyz|example|invalid|test"
+_COUNTRY_ENDINGS = "ai|ar|au|br|ca|ch|cn|co|cz|de|dk|es|eu|fi|fr|gr|hu|ie|il|io|jp|kr|mx|nl|nz|pl|pt|ru|se|tr|ua|uk|za"
+
+_SPELLED_DIGIT = rf"\b(?:(?:{'|'.join(_REPEATS)})[ -])?(?:{'|'.join(_DIGITS)})\b"
+_CHARACTER_REFERENCE = "&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);"
 # Accented Latin letters are ordinary spelling, not a disguise.
 _UNUSUAL_CHARACTER = "[^\x00-\x7fÀ-ɏ]"
-_BRACKETED_AT = r"[\[({<] ?(?:at|@) ?[\])}>]"
-_BRACKETED_DOT = r"[\[({<] ?(?:dot|\.) ?[\])}>]"
-_DISGUISED_DOT = rf"(?: ?{_BRACKETED_DOT} ?| (?:dot|\.) |_dot_|-dot-)"
-# A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised too.
-_BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}{_DISGUISED_DOT}[a-z])"
-_DISGUISED_AT = rf"(?: ?{_BRACKETED_AT} ?| @ |_at_|-at-|{_BARE_AT})"
+_SPACED_OUT = r"\b[A-Za-z0-9](?: [A-Za-z0-9@._-](?![A-Za-z0-9])){5,}+"
+
+_MARKED_AT = r"(?: {0,3}[\[({<] ?(?:at|@) ?[\])}>] {0,3}|_at_|-at-|%40)"
+_MARKED_DOT = r"(?: {0,3}[\[({<] ?(?:dot|\.) ?[\])}>] {0,3}|_dot_|-dot-)"
+_DISGUISED_DOT = rf"(?:{_MARKED_DOT}| (?:dot|\.) )"
+# Any other two letters may be a word, as in "the dot in the middle", so they end a domain only if no word follows.
+_ENDING = rf"(?:(?:{_GENERIC_ENDINGS}|{_COUNTRY_ENDINGS})\b|[a-z]{{2}}(?! ?[a-z0-9]))"
+_HOST = "[a-z0-9.-]{1,253}"
+_DOMAIN = rf"{_HOST}{_MARKED_DOT}|(?>{_DISGUISED_DOT}|[a-z0-9.-]){{1,253}}?(?:{_DISGUISED_DOT}|\.){_ENDING}"
+# A loose at sign is common in prose, so it counts only before a likely domain. The word also needs a disguised dot.
+_DISGUISED_AT = rf"(?:{_MARKED_AT}|(?: @ | at (?={_HOST}{_DISGUISED_DOT}[a-z]))(?={_DOMAIN}))"
 _COMPLETE_NUMBER = r"(?<![0-9.])(?:[0-9]{14,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])"
 # An RE2 pattern that occurs in every text in which the transducers can bring out a digit or an at sign.
-DISGUISE_HINT = rf"(?i:{_DIGIT_NAME}|{_BRACKETED_AT}|_at_|-at-|{_DISGUISED_DOT})|{_UNUSUAL_CHARACTER}"
+DISGUISE_HINT = rf"(?i:{_SPELLED_DIGIT}|{_MARKED_AT}|{_DISGUISED_DOT})|{_CHARACTER_REFERENCE}|{_UNUSUAL_CHARACTER}"
 
 
 class _Edit(NamedTuple):
@@ -64,16 +77,21 @@ class Transducer:
 
 @cache
 def _fold(character: str) -> str:
-    """The ASCII that a character is drawn like: nothing if it is invisible, itself if there is none."""
+    """The ASCII that a character is drawn like: nothing if it is invisible or a mark, itself if there is none."""
     if (digit := unicodedata.decimal(character, None)) is not None:
         return str(digit)
     compatible = unicodedata.normalize("NFKC", character)
     plain = compatible if compatible.isascii() else _LOOKALIKES.get(character, character)
-    return {"Cf": "", "Pd": "-", "Zs": " "}.get(unicodedata.category(character), plain)
+    return {"Cf": "", "Me": "", "Mn": "", "Pd": "-", "Zs": " "}.get(unicodedata.category(character), plain)
 
 
-def _spelled_digit(name: str) -> str:
-    return str(_DIGIT_NAMES.index(name.rstrip(" -").lower()))
+def _spelled_digit(words: str) -> str:
+    names = re.findall("[a-z]+", words.lower())
+    return _DIGITS[names[-1]] * _REPEATS.get(names[0], 1)
+
+
+def _closed_up(spaced: str) -> str:
+    return spaced.replace(" ", "") if "@" in spaced else spaced
 
 
 def _between_words(pattern: str) -> re.Pattern:
@@ -81,8 +99,10 @@ def _between_words(pattern: str) -> re.Pattern:
 
 
 TRANSDUCERS = (
+    Transducer(re.compile(_CHARACTER_REFERENCE), html.unescape),
     Transducer(re.compile(_UNUSUAL_CHARACTER), _fold),
-    Transducer(re.compile(rf"\b(?ai:{_DIGIT_NAME})\b(?ai:[ -](?={_DIGIT_NAME}))?"), _spelled_digit),
+    Transducer(re.compile(_SPACED_OUT), _closed_up),
+    Transducer(re.compile(rf"\b(?ai:{_SPELLED_DIGIT})\b(?ai:(?:,? |-)(?={_SPELLED_DIGIT}))?"), _spelled_digit),
     Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda _: "+"),
     Transducer(_between_words(_DISGUISED_AT), lambda _: "@"),
     Transducer(_between_words(_DISGUISED_DOT), lambda _: "."),

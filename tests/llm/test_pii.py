@@ -12,7 +12,7 @@ from lakeworks.llm.pii import find_pii, pii_spans, redact_pii
 from tests.llm.support import ODD_TEXTS, evaluate
 
 PIECES = [*"@..+ -()_é", "a", "b.c", "25", "256", "007.", "1.", "4111 1111 ", "1111"]
-PIECES += [" at ", " dot ", "[AT]", "one", "４", "\u200b"]
+PIECES += [" at ", " dot ", "[AT]", "one", "４", "\u200b", "&commat;", "oh", "org"]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -52,11 +52,25 @@ def test_plain_spans_equal_those_of_the_plain_patterns_and_no_text_is_wrongly_sk
         ("email", "ada(AT)mail.example"),
         ("email", "аdа＠mаil．exаmple"),
         ("email", "ada@\u200bmail.\u00adexample"),
+        ("email", "ada  [ at ]  mail  [ dot ]  example"),
+        ("email", "ada at mail [dot] museum"),
+        ("email", "ada [at] mail dot museum"),
+        ("email", "ada at mail dot made-up.org"),
+        ("email", "ada at made-up dot it"),
+        ("email", "ada @ mail . example"),
+        ("email", "a d a @ m a i l . e x a m p l e"),
+        ("email", "&#97;da&#x40;mail&period;exampl&#101;"),
+        ("email", "ada&commat;mail.example"),
+        ("email", "ada%40mail.example"),
+        ("email", "a\u0336da@m\u0336ail.example"),
         ("ip", "192[.]0[.]2[.]one"),
+        ("ip", "192 dot oh dot two dot two double five"),
         ("ip", "１９２ dot ０ dot ٢ dot 17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one 1111\u20111111\u2011111 One"),
         ("phone", "plus one five five five zero one zero zero one nine nine"),
+        ("phone", "plus one, triple five, oh one oh, oh one double-nine"),
+        ("phone", "+1\ufe0f\u20e35\ufe0f\u20e355 010 0199"),
     ],
 )
 def test_a_disguised_span_covers_exactly_its_source_characters(kind, disguise):
@@ -75,7 +89,31 @@ def test_everyday_text_is_left_alone():
     assert find_pii(text) == []
 
 
-@given(st.lists(st.sampled_from([*PIECES, "ﬁ", "plus ", "Ж"])).map("".join))
+@pytest.mark.parametrize(
+    "text",
+    [
+        "look at the dot product",
+        "look at the dot in the middle",
+        "they are good at polka dot art",
+        "we met at noon . then we left",
+        "we met at noon . it rained",
+        "stare at a dot compulsively",
+        "buy 5 @ 3.50 each",
+        "one, two, three, oh dear, a b c d e f g",
+        "fish &#38; chips &#0; &#9999999; at 100%40",
+    ],
+)
+def test_everyday_words_do_not_make_an_address(text):
+    assert find_pii(text) == []
+
+
+@pytest.mark.parametrize("piece", ["a at ", "a dot ", "a-dot-", "a ", "double ", " ", "&#"])
+def test_long_runs_of_half_disguises_hide_nothing_after_them(piece):
+    before = f"a at {piece * 50_000}; "
+    assert find_pii(f"{before}192[.]0[.]2[.]1")[-1] == ("ip", len(before), len(before) + 15, True)
+
+
+@given(st.lists(st.sampled_from([*PIECES, "ﬁ", "plus ", "Ж", "double ", "a b c "])).map("".join))
 def test_every_output_character_traces_back_in_order(original):
     plain = PlainText(original)
     sources = [plain.source_range(place, place + 1) for place in range(len(plain.text))]
