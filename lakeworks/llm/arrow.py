@@ -2,7 +2,8 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,22 @@ def prepare_session(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    """Change settings for the length of a block. Those that were unset are unset again afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def apply_in_slices(compute: Callable[[pa.Array], pa.Array], column: Column | str, result_type: str) -> Column:
     """``compute``, which gives one result per value, applied to a column of texts or lists slice by slice.
 

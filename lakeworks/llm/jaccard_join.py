@@ -22,6 +22,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.llm.arrow import session_settings
 from lakeworks.llm.linkage import link_groups, with_groups
 from lakeworks.llm.partenum import PARTS_PER_GROUP, PartEnum
 from lakeworks.llm.set_tiles import all_links, reaches, spanning_links
@@ -91,13 +92,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int =
 @contextmanager
 def _workspace(spark: SparkSession) -> Iterator[str]:
     """A temporary folder for the steps' tables, in which each step's shuffle files go as soon as it is stored."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
-    try:
-        with temporary_folder(spark, "signatures") as folder:
-            yield folder
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with session_settings(spark, {_SHUFFLE_CLEANUP: True}), temporary_folder(spark, "signatures") as folder:
+        yield folder
 
 
 def _digest() -> Column:

@@ -5,7 +5,6 @@ An archive is a folder of two Parquet tables. ``payloads`` holds each distinct p
 two gives back every record byte for byte.
 """
 
-import gzip
 import io
 import re
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import utc_now
-from lakeworks.llm.arrow import prepare_session
+from lakeworks.llm.arrow import prepare_session, session_settings
 from lakeworks.operators.joins import splittable_join
 from lakeworks.sources.storage import materialize, temporary_folder
 
@@ -30,6 +29,8 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _RECORDS_PER_BATCH = 64
+# Only the lengths of the records before it tell where a record begins, so a file must not be split between tasks.
+_ONE_FILE_PER_TASK = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], 1 << 40)
 
 
 class ArchiveError(ValueError):
@@ -67,11 +68,16 @@ def archive_pages(pages: DataFrame, path: str, captured_at: datetime | None = No
 
 
 def archive_files(spark: SparkSession, files: str | list[str], path: str) -> None:
-    """Store the records of WARC files, plain or gzipped, in a new archive at ``path``. A file must fit in a task."""
+    """Store the records of WARC files in a new archive at ``path``. Gzipped files must be named ``*.gz``.
+
+    Each file streams through one task, which holds only a few records at a time, so files may be of any size.
+    An empty file has no records, and one that is not valid WARC fails the job.
+    """
     prepare_session(spark)
-    contents = spark.read.format("binaryFile").load(files).select("content")
+    lines = spark.read.text(files, lineSep="\n").select(F.col("value").cast("binary"))
     with temporary_folder(spark, "records") as folder:
-        records = materialize(contents.mapInArrow(_split_files, "header binary, payload binary"), f"{folder}/records")
+        with session_settings(spark, _ONE_FILE_PER_TASK):
+            records = materialize(lines.mapInArrow(_split_file, "header binary, payload binary"), f"{folder}/records")
         headers = records.select("header", F.lit(True).alias("holds_payload"), F.sha2("payload", 256).alias("sha256"))
         _store(headers, records.select("payload"), path)
 
@@ -176,13 +182,24 @@ def _header_lines(first_line: str, fields: dict[str, Column]) -> Column:
     return F.concat_ws(_LINE_END, F.lit(first_line), *lines, F.lit(_LINE_END))
 
 
-def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch["content"]:
-            data = content.as_py()
-            stream = gzip.open(io.BytesIO(data)) if data.startswith(b"\x1f\x8b") else io.BytesIO(data)
-            for records in batched(_split_records(stream), _RECORDS_PER_BATCH):
-                yield pa.record_batch(list(zip(*records)), ["header", "payload"])
+class _RejoinedLines(io.RawIOBase):
+    """The bytes of a file that arrives as batches of lines."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        self._batches, self._current = batches, io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._current.readinto(buffer)) and (batch := next(self._batches, None)) is not None:
+            self._current = io.BytesIO(b"\n".join([*batch["value"].to_numpy(zero_copy_only=False), b""]))
+        return size
+
+
+def _split_file(lines: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records in batched(_split_records(io.BufferedReader(_RejoinedLines(lines))), _RECORDS_PER_BATCH):
+        yield pa.record_batch(list(zip(*records)), ["header", "payload"])
 
 
 def _split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

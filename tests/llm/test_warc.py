@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 from datetime import datetime
 
 import pytest
@@ -77,6 +78,22 @@ def test_foreign_records_keep_their_exact_bytes(spark, archive, tmp_path):
     assert spark.read.parquet(f"{archive}/payloads").count() == 1
 
 
+def test_files_larger_than_a_split_and_a_batch_stream_through_whole(spark, configure, archive, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "50000")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    generator = random.Random(3)
+    pieces = [b"\r", b"\n", b"\r\n\r\n", b"\xff\x00", b"\xef\xbb\xbf", b"WARC/1.1\r\nContent-Length: 0"]
+    blocks = [b"".join(generator.choices(pieces, k=size)) for size in range(300)]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block) for block in blocks]
+    files = {"a.warc": b"".join(records), "b.warc.gz": b"".join(map(gzip.compress, records)), "empty.warc": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    warc.archive_files(spark, [str(tmp_path / name) for name in files], archive)
+    assert_rows(warc.read_archive(spark, archive).select("record"), zip(records * 2))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "50000"
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_cut_off_file_and_a_damaged_payload_fail(spark, frame, archive, tmp_path):
     (tmp_path / "cut.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 99\r\n\r\nshort\r\n\r\n")
     with pytest.raises(Exception, match="does not end where"):
