@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.operators.dedup import keep_any
-from lakeworks.payments import bank, gateway
+from lakeworks.payments import bank, disputes, gateway
 from lakeworks.plans.medallion import BankMedallion, run_gateway_medallion
 from lakeworks.quality.expectations import Action, Expectation, publish_expected
 from lakeworks.sources.datasets import RUN_TIME, read_table
@@ -94,6 +94,23 @@ def transaction_risk_score(spark: SparkSession, data_dir: str, run_time: datetim
     return layers.fill_risk_scores()
 
 
+def _account_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bank.to_bronze(read_table(spark, data_dir, "account_payments"), RUN_TIME)
+
+
+def payment_dispute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, bank and method, how many account payments their holders disputed, and for how many dollars."""
+    silver = bank.to_silver(_account_bronze(spark, data_dir), RUN_TIME)
+    return disputes.dispute_rates(silver, read_table(spark, data_dir, "payment_disputes"))
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score account payments without seeing any dispute, and show how many disowned ones each threshold catches."""
+    layers = BankMedallion(Database.scratch(spark, "payments"))
+    layers.rebuild_silver(_account_bronze(spark, data_dir), RUN_TIME)
+    return disputes.backtest_risk(layers.fill_risk_scores(), read_table(spark, data_dir, "payment_disputes"))
+
+
 def transaction_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each bank file without its invalid amounts, unless it has an invalid currency, and report on it."""
     payments, database = read_table(spark, data_dir, "bank_transactions"), Database.scratch(spark, "payments")

@@ -1,4 +1,4 @@
-"""What the payment queries return, in DuckDB's SQL. The risk score and the arbitrary survivor have no statement."""
+"""What the payment queries return, in DuckDB's SQL. Risk scores and the arbitrary survivor have no statement."""
 
 from lakeworks.queries.shared_sql import RUN_DATE, RUN_TIME, quotient
 
@@ -19,14 +19,19 @@ CASE currency WHEN 'BRL' THEN round(amount / 5.65, 2) WHEN 'EUR' THEN round(amou
     AS amount_usd
 """
 
-_NUMBERED_ARRIVALS = """(
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrival_no) AS nth FROM bank_transactions
-)"""
 
-BANK_SILVER = f"""
-SELECT {_STANDARD_COLUMNS}, source_file AS _source_file, {RUN_TIME} AS _processed_timestamp
-FROM {_NUMBERED_ARRIVALS} WHERE nth = 1 AND amount > 0 AND status != 'failed'
-"""
+def _numbered_arrivals(table: str) -> str:
+    return f"(SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY arrival_no) AS nth FROM {table})"
+
+
+def _silver(table: str) -> str:
+    return f"""
+    SELECT {_STANDARD_COLUMNS}, source_file AS _source_file, {RUN_TIME} AS _processed_timestamp
+    FROM {_numbered_arrivals(table)} WHERE nth = 1 AND amount > 0 AND status != 'failed'
+    """
+
+
+BANK_SILVER = _silver("bank_transactions")
 
 BANK_MEDALLION = f"""
 WITH silver AS (
@@ -80,7 +85,7 @@ SELECT source_bank, CASE
     WHEN nth > 1 THEN 'duplicate' WHEN amount IS NULL THEN 'null_amount' WHEN amount <= 0 THEN 'non_positive_amount'
     WHEN status IS NULL THEN 'null_status' WHEN status = 'failed' THEN 'failed' ELSE 'kept'
 END AS outcome, count(*) AS row_count
-FROM {_NUMBERED_ARRIVALS} GROUP BY ALL
+FROM {_numbered_arrivals("bank_transactions")} GROUP BY ALL
 """
 
 TRANSACTION_EXPECTATIONS = """
@@ -111,3 +116,21 @@ SELECT customer_id, transaction_type, amount, currency, sum(amount_usd) OVER cus
        count(*) OVER customer AS total_transactions
 FROM ({GATEWAY_SILVER}) WINDOW customer AS (PARTITION BY customer_id)
 """
+
+PAYMENT_DISPUTE_RATES = f"""
+WITH flagged AS (
+    SELECT *,
+           EXISTS (FROM payment_disputes d WHERE d.transaction_id = s.transaction_id) AS is_disputed,
+           EXISTS (
+               FROM payment_disputes d
+               WHERE d.transaction_id = s.transaction_id AND lower(trim(reason, ' ')) = 'unauthorized'
+           ) AS is_disowned
+    FROM ({_silver("account_payments")}) s
+)
+SELECT date_trunc('month', transaction_date)::DATE AS payment_month, lower(trim(source_bank, ' ')) AS source_bank,
+       lower(trim(payment_method, ' ')) AS payment_method, count(*) AS payments,
+       count(*) FILTER (is_disputed) AS disputed, count(*) FILTER (is_disowned) AS disowned,
+       {quotient("100 * disputed", "payments")}::DECIMAL(18,2) AS disputed_pct,
+       coalesce(round(sum({_EXACT_USD}) FILTER (is_disputed), 2), 0)::DOUBLE AS disputed_usd
+FROM flagged GROUP BY 1, 2, 3
+"""

@@ -216,8 +216,17 @@ TABLES = {
             "user_id": [None, None, 1, 2, 3],
         },
     ),
+    "account_payments": (300, BANK_POOLS),
+    "payment_disputes": (
+        120,
+        {
+            "transaction_id": ["unknown", *BANK_POOLS["transaction_id"]],
+            "reason": [None, "", "unauthorized", " Unauthorized ", "wrong_amount"],
+            "opened_on": [None, date(2025, 3, 1)],
+        },
+    ),
 }
-_ROW_NUMBERS = ("arrival_no", "request_id", "call_id", "event_id")
+_ROW_NUMBERS = ("arrival_no", "request_id", "call_id", "event_id", "dispute_id")
 _WITHOUT_REPLAYS = ("claim_api_responses", "gateway_messages")
 
 

@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "claim_denial_model",
     "claim_severity_model",
     "dedup_transactions",
+    "risk_score_backtest",
     "transaction_risk_score",
 }
 WITH_SQL = sorted(set(QUERIES) - WITHOUT_SQL)

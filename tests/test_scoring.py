@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.claims.scoring import estimate_amounts, score_denials
+from lakeworks.payments.disputes import backtest_risk
 from lakeworks.payments.risk import score_risk
 from lakeworks.queries import insights, payments, payments_sql
 from lakeworks.queries.shared_sql import CURRENT_CLAIMS
 from lakeworks.sources.datasets import read_table
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql
 
 BEFORE_CUTOFF = "claim_date < DATE '2025-01-01'"
 DECIDED = "lower(trim(claim_status, ' ')) IN ('denied', 'approved', 'paid')"
@@ -119,3 +120,17 @@ def test_scoring_leaves_the_silver_rows_as_they_were(spark, odd_tables):
     silver = payments.transaction_risk_score(spark, odd_tables)
     assert silver.where("risk_score BETWEEN 0 AND 1").count() == silver.count()
     assert_matches_sql(silver.drop("risk_score"), odd_tables, payments_sql.BANK_SILVER)
+
+
+def test_the_backtest_counts_each_disowned_payment_once(frame):
+    scores = [("a", 0.95), ("b", 0.92), ("c", 0.9), ("d", 0.1), ("e", None), (None, 0.6)]
+    complaints = [("a", "unauthorized"), ("a", "unauthorized"), ("a", None), ("b", "wrong_amount")]
+    complaints += [("c", " UNAUTHORIZED "), ("e", "unauthorized"), (None, "unauthorized"), ("unknown", "unauthorized")]
+    scored = frame("transaction_id string, risk_score double", *scores)
+    found = backtest_risk(scored, frame("transaction_id string, reason string", *complaints), [1, 0.9, 0.5])
+    assert_rows(found, [(1.0, 0, 0, None, 0.0, None), (0.9, 2, 1, 0.5, 1 / 3, 1.0), (0.5, 4, 2, 0.5, 2 / 3, 1.0)])
+
+
+def test_the_riskiest_tenth_of_payments_holds_most_of_the_disowned_ones(spark, sample_tables):
+    found = {row.threshold: row for row in payments.risk_score_backtest(spark, sample_tables).collect()}
+    assert found[0.9].recall > 0.7 and found[0.99].lift > 15
