@@ -6,7 +6,7 @@
    or passage that many documents share does not bring them together.
 4. The texts under a signature form a block, named after its hub: the one with the fewest private shingles. Near copies
    share many signatures but few hubs, so blocks with the same hub are merged.
-5. Texts in a block are compared exactly.
+5. Texts in a block are compared exactly, unless their private shingles or their overlaps with the hub rule a link out.
 
 None of these steps can lose a link. In all functions here, ``docs`` has ``doc_id`` and ``text``, is read more than once
 and so must give the same rows each time. A null or blank text has no shingles and links with nothing, not even with its
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lakeworks.llm.arrow import session_settings
 from lakeworks.llm.linkage import link_groups, with_groups
 from lakeworks.llm.partenum import PARTS_PER_GROUP, PartEnum
-from lakeworks.llm.set_tiles import all_links, reaches, spanning_links
+from lakeworks.llm.set_tiles import all_links, margin, reaches, spanning_links
 from lakeworks.llm.shingles import count_private_shingles, has_words, shingle_set
 from lakeworks.operators.joins import splittable_join
 from lakeworks.operators.schemas import quoted
@@ -152,44 +152,62 @@ class _Index:
         Every text is first compared with just its hubs, which joins a family of near copies at a cost in proportion to
         its size. After that, only texts outside the largest group of a block can still change the result.
         """
-        first_links = materialize(self._links_to_hubs(), f"{self.folder}/first_links")
+        measured = materialize(self._overlaps_with_hubs(), f"{self.folder}/overlaps")
+        links_hub = reaches(self.threshold, F.col("overlap"), F.expr("size + hub_size"))
+        first_links = measured.where(links_hub).selectExpr("block AS a", "node AS b")
         groups = link_groups(first_links, f"{self.folder}/first_groups")
-        unsettled = materialize(self._unsettled_blocks(groups), f"{self.folder}/unsettled")
-        later_links = spanning_links(unsettled, self.linkable, self.threshold)
+        mixed = materialize(_mixed_blocks(with_groups(measured, groups)), f"{self.folder}/mixed")
+        unsettled = materialize(_mixed_blocks(_within_reach(mixed, self.threshold)), f"{self.folder}/unsettled")
+        later_links = spanning_links(unsettled.select("block", "node", "size", "asks"), self.linkable, self.threshold)
         groups = link_groups(first_links.union(later_links), f"{self.folder}/groups")
         return with_groups(self.sets.drop("shingles"), groups)
 
-    def _links_to_hubs(self) -> DataFrame:
-        pairs = self.blocks.where("may_reach_hub").selectExpr("block AS a", "node AS b")
-        for end in ("a", "b"):
-            sets = self.linkable.selectExpr(f"node AS {end}", f"shingles AS set_{end}")
+    def _overlaps_with_hubs(self) -> DataFrame:
+        """The ``blocks`` with each member's ``overlap`` with its hub, which is null if the two cannot link."""
+        pairs = self.blocks.where("may_reach_hub")
+        for end in ("block", "node"):
+            sets = self.linkable.selectExpr(f"node AS {end}", f"shingles AS {end}_set")
             pairs = splittable_join(pairs, sets, [end], "inner")
-        overlap = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-        sizes = F.size("set_a").cast("long") + F.size("set_b")
-        return pairs.where(reaches(self.threshold, overlap, sizes)).select("a", "b")
-
-    def _unsettled_blocks(self, groups: DataFrame) -> DataFrame:
-        """The blocks that hold several groups. A member ``asks`` unless it is in the largest."""
-        grouped = with_groups(self.blocks, groups)
-        mixed = (
-            grouped.groupBy("block", "group")
-            .count()
-            .groupBy("block")
-            .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group"))["group"].alias("largest"))
-            .where("groups > 1")
-        )
-        members = splittable_join(grouped, mixed, ["block"], "inner")
-        return members.selectExpr("block", "node", "size", "group != largest AS asks")
+        overlap = F.size(F.array_intersect("block_set", "node_set")).cast("long")
+        measured = pairs.select(*self.blocks.columns, overlap.alias("overlap"))
+        return measured.unionByName(self.blocks.where("NOT may_reach_hub"), allowMissingColumns=True)
+
+
+def _mixed_blocks(members: DataFrame) -> DataFrame:
+    """The members of the blocks that hold several groups. Each ``asks`` unless it is in the largest."""
+    mixed = (
+        members.groupBy("block", "group")
+        .count()
+        .groupBy("block")
+        .agg(F.count("*").alias("groups"), F.max(F.struct("count", "group"))["group"].alias("largest"))
+        .where("groups > 1")
+    )
+    marked = splittable_join(members, mixed, ["block"], "inner").withColumn("asks", F.expr("group != largest"))
+    return marked.drop("groups", "largest")
+
+
+def _within_reach(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that ask, and of the others those that one of them might link with.
+
+    Two texts share at most what one has of the hub, plus what the other has beyond the hub that is not private.
+    """
+    inside = margin(threshold, F.expr("coalesce(overlap, size - private)"), F.col("size"))
+    beyond = margin(threshold, F.expr("size - private - coalesce(overlap, 0)"), F.col("size"))
+    best = members.where("asks").groupBy("block").agg(F.max(inside).alias("inside"), F.max(beyond).alias("beyond"))
+    is_near = F.least(F.col("inside") + beyond, F.col("beyond") + inside) >= 0
+    return splittable_join(members, best, ["block"]).where(F.col("asks") | is_near).select(*members.columns)
 
 
 def _blocks(postings: DataFrame, threshold: Fraction) -> DataFrame:
     hubs = postings.groupBy("signature").agg(F.min(F.struct("private", "node", "size")).alias("hub"))
+    # Any partner under a signature adds at least as many private shingles to the union as its hub would.
+    may_link = reaches(threshold, F.expr("size - private"), F.expr("size + size - private + hub.private"))
     most_shared = F.expr("least(size - private, hub.size - hub.private)")
     return (
         splittable_join(postings, hubs, ["signature"])
-        .where("node != hub.node")
+        .where(F.expr("node != hub.node") & may_link)
         .withColumn("may_reach_hub", reaches(threshold, most_shared, F.expr("size + hub.size")))
-        .selectExpr("hub.node AS block", "hub.size AS hub_size", "node", "size", "may_reach_hub")
+        .selectExpr("hub.node AS block", "hub.size AS hub_size", "node", "size", "private", "may_reach_hub")
         .distinct()
     )
 

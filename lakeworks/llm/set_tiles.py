@@ -24,7 +24,12 @@ _SHINGLES_PER_PRODUCT = 4096
 
 def reaches(threshold: Fraction, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
     """Whether two sets with this overlap, whose sizes add up to ``sizes``, have that Jaccard similarity or more."""
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    return margin(threshold, overlap, sizes) >= 0
+
+
+def margin(threshold: Fraction, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+    """By how much ``reaches`` holds. It is linear, so each of the two sets can work out its own share of it."""
+    return overlap * (threshold.numerator + threshold.denominator) - sizes * threshold.numerator
 
 
 def all_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

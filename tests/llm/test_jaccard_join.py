@@ -58,6 +58,39 @@ def test_groups_are_the_components_of_brute_force(documents, texts, as_if_large)
     assert_rows(near_duplicate_groups(documents(*repeated).repartition(4)), expected)
 
 
+def test_texts_that_link_only_through_the_edge_of_a_family_are_connected(documents):
+    # Edits come from a small stock, so many texts are closer to another variant than to the family's hub.
+    generator, made = random.Random(8), []
+    for family in range(12):
+        base = prose(400 + family, 60 + 20 * family).split()
+        stock = generator.sample(range(len(base)), 4 + family)
+        for _ in range(50):
+            edited = generator.sample(stock, generator.choice([0, 1, len(stock) // 2, len(stock) - 1]))
+            words = [f"edit{place}" if place in edited else word for place, word in enumerate(base)]
+            made.append(" ".join(words + [f"own{len(made)}x{n}" for n in range(generator.randint(1, len(base) // 4))]))
+    groups = connected_sets(range(len(made)), (link[:2] for link in all_links(made, Fraction(3, 4), 5)))
+    found = near_duplicate_groups(documents(*made)).drop("n_shingles")
+    assert_rows(found, [(n, min(groups[n])) for n in range(len(made))])
+
+
+def test_filled_in_forms_and_neighbouring_families_are_not_compared_pair_by_pair(documents, monkeypatch):
+    # Any two forms, and any two texts of neighbouring families, fall a little short of the threshold.
+    texts = [f"{prose(1, 80)} {' '.join(f'field{n}x{word}' for word in range(16))}" for n in range(100)]
+    components = list(range(len(texts)))
+    for shared, ending, copies in [(2, 3, 60), (2, 4, 40), (5, 6, 40), (5, 7, 60)]:
+        components += [len(texts)] * copies
+        texts += [f"{prose(shared, 172)} {prose(ending, 28)} copy{n}" for n in range(copies)]
+    by_tiles, compared = set_tiles._by_tiles, []
+
+    def counting(members, *others):
+        compared.append(members.count())
+        return by_tiles(members, *others)
+
+    monkeypatch.setattr(set_tiles, "_by_tiles", counting)
+    assert_rows(near_duplicate_groups(documents(*texts)).drop("n_shingles"), enumerate(components))
+    assert compared == [0]
+
+
 def test_sets_at_the_threshold_share_a_signature_and_unrelated_ones_rarely_do(frame):
     generator, rows = random.Random(7), []
     for number in range(1500):
