@@ -38,11 +38,18 @@ _DISGUISED_DOT = rf"(?:{_MARKED_DOT}| (?:dot|\.) )"
 _ENDING = rf"(?:(?:{_GENERIC_ENDINGS}|{_COUNTRY_ENDINGS})\b|[a-z]{{2}}(?! ?[a-z0-9]))"
 _HOST = "[a-z0-9.-]{1,253}"
 _DOMAIN = rf"{_HOST}{_MARKED_DOT}|(?>{_DISGUISED_DOT}|[a-z0-9.-]){{1,253}}?(?:{_DISGUISED_DOT}|\.){_ENDING}"
-# A loose at sign is common in prose, so it counts only before a likely domain. The word also needs a disguised dot.
-_DISGUISED_AT = rf"(?:{_MARKED_AT}|(?: @ | at (?={_HOST}{_DISGUISED_DOT}[a-z]))(?={_DOMAIN}))"
+_CAPITAL_AT = "(?-i:(?<![A-Z]) AT (?=[a-z]))"
+# A loose at sign is common in prose, so it counts only before a likely domain. The word also needs a disguised dot,
+# capitals among small letters, or a phrase that announces an address.
+_DISGUISED_AT = rf"(?:{_MARKED_AT}|(?: @ |{_CAPITAL_AT}| at (?={_HOST}{_DISGUISED_DOT}[a-z]))(?={_DOMAIN}))"
+_ANNOUNCEMENT = r"\b(?:e-?mail(?: address)?:|(?:e-?mail|mail|contact|reach|write to) (?:me|us)(?::| at))"
+_ANNOUNCED_AT = rf"{_ANNOUNCEMENT} [a-z0-9._+-]{{1,64}}( at )(?={_DOMAIN})"
 _COMPLETE_NUMBER = r"(?<![0-9.])(?:[0-9]{14,19}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\.?[0-9])"
 # An RE2 pattern that occurs in every text in which the transducers can bring out a digit or an at sign.
-DISGUISE_HINT = rf"(?i:{_SPELLED_DIGIT}|{_MARKED_AT}|{_DISGUISED_DOT})|{_CHARACTER_REFERENCE}|{_UNUSUAL_CHARACTER}"
+DISGUISE_HINT = (
+    rf"(?i:{_SPELLED_DIGIT}|{_MARKED_AT}|{_DISGUISED_DOT}| at [a-z0-9.-]+\.[a-z])"
+    f"|{_CHARACTER_REFERENCE}|{_UNUSUAL_CHARACTER}"
+)
 
 
 class _Edit(NamedTuple):
@@ -56,7 +63,10 @@ class _Edit(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces every match of ``pattern`` with what ``rewrite`` makes of it."""
+    """Replaces every match of ``pattern`` with what ``rewrite`` makes of it.
+
+    If the pattern ends in a group, only that is replaced, and what precedes it is context.
+    """
 
     pattern: re.Pattern
     rewrite: Callable[[str], str]
@@ -66,11 +76,12 @@ class Transducer:
         edits = [_Edit(0, 0, 0, 0)]
 
         def replace(match: re.Match) -> str:
-            output = self.rewrite(match[0])
-            if len(output) != len(match[0]):
-                start = match.start() + edits[-1].end - edits[-1].source_end
-                edits.append(_Edit(start, start + len(output), *match.span()))
-            return output
+            source_start, source_end = match.span(self.pattern.groups)
+            output = self.rewrite(text[source_start:source_end])
+            if len(output) != source_end - source_start:
+                start = source_start + edits[-1].end - edits[-1].source_end
+                edits.append(_Edit(start, start + len(output), source_start, source_end))
+            return text[match.start() : source_start] + output
 
         return self.pattern.sub(replace, text), edits
 
@@ -105,6 +116,7 @@ TRANSDUCERS = (
     Transducer(re.compile(rf"\b(?ai:{_SPELLED_DIGIT})\b(?ai:(?:,? |-)(?={_SPELLED_DIGIT}))?"), _spelled_digit),
     Transducer(re.compile(r"\b(?ai:plus) ?(?=[0-9])"), lambda _: "+"),
     Transducer(_between_words(_DISGUISED_AT), lambda _: "@"),
+    Transducer(re.compile(_ANNOUNCED_AT, re.IGNORECASE | re.ASCII), lambda _: "@"),
     Transducer(_between_words(_DISGUISED_DOT), lambda _: "."),
     # A complete number is set off from its neighbours, with which it would read as one that is too long.
     Transducer(re.compile(f" ?{_COMPLETE_NUMBER} ?"), lambda number: number.replace(" ", "\n")),

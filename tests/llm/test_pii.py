@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, evaluate
 
 PIECES = [*"@..+ -()_é", "a", "b.c", "25", "256", "007.", "1.", "4111 1111 ", "1111"]
 PIECES += [" at ", " dot ", "[AT]", "one", "４", "\u200b", "&commat;", "oh", "org"]
+ANNOUNCEMENTS = ["E-mail: ", "My email address: ", "Reach me at ", "Write to us: "]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -50,6 +51,7 @@ def test_plain_spans_equal_those_of_the_plain_patterns_and_no_text_is_wrongly_sk
         ("email", "ada [at] mail [dot] example"),
         ("email", "ada dot lee at mail dot example"),
         ("email", "ada(AT)mail.example"),
+        ("email", "ada AT mail.example"),
         ("email", "аdа＠mаil．exаmple"),
         ("email", "ada@\u200bmail.\u00adexample"),
         ("email", "ada  [ at ]  mail  [ dot ]  example"),
@@ -78,6 +80,13 @@ def test_a_disguised_span_covers_exactly_its_source_characters(kind, disguise):
     assert find_pii(f"{before}{disguise}\u200b, thanks") == [(kind, len(before), len(before) + len(disguise), True)]
 
 
+def test_a_bare_at_before_a_plain_domain_counts_only_where_an_address_is_announced(documents):
+    announced = [f"{phrase}ada.lee at mail.example today" for phrase in ANNOUNCEMENTS]
+    everyday = ["Contact us at mail.example", "Our email is hosted at mail.example", "SHOP AT mail.example"]
+    redacted = evaluate(documents(*announced, "ada AT mail.example", *everyday), redact_pii("text"))
+    assert redacted == [*(f"{phrase}<EMAIL> today" for phrase in ANNOUNCEMENTS), "<EMAIL>", *everyday]
+
+
 def test_numbers_that_run_together_are_told_apart():
     text = "+1 (555) 010-0199 192.0.2.1 4111111111111111 7"
     found = [(kind, text[start:end]) for kind, start, end, _ in find_pii(text)]
