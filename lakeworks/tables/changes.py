@@ -1,4 +1,7 @@
-"""UPDATE, DELETE, MERGE, incremental loads and history snapshots on versioned tables, each all or nothing."""
+"""UPDATE, DELETE, MERGE, incremental loads and history snapshots on versioned tables.
+
+Each is all or nothing, and rewrites only the folders in which a row can change.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -7,24 +10,28 @@ from pyspark.sql import functions as F
 
 from lakeworks.operators.changes import as_inserts, delete_where, merge_unique, refuse_repeated_keys, update_where
 from lakeworks.operators.history import advance_history, open_versions
-from lakeworks.operators.joins import orphans
+from lakeworks.operators.joins import distinct_keys, orphans
 from lakeworks.sources.storage import materialize, temporary_folder
 from lakeworks.tables.versioned import SETTLED, Version, VersionedTable, folder_of
 
 
 def update_table(table: VersionedTable, condition: Column, assignments: Mapping[str, Column]) -> Version:
     """Assign columns where ``condition`` is true. ``rows_affected`` counts the updated rows."""
-    return table.overwrite(update_where(table.read(), condition, assignments), "UPDATE")
+    touched = _find_rows(table, condition)
+    return table.rewrite(touched, update_where(table.read_folders(touched), condition, assignments), "UPDATE")
 
 
 def delete_from(table: VersionedTable, condition: Column) -> Version:
     """Delete the rows where ``condition`` is true. ``rows_affected`` counts them."""
-    return table.overwrite(delete_where(table.read(), condition), "DELETE")
+    touched = _find_rows(table, condition)
+    return table.rewrite(touched, delete_where(table.read_folders(touched), condition), "DELETE")
 
 
 def delete_listed(table: VersionedTable, listed: DataFrame, key: str) -> Version:
     """Delete every row whose ``key`` occurs in ``listed``. As with SQL's IN, a null key is never deleted."""
-    return table.overwrite(orphans(table.read(), listed, key), "DELETE")
+    with temporary_folder(table.spark, "delete") as folder:
+        matched, touched = _find_keys(table, materialize(distinct_keys(listed, key), f"{folder}/listed"), folder)
+        return table.rewrite(touched, orphans(table.read_folders(touched), matched, key), "DELETE")
 
 
 def merge_into(
@@ -54,6 +61,11 @@ def merge_into(
         return table.rewrite(touched, merged, "MERGE", batch_id)
 
 
+def _find_rows(table: VersionedTable, condition: Column) -> list[str]:
+    """The folders with a row where ``condition`` is true. The scan reads only its columns, and skips what it can."""
+    return table.read().where(condition).select(F.collect_set(folder_of("_metadata.file_path"))).first()[0]
+
+
 def _find_keys(table: VersionedTable, keys: DataFrame, scratch: str) -> tuple[DataFrame, set[str]]:
     """Those of the keys that the table holds, and the folders that they are in, from one scan of its key columns."""
     stored, seen = table.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file")), Observation()

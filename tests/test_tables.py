@@ -66,6 +66,20 @@ def test_listed_keys_are_deleted_but_null_never_is(frame, table):
     assert_rows(table.read(), [(None, 4), ("b", 5)])
 
 
+def test_updates_and_deletes_rewrite_only_the_folders_that_hold_their_rows(frame, table):
+    for start in (0, 10, 20, 30):
+        stored = list(table.append(frame("n int", (start,), (start + 1,))).folders)
+    versions = [
+        update_table(table, F.col("n") == 30, {"n": F.lit(99)}),
+        delete_from(table, F.col("n") == 20),
+        delete_listed(table, frame("n int", (10,), (77,)), "n"),
+    ]
+    reused = [[folder for folder in version.folders if folder in stored] for version in versions]
+    assert reused == [stored[:3], stored[:2], stored[:1]]
+    assert [(version.row_count, version.rows_affected) for version in versions] == [(8, 1), (7, 1), (6, 1)]
+    assert_rows(table.read(), [(0,), (1,), (11,), (21,), (31,), (99,)])
+
+
 def test_new_columns_and_appends_rewrite_no_file(frame, table):
     table.overwrite(frame("a int", (1,)))
     files = set(table.read().inputFiles())
