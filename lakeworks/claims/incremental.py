@@ -3,13 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.claims.staging import current_rows, stage_claims, stage_customers, stage_policies
+from lakeworks.claims.marts import claim_facts
+from lakeworks.claims.staging import current_rows, flag_current, stage_claims, stage_customers, stage_policies
 from lakeworks.functions.dates import month_start, timestamp_literal, utc_now
-from lakeworks.operators.joins import lookup
+from lakeworks.operators.joins import lookup, split_candidates
 from lakeworks.tables.changes import load_increment
 from lakeworks.tables.versioned import Version, VersionedTable
 
 _CLAIM_VALUES = ("claim_date", "claim_amount", "claim_type", "claim_status", "policy_id", "customer_id", "loaded_at")
+_POLICY_VALUES = ("policy_type", "premium_amount")
+_FILER_VALUES = ("full_name", "state_code")
+_FACT_COLUMNS = (
+    "claim_id",
+    "claim_date",
+    "claim_amount",
+    "claim_type",
+    "claim_status",
+    "policy_id",
+    "policy_type",
+    "premium_amount",
+    "customer_id",
+    "customer_name",
+    "state_code",
+    "loaded_at",
+    "claim_month",
+)
+# What ``traced_facts`` has beyond the columns of the full fact table.
+TRACE_COLUMNS = (
+    "premium_amount",
+    "unknown_policy",
+    "unknown_filer",
+    "is_current_policy",
+    "is_current_filer",
+    "loaded_at",
+    "arrival_no",
+)
 
 
 def newest_claims(claims: DataFrame, *columns: str) -> DataFrame:
@@ -27,27 +55,39 @@ def current_facts(
     """
     staged = stage_claims.with_arrivals(raw_claims)
     claims = newest_claims(staged, *_CLAIM_VALUES, *extra_columns)
-    policies = current_rows(stage_policies.with_arrivals(raw_policies), "policy_id", "policy_type", "premium_amount")
-    filers = current_rows(stage_customers.with_arrivals(raw_customers), "customer_id", "full_name", "state_code")
+    policies = current_rows(stage_policies.with_arrivals(raw_policies), "policy_id", *_POLICY_VALUES)
+    filers = current_rows(stage_customers.with_arrivals(raw_customers), "customer_id", *_FILER_VALUES)
     with_policy = lookup(claims, policies, ["policy_id"], key_source=staged)
-    return lookup(with_policy, filers, ["customer_id"], key_source=staged).select(
-        "claim_id",
-        "claim_date",
-        "claim_amount",
-        "claim_type",
-        "claim_status",
-        "policy_id",
-        "policy_type",
-        "premium_amount",
-        "customer_id",
-        F.col("full_name").alias("customer_name"),
-        "state_code",
-        "loaded_at",
-        month_start(F.col("claim_date")).alias("claim_month"),
-        *extra_columns,
+    with_filer = lookup(with_policy, filers, ["customer_id"], key_source=staged)
+    derived = {"customer_name": F.col("full_name"), "claim_month": month_start(F.col("claim_date"))}
+    return with_filer.withColumns(derived).select(*_FACT_COLUMNS, *extra_columns)
+
+
+def traced_facts(raw_claims: DataFrame, raw_policies: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """The full fact table plus ``TRACE_COLUMNS``, by which ``merge_new_claims`` finds its own rows among them."""
+    claims = stage_claims.with_arrivals(raw_claims)
+    policies, filers = stage_policies.with_arrivals(raw_policies), stage_customers.with_arrivals(raw_customers)
+    return claim_facts(
+        claims,
+        flag_current(policies, "policy_id", *_POLICY_VALUES, flag="is_current_policy"),
+        flag_current(filers, "customer_id", *_FILER_VALUES, flag="is_current_filer"),
+        *(name for name in TRACE_COLUMNS if name != "arrival_no" or name in claims.columns),
     )
 
 
+def _current_among(traced: DataFrame, raw_claims: DataFrame) -> DataFrame:
+    """The ``current_facts`` of the traced rows. Only the claims whose id may repeat are shuffled."""
+    own_ids = {
+        "policy_id": F.coalesce("policy_id", "unknown_policy").cast(traced.schema["unknown_policy"].dataType),
+        "customer_id": F.coalesce("customer_id", "unknown_filer").cast(traced.schema["unknown_filer"].dataType),
+    }
+    claims = traced.where("is_current_policy IS NOT FALSE AND is_current_filer IS NOT FALSE").withColumns(own_ids)
+    repeated = raw_claims.groupBy("claim_id").count().where("count > 1")
+    restated, single = split_candidates(claims, repeated, ["claim_id"])
+    newest = newest_claims(restated, *_CLAIM_VALUES, *_POLICY_VALUES, "customer_name", "state_code", "claim_month")
+    return newest.select(*_FACT_COLUMNS).union(single.select(*_FACT_COLUMNS))
+
+
 def merge_new_claims(
     facts: VersionedTable,
     raw_claims: DataFrame,
@@ -56,19 +96,26 @@ def merge_new_claims(
     *,
     full_refresh: bool = False,
     in_one_folder: bool = False,
+    traced: DataFrame | None = None,
 ) -> Version:
     """Merge the claims loaded after the table's newest one; a table without any load time is built anew.
 
     A row that turns up late with an old ``loaded_at`` is never taken, and stored facts keep the policy and customer
     values they were written with. ``fact_gaps`` shows what that costs, and a ``full_refresh`` repairs it.
+    ``traced``, the stored ``traced_facts`` of the same three tables, saves the joins if the caller has them.
     """
 
     def build(claims: DataFrame) -> DataFrame:
-        return current_facts(claims, raw_policies, raw_customers).withColumn("merged_at", timestamp_literal(utc_now()))
+        if traced is None:
+            current = current_facts(claims, raw_policies, raw_customers)
+        else:
+            current = _current_among(claims, raw_claims)
+        return current.withColumn("merged_at", timestamp_literal(utc_now()))
 
+    source = raw_claims if traced is None else traced
     if full_refresh:
-        return facts.overwrite(build(raw_claims))
-    return load_increment(facts, raw_claims, "loaded_at", build, ["claim_id"], in_one_folder=in_one_folder)
+        return facts.overwrite(build(source))
+    return load_increment(facts, source, "loaded_at", build, ["claim_id"], in_one_folder=in_one_folder)
 
 
 def fact_gaps(facts: DataFrame, raw_claims: DataFrame) -> DataFrame:

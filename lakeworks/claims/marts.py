@@ -11,31 +11,46 @@ from lakeworks.functions.dates import month_start
 from lakeworks.functions.money import loss_ratio, or_zero, percentage
 from lakeworks.operators.joins import lookup, lookup_repeated
 
+_POLICY_TERMS = ("premium_amount", "coverage_amount", "policy_status")
 
-def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
+
+def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame, *extra_columns: str) -> DataFrame:
     """Each claim with its policy, its filer and the percentage of the coverage that it claims.
 
     ``policy_id`` and ``customer_id`` come from the matched rows, so they are null where there is no match.
+    ``extra_columns`` may name ``unknown_policy`` and ``unknown_filer``, which then hold the claim's own ids, and other
+    columns of the claims or else of a dimension.
     """
+    wanted = [name for name in extra_columns if name not in claims.columns]
     policy_details = policies.select(
         "policy_id",
-        F.col("policy_id").alias("matched_policy"),
+        F.lit(True).alias("has_policy"),
         "policy_type",
         "premium_amount",
         "coverage_amount",
         F.col("status").alias("policy_status"),
+        *(name for name in wanted if name in policies.columns),
     )
     filer_details = customers.select(
-        "customer_id", F.col("customer_id").alias("matched_customer"), "full_name", "state_code"
+        "customer_id",
+        F.col("customer_id").alias("matched_customer"),
+        "full_name",
+        "state_code",
+        *(name for name in wanted if name in customers.columns),
     )
     with_policy = lookup_repeated(claims, policy_details, "policy_id")
-    return lookup_repeated(with_policy, filer_details, "customer_id", key_source=claims).select(
+    with_filer = lookup_repeated(with_policy, filer_details, "customer_id", key_source=claims)
+    unknown = {
+        "unknown_policy": F.when(F.isnull("has_policy"), F.col("policy_id")),
+        "unknown_filer": F.when(F.isnull("matched_customer"), F.col("customer_id")),
+    }
+    return with_filer.withColumns(unknown).select(
         "claim_id",
         "claim_date",
         "claim_amount",
         "claim_type",
         "claim_status",
-        F.col("matched_policy").alias("policy_id"),
+        F.when(F.col("has_policy"), F.col("policy_id")).cast(policies.schema["policy_id"].dataType).alias("policy_id"),
         "policy_type",
         "premium_amount",
         "coverage_amount",
@@ -44,12 +59,14 @@ def enrich_claims(claims: DataFrame, policies: DataFrame, customers: DataFrame)
         F.col("full_name").alias("customer_name"),
         "state_code",
         percentage(F.col("claim_amount"), F.col("coverage_amount")).alias("claim_coverage_ratio"),
+        *extra_columns,
     )
 
 
-def claim_facts(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
-    """The full fact table: enriched claims without the policy's terms, by month and year."""
-    facts = enrich_claims(claims, policies, customers).drop("premium_amount", "coverage_amount", "policy_status")
+def claim_facts(claims: DataFrame, policies: DataFrame, customers: DataFrame, *extra_columns: str) -> DataFrame:
+    """The full fact table: enriched claims by month and year, without the policy's terms unless they are asked for."""
+    enriched = enrich_claims(claims, policies, customers, *(c for c in extra_columns if c not in _POLICY_TERMS))
+    facts = enriched.drop(*(term for term in _POLICY_TERMS if term not in extra_columns))
     return facts.withColumns({"claim_month": month_start(F.col("claim_date")), "claim_year": F.year("claim_date")})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.dedup import keep_last
+from lakeworks.operators.joins import flag_last
 
 # A source that sends a record again restates it: the later load wins, then the later arrival.
 LOAD_ORDER = ("loaded_at", "arrival_no")
@@ -83,5 +84,13 @@ def current_rows(raw: DataFrame, key: str, *columns: str) -> DataFrame:
 
     A table without arrival numbers, such as one loaded from seed files, settles ties by the values themselves.
     """
-    order = LOAD_ORDER if "arrival_no" in raw.columns else ("loaded_at", *columns)
-    return keep_last(raw.where(F.col(key).isNotNull()), [key], order, columns=[key, *columns])
+    return keep_last(raw.where(F.col(key).isNotNull()), [key], _load_order(raw, columns), columns=[key, *columns])
+
+
+def flag_current(raw: DataFrame, key: str, *columns: str, flag: str) -> DataFrame:
+    """All rows that have a key, with ``flag`` true on those that ``current_rows`` would take ``columns`` from."""
+    return flag_last(raw, key, _load_order(raw, columns), flag)
+
+
+def _load_order(raw: DataFrame, columns: tuple[str, ...]) -> tuple[str, ...]:
+    return LOAD_ORDER if "arrival_no" in raw.columns else ("loaded_at", *columns)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from lakeworks.operators.schemas import quoted
 
 _SALT = "_salt"
+_OTHER = "_other_"
 _LOOKUP_TYPES = ("inner", "left", "left_semi", "left_anti")
 # At most this many keys are salted. Any other holds under a thousandth of the rows, and is left to Spark to split.
 _MAX_HOT_KEYS = 1000
 # A dimension key with fewer rows than this is cheap to keep in one task.
 _CROWDED_KEY_ROWS = 10_000
+# The 64-bit words of a Bloom filter, which bound what is broadcast however many keys there are.
+_FILTER_WORDS = 2**19
 
 
 def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,7 +28,8 @@ def splittable_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
     which a plain join next to a grouping by the same keys has not. Joining on the keys' hash as well gives it those.
     """
     key_hash = _key_hash(rows, other, keys)
-    return _join_on_salt(rows.withColumn(_SALT, key_hash), other.withColumn(_SALT, key_hash), keys, how)
+    joined = rows.withColumn(_SALT, key_hash).join(other.withColumn(_SALT, key_hash), [_SALT, *keys], how)
+    return _columns_first(joined, rows.columns).drop(_SALT)
 
 
 def lookup(
@@ -51,12 +55,11 @@ def lookup(
     tasks, key_hash = _shuffle_tasks(rows), _key_hash(rows, dimension, keys)
     hot = _hot_hashes(rows if key_source is None else key_source, key_hash)
     if not hot:
-        return splittable_join(rows, dimension, keys, how)
+        return _join_on_hash(rows, dimension, keys, how)
     is_hot = key_hash.isin(list(hot))
     salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(_row_noise(rows, keys), tasks)).otherwise(0))
     copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
-    left, right = (side.withColumn(_SALT, key_hash.bitwiseXOR(F.col(_SALT))) for side in (salted, copied))
-    return _join_on_salt(left, right, keys, how)
+    return _join_on_hash(salted, copied, keys, how)
 
 
 def lookup_repeated(
@@ -74,6 +77,35 @@ def lookup_repeated(
     return usual.unionByName(lookup(dimension.where(is_crowded), rows.where(is_crowded), [key], "inner"))
 
 
+def flag_last(dimension: DataFrame, key: str, order: Sequence[str], flag: str) -> DataFrame:
+    """The rows that have a key, with ``flag`` true on exactly one row of each: the highest in ``order``.
+
+    Of a hot key, only the rows that tie for the highest place meet in one task.
+    """
+    rows, rank, is_beaten = dimension.where(F.col(key).isNotNull()), F.struct(*order), F.lit(False)
+    if crowded := _crowded_keys(rows, key):
+        highest = rows.where(F.col(key).isin(crowded)).groupBy(key).agg(F.max(rank).alias("_highest"))
+        rows, is_beaten = rows.join(F.broadcast(highest), key, "left"), (rank < F.col("_highest")).eqNullSafe(True)
+    is_last = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, order))) == 1
+    contenders = rows.where(~is_beaten).select(*map(quoted, dimension.columns), is_last.alias(flag))
+    return contenders.union(rows.where(is_beaten).select(*map(quoted, dimension.columns), F.lit(False)))
+
+
+def split_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in ``wanted``, null being a value, and the rest, whose keys certainly do not.
+
+    A Bloom filter tells them apart without shuffling them, so that only the candidates need an exact join or grouping.
+    Its size is fixed: with many millions of wanted keys, more of the rest become candidates, and none is ever missed.
+    """
+    key_hash, one = _key_hash(rows, wanted, keys), F.lit(1).cast("long")
+    word = F.pmod(key_hash, _FILTER_WORDS)
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, may_occur, "semi"), rows.join(words, may_occur, "anti")
+
+
 def _explain(rows: DataFrame) -> str:
     """The physical plan, without the numbers that differ from one planning to the next."""
     return re.sub(r"(#|plan_id=)\d+", "", rows.sparkSession.sql("EXPLAIN SELECT * FROM {rows}", rows=rows).first()[0])
@@ -89,15 +121,24 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
+def _key_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str], prefix: str = "") -> Column:
     """A hash that is equal for equal keys, even if one side holds them in a narrower type."""
     shared_types = rows.select(*keys).union(other.select(*keys)).schema
-    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in shared_types))
+    return F.xxhash64(*(F.col(prefix + key.name).cast(key.dataType) for key in shared_types))
 
 
-def _join_on_salt(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Leading with the salt lets the join sort by a number, rather than by ids that share a long prefix."""
-    return _columns_first(rows.join(other, [_SALT, *keys], how), rows.columns).drop(_SALT)
+def _join_on_hash(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Leading with the keys' hash and any salt lets the join sort by a number, not by ids that share a long prefix.
+
+    The hash stands only in the condition. As a column it would add eight incompressible bytes to each shuffled row.
+    """
+    ours, theirs = (_key_hash(rows, other, keys, prefix) for prefix in ("", _OTHER))
+    if _SALT in rows.columns:
+        ours, theirs = ours.bitwiseXOR(F.col(_SALT)), theirs.bitwiseXOR(F.col(_OTHER + _SALT))
+    renamed = {name: _OTHER + name for name in (_SALT, *keys)}
+    is_match = [ours == theirs, *(F.col(key) == F.col(renamed[key]) for key in keys)]
+    joined = rows.join(other.withColumnsRenamed(renamed), is_match, how)
+    return _columns_first(joined, rows.columns).drop(_SALT, *renamed.values())
 
 
 def _columns_first(joined: DataFrame, first: list[str]) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.claims.checks import FACT_THRESHOLDS, MODEL_TESTS, SOURCE_BOUNDS
-from lakeworks.claims.incremental import merge_new_claims
-from lakeworks.claims.marts import claim_facts, customer_dimension, policy_dimension
+from lakeworks.claims.incremental import TRACE_COLUMNS, merge_new_claims, traced_facts
+from lakeworks.claims.marts import customer_dimension, policy_dimension
 from lakeworks.claims.policy_history import snapshot_policies
 from lakeworks.claims.quarantine import quarantine_claims
 from lakeworks.claims.staging import StagingModel, stage_claims, stage_customers, stage_policies
@@ -24,6 +24,7 @@ from lakeworks.quality.declared import run_tests
 from lakeworks.quality.freshness import RowBounds, prechecks
 from lakeworks.quality.thresholds import threshold_report
 from lakeworks.sources.csv_files import read_typed_csv
+from lakeworks.sources.storage import materialize, table_codec, temporary_folder
 from lakeworks.tables.catalog import Database
 from lakeworks.tables.versioned import VersionedTable
 
@@ -127,19 +128,27 @@ def _publish_views(warehouse: Warehouse, claims_table: str) -> dict[StagingModel
 
 
 def build_models(warehouse: Warehouse, claims_table: str = "raw_claims", full_refresh: bool = False) -> None:
-    """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth."""
+    """Publish the staging views over the raw tables, replace the three marts, and merge or rebuild the fourth.
+
+    The claims meet their policies and filers once, and both fact tables are taken from that result.
+    """
     marts, sources = warehouse.marts, _publish_views(warehouse, claims_table)
     claims, policies, customers = (warehouse.read(model.name) for model in sources)
 
-    def merge_incremental() -> None:
+    def merge_incremental(traced: DataFrame) -> None:
         facts = marts.versions("fct_claims_incremental")
-        version = merge_new_claims(facts, *sources.values(), full_refresh=full_refresh, in_one_folder=True)
+        version = merge_new_claims(facts, *sources.values(), full_refresh=full_refresh, in_one_folder=True, traced=traced)
         marts.publish("fct_claims_incremental", version)
 
+    def build_facts() -> None:
+        with temporary_folder(marts.spark, "facts") as folder:
+            traced = materialize(traced_facts(*sources.values()), f"{folder}/traced", table_codec(marts.spark))
+            replace_full = partial(marts.replace, "fct_claims", traced.drop(*TRACE_COLUMNS))
+            run_together(marts.spark, partial(merge_incremental, traced), replace_full)
+
     run_together(
         marts.spark,
-        merge_incremental,
-        lambda: marts.replace("fct_claims", claim_facts(claims, policies, customers)),
+        build_facts,
         lambda: marts.replace("dim_customers", customer_dimension(customers, policies, claims)),
         lambda: marts.replace("dim_policies", policy_dimension(policies, claims)),
     )

@@ -30,9 +30,9 @@ WRITE_OPTIONS = {
 _STABLE_TYPES = {IntegerType(): LongType(), TimestampType(): TimestampNTZType()}
 
 
-def write_csv(rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite", **options) -> None:
     """Write a folder of CSV files, by default replacing what it held, even if there are no rows."""
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path, mode=mode)
+    rows.write.options(**WRITE_OPTIONS | options).partitionBy(*partition_by).csv(path, mode=mode)
 
 
 def read_csv(

@@ -115,9 +115,14 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, path: str) -> DataFrame:
+def table_codec(spark: SparkSession) -> str:
+    """The Parquet compression that the session asks for, or else zstd, which is denser than Spark's default."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
+def materialize(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write rows to a new Parquet folder and read them back: a lineage cut that outlives any executor."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,10 +8,17 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lakeworks.operators.changes import as_inserts, delete_where, merge_unique, refuse_repeated_keys, update_where
+from lakeworks.operators.changes import (
+    CHANGED,
+    as_inserts,
+    delete_where,
+    merge_unique,
+    refuse_repeated_keys,
+    update_where,
+)
 from lakeworks.operators.history import advance_history, open_versions
-from lakeworks.operators.joins import distinct_keys, orphans
-from lakeworks.sources.storage import materialize, temporary_folder
+from lakeworks.operators.joins import distinct_keys, orphans, split_candidates
+from lakeworks.sources.storage import materialize, table_codec, temporary_folder
 from lakeworks.tables.versioned import SETTLED, Version, VersionedTable, folder_of
 
 
@@ -55,12 +62,22 @@ def merge_into(
     if latest is None:
         return table.overwrite(as_inserts(checked, source, clauses.get("insert_columns")), "MERGE", batch_id)
     with temporary_folder(table.spark, "merge") as folder:
-        batch = materialize(checked, f"{folder}/batch")
-        matched, touched = (None, latest.folders) if in_one_folder else _find_keys(table, batch.select(*keys), folder)
+        batch = materialize(checked, f"{folder}/batch", table_codec(table.spark))
+        if in_one_folder:
+            return table.overwrite(_merge_whole(table.read(), batch, keys, **clauses), "MERGE", batch_id)
+        matched, touched = _find_keys(table, batch.select(*keys), folder)
         merged = merge_unique(table.read_folders(touched), batch, keys, matched_keys=matched, **clauses)
         return table.rewrite(touched, merged, "MERGE", batch_id)
 
 
+def _merge_whole(stored: DataFrame, batch: DataFrame, keys: Sequence[str], **clauses) -> DataFrame:
+    """``merge_unique`` for a whole table, in which the rows whose key is on one side only pass by the joins."""
+    touched, untouched = split_candidates(stored, batch, keys)
+    updates, new = split_candidates(batch, touched, keys)
+    merged = merge_unique(touched, updates, keys, **clauses).union(untouched.withColumn(CHANGED, F.lit(False)))
+    return merged.union(as_inserts(new, stored, clauses.get("insert_columns")))
+
+
 def _find_rows(table: VersionedTable, condition: Column) -> list[str]:
     """The folders with a row where ``condition`` is true. The scan reads only its columns, and skips what it can."""
     return table.read().where(condition).select(F.collect_set(folder_of("_metadata.file_path"))).first()[0]

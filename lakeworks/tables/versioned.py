@@ -24,6 +24,7 @@ from lakeworks.sources.storage import (
     publish_file,
     read_text,
     scratch_folder,
+    table_codec,
     unique_name,
 )
 
@@ -192,7 +193,8 @@ class VersionedTable:
         marks = [mark for mark in (CHANGED, SETTLED) if mark in rows.columns]
         marked = (F.count_if(mark).alias(mark) for mark in marks)
         counted = rows.observe(observation, F.count("*").alias("all"), *marked)
-        counted.drop(CHANGED).write.parquet(*self.paths([name]), partitionBy=SETTLED if SETTLED in marks else None)
+        writer = counted.drop(CHANGED).write.option("compression", table_codec(self.spark))
+        writer.parquet(*self.paths([name]), partitionBy=SETTLED if SETTLED in marks else None)
         counts = observation.get
         folders = {name: counts["all"]}
         if SETTLED in marks:

@@ -3,7 +3,7 @@
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
@@ -106,6 +106,22 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffled_bytes(action: Callable[[], object]) -> int:
+    """The size of the shuffle files that the action leaves in the local session's folders."""
+    folders = SparkSession.active()._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that ends up in the fullest partition."""
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
