@@ -40,10 +40,18 @@ TRACE_COLUMNS = (
 )
 
 
-def newest_claims(claims: DataFrame, *columns: str) -> DataFrame:
-    """The id and ``columns`` of each claim's newest row. Rows without an id can't be told apart, so all stay."""
-    newest = current_rows(claims, "claim_id", *columns)
-    return newest.unionByName(claims.where("claim_id IS NULL").select(*newest.columns))
+def newest_claims(claims: DataFrame, *columns: str, repeated: DataFrame | None = None) -> DataFrame:
+    """The id and ``columns`` of each claim's newest row. Rows without an id can't be told apart, so all stay.
+
+    If ``repeated`` lists every id that occurs more than once, the other claims skip the shuffle, and are read in the
+    same scan as the rows without an id.
+    """
+    if repeated is None:
+        restated, settled = claims, claims.where("claim_id IS NULL")
+    else:
+        restated, settled = split_candidates(claims, repeated, ["claim_id"], match_nulls=False)
+    newest = current_rows(restated, "claim_id", *columns)
+    return newest.unionByName(settled.select(*newest.columns))
 
 
 def current_facts(
@@ -83,9 +91,8 @@ def _current_among(traced: DataFrame, raw_claims: DataFrame) -> DataFrame:
     }
     claims = traced.where("is_current_policy IS NOT FALSE AND is_current_filer IS NOT FALSE").withColumns(own_ids)
     repeated = raw_claims.groupBy("claim_id").count().where("count > 1")
-    restated, single = split_candidates(claims, repeated, ["claim_id"])
-    newest = newest_claims(restated, *_CLAIM_VALUES, *_POLICY_VALUES, "customer_name", "state_code", "claim_month")
-    return newest.select(*_FACT_COLUMNS).union(single.select(*_FACT_COLUMNS))
+    values = (*_CLAIM_VALUES, *_POLICY_VALUES, "customer_name", "state_code", "claim_month")
+    return newest_claims(claims, *values, repeated=repeated).select(*_FACT_COLUMNS)
 
 
 def merge_new_claims(

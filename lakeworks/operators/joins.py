@@ -91,11 +91,14 @@ def flag_last(dimension: DataFrame, key: str, order: Sequence[str], flag: str) -
     return contenders.union(rows.where(is_beaten).select(*map(quoted, dimension.columns), F.lit(False)))
 
 
-def split_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_candidates(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, match_nulls: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys may occur in ``wanted``, null being a value, and the rest, whose keys certainly do not.
 
     A Bloom filter tells them apart without shuffling them, so that only the candidates need an exact join or grouping.
     Its size is fixed: with many millions of wanted keys, more of the rest become candidates, and none is ever missed.
+    Without ``match_nulls``, a row with a null key always belongs to the rest.
     """
     key_hash, one = _key_hash(rows, wanted, keys), F.lit(1).cast("long")
     word = F.pmod(key_hash, _FILTER_WORDS)
@@ -103,6 +106,9 @@ def split_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     bits = reduce(lambda some, bit: some.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
     words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
     may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    if not match_nulls:
+        for key in keys:
+            may_occur &= F.col(key).isNotNull()
     return rows.join(words, may_occur, "semi"), rows.join(words, may_occur, "anti")
 
 

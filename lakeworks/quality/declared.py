@@ -40,6 +40,10 @@ class ColumnTest(ABC):
         """Add any column that ``is_violated`` needs beyond the tested one and ``n_records``."""
         return values
 
+    def failures(self) -> Column:
+        """Aggregate: the number of violations among values that each stand for ``n_records`` rows."""
+        return F.sum(F.when(self.is_violated(), 1 if self.lists_values else F.col("n_records")))
+
     def violations(self, relations: Relations) -> DataFrame:
         """The offending rows, or the offending values with their ``n_records``."""
         rows = relations[self.relation]
@@ -84,11 +88,14 @@ class AcceptedValues(ColumnTest):
     accepted: tuple[str, ...]
 
     name = "accepted_values"
-    lists_values = needs_value_counts = True
+    lists_values = True
 
     def is_violated(self) -> Column:
         return F.col(self.column).isNotNull() & ~F.col(self.column).isin(*self.accepted)
 
+    def failures(self) -> Column:
+        return F.count_distinct(F.when(self.is_violated(), F.col(self.column)))
+
 
 @dataclass(frozen=True)
 class Relationship(ColumnTest):
@@ -119,13 +126,14 @@ class Relationship(ColumnTest):
 def run_tests(tests: Sequence[ColumnTest], relations: Relations) -> DataFrame:
     """One row per test with its numbers of rows and of violations, from a single query.
 
-    All tests of a column share one scan of that column. Where they compare rows they share its value counts,
-    so a hot key reaches the shuffle and the join as one row per task.
+    Where a test compares rows, all tests of its column share that column's value counts, so a hot key reaches the
+    shuffle and the join as one row per task. The tests of a relation's other columns share one scan between them.
     """
-    by_column = defaultdict(list)
+    counted = {(test.relation, test.column) for test in tests if test.needs_value_counts}
+    by_scan = defaultdict(list)
     for test in tests:
-        by_column[test.relation, test.column].append(test)
-    report = union_all(_test_column(column_tests, relations) for column_tests in by_column.values())
+        by_scan[test.relation, test.column if (test.relation, test.column) in counted else None].append(test)
+    report = union_all(_test_column(scan_tests, relations) for scan_tests in by_scan.values())
     return report.withColumn("passed", F.col("failures") == 0)
 
 
@@ -134,22 +142,22 @@ def _value_counts(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _test_column(tests: Sequence[ColumnTest], relations: Relations) -> DataFrame:
+    """The results of tests that share a scan: of one column's value counts, or else of a relation's rows."""
     rows, column = relations[tests[0].relation], tests[0].column
     if any(test.needs_value_counts for test in tests):
         values = _value_counts(rows, column)
     else:
-        values = rows.select(column, F.lit(1).alias("n_records"))
+        values = rows.withColumn("n_records", F.lit(1))
     for test in tests:
         values = test.prepare(values, relations)
     return values.agg(F.array(*map(_result, tests)).alias("results")).select(F.inline("results"))
 
 
 def _result(test: ColumnTest) -> Column:
-    failures = F.sum(F.when(test.is_violated(), 1 if test.lists_values else F.col("n_records")))
     return F.struct(
         F.lit(test.relation).alias("relation_name"),
         F.lit(test.column).alias("column_name"),
         F.lit(test.name).alias("test_name"),
         F.coalesce(F.sum("n_records"), F.lit(0)).alias("rows_checked"),
-        F.coalesce(failures, F.lit(0)).alias("failures"),
+        F.coalesce(test.failures(), F.lit(0)).alias("failures"),
     )

@@ -74,8 +74,10 @@ def _merge_whole(stored: DataFrame, batch: DataFrame, keys: Sequence[str], **cla
     """``merge_unique`` for a whole table, in which the rows whose key is on one side only pass by the joins."""
     touched, untouched = split_candidates(stored, batch, keys)
     updates, new = split_candidates(batch, touched, keys)
-    merged = merge_unique(touched, updates, keys, **clauses).union(untouched.withColumn(CHANGED, F.lit(False)))
-    return merged.union(as_inserts(new, stored, clauses.get("insert_columns")))
+    # A stored key that the batch lacks hides no insert, so the batch need not be read again to rule those out.
+    merged = merge_unique(touched, updates, keys, matched_keys=touched.select(*keys).distinct(), **clauses)
+    inserts = as_inserts(new, stored, clauses.get("insert_columns"))
+    return merged.union(untouched.withColumn(CHANGED, F.lit(False))).union(inserts)
 
 
 def _find_rows(table: VersionedTable, condition: Column) -> list[str]:
