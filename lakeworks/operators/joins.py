claims_with_policy_as_of: join claims straight to policy versions

Symptom: For 41 MB of input, the query wrote 112 MB of shuffle and read 136 MB.
Evidence: as_of_join shuffled the distinct policy and day pairs, shuffled them again onto a timeline, and shuffled the answers back to the claims, which it read twice. With 741,893 answers for 847,640 claims, that detour shrank almost nothing.
Fix: Look the versions up by policy, with hot policies still salted, and keep the one that covers the claim's day. Versions that cover no midnight are dropped first, so a claim is compared with at most one per calendar day. Nothing is forced into a broadcast, and the rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 462 -> 316 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1467 -> 1002 s, shuffle 7.61 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.34 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 394 -> 339 s, shuffle 1.12 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -213,20 +213,24 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the version of its key that was valid as its ``day`` began, or nulls if none was.
 
-    ``versions`` has ``valid_from``, an exclusive or null ``valid_to``, and no overlaps within a key. Rather
-    than pair every row with every version of its key, the distinct days asked about go on one timeline with
-    the versions, and each takes the last version before it. A key's timeline is as long as its versions and
-    days, however many rows it has. ``key_source`` is as for ``lookup``.
+    ``versions`` has ``valid_from``, an exclusive or null ``valid_to``, and no overlaps within a key. The rows are
+    read and shuffled once, and each is compared with its key's versions as it passes through the join. Those are at
+    most one per calendar day, and a hot key's rows are spread over all tasks. ``key_source`` is as for ``lookup``.
     """
-    values = [name for name in versions.columns if name != key]
-    starts = versions.select(key, F.col("valid_from").alias("_moment"), F.struct(*values).alias("_version"))
-    days = rows.select(key, day).dropna().distinct().withColumn("_moment", F.col(day).cast("timestamp_ntz"))
-    is_day = F.col("_version").isNull()
-    so_far = Window.partitionBy(key).orderBy("_moment", is_day).rowsBetween(Window.unboundedPreceding, 0)
-    answers = (
-        starts.unionByName(days, allowMissingColumns=True)
-        .withColumn("_found", F.last("_version", ignorenulls=True).over(so_far))
-        .where(is_day & F.coalesce(F.col("_moment") < F.col("_found.valid_to"), F.lit(True)))
-        .select(key, day, "_found.*")
+    midnight, timeline = F.col(day).cast("timestamp_ntz"), Window.partitionBy(key).orderBy("valid_from")
+    # A version answers until the next begins, and the first also for all earlier or null days, so each row keeps one.
+    spans = versions.where(_spans_a_midnight()).withColumns(
+        {"_is_first": F.row_number().over(timeline) == 1, "_next_from": F.lead("valid_from").over(timeline)}
     )
-    return lookup(rows, answers, [key, day], key_source=key_source)
+    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= midnight)
+    is_replaced, has_ended = ((F.col(end) <= midnight).eqNullSafe(True) for end in ("_next_from", "valid_to"))
+    nearest = lookup(rows, spans, [key], key_source=key_source).where((F.col("_is_first") | has_begun) & ~is_replaced)
+    is_valid = midnight.isNotNull() & has_begun & ~has_ended
+    values = (F.when(is_valid, F.col(name)).alias(name) for name in versions.columns if name != key)
+    return nearest.select(*map(quoted, rows.columns), *values)
+
+
+def _spans_a_midnight() -> Column:
+    """Whether a version is valid at the start of any day. One with an open end is."""
+    first, last = (F.expr(f"date({end} - INTERVAL 1 MICROSECOND)") for end in ("valid_from", "valid_to"))
+    return F.coalesce(first < last, F.lit(True))
