policy_coverage_usage: total most claims in one shuffle by policy

Symptom: For 31 MB of input, the query wrote 103 MB of shuffle and read 133 MB.
Evidence: Every claim was summed per policy and day, shuffled again by policy, and joined back on policy and day. That protects a busy policy, but for the others it shrinks almost nothing: 732,626 daily totals served 832,968 claims.
Fix: Find the busy policies first, and keep the daily totals and the lookup for them alone. All other claims get their running total and coverage from one shuffle by policy. Nothing is forced into a broadcast, and the rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 365 -> 376 s, shuffle 1.13 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.30 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1284 -> 1034 s, shuffle 6.86 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.81 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 554 -> 319 MB; with hot keys, at 1 GB of input CPU 383 -> 335 s, shuffle 1.03 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -9,7 +9,7 @@ from lakeworks.claims.staging import current_rows
 from lakeworks.functions.dates import month_start
 from lakeworks.functions.money import loss_ratio, money_total, or_zero
 from lakeworks.operators.components import connected_components
-from lakeworks.operators.joins import lookup
+from lakeworks.operators.joins import is_hot_key, lookup
 
 # Two amounts that differ by less than this are the same to the cent.
 HALF_A_CENT = 0.005
@@ -58,18 +58,29 @@ def segment_loss_ratios(raw_claims: DataFrame, raw_policies: DataFrame, raw_cust
 def coverage_usage(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
     """Each dated claim with what its policy had claimed by that day, and whether that exceeds the coverage.
 
-    The running total is taken over one row per policy and day, so the calendar bounds it even for a busy policy.
+    One shuffle by policy gives most claims both their running total and their coverage. The claims of a busy policy
+    stay spread out: its total is taken over one row per day, which the calendar bounds, and then looked up.
     """
     claims = current_rows(raw_claims, "claim_id", "policy_id", "claim_date", "claim_amount")
     dated = claims.where("policy_id IS NOT NULL AND claim_date IS NOT NULL")
-    daily = dated.groupBy("policy_id", "claim_date").agg(F.sum("claim_amount").alias("claimed"))
-    running = or_zero(F.sum("claimed").over(Window.partitionBy("policy_id").orderBy("claim_date")))
-    usage = (
-        daily.join(current_rows(raw_policies, "policy_id", "coverage_amount"), "policy_id")
-        .select("policy_id", "claim_date", running.alias("claimed_to_date"), "coverage_amount")
+    policies = current_rows(raw_policies, "policy_id", "coverage_amount")
+    is_busy = is_hot_key(raw_claims, "policy_id")
+    # The daily totals and the lookup both read this small shuffle, instead of each going through all claims.
+    busy = dated.where(is_busy).repartition("policy_id", "claim_id")
+    daily = busy.groupBy("policy_id", "claim_date").agg(F.sum("claim_amount").alias("claim_amount"))
+    usage = _with_usage(daily, policies).drop("claim_amount")
+    looked_up = lookup(busy, usage, ["policy_id", "claim_date"], "inner", key_source=raw_claims.where(is_busy))
+    return looked_up.unionByName(_with_usage(dated.where(~is_busy), policies))
+
+
+def _with_usage(amounts: DataFrame, policies: DataFrame) -> DataFrame:
+    """The dated amounts of known policies, each with its policy's total by the end of that day and its coverage."""
+    running = or_zero(F.sum("claim_amount").over(Window.partitionBy("policy_id").orderBy("claim_date")))
+    return (
+        amounts.withColumn("claimed_to_date", running)
+        .join(policies, "policy_id")
         .withColumn("over_coverage", F.col("claimed_to_date") > F.col("coverage_amount"))
     )
-    return lookup(dated, usage, ["policy_id", "claim_date"], "inner", key_source=raw_claims)
 
 
 def reconcile_feed(processed_feed: DataFrame, raw_claims: DataFrame) -> DataFrame:

@@ -91,6 +91,12 @@ def flag_last(dimension: DataFrame, key: str, order: Sequence[str], flag: str) -
     return contenders.union(rows.where(is_beaten).select(*map(quoted, dimension.columns), F.lit(False)))
 
 
+def is_hot_key(rows: DataFrame, key: str) -> Column:
+    """A condition, never null, that is true for the values of ``key`` that ``lookup`` would salt in these rows."""
+    key_hash = _key_hash(rows, rows, [key])
+    return key_hash.isin(list(_hot_hashes(rows, key_hash)))
+
+
 def split_candidates(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, match_nulls: bool = True
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,10 +4,13 @@ import re
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
+from lakeworks.claims.reports import coverage_usage
 from lakeworks.operators.joins import as_of_join
-from lakeworks.queries import insights
-from tests.support import assert_rows, largest_task_share, physical_plan
+from lakeworks.queries import insights, insights_sql
+from lakeworks.sources.storage import materialize
+from tests.support import assert_matches_sql, assert_rows, largest_task_share, physical_plan
 
 VERSIONS = "k string, v int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
@@ -49,3 +52,39 @@ def test_as_of_join_spreads_a_hot_key_that_changes_every_hour(spark, frame, as_i
     joined = as_of_join(rows, versions, "k", "day")
     assert_rows(joined.select("id", "v"), [(n, 24 * (n % 50)) for n in range(8000)])
     assert largest_task_share(joined) < 0.4
+
+
+def claims_and_policies(spark, folder, policy: str, day: str = "id % 89") -> tuple[DataFrame, DataFrame]:
+    """Stored tables with nulls, copies, restated rows and unknown policies. ``policy`` and ``day`` place a claim."""
+    order = ("nullif(id % 7, 0) AS loaded_at", "id AS arrival_no")
+    claims = spark.range(0, 9000, 1, 8).selectExpr(
+        "string(nullif(id % 8000, 0)) AS claim_id",
+        f"string(nullif({policy}, 0)) AS policy_id",
+        f"DATE '2025-01-01' + int(nullif({day}, 0)) AS claim_date",
+        "CAST(nullif(id % 11, 0) - 3.01 AS decimal(12,2)) AS claim_amount",
+        *order,
+    )
+    policies = spark.range(1000).selectExpr(
+        "string(nullif(id % 900, 0)) AS policy_id",
+        "CAST(nullif(id % 13, 0) AS decimal(12,2)) AS coverage_amount",
+        *order,
+    )
+    return (
+        materialize(claims.union(claims.where("arrival_no % 5 = 0")), f"{folder}/raw_claims.parquet"),
+        materialize(policies.union(policies), f"{folder}/raw_policies.parquet"),
+    )
+
+
+def test_running_totals_and_coverage_share_one_shuffle_of_the_claims(spark, tmp_path, as_if_large):
+    plan = physical_plan(coverage_usage(*claims_and_policies(spark, tmp_path, "id % 997")))
+    # The other two find the newest row of each claim and of each policy.
+    assert plan.count("Exchange") == 3 and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize(
+    ("policy", "day"), [("id % 997", "id % 89"), ("if(id % 3 = 0, id % 997, 1)", "id % 89"), ("1", "1")]
+)
+def test_coverage_usage_is_exact_and_spread_however_busy_a_policy_or_day(spark, tmp_path, as_if_large, policy, day):
+    usage = coverage_usage(*claims_and_policies(spark, tmp_path, policy, day))
+    assert_matches_sql(usage, str(tmp_path), insights_sql.POLICY_COVERAGE_USAGE)
+    assert largest_task_share(usage) < 0.4
