claims_with_policy_as_of: shuffle the policy extracts once

Symptom: The query still wrote and read 80 MB of shuffle for 41 MB of input.
Evidence: backfill_history shuffled the extracts by policy and time to drop repeats, which left 683,706 of 687,950 rows, and then shuffled those again by policy (18 MB).
Fix: Shuffle by policy once for both steps. A hot policy id is still cut to one row per extract first, so it fills no task. policy_history_snapshot needs only the history's columns from this function and now passes it no rows. The rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 462 -> 316 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1467 -> 1002 s, shuffle 7.61 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.34 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 394 -> 339 s, shuffle 1.12 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -7,7 +7,7 @@ from lakeworks.claims.staging import current_rows
 from lakeworks.functions.money import money_total
 from lakeworks.operators.dedup import keep_last
 from lakeworks.operators.history import history_from_snapshots
-from lakeworks.operators.joins import as_of_join
+from lakeworks.operators.joins import as_of_join, is_hot_key
 from lakeworks.tables.changes import apply_snapshot
 from lakeworks.tables.versioned import Version, VersionedTable
 
@@ -38,8 +38,15 @@ def snapshot_policies(history: VersionedTable, policies: DataFrame, taken_at: Co
 
 
 def backfill_history(extracts: DataFrame, columns: tuple[str, ...] = POLICY_COLUMNS) -> DataFrame:
-    """The history that a snapshot of each ``extracted_at`` in turn would give, in a single job."""
-    snapshots = _last_arrivals(extracts, columns, "extracted_at")
+    """The history that a snapshot of each ``extracted_at`` in turn would give, from all extracts at once.
+
+    One shuffle by policy serves both to pick each extract's row and to compare the extracts. Only the rows of a hot
+    policy id take two, so that they shrink to one per extract before they meet in a task.
+    """
+    is_hot = is_hot_key(extracts, "policy_id")
+    shrunk = _last_arrivals(extracts.where(is_hot), columns, "extracted_at")
+    by_policy = extracts.where(~is_hot).unionByName(shrunk, allowMissingColumns=True).repartition("policy_id")
+    snapshots = _last_arrivals(by_policy, columns, "extracted_at")
     return history_from_snapshots(snapshots, "policy_id", TRACKED_COLUMNS, "extracted_at")
 
 

@@ -126,7 +126,7 @@ def policy_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     history = VersionedTable.scratch(spark, "snap_policies")
     for extracted_at, policies in split_batches(extracts, "extracted_at"):
         snapshot_policies(history, policies, extracted_at)
-    return history.read_or_empty(backfill_history(extracts))
+    return history.read_or_empty(backfill_history(extracts.limit(0)))
 
 
 def policy_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

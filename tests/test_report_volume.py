@@ -6,11 +6,12 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrame
 
+from lakeworks.claims.policy_history import backfill_history
 from lakeworks.claims.reports import coverage_usage
 from lakeworks.operators.joins import as_of_join
 from lakeworks.queries import insights, insights_sql
 from lakeworks.sources.storage import materialize
-from tests.support import assert_matches_sql, assert_rows, largest_task_share, physical_plan
+from tests.support import assert_matches_sql, assert_rows, largest_task_share, physical_plan, shuffled_bytes
 
 VERSIONS = "k string, v int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 
@@ -18,7 +19,7 @@ VERSIONS = "k string, v int, valid_from timestamp_ntz, valid_to timestamp_ntz"
 def test_claims_are_read_once_to_meet_their_policy_history(spark, sample_tables, as_if_large):
     plan = physical_plan(insights.claims_with_policy_as_of(spark, sample_tables))
     assert len(re.findall(r"FileScan parquet \[claim_id", plan)) == 1
-    assert plan.count("Exchange") == 5 and "Broadcast" not in plan
+    assert plan.count("Exchange") == 4 and "Broadcast" not in plan
 
 
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10**7])
@@ -54,6 +55,26 @@ def test_as_of_join_spreads_a_hot_key_that_changes_every_hour(spark, frame, as_i
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_hot_policy_id_shrinks_before_its_history_is_gathered(spark, frame, as_if_large):
+    times = [datetime(2025, 1, day) for day in (1, 2, 3)]
+    columns = ("policy_id", "status", "premium_amount")
+    usual = [("", None, 1, times[0], 1), ("", "old", 1, times[1], 2), ("", None, 1, times[1], 3)]
+    extracts = frame(
+        "policy_id string, status string, premium_amount long, extracted_at timestamp_ntz, arrival_no long",
+        *2 * [*usual, ("", None, None, times[2], 4), (None, "new", 1, times[0], 5)],
+    )
+    hot = spark.range(6, 60_000, 1, 8).selectExpr(
+        "'hot'", "'new'", "id", "timestampadd(DAY, id % 2, TIMESTAMP_NTZ '2025-01-01')", "id"
+    )
+    history = backfill_history(extracts.union(hot), columns).drop("scd_id")
+    assert shuffled_bytes(history.collect) < 50_000
+    expected = [("", None, 1, times[0], times[2]), ("", None, None, times[2], None)]
+    expected += [("hot", "new", 59_998, times[0], times[1]), ("hot", "new", 59_999, times[1], None)]
+    assert_rows(history, expected)
+    asked = frame("policy_id string, day date", ("", times[1].date()), ("hot", times[1].date()))
+    assert_rows(as_of_join(asked, history, "policy_id", "day").drop("day"), [expected[0], expected[3]])
+
+
 def claims_and_policies(spark, folder, policy: str, day: str = "id % 89") -> tuple[DataFrame, DataFrame]:
     """Stored tables with nulls, copies, restated rows and unknown policies. ``policy`` and ``day`` place a claim."""
     order = ("nullif(id % 7, 0) AS loaded_at", "id AS arrival_no")
