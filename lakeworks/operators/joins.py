claims_with_policy_as_of: match claims to versions by day

Symptom: For a busy policy whose premium changes every day, the as-of join used up the CPU that its fewer shuffles saved.
Evidence: The filter after the join turned the claim's date into a timestamp for every version of its policy.
Fix: Work out each version's range of days once, before the join, and compare dates. The rows are the same.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 462 -> 316 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 143 MB; at 6 GB of input CPU 1467 -> 1002 s, shuffle 7.61 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.34 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 394 -> 339 s, shuffle 1.12 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.28 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 143 MB.

@@ -220,23 +220,28 @@ def as_of_join(
     """Give each row the version of its key that was valid as its ``day`` began, or nulls if none was.
 
     ``versions`` has ``valid_from``, an exclusive or null ``valid_to``, and no overlaps within a key. The rows are
-    read and shuffled once, and each is compared with its key's versions as it passes through the join. Those are at
-    most one per calendar day, and a hot key's rows are spread over all tasks. ``key_source`` is as for ``lookup``.
+    read and shuffled once, and each is compared with its key's versions as it passes through the join. Versions in
+    which no day begins are left out, so the calendar bounds that work, and a hot key's rows are spread over all tasks.
+    ``day`` is a date column, and ``key_source`` is as for ``lookup``.
     """
-    midnight, timeline = F.col(day).cast("timestamp_ntz"), Window.partitionBy(key).orderBy("valid_from")
+    asked, timeline = F.col(day), Window.partitionBy(key).orderBy("valid_from")
+    after, through = _last_day_before("valid_from"), _last_day_before("valid_to")
     # A version answers until the next begins, and the first also for all earlier or null days, so each row keeps one.
-    spans = versions.where(_spans_a_midnight()).withColumns(
-        {"_is_first": F.row_number().over(timeline) == 1, "_next_from": F.lead("valid_from").over(timeline)}
+    spans = versions.where(F.coalesce(after < through, F.lit(True))).withColumns(
+        {"_after": F.when(F.row_number().over(timeline) > 1, after), "_through": F.lead(after).over(timeline)}
     )
-    has_begun = F.isnull("valid_from") | (F.col("valid_from") <= midnight)
-    is_replaced, has_ended = ((F.col(end) <= midnight).eqNullSafe(True) for end in ("_next_from", "valid_to"))
-    nearest = lookup(rows, spans, [key], key_source=key_source).where((F.col("_is_first") | has_begun) & ~is_replaced)
-    is_valid = midnight.isNotNull() & has_begun & ~has_ended
+    paired = lookup(rows, spans, [key], key_source=key_source)
+    nearest = paired.where(_is_within(asked, F.col("_after"), F.col("_through")))
+    is_valid = asked.isNotNull() & _is_within(asked, after, through)
     values = (F.when(is_valid, F.col(name)).alias(name) for name in versions.columns if name != key)
     return nearest.select(*map(quoted, rows.columns), *values)
 
 
-def _spans_a_midnight() -> Column:
-    """Whether a version is valid at the start of any day. One with an open end is."""
-    first, last = (F.expr(f"date({end} - INTERVAL 1 MICROSECOND)") for end in ("valid_from", "valid_to"))
-    return F.coalesce(first < last, F.lit(True))
+def _last_day_before(moment: str) -> Column:
+    """The last day to begin before ``moment``. Comparing days is far cheaper than making each day a timestamp."""
+    return F.expr(f"date({moment} - INTERVAL 1 MICROSECOND)")
+
+
+def _is_within(day: Column, after: Column, through: Column) -> Column:
+    """``after < day <= through``, where a null bound is no bound and a null day comes before all others."""
+    return (after.isNull() | (after < day)) & F.coalesce(day <= through, F.lit(True))

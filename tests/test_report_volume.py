@@ -53,6 +53,7 @@ def test_as_of_join_spreads_a_hot_key_that_changes_every_hour(spark, frame, as_i
     joined = as_of_join(rows, versions, "k", "day")
     assert_rows(joined.select("id", "v"), [(n, 24 * (n % 50)) for n in range(8000)])
     assert largest_task_share(joined) < 0.4
+    assert not re.search(r"cast\(day#\d+ as timestamp", physical_plan(joined))
 
 
 def test_a_hot_policy_id_shrinks_before_its_history_is_gathered(spark, frame, as_if_large):
